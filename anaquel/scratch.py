@@ -34,7 +34,9 @@ def new_output_dir(spark: SparkSession) -> str:
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, fixing their values, partitions and order for all later readers."""
     shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+    # Spark can fail to plan a union directly over a checkpoint that is used twice. The spare column
+    # keeps a projection between them.
+    return rows.withColumn("_spare", F.lit(None).cast("int")).checkpoint().drop("_spare")
 
 
 def pin_table(rows: DataFrame) -> DataFrame:
