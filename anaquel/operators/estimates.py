@@ -42,12 +42,13 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
             F.expr("count(*) AS n_rows"),
         )
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {n_tracked}) AS sketch", "sum(n_rows) AS n_rows"
+    # Grouped by a constant, so that an empty table gives no row rather than a null sketch.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {n_tracked}) AS sketch"),
+        F.expr("sum(n_rows) AS n_rows"),
     )
     return (
-        merged.where("n_rows > 0")
-        .selectExpr("n_rows", f"inline(approx_top_k_estimate(sketch, {n_reported}))")
+        merged.selectExpr("n_rows", f"inline(approx_top_k_estimate(sketch, {n_reported}))")
         .where(f"count >= {0.75 * share} * n_rows")
         .selectExpr(f"item AS {column}", "count AS approx_frequency")
     )
