@@ -61,17 +61,13 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new, uniquely named folder that goes away on ``discard`` or when the application ends.
+    """A new, uniquely named folder that goes away when the application ends.
 
     This is the only kind of path that the library ever removes.
     """
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/anaquel-tmp-{uuid.uuid4().hex}")
-        self._root = self._new_path(self.location)
-        self._fs.mkdirs(self._root)
-        self._fs.deleteOnExit(self._root)
-
-    def discard(self) -> None:
-        self._fs.delete(self._root, True)
-        self._fs.cancelDeleteOnExit(self._root)
+        root = self._new_path(self.location)
+        self._fs.mkdirs(root)
+        self._fs.deleteOnExit(root)

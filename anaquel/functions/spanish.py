@@ -1,22 +1,26 @@
 """Spanish full-text analysis: stop words, stems and search vectors.
 
-Stems follow version 2 of the Snowball Spanish algorithm (Porter, 2001). Each of its steps removes
-the longest listed ending that lies inside a region of the word. Here a step is one anchored
-pattern: it skips to the start of the region, then matches lazily, so the longest ending wins.
+Stems follow version 2 of the Snowball Spanish algorithm (Porter, 2001), whose steps each remove the
+longest listed ending that lies inside a region of the word. Here the text is reversed, so that
+every ending comes straight after a space, and one regular expression then stems all its words in a
+single pass inside the JVM. The patterns below therefore read from the end of a word to its start.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from functools import cache
+from itertools import groupby
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from anaquel.functions.text import tokens
+from anaquel.functions.text import spaced_tokens, split_tokens
 
 # The endings that the algorithm lists, by the step that removes them.
 _PRONOUNS = "me se sela selo selas selos la le lo las les los nos"
+_FORMS_WITH_PRONOUN = "iéndo ándo ár ér ír ando iendo ar er ir"
 _PLAIN_ENDINGS = """
     anza anzas ico ica icos icas ismo ismos able ables ible ibles ista istas oso osa osos osas
     amiento amientos imiento imientos"""
@@ -32,44 +36,57 @@ _VERB_ENDINGS = """
     íais arais ierais aseis ieseis asteis isteis ados idos amos ábamos íamos imos áramos iéramos
     iésemos ásemos"""
 
-_V, _C = "[aeiouáéíóúü]", "[^aeiouáéíóúü]"
-# Each matches the part of a word before the region, then as little of the region as it can.
-_RV = f"(?>.{_C}+{_V}|{_V}{_V}+{_C}|{_C}{_V}.).*?"
-_R1 = f"(?>{_C}*{_V}+{_C}).*?"
-_R2 = f"(?>{_C}*{_V}+{_C}+{_V}+{_C}).*?"
+_VOWEL, _OTHER = "[aeiouáéíóúü]", "[^aeiouáéíóúü ]"
+# Each holds where what is left of the word reaches the start of the region.
+_IN_R1 = f"(?={_VOWEL}*+{_OTHER}++{_VOWEL})"
+_IN_R2 = f"(?={_VOWEL}*+{_OTHER}++{_VOWEL}++{_OTHER}++{_VOWEL})"
+_IN_RV = f"(?=[^ ]*(?:{_VOWEL}{_OTHER}+[^ ]|{_OTHER}{_VOWEL}{{2,}}|[^ ]{_VOWEL}{_OTHER})(?![^ ]))"
 
 
-def _either(endings: str) -> str:
-    return f"(?:{'|'.join(endings.split())})"
+def _longest_of(words: Iterable[str]) -> str:
+    """A pattern that tries longer words first, branching letter by letter so that it fails fast."""
+    ordered = sorted(set(words), reverse=True)
+    branches = [
+        first and first + _longest_of(word[1:] for word in group)
+        for first, group in groupby(ordered, lambda word: word[:1])
+    ]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
 
 
-# Rules are tried in order, and the first that matches keeps only what it captures.
-_PRONOUN_RULES = [f"({_RV}(?:i[eé]ndo|[aá]ndo|[aeiáéí]r|(?<=u)yendo)){_either(_PRONOUNS)}"]
+def _ending(endings: str) -> str:
+    return f"(?:{_longest_of(ending[::-1] for ending in endings.split())})"
+
+
+# The first rule that applies removes what it matches. The verb form before an attached pronoun
+# would always be removed next, so it goes together with the pronoun.
 _SUFFIX_RULES = [
-    f"({_R2})(?:(?:at)?iv|os|ic|ad)amente",
-    f"({_R1})amente",
-    f"({_R2})(?:ante|able|ible)?mente",
-    f"({_R2}){_either(_PLAIN_ENDINGS)}",
-    f"({_R2})(?:ic)?{_either(_AGENT_ENDINGS)}",
-    f"({_R2})(?:abil|ic|iv)?idad(?:es)?",
-    f"({_R2})(?:at)?iv[ao]s?",
-    f"({_R2}log)ías?",
-    f"({_R2}u)ci(?:ón|ones)",
-    f"({_RV})(?<=u){_either(_Y_VERB_ENDINGS)}",
-    f"(?={_RV}{_either(_E_VERB_ENDINGS)}$)(.*g)u{_either(_E_VERB_ENDINGS)}",
-    f"({_RV}){_either(_E_VERB_ENDINGS + _VERB_ENDINGS)}",
+    f"{_ending(_PRONOUNS)}(?:{_ending(_FORMS_WITH_PRONOUN)}|{_ending('yendo')}(?=u)){_IN_RV}",
+    f"{_ending('amente')}{_IN_R1}(?:{_ending('ativ iv os ic ad')}{_IN_R2})?",
+    f"{_ending('mente')}{_ending('ante able ible')}?{_IN_R2}",
+    f"{_ending(_PLAIN_ENDINGS)}{_IN_R2}",
+    f"{_ending(_AGENT_ENDINGS)}{_ending('ic')}?{_IN_R2}",
+    f"{_ending('idad idades')}{_ending('abil ic iv')}?{_IN_R2}",
+    f"{_ending('iva ivo ivas ivos')}{_ending('at')}?{_IN_R2}",
+    f"{_ending('ía ías')}(?={_ending('log')}{_IN_R2})",
+    f"{_ending('ción ciones')}(?=u{_IN_R2})",
+    f"{_ending(_Y_VERB_ENDINGS)}(?=u){_IN_RV}",
+    f"{_ending(_E_VERB_ENDINGS)}(?={_ending('gu')}){_IN_RV}u",
+    f"{_ending(_E_VERB_ENDINGS + _VERB_ENDINGS)}{_IN_RV}",
 ]
-_RESIDUAL_RULES = [f"({_RV})(?:os|[aoáíó]|(?:(?<=g)u)?[eé])"]
+_RESIDUAL_RULES = [f"{_ending('os a o á í ó')}{_IN_RV}", f"{_ending('e é')}(?:u(?=g))?{_IN_RV}"]
 
 
-def stem(word: Column) -> Column:
-    """The stem of a lower-case word, without acute accents."""
-    has_pronoun = word.rlike(_pattern(_PRONOUN_RULES))
-    verb = F.when(has_pronoun, _unstressed(_apply(word, _PRONOUN_RULES))).otherwise(word)
-    root = F.when(
-        word.rlike(f"^{_R2}encias?$"), F.regexp_replace(word, "cias?$", "te")
-    ).otherwise(_apply(verb, _SUFFIX_RULES))
-    return F.translate(_apply(root, _RESIDUAL_RULES), "áéíóú", "aeiou")
+def stem(words: Column, dropping: Iterable[str] = ()) -> Column:
+    """Stem lower-case words that spaces separate. Those in ``dropping`` leave only their space."""
+    rules = [f"{_ending(' '.join(dropping))}(?![^ ])", *_SUFFIX_RULES]
+    backwards = F.reverse(F.concat(words, F.lit(" ")))
+    # The one ending that is replaced: "encia" becomes "ente", which then always loses its "e".
+    backwards = F.regexp_replace(backwards, f" {_ending('encia encias')}{_IN_R2}", " tne")
+    removable = f" (?>{'|'.join(rules)}|)(?>{'|'.join(_RESIDUAL_RULES)}|)"
+    stems = F.reverse(F.substr(F.regexp_replace(backwards, removable, " "), F.lit(2)))
+    for accented, plain in zip("áéíóú", "aeiou"):
+        stems = F.replace(stems, F.lit(accented), F.lit(plain))
+    return stems
 
 
 @cache
@@ -80,18 +97,25 @@ def stop_words() -> tuple[str, ...]:
 
 def lexemes_in_place(text: Column | str) -> Column:
     """One entry per token: null for a stop word, the token if it has a digit, else its stem."""
-    stop_list = F.split(F.lit(" ".join(stop_words())), " ")
 
-    def lexeme(token: Column) -> Column:
-        is_content = ~F.array_contains(stop_list, token)
-        return F.when(token.rlike(r"\p{Nd}"), token).when(is_content, stem(token))
+    def lexeme(token: Column, stemmed: Column) -> Column:
+        is_kept = (token == stemmed) | token.rlike(r"\p{Nd}")
+        return F.when(stemmed != "", F.when(is_kept, token).otherwise(stemmed))
+
+    def of_tokens(words: Column) -> Column:
+        return F.zip_with(split_tokens(words), split_tokens(stem(words, stop_words())), lexeme)
 
-    return F.transform(tokens(text), lexeme)
+    return _bind(spaced_tokens(text), of_tokens)
+
+
+def lexeme_sequence(text: Column | str) -> Column:
+    """The lexemes of a text in order, repeats included."""
+    return F.array_compact(lexemes_in_place(text))
 
 
 def lexemes(text: Column | str) -> Column:
     """The distinct lexemes of a text, in order of first use."""
-    return F.array_distinct(F.array_compact(lexemes_in_place(text)))
+    return F.array_distinct(lexeme_sequence(text))
 
 
 def search_vector(text: Column | str) -> Column:
@@ -120,22 +144,6 @@ def _merge_runs(uses: Column) -> Column:
     return _bind(F.array_compact(F.transform(uses, run_end)), entries)
 
 
-def _bind(value: Column, use) -> Column:
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often lambdas inside mention it."""
     return F.transform(F.array(value), use)[0]
-
-
-def _pattern(rules: list[str]) -> str:
-    return f"^(?:{'|'.join(rules)})$"
-
-
-def _apply(word: Column, rules: list[str]) -> Column:
-    kept = "".join(f"${group}" for group in range(1, len(rules) + 1))
-    return F.regexp_replace(word, _pattern(rules), kept)
-
-
-def _unstressed(verb: Column) -> Column:
-    """Drop the accent that a gerund or an infinitive carried for its attached pronoun."""
-    for stressed, plain in zip("áéí", "aei"):
-        verb = F.regexp_replace(verb, f"{stressed}(?=(?:ndo|r)$)", plain)
-    return verb

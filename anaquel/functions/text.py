@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import string
 import sys
 import unicodedata
 from functools import cache
@@ -10,8 +10,9 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE = r" \t-\r\x1c-\x1f"
-_NOT_KEPT = rf"[^A-Za-z0-9_{_SPACE}]+"
+_KEPT = string.ascii_letters + string.digits + "_ "
+# Within Latin-1, only the three fractions fold to more than one character.
+_MAY_EXPAND = r"[^\x00-\xbb\xbf-\xff]"
 
 
 def normalize_text(text: Column | str) -> Column:
@@ -21,33 +22,38 @@ def normalize_text(text: Column | str) -> Column:
     by dropping all that is not ASCII. That acts on each character alone, so it is done with
     lookup tables and no text leaves the JVM.
     """
-    single, multiple = _ascii_foldings()
-    expansion = F.str_to_map(F.lit(",".join(f"{c}:{to}" for c, to in multiple.items())))
-    to_expand = F.regexp_extract_all(text, F.lit(_any_of(multiple)), 0)
+    foldings = _foldings()
+    multiple = {c: to for c, to in foldings.items() if len(to) > 1}
+    # translate deletes the characters left over at the end of its first list.
+    single = {c: to for length in (1, 0) for c, to in foldings.items() if len(to) == length}
+    expansions = F.str_to_map(F.lit(",".join(f"{c}:{to}" for c, to in multiple.items())))
     expanded = F.aggregate(
-        F.array_distinct(to_expand), text, lambda done, c: F.replace(done, c, expansion[c])
+        F.array_distinct(F.regexp_extract_all(text, F.lit(_MAY_EXPAND), 0)),
+        text,
+        lambda done, c: F.replace(done, c, F.coalesce(F.try_element_at(expansions, c), c)),
     )
     folded = F.translate(expanded, "".join(single), "".join(single.values()))
-    kept = F.regexp_replace(folded, _NOT_KEPT, "")
-    return F.coalesce(F.trim(F.regexp_replace(kept, f"[{_SPACE}]+", " ")), F.lit(""))
+    kept = F.regexp_replace(folded, r"\P{ASCII}+", "")
+    return F.coalesce(F.trim(F.regexp_replace(kept, "  +", " ")), F.lit(""))
 
 
-def tokens(text: Column | str) -> Column:
-    """The longest runs of letters and decimal digits, in order and in lower case."""
-    return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0), F.lower)
+def spaced_tokens(text: Column | str) -> Column:
+    """The longest runs of letters and decimal digits, in lower case, one space between them."""
+    return F.lower(F.trim(F.regexp_replace(text, r"[^\p{L}\p{Nd}]+", " ")))
+
+
+def split_tokens(spaced: Column) -> Column:
+    return F.split(spaced, " ")
 
 
 @cache
-def _ascii_foldings() -> tuple[dict[str, str], dict[str, str]]:
-    """Characters that fold to one kept ASCII character, and those that fold to several."""
-    single, multiple = {}, {}
-    for character in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
-        folded = re.sub(_NOT_KEPT, "", unicodedata.normalize("NFKD", character))
-        if folded:
-            (single if len(folded) == 1 else multiple)[character] = folded
-    return single, multiple
-
-
-def _any_of(characters) -> str:
-    """A pattern for non-ASCII characters that gives up on ASCII before searching the list."""
-    return rf"(?=\P{{ASCII}})[{''.join(characters)}]"
+def _foldings() -> dict[str, str]:
+    """What cleaning leaves of the ASCII characters it alters, and of others that leave anything."""
+    foldings = {}
+    decomposable = filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1)))
+    for character in (*map(chr, range(128)), *decomposable):
+        parts = filter(str.isascii, unicodedata.normalize("NFKD", character))
+        left = "".join(" " if c.isspace() else c for c in parts if c.isspace() or c in _KEPT)
+        if left != character and (left or character.isascii()):
+            foldings[character] = left
+    return foldings

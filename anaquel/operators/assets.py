@@ -134,6 +134,23 @@ def remaining_clashes(assets: DataFrame, items: DataFrame) -> DataFrame:
     return serial_clashes(suspects).where("n_left > 1")
 
 
+def turned_away(arrivals: DataFrame, register: DataFrame) -> DataFrame:
+    """The arrivals whose key a sound register or a lower arrival holds, with holder_asset_id."""
+    claims = (
+        arrivals.where(MUST_BE_UNIQUE)
+        .groupBy(*UNIQUE_KEY)
+        .agg(F.expr("min(asset_id) AS lowest"), F.expr("count(*) AS n_claims"))
+    )
+    # As a semi-join, a small batch is broadcast and the register only scanned.
+    held = register.where(MUST_BE_UNIQUE).join(claims, UNIQUE_KEY, "left_semi")
+    contested = (
+        stack([held.select(*UNIQUE_KEY, "asset_id"), claims.where("n_claims > 1")])
+        .groupBy(*UNIQUE_KEY)
+        .agg(F.expr("coalesce(min(asset_id), min(lowest)) AS holder_asset_id"))
+    )
+    return lookup(arrivals, contested, UNIQUE_KEY, "inner").where("asset_id <> holder_asset_id")
+
+
 def reconcile(assets: DataFrame, items: DataFrame) -> DataFrame:
     """Per item, how many assets :func:`migrate` keeps, removes and backfills."""
     entries = first_per_key(

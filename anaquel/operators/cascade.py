@@ -16,6 +16,7 @@ from anaquel.operators.feed import MEMBER_KEY, as_changes
 from anaquel.operators.joins import keep_matching, lookup
 from anaquel.operators.rows import stack, update_where
 from anaquel.operators.timeline import Timeline, as_of, first_after, last_before
+from anaquel.schemas import MEMBER
 from anaquel.scratch import pin_measured
 
 # The reason stamped on items that are annulled along with their family.
@@ -107,43 +108,51 @@ def deactivation_reach(members: DataFrame, items: DataFrame, assets: DataFrame)
 def flag_transitions(members: DataFrame, changes: DataFrame) -> DataFrame:
     """Every moment at which a member's flag alters, when reactivations are applied as well.
 
-    Gives table_name, id, stamp and the new ``active``. A parent may be switched off again and
-    again, but after each time that a child is not false only the next one can alter it. So the
-    work grows with changes plus members, not with their product.
+    Gives the member as stored, with the ``stamp`` of the moment and the flag it is ``set_to``. A
+    parent may be switched off again and again, but after each time that a child is not false only
+    the next one can alter it. So the work grows with changes plus members, not with their product.
     """
-    updates = _named(changes.where(SETS_FLAG), F.col("new_active").alias("active")).distinct()
+    updates = _named(changes.where(SETS_FLAG), F.col("new_active").alias("set_to")).distinct()
+    direct, *counts = pin_measured(
+        lookup(updates, members, MEMBER_KEY, "inner"),
+        *(f"count_if(table_name = '{level.table}')" for level in LEVELS),
+    )
     levels, switch_offs = [], None
-    for level in LEVELS:
-        stored = level.only(members).selectExpr(*MEMBER_KEY, "parent_id", "active AS stored")
-        settings = lookup(level.only(updates), stored, MEMBER_KEY, "inner")
+    for level, n_settings in zip(LEVELS, counts):
+        settings = level.only(direct)
         if switch_offs is not None:
-            exposed = stack([settings, stored.withColumn("active", F.col("stored"))])
-            settings = stack([settings, _next_switch_offs(exposed, switch_offs)])
-        settings, n_settings = pin_measured(settings.selectExpr("*", "stamp.seq"), "count(*)")
+            as_stored = level.only(members).withColumn("set_to", F.col("active"))
+            inherited = _next_switch_offs(stack([settings, as_stored]), switch_offs)
+            settings, n_settings = pin_measured(stack([settings, inherited]), "count(*)")
+        settings = settings.selectExpr("*", "stamp.seq")
         scanned = Timeline(settings, "id", "seq", n_settings).scan(
-            settings, before=last_before(F.struct("active"))
+            settings, before=last_before(F.struct("set_to"))
         )
-        altered = scanned.where("NOT active <=> IF(before IS NULL, stored, before.active)")
-        altered, n_off = pin_measured(
-            altered.select(*MEMBER_KEY, "stamp", "active"), "count_if(NOT active)"
-        )
-        switch_offs = altered.where("NOT active") if n_off else None
+        altered = scanned.where("NOT set_to <=> IF(before IS NULL, active, before.set_to)")
+        altered, n_off = altered.drop("seq", "before"), 0
+        if n_settings and level is not FAMILY:
+            altered, n_off = pin_measured(altered, "count_if(NOT set_to)")
+        switch_offs = altered.where("NOT set_to") if n_off else None
         levels.append(altered)
     return stack(levels)
 
 
+def switched_members(transitions: DataFrame) -> DataFrame:
+    """The altered members as they end up, with cause_seq and the ``cause`` of their first false."""
+    return transitions.groupBy("table_name", *(n for n in MEMBER.names if n != "active")).agg(
+        F.expr("max_by(set_to, stamp.seq) AS active"),
+        F.expr("max(stamp.seq) AS cause_seq"),
+        F.expr("min(IF(NOT set_to, stamp, NULL)) AS cause"),
+    )
+
+
 def _next_switch_offs(settings: DataFrame, switch_offs: DataFrame) -> DataFrame:
     """For each setting other than false, the parent's next switch-off as a setting of the child."""
     events = switch_offs.selectExpr("id AS parent_id", "stamp.seq", "stamp AS switch_off")
-    exposed = keep_matching(settings.where("NOT active <=> false"), events, "parent_id")
-    found = as_of(
-        exposed.selectExpr(*MEMBER_KEY, "parent_id", "stored", "stamp.seq"),
-        events,
-        "parent_id",
-        "seq",
-        stamp=first_after(F.col("switch_off")),
-    )
-    return found.where("stamp IS NOT NULL").selectExpr("* EXCEPT (seq)", "false active").distinct()
+    exposed = keep_matching(settings.where("NOT set_to <=> false"), events, "parent_id")
+    exposed = exposed.selectExpr("* EXCEPT (stamp, set_to)", "stamp.seq", "false AS set_to")
+    found = as_of(exposed, events, "parent_id", "seq", stamp=first_after(F.col("switch_off")))
+    return found.where("stamp IS NOT NULL").drop("seq").distinct()
 
 
 def _named(changes: DataFrame, *more) -> DataFrame:

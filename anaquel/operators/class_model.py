@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anaquel.functions.spanish import lexemes_in_place
+from anaquel.functions.spanish import lexeme_sequence
 from anaquel.hierarchy import SENTINEL_ID
 from anaquel.operators.joins import lookup
 from anaquel.operators.rows import first_per_key
@@ -31,8 +31,8 @@ def with_known_class(items: DataFrame, families: DataFrame, held_out_one_in: int
 
 def with_clues(items: DataFrame) -> DataFrame:
     """Add the distinct ``clues`` of each item_name, null counting as ''."""
-    words = F.array_compact(lexemes_in_place(F.coalesce("item_name", F.lit(""))))
-    pairs = f"transform(words, (word, i) -> coalesce(get(words, i - 1), '') || ' ' || word)"
+    words = lexeme_sequence(F.coalesce("item_name", F.lit("")))
+    pairs = "transform(words, (word, i) -> coalesce(get(words, i - 1), '') || ' ' || word)"
     clues = F.expr(f"array_union(array_append(words, '{_ANY_NAME}'), {pairs})")
     return items.withColumn("words", words).withColumn("clues", clues).drop("words")
 

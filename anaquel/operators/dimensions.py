@@ -35,16 +35,8 @@ SENTINELS = {
     },
 }
 
-OUTLINE_COLUMNS = (
-    "kind",
-    "item_kind",
-    "group_code",
-    "group_name",
-    "class_code",
-    "class_name",
-    "family_code",
-    "family_name",
-)
+GROUP_COLUMNS = ("group_code", "group_name", "kind", "item_kind")
+OUTLINE_COLUMNS = (*GROUP_COLUMNS, "class_code", "class_name", "family_code", "family_name")
 
 
 def outline(catalog: DataFrame) -> DataFrame:
@@ -57,7 +49,7 @@ def recode_item_kinds(rows: DataFrame) -> DataFrame:
 
 
 def distinct_groups(catalog: DataFrame) -> DataFrame:
-    return catalog.select("group_code", "group_name", "kind", "item_kind").distinct()
+    return catalog.select(*GROUP_COLUMNS).distinct()
 
 
 def derive_groups(catalog: DataFrame) -> DataFrame:

@@ -4,12 +4,12 @@ Whether a change succeeds depends on which earlier ones did. Rather than walk th
 all changes are judged at once on the assumption that none is refused, and judged again with the
 refusals found, until the verdicts agree with the assumption. The earliest wrong verdict is put
 right by every pass, so the fixed point is exactly the outcome of applying them one by one. Passes
-number one more than the longest chain of refusals that cause each other, usually one to three.
+grow with how deeply refusals decide each other; real feeds take one to three.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from anaquel.operators.rows import stack, with_defaults
 from anaquel.operators.timeline import Timeline, as_of, first_after, last_before
 from anaquel.scratch import pin, pin_measured
 
+_PASSES_BEFORE_SHORTCUT = 3
+
 _CLAIMS = """inline(CASE
     WHEN op = 'INSERT' THEN array(struct(new_id AS id, 'enter' AS role))
     WHEN op = 'DELETE' THEN array(struct(old_id AS id, 'leave' AS role))
@@ -53,36 +55,51 @@ def refused_changes(members: DataFrame, changes: DataFrame) -> DataFrame:
     # A refused change that takes no id would not have altered who holds what, so only the others
     # need to be assumed right.
     assumed = claims.withColumn("refused", F.lit(False))
-    while True:
+    for n_passes in count(1):
+        judged = _judge(assumed, timeline)
         verdicts, n_surprises = pin_measured(
-            _judge(assumed, timeline), "count_if(takes_id AND refused = (reason IS NULL))"
+            judged.where("takes_id OR reason IS NOT NULL")
+            .groupBy("seq", "takes_id", "refused")
+            .agg(F.expr("max(reason) AS reason"), F.expr("max(relies_on) AS relies_on")),
+            "count_if(takes_id AND refused = (reason IS NULL))",
         )
         refusals = verdicts.where("reason IS NOT NULL")
         if not n_surprises:
             return refusals.select("seq", "reason")
-        refused = refusals.where("takes_id").selectExpr("seq", "true AS refused")
-        assumed = lookup(claims, refused, "seq").fillna({"refused": False})
+        doubted = refusals.where("takes_id").select("seq")
+        if n_passes >= _PASSES_BEFORE_SHORTCUT:
+            doubted = doubted.union(_dependents(verdicts))
+        doubted = doubted.withColumn("refused", F.lit(True))
+        assumed = lookup(claims, doubted, "seq").fillna({"refused": False})
 
 
 def _judge(claims: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add the reason against each claim, and the change that a departure relies_on for its id."""
     written = F.expr("IF(refused OR role = 'leave', NULL, struct(expires))")
     claims = timeline.scan(claims, last_write=last_before(written))
     claims = claims.withColumn("expired", F.expr("coalesce(last_write.expires < seq, false)"))
-    holds = F.expr(
-        """CASE WHEN NOT refused AND role <> 'stay' THEN role = 'enter'
-                WHEN expired THEN false END"""
+    state = F.expr(
+        """CASE WHEN NOT refused AND role <> 'stay' THEN struct(role = 'enter' AS held, seq)
+                WHEN expired THEN struct(false AS held, seq) END"""
     )
-    reason = """CASE WHEN was_held AND NOT expired THEN IF(role = 'enter', 'id_taken', NULL)
-                     WHEN role <> 'enter' THEN 'no_such_member' END"""
-    return (
-        timeline.scan(claims, was_held=last_before(holds))
-        .withColumn("reason", F.expr(reason))
-        .where("refused OR reason IS NOT NULL")
-        .groupBy("seq", "takes_id", "refused")
-        .agg(F.max("reason").alias("reason"))
+    return timeline.scan(claims, before=last_before(state)).selectExpr(
+        "*",
+        """CASE WHEN before.held AND NOT expired THEN IF(role = 'enter', 'id_taken', NULL)
+                WHEN role <> 'enter' THEN 'no_such_member' END AS reason""",
+        "IF(role = 'leave', before.seq, NULL) AS relies_on",
     )
 
 
+def _dependents(verdicts: DataFrame) -> DataFrame:
+    """The changes that go on moving a member which has just turned out not to exist.
+
+    Doubting them at once is only a better guess, but saves a pass for each link of their chain.
+    """
+    links = verdicts.where("reason IS NULL").selectExpr("seq AS node", "relies_on AS target")
+    phantoms = verdicts.where("reason = 'no_such_member'").selectExpr("seq AS end")
+    return lookup(follow_links(links.dropna()), phantoms, "end", "left_semi").selectExpr("node seq")
+
+
 def trace_rekeys(members: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply the id changes of groups and classes, and let their children follow.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anaquel.functions.spanish import lexemes, lexemes_in_place
-from anaquel.functions.text import tokens
+from anaquel.functions.text import spaced_tokens, split_tokens
 from anaquel.hierarchy import SENTINEL_ID
 from anaquel.operators.classification import classify
 from anaquel.operators.joins import drop_matching, lookup
@@ -97,7 +97,7 @@ def _mergers(cores: DataFrame) -> DataFrame:
 def _title():
     """The founder's name up to its last telling word, without the variant words in between."""
     kept = F.zip_with(
-        tokens("item_name"),
+        split_tokens(spaced_tokens("item_name")),
         lexemes_in_place("item_name"),
         lambda token, lexeme: F.when(lexeme.isNull(), F.concat(token, F.lit("~"))).when(
             F.array_contains("core", lexeme), token

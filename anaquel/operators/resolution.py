@@ -112,8 +112,9 @@ def near_codes(unknown: DataFrame, items: DataFrame) -> DataFrame:
         transform(sequence(1, length(code) + 1), i -> (i AS place, code AS rest)),
         transform(sequence(1, length(code)), i -> (0 AS place, {without} AS rest)))"""
     typed = unknown.selectExpr("stripped_code AS code").selectExpr("code", f"inline({typed_keys})")
+    # Spark's size estimate misses that each code became a dozen rows, and might broadcast them.
     return (
-        typed.join(stored, ["place", "rest"], "left")
+        typed.join(stored.hint("merge"), ["rest", "place"], "left")
         .groupBy(F.col("code").alias("stripped_code"))
         .agg(F.expr("sort_array(collect_set(candidate)) AS candidates"))
         .withColumn("n_candidates", F.size("candidates").cast("long"))

@@ -49,7 +49,18 @@ def first_per_key(rows: DataFrame, keys: Keys, order: Sequence[str], *more: Colu
     An aggregate rather than a window, so that each task sends on one row for a hot key.
     """
     keys = key_list(keys)
-    others = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
-    first = F.expr(f"min_by(struct({others}), struct({', '.join(order)})) AS _first")
-    firsts = rows.groupBy(*keys).agg(first, *more)
-    return firsts.select(*keys, "_first.*", *firsts.columns[len(keys) + 1 :])
+    others = [name for name in rows.columns if name not in keys]
+    fields = [part if part in others else f"{part} AS _order_{i}" for i, part in enumerate(order)]
+    fields += [name for name in others if name not in order]
+    firsts = rows.groupBy(*keys).agg(F.expr(f"min(struct({', '.join(fields)})) AS _first"), *more)
+    values = (f"_first.{name}" for name in others)
+    return firsts.selectExpr(*keys, *values, *firsts.columns[len(keys) + 1 :])
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows out to all cores if they come from too few files to keep them busy.
+
+    For work that costs far more per row than reading does. A large table is left as it lies.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores, key) if len(rows.inputFiles()) < n_cores else rows

@@ -67,10 +67,11 @@ def search_all_terms(searches: DataFrame, text: str, families: DataFrame) -> Dat
             F.expr("count(*) AS n_families"), F.expr("min(family_id) AS document")
         )
     )
-    asked = searches.select(text).dropna().distinct()
-    asked = pin_table(
-        asked.select(text, lexemes(text).alias("terms"), F.monotonically_increasing_id().alias("no"))
-    )
+    # Adaptive execution would size these partitions by their bytes, not by the cost of stemming.
+    n_tasks = int(searches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = searches.select(text).dropna().distinct().repartition(n_tasks, F.xxhash64(text))
+    numbered = texts.withColumn("no", F.monotonically_increasing_id())
+    asked = pin_table(numbered.withColumn("terms", lexemes(text)))
     ordered = pin(_rarest_first(asked, documents))
     answers = (
         _candidates(ordered.select("wanted").distinct(), documents)

@@ -16,7 +16,6 @@ from anaquel.operators.constraints import require_sound_hierarchy
 from anaquel.operators.items import family_paths
 from anaquel.operators.joins import lookup
 from anaquel.operators.search import with_search_vectors
-from anaquel.scratch import pin
 from anaquel.sinks.scripts import hierarchy_scripts, write_in_order
 from anaquel.sources import catalog_csv
 from anaquel.sources.tables import Tables
@@ -61,18 +60,19 @@ def catalog_migration(spark: SparkSession, data_dir: str, out_dir: str | None =
 def full_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole restructuring, from catalog files to migrated assets, one stage at a time.
 
-    Each stage publishes when it is complete, and a run given the same ``out_dir`` goes on after
+    Each stage publishes when it is complete, and a run given the same two folders goes on after
     the last stage that did. Returns the items and assets of each new family.
     """
     tables = Tables(spark, data_dir)
     store = tables.output(out_dir)
+    progress_key = f"stages migrated from {tables.location}"
     for name, stage in STAGES.items():
-        finished = store.progress.get("migration_stages", [])
+        finished = store.progress.get(progress_key, [])
         if name in finished:
             log.info("stage %s is already done", name)
         else:
             log.info("running stage %s", name)
-            store.publish(stage(tables, store), progress={"migration_stages": [*finished, name]})
+            store.publish(stage(tables, store), progress={progress_key: [*finished, name]})
     return _family_totals(store)
 
 

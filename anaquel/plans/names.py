@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from anaquel.functions import text
 from anaquel.operators import class_model, items, proposals
+from anaquel.operators.rows import spread
 from anaquel.scratch import pin, pin_table
 from anaquel.sources.tables import Tables
 from anaquel.store import Store
@@ -31,7 +32,8 @@ def predict_item_class(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables = Tables(spark, data_dir)
     store = tables.output(out_dir)
     labels = ["known_class_id", "held_out"]
-    labelled = class_model.with_known_class(tables["item_master"], tables["item_family"])
+    named = spread(tables["item_master"], "item_id")
+    labelled = class_model.with_known_class(named, tables["item_family"])
     examples = pin_table(class_model.with_clues(labelled).select("item_id", "clues", *labels))
     training = examples.where("known_class_id IS NOT NULL AND NOT held_out")
     store.publish({"class_model": class_model.train(training)})
@@ -51,4 +53,4 @@ def score_item_class(spark: SparkSession, data_dir: str, model_dir: str) -> Data
 def propose_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the items that match no family prefix by their names, to propose new families."""
     tables = Tables(spark, data_dir)
-    return proposals.propose(tables["item_master"], tables["item_family"])
+    return proposals.propose(spread(tables["item_master"], "item_id"), tables["item_family"])

@@ -1,5 +1,10 @@
-SELECT family_id, family_code, family_prefix, family_name, class_id
-FROM item_family
-WHERE family_id <> 1
+WITH linked AS (
+    SELECT class_code, class_name, coalesce(min(group_id), 1) AS group_id
+    FROM catalog_rows LEFT JOIN item_group USING (group_name)
+    GROUP BY class_code, class_name, group_name
+)
+SELECT 1 + row_number() OVER (ORDER BY group_id, class_code, class_name) AS class_id,
+       class_code, class_name, group_id, true AS active
+FROM linked
 UNION ALL
-SELECT 1, '0000', '00000000', 'SIN FAMILIA', 1
+SELECT 1, '00', 'SIN CLASE', 1, true

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anaquel.functions import changes, codes, literals
-from anaquel.hierarchy import CLASS, FAMILY, GROUP, SENTINEL_ID
+from anaquel.hierarchy import CLASS, SENTINEL_ID
 from anaquel.operators import assets, audit, cascade, dimensions, items, resolution, rules, versions
 from anaquel.operators.joins import drop_matching, keep_matching
 from anaquel.operators.numbering import next_key, number_rows
@@ -41,7 +41,7 @@ def recode_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog line's group columns with '' for what is missing, as groups store them."""
     catalog = Tables(spark, data_dir)["catalog_rows"]
-    return catalog.select("row_no", *dimensions.SENTINELS[GROUP.table]).fillna("")
+    return catalog.select("row_no", *dimensions.GROUP_COLUMNS).fillna("")
 
 
 def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +67,9 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentinel_member(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored families with a pristine "unknown" family in place of whatever holds its id."""
-    families = Tables(spark, data_dir)["item_family"]
-    return dimensions.with_sentinel(FAMILY, families.where(f"family_id <> {SENTINEL_ID}"))
+    """The catalog's classes under the stored groups, numbered after the "unknown" class."""
+    tables = Tables(spark, data_dir)
+    return dimensions.derive_classes(tables["catalog_rows"], tables["item_group"])
 
 
 def code_prefix(spark: SparkSession, data_dir: str) -> DataFrame:

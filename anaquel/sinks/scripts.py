@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from anaquel.filesystem import Folder
 from anaquel.functions.codes import ITEM_NO_WIDTH
 from anaquel.functions.literals import csv_field, sql_literal, sql_name, sql_text
-from anaquel.hierarchy import FAMILY, LEVELS, SENTINEL_ID
+from anaquel.hierarchy import FAMILY, LEVELS, SENTINEL_ID, Level
 from anaquel.operators.dimensions import SENTINELS
 from anaquel.operators.numbering import batch_rows
+from anaquel.session import side_by_side
 
 ROWS_PER_STATEMENT = 1_000
 ROWS_PER_COPY = 100_000
@@ -87,8 +88,9 @@ def hierarchy_scripts(
     With ``generated_keys`` the database assigns the ids, which are the ones that children point to
     only if its sequences are fresh.
     """
-    return {
-        level.table: insert_script(
+
+    def script(level: Level) -> Script:
+        return insert_script(
             tables[level.table],
             level.table,
             {column: column for column in (level.key, *SENTINELS[level.table])},
@@ -98,14 +100,16 @@ def hierarchy_scripts(
             generated=[level.key] if generated_keys else [],
             ending=CLASSIFY_ITEMS if level is FAMILY else None,
         )
-        for level in LEVELS
-    }
+
+    rendered = side_by_side(tables[FAMILY.table].sparkSession, script, LEVELS)
+    return {level.table: script for level, script in zip(LEVELS, rendered)}
 
 
 def write_in_order(scripts: Mapping[str, Script], folder: str) -> None:
     """Write several scripts to numbered subfolders, so that all paths sort in run order."""
-    for number, (name, script) in enumerate(scripts.items(), start=1):
-        script.write(f"{folder}/{number:02d}_{name}")
+    targets = {f"{folder}/{n:02d}_{name}": scripts[name] for n, name in enumerate(scripts, start=1)}
+    spark = next(iter(scripts.values())).rows.sparkSession
+    side_by_side(spark, lambda target: targets[target].write(target), targets)
 
 
 def copy_script(

@@ -15,7 +15,7 @@ from anaquel.operators.joins import lookup
 from anaquel.operators.numbering import number_rows, running_offsets
 from anaquel.schemas import CATALOG_LINE
 from anaquel.scratch import pin
-from anaquel.sources.landing import MISSING_TOKENS, files_of_type
+from anaquel.sources.landing import files_of_type, unless_missing
 
 ENCODING = "ISO-8859-1"
 N_FIELDS = len(CATALOG_LINE)
@@ -63,11 +63,13 @@ def with_fields(lines: DataFrame) -> DataFrame:
         line.contains('"'), F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD), 1)
     ).otherwise(F.split(line, ";"))
     names = CATALOG_LINE.names
+    # A generator is opaque to later filters, which would otherwise each parse the line again.
+    values = ", ".join(f"{unless_missing(name)} AS {name}" for name in names)
     return (
         lines.withColumn("_fields", fields)
         .selectExpr(*lines.columns, *(f"get(_fields, {i}) AS {n}" for i, n in enumerate(names)))
         .selectExpr(*lines.columns, *(f"{_unquoted(name)} AS {name}" for name in names))
-        .replace(MISSING_TOKENS, None, subset=names)
+        .selectExpr(*lines.columns, f"inline(array(struct({values})))")
     )
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from anaquel.operators.rows import spread
+
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 # The texts that senders and their spreadsheet tools write for "no value".
@@ -50,15 +52,13 @@ def watch_table(spark: SparkSession, folder: str, schema: StructType, **options:
 
 
 def files_of_type(files: DataFrame, extension: str) -> DataFrame:
-    """The files with an extension, dealt out to all cores if they are packed too densely for that.
-
-    Decoding costs far more than reading, and one Parquet file can hold thousands of deliveries.
-    """
-    chosen = files.where(F.col("file_name").endswith(extension))
-    n_cores = files.sparkSession.sparkContext.defaultParallelism
-    if len(files.inputFiles()) < n_cores:
-        return chosen.repartition(n_cores, "file_name")
-    return chosen
+    """The files with an extension, spread for decoding: one Parquet file can hold thousands."""
+    return spread(files.where(F.col("file_name").endswith(extension)), "file_name")
+
+
+def unless_missing(column: str) -> str:
+    """SQL for a text column in which the missing-value tokens are null."""
+    return f"IF({column} IN ({', '.join(map(repr, MISSING_TOKENS))}), NULL, {column})"
 
 
 def _as_deliveries(binary_files: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from anaquel.schemas import TABLES
 from anaquel.scratch import new_output_dir
+from anaquel.sources.landing import read_files
 from anaquel.store import Store
 
 
@@ -13,7 +14,8 @@ class Tables:
     """Tables by name, from a folder of ``<name>.parquet`` entries or from another job's output.
 
     An output folder supplies the tables that were published to it and leaves the others to the
-    folder they were computed from, so that jobs can be chained.
+    folder they were computed from, so that jobs can be chained. In place of the landing table
+    there may be a subfolder ``source_files`` with the delivered files themselves.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -27,6 +29,8 @@ class Tables:
             return self._store.read(name).to(schema)
         if self._store.base not in (None, self.location):
             return Tables(self.spark, self._store.base)[name]
+        if name == "source_files" and self._store.folder.exists(name):
+            return read_files(self.spark, self._store.folder.path(name))
         return self.spark.read.schema(schema).parquet(f"{self.location}/{name}.parquet")
 
     def output(self, out_dir: str | None) -> Store:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from anaquel.sources import xlsx
-from anaquel.sources.landing import MISSING_TOKENS, files_of_type
+from anaquel.sources.landing import files_of_type, unless_missing
 
 # The helper travels with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -47,7 +47,7 @@ def sheet_rows(files: DataFrame, columns: Mapping[str, str] = REQUEST_COLUMNS) -
 
     workbooks = files_of_type(files, ".xlsx").select("file_name", "file_bytes")
     sheets = workbooks.mapInArrow(unpack, from_arrow_schema(schema))
-    return sheets.replace(MISSING_TOKENS, None, subset=names)
+    return sheets.withColumns({name: F.expr(unless_missing(name)) for name in names})
 
 
 def request_rows(sheets: DataFrame) -> DataFrame:

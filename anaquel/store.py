@@ -15,15 +15,14 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from anaquel.filesystem import Folder
+from anaquel.session import side_by_side
 
 # This many additions of one generation are rewritten as a single folder of the next, so a table
 # that grows for ever is read from a logarithmic number of folders.
@@ -124,14 +123,13 @@ class Store:
         """Write the steps in order, the outputs of each side by side, then reveal them at once."""
         version = self.version + 1
         outputs = dict(self._manifest["outputs"])
-        write = inheritable_thread_target(self.spark)(self._write)
-        with ThreadPoolExecutor() as pool:
-            for step in steps:
-                writes = {
-                    name: pool.submit(write, name, output, outputs.get(name), version)
-                    for name, output in step.items()
-                }
-                outputs.update({name: written.result() for name, written in writes.items()})
+
+        def write(named: tuple[str, Output]) -> tuple[str, dict]:
+            name, output = named
+            return name, self._write(name, output, outputs.get(name), version)
+
+        for step in steps:
+            outputs.update(side_by_side(self.spark, write, step.items()))
         manifest = {
             "version": version,
             "base": self.base,
@@ -185,9 +183,9 @@ class Store:
         if not key or len(paths) == 1:
             return rows
         later = self.spark.read.schema(schema).parquet(*paths[1:])
-        newest = later.groupBy(*key).agg(F.max("_version").alias("_newest"))
-        current = rows.join(newest, key, "left").where("_newest IS NULL OR _newest = _version")
-        return current.select(*schema.names)
+        same_key = " AND ".join(f"row.{column} = later.{column}" for column in key)
+        superseded = F.expr(f"{same_key} AND coalesce(row._version, 0) < later._version")
+        return rows.alias("row").join(later.alias("later"), superseded, "left_anti")
 
 
 def _new_part(name: str, version: int) -> str:

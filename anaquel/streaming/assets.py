@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from anaquel.operators.assets import MUST_BE_UNIQUE, UNIQUE_KEY, with_family
-from anaquel.operators.joins import keep_matching, lookup
-from anaquel.operators.rows import stack
+from anaquel.operators.assets import turned_away, with_family
 from anaquel.scratch import pin
 from anaquel.store import Append, Output, Store
 from anaquel.streaming.runner import publish_batches
@@ -24,22 +21,9 @@ def start_asset_register(
 
     def outputs_of(batch: DataFrame) -> dict[str, Output]:
         arrivals = with_family(batch, items)
-        claims = [arrivals.where(MUST_BE_UNIQUE).withColumn("registered", F.lit(False))]
-        if "asset_register" in store:
-            held = keep_matching(store.read("asset_register"), claims[0], UNIQUE_KEY)
-            claims.append(held.withColumn("registered", F.lit(True)))
-        holder = "coalesce(min(IF(registered, asset_id, NULL)), min(asset_id))"
-        contested = (
-            stack(claims)
-            .groupBy(*UNIQUE_KEY)
-            .agg(F.expr(f"IF(count(*) > 1, {holder}, NULL) AS holder_asset_id"))
-            .where("holder_asset_id IS NOT NULL")
-        )
-        judged = pin(lookup(arrivals, contested, UNIQUE_KEY))
-        is_rejected = F.expr("coalesce(holder_asset_id <> asset_id, false)")
-        return {
-            "asset_register": Append(judged.where(~is_rejected).drop("holder_asset_id")),
-            "rejected_assets": Append(judged.where(is_rejected)),
-        }
+        register = store.read("asset_register") if "asset_register" in store else arrivals.limit(0)
+        rejected = pin(turned_away(arrivals, register))
+        accepted = arrivals.join(rejected, "asset_id", "left_anti")
+        return {"asset_register": Append(accepted), "rejected_assets": Append(rejected)}
 
     return publish_batches(assets, store, "asset_register", outputs_of, trigger)

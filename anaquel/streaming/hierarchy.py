@@ -13,7 +13,7 @@ from anaquel.operators import cascade, search
 from anaquel.operators.audit import audit_rows
 from anaquel.operators.feed import MEMBER_KEY
 from anaquel.operators.joins import lookup
-from anaquel.scratch import pin
+from anaquel.scratch import pin, pin_measured
 from anaquel.store import Append, Output, Store, Upsert
 from anaquel.streaming.runner import publish_batches
 
@@ -38,7 +38,7 @@ def start_cascade(
 
     The four tables start as ``stored`` and gain cause_seq, the last change that altered a flag.
     Batches must come in rising seq. A copy of an applied change is ignored; a change that comes
-    after later ones were applied cannot be undone into place, and goes to late_changes.
+    after later ones were applied can no longer take its turn, and goes to late_changes.
     """
     if "applied_changes" not in store:
         no_seq = F.lit(None).cast("long")
@@ -47,15 +47,19 @@ def start_cascade(
 
     def outputs_of(batch: DataFrame) -> dict[str, Output]:
         applied = store.read("applied_changes")
-        last_seq = applied.agg(F.max("seq")).first()[0]
-        is_new = F.lit(True) if last_seq is None else F.col("seq") > last_seq
-        switches = batch.where(cascade.SETS_FLAG)
-        late = lookup(switches.where(~is_new), applied, "seq", "left_anti")
-        return {
-            **_switched(store, switches.where(is_new)),
-            "applied_changes": Append(switches.where(is_new).select("seq").distinct()),
-            "late_changes": Append(late.distinct()),
-        }
+        (last_seq,) = applied.agg(F.max("seq")).first()
+        is_new = "true" if last_seq is None else f"seq > {last_seq}"
+        switches, n_new, n_old = pin_measured(
+            batch.where(cascade.SETS_FLAG), f"count_if({is_new})", f"count_if(NOT {is_new})"
+        )
+        outputs = {}
+        if n_new:
+            outputs |= _switched(store, switches.where(is_new))
+            outputs["applied_changes"] = Append(switches.where(is_new).select("seq").distinct())
+        if n_old:
+            late = lookup(switches.where(f"NOT {is_new}"), applied, "seq", "left_anti")
+            outputs["late_changes"] = Append(late.distinct())
+        return outputs
 
     return publish_batches(changes, store, "cascade", outputs_of, trigger)
 
@@ -63,21 +67,12 @@ def start_cascade(
 def _switched(store: Store, changes: DataFrame) -> dict[str, Output]:
     """The rows of the four tables that the changes alter."""
     members = as_members({level.table: store.read(level.table) for level in LEVELS})
-    effects = pin(
-        cascade.flag_transitions(members, changes)
-        .groupBy(*MEMBER_KEY)
-        .agg(
-            F.expr("max_by(active, stamp.seq) AS active"),
-            F.expr("max(stamp.seq) AS cause_seq"),
-            F.expr("min(IF(NOT active, stamp, NULL)) AS cause"),
-        )
-    )
-    altered = lookup(members.drop("active"), effects, MEMBER_KEY, "inner")
-    items = cascade.annul_items(store.read("item_master"), effects).where("cause_seq IS NOT NULL")
-    return {
-        **{lv.table: Upsert(lv.as_table(altered, "cause_seq"), [lv.key]) for lv in LEVELS},
-        "item_master": Upsert(items, ["item_id"]),
-    }
+    altered = pin(cascade.switched_members(cascade.flag_transitions(members, changes)))
+    items = cascade.annul_items(store.read("item_master"), altered).where("cause_seq IS NOT NULL")
+    outputs = {"item_master": Upsert(items, ["item_id"])}
+    for level in LEVELS:
+        outputs[level.table] = Upsert(level.as_table(altered, "cause_seq"), [level.key])
+    return outputs
 
 
 def start_search_index(

@@ -7,8 +7,6 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from anaquel.filesystem import TemporaryFolder
-from anaquel.scratch import shared_dir
 from anaquel.session import with_settings
 from anaquel.store import Output, Store
 
@@ -37,15 +35,11 @@ def publish_batches(
     spark, progress_key = store.spark, f"{name}_batch"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # Written out even when it is then skipped, since only a full pass commits the query's state.
-        scratch = TemporaryFolder(spark, shared_dir(spark))
-        try:
-            batch.write.parquet(scratch.path("rows"))
-            if batch_id > store.progress.get(progress_key, -1):
-                rows = spark.read.schema(batch.schema).parquet(scratch.path("rows"))
-                store.publish(outputs_of(rows), progress={progress_key: batch_id})
-        finally:
-            scratch.discard()
+        if batch_id > store.progress.get(progress_key, -1):
+            store.publish(outputs_of(batch), progress={progress_key: batch_id})
+        else:
+            # Only a full pass over the batch commits the state of a stateful query.
+            batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.foreachBatch(apply).outputMode("update")
     writer = writer.option("checkpointLocation", store.folder.path(f"_checkpoints/{name}"))

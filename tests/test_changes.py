@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from anaquel.operators import versions
+from anaquel.operators import key_changes, versions
 from anaquel.operators.cascade import ANNUL_REASON
 from anaquel.plans import audit, changes, items, locations, search
 from anaquel.store import Store
@@ -81,6 +81,16 @@ def test_children_follow_a_swap_of_ids(spark, with_feed, out_dir):
     assert json.loads(logged[-1][3])["class_id"] == 4
 
 
+def test_long_chains_of_rekeys_are_settled_in_few_passes(spark, with_feed, monkeypatch):
+    judge, passes = key_changes._judge, []
+    monkeypatch.setattr(key_changes, "_judge", lambda *args: passes.append(1) or judge(*args))
+    real = [rekey(2 * n, "item_group", 3 + n, 4 + n) for n in range(200)]
+    phantom = [rekey(2 * n + 1, "item_class", 50 + n % 2, 51 - n % 2) for n in range(200)]
+    moved = changes.cascade_rekey(spark, with_feed(*real, *phantom)).where("former_id <> record_id")
+    assert tuples(moved) == [("item_group", 3, 203, None)]
+    assert len(passes) <= 5
+
+
 def test_appending_keeps_files_in_place_and_explains_rejections(spark, with_feed, out_dir):
     folder = with_feed(
         change(1, "item_class", "INSERT", new={"id": 9, "parent_id": 77}),

@@ -1,3 +1,8 @@
+import html
+import io
+import re
+import zipfile
+from collections import defaultdict
 from random import Random
 
 import pytest
@@ -5,6 +10,7 @@ import pytest
 from anaquel.operators import resolution
 from anaquel.plans import ingest, requests
 from anaquel.sources import workbooks
+from anaquel.sources.landing import MISSING_TOKENS
 from anaquel.store import Store
 from anaquel.streaming import backfill
 from tests.support import (
@@ -59,6 +65,37 @@ def test_cells_of_every_kind_are_read_from_the_first_tab(spark):
     ]
 
 
+def first_sheet_by_pattern(content: bytes) -> dict[int, dict[str, str]]:
+    """A second, much cruder reader, which is enough for the sample workbooks."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name: archive.read(name).decode() for name in archive.namelist()}
+    link = re.search(r'<sheet [^>]*r:id="(\w+)"', parts["xl/workbook.xml"])[1]
+    sheet = re.search(rf'Id="{link}"[^>]*(worksheets/[^"]+)', parts["xl/_rels/workbook.xml.rels"])
+    shared = re.findall("<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.S)
+    rows = defaultdict(dict)
+    cells = re.findall(r'<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', parts[f"xl/{sheet[1]}"], re.S)
+    for column, number, kind, inner in cells:
+        markup = shared[int(re.sub("<.*?>", "", inner))] if '"s"' in kind else inner
+        rows[int(number)][column] = html.unescape(re.sub("<.*?>", "", markup))
+    return rows
+
+
+def test_sample_workbooks_read_the_same_by_pattern(spark, data_dir):
+    expected = []
+    for file in read_table(data_dir, "source_files"):
+        if not zipfile.is_zipfile(io.BytesIO(file["file_bytes"])):
+            continue
+        rows = first_sheet_by_pattern(file["file_bytes"])
+        places = {title: column for column, title in rows.pop(1).items()}
+        for number, cells in rows.items() if "CODIGO_ITEM" in places else []:
+            texts = [cells.get(places.get(title), "") for title in workbooks.REQUEST_COLUMNS]
+            code, description, quantity = (None if t in MISSING_TOKENS else t for t in texts)
+            values = (code, description, int(quantity) if (quantity or "").isdigit() else None)
+            if values != (None, None, None):
+                expected.append((file["file_name"], number, *values))
+    assert tuples(ingest.workbook_scan(spark, data_dir)) == sorted(expected)
+
+
 def test_unusable_workbooks_are_quarantined_with_the_reason(spark, landed, out_dir):
     assert set(tuples(ingest.workbook_scan(spark, landed, out_dir), "file_name")) == {("good.xlsx",)}
     assert tuples(Store(spark, out_dir).read("rejected_workbooks")) == [

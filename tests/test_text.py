@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from anaquel.functions.codes import strip_code
-from anaquel.functions.text import normalize_text, tokens
+from anaquel.functions.text import normalize_text, spaced_tokens
 from anaquel.plans import names
 from tests.support import bag, frame, read_table, tuples
 
@@ -47,11 +47,11 @@ def test_codes_lose_exactly_the_white_space_at_their_ends(spark):
 
 def test_tokens_are_runs_of_letters_and_decimal_digits(spark):
     expected = {
-        "Y/O D'ARTE_2 m² ½ Nº5 µM": ["y", "o", "d", "arte", "2", "m", "nº5", "µm"],
-        "İZ ΟΔΟΣ.Α can\u0303on ٣表": ["i\u0307z", "οδος", "α", "can", "on", "٣表"],
-        " - ": [],
+        "Y/O D'ARTE_2 m² ½ Nº5 µM": "y o d arte 2 m nº5 µm",
+        "İZ ΟΔΟΣ.Α can\u0303on ٣表": "i\u0307z οδος α can on ٣表",
+        " - ": "",
     }
-    assert applied(spark, tokens, expected) == expected
+    assert applied(spark, spaced_tokens, expected) == expected
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "messy_dir"])
