@@ -60,7 +60,8 @@ def annul_items(items: DataFrame, traced: DataFrame) -> DataFrame:
 
 def deactivation_changes(traced: DataFrame, changes: DataFrame) -> DataFrame:
     """A feed row for every member that a deactivation sets false, even if it was false already."""
-    direct = lookup(_named(changes.where(is_deactivation())).distinct(), traced, MEMBER_KEY, "inner")
+    named = _named(changes.where(is_deactivation())).distinct()
+    direct = lookup(named, traced, MEMBER_KEY, "inner")
     inherited = traced.where("inherited IS NOT NULL").withColumn("stamp", F.col("inherited"))
     as_found = F.expr("IF(stamp.seq = cause.seq, active, false)")
     hits = stack([direct, inherited]).withColumn("active", as_found)

@@ -89,7 +89,7 @@ def vet_inserts(members: DataFrame, changes: DataFrame) -> DataFrame:
     Levels are vetted top down, so a parent accepted here counts as present. Of several sound
     inserts of one id, the earliest wins.
     """
-    inserts = changes.where("op = 'INSERT'").select("table_name", "seq", member_row("new").alias("m"))
+    inserts = changes.where("op = 'INSERT'").withColumn("m", member_row("new"))
     inserts = inserts.select("table_name", "m.*", "seq").distinct()
     vetted, parents = [], None
     for level in LEVELS:

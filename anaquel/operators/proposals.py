@@ -50,7 +50,8 @@ def propose(items: DataFrame, families: DataFrame) -> DataFrame:
     namesakes = named.groupBy("core").agg(F.min("family_id").alias("same_name_family_id"))
     proposals = (
         founders.join(unclaimed, "item_id")
-        .select("core", F.expr("item_id AS proposal_id"), _title().alias("proposed_name"), "n_items")
+        .withColumn("proposed_name", _title())
+        .selectExpr("core", "item_id AS proposal_id", "proposed_name", "n_items")
         .join(namesakes, "core", "left")
     )
     assigned = lookup(members, proposals, "core").drop("core", "joined")

@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anaquel.operators import assets as register
 from anaquel.operators import estimates
+from anaquel.operators.joins import lookup
 from anaquel.sources.tables import Tables
 from anaquel.store import Append, Replace
 
+log = logging.getLogger(__name__)
+
 
 def asset_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move assets to families, drop duplicate registered serials and backfill the specific item.
 
-    Publishes assets. The clashes that will remain are written first, as uniqueness_violations;
+    Publishes assets. The clashes that will remain are published first, as uniqueness_violations;
     they neither stop the job nor cost any asset its row.
     """
     tables = Tables(spark, data_dir)
     assets, items, store = tables["assets"], tables["item_master"], tables.output(out_dir)
-    store.publish(
-        {"uniqueness_violations": register.remaining_clashes(assets, items)},
-        {"assets": register.migrate(assets, items)},
-    )
+    store.publish({"uniqueness_violations": register.remaining_clashes(assets, items)})
+    if n_clashes := store.read("uniqueness_violations").count():
+        log.warning("%d serials will still clash; see uniqueness_violations", n_clashes)
+    store.publish({"assets": register.migrate(assets, items)})
     return store.read("assets")
 
 
@@ -64,9 +69,11 @@ def asset_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_serials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per group how many registered assets would survive the migration."""
     tables = Tables(spark, data_dir)
-    competing = register.with_family(tables["assets"].where(register.COMPETES), tables["item_master"])
-    placed = register.with_class_and_group(competing, tables["item_family"], tables["item_class"])
-    return estimates.distinct_serials(placed, "group_id")
+    competing = tables["assets"].where(register.COMPETES)
+    # Placing the items first leaves a single join for the register itself.
+    used = register.with_family(competing.select("item_id").distinct(), tables["item_master"])
+    placed = register.with_class_and_group(used, tables["item_family"], tables["item_class"])
+    return estimates.distinct_serials(lookup(competing, placed, "item_id"), "group_id")
 
 
 def approx_frequent_items(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:

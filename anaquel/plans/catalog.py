@@ -62,7 +62,8 @@ def class_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = No
     store = tables.output(out_dir)
     outline = pin(dimensions.outline(tables["catalog_rows"]))
     groups = dimensions.derive_groups(outline)
-    store.publish({"item_group": groups}, {"item_class": dimensions.derive_classes(outline, groups)})
+    classes = dimensions.derive_classes(outline, groups)
+    store.publish({"item_group": groups}, {"item_class": classes})
     return store.read("item_class")
 
 

@@ -62,7 +62,7 @@ def check_primary_key(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Find links to groups, classes, families or items that do not exist. Publishes broken_links."""
+    """Find links to members or items that do not exist. Publishes them as broken_links."""
     tables = Tables(spark, data_dir)
     store = tables.output(out_dir)
     broken = stack(

@@ -77,7 +77,7 @@ def full_migration(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def _first_load(items: DataFrame, families: DataFrame) -> DataFrame:
-    """Classify items into newly numbered families, in which their stored family_id means nothing."""
+    """Classify items into newly numbered families, where their stored family_id means nothing."""
     return classify(items.drop("family_id"), families)
 
 

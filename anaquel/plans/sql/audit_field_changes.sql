@@ -3,10 +3,10 @@ WITH fields AS (
            unnest(['id', 'code', 'name', 'parent_id', 'prefix', 'kind', 'item_kind', 'active'])
                AS field_name,
            table_name, new_id AS record_id,
-           unnest([old_id::VARCHAR, old_code, old_name, old_parent_id::VARCHAR, old_prefix, old_kind,
-                   old_item_kind, old_active::VARCHAR]) AS old_value,
-           unnest([new_id::VARCHAR, new_code, new_name, new_parent_id::VARCHAR, new_prefix, new_kind,
-                   new_item_kind, new_active::VARCHAR]) AS new_value,
+           unnest([old_id::TEXT, old_code, old_name, old_parent_id::TEXT, old_prefix, old_kind,
+                   old_item_kind, old_active::TEXT]) AS old_value,
+           unnest([new_id::TEXT, new_code, new_name, new_parent_id::TEXT, new_prefix, new_kind,
+                   new_item_kind, new_active::TEXT]) AS new_value,
            if(actor <> '', actor, db_user) AS actor, changed_at
     FROM hierarchy_changes
     WHERE op = 'UPDATE'

@@ -1,7 +1,7 @@
 -- uses: group_dimension
 WITH linked AS (
     SELECT class_code, class_name,
-           coalesce((SELECT min(group_id) FROM group_dimension g WHERE g.group_name = c.group_name), 1)
+           (SELECT coalesce(min(group_id), 1) FROM group_dimension WHERE group_name = c.group_name)
                AS group_id
     FROM (SELECT DISTINCT class_code, class_name, group_name FROM catalog_rows) c
 )

@@ -5,7 +5,7 @@ WITH listed AS (
     FROM catalog_rows
 ), linked AS (
     SELECT *,
-           coalesce((SELECT min(class_id) FROM class_dimension c WHERE c.class_name = f.class_name), 1)
+           (SELECT coalesce(min(class_id), 1) FROM class_dimension WHERE class_name = f.class_name)
                AS class_id
     FROM listed f
 )

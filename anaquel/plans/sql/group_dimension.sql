@@ -1,8 +1,8 @@
 -- uses: distinct_members
 WITH recoded AS (
     SELECT * REPLACE (
-        CASE item_kind WHEN 'SUMINISTROS' THEN 'SU' WHEN 'ACTIVOS FIJOS' THEN 'AF' ELSE item_kind END
-        AS item_kind)
+        CASE item_kind WHEN 'SUMINISTROS' THEN 'SU' WHEN 'ACTIVOS FIJOS' THEN 'AF'
+             ELSE item_kind END AS item_kind)
     FROM distinct_members
 )
 SELECT 1 + row_number() OVER (ORDER BY r.kind, r.group_code, r.group_name, r.item_kind) AS group_id,

@@ -17,7 +17,8 @@ WITH lines AS (
     FROM lines l JOIN g USING (kind, group_code) GROUP BY g.group_id, l.class_code
 ), c AS (
     SELECT *, coalesce(stored, (SELECT coalesce(max(class_id), 1) FROM item_class)
-                  + row_number() OVER (PARTITION BY stored ORDER BY group_id, class_code)) AS class_id
+                  + row_number() OVER (PARTITION BY stored ORDER BY group_id, class_code))
+                  AS class_id
     FROM listed_classes
 ), listed_families AS (
     SELECT c.class_id, l.family_code, first(family_name ORDER BY row_no) AS name,
@@ -35,8 +36,8 @@ WITH lines AS (
     UNION ALL SELECT 'item_class', class_id, class_code, name, group_id, stored FROM c
     UNION ALL SELECT 'item_family', id, family_code, name, class_id, stored FROM f
 )
-SELECT table_name, record_id, member_code, coalesce(l.name, s.member_name) AS member_name, parent_id,
-       active,
+SELECT table_name, record_id, member_code, coalesce(l.name, s.member_name) AS member_name,
+       parent_id, active,
        CASE WHEN coalesce(l.name, s.member_name) IS DISTINCT FROM s.member_name THEN 'renamed'
             ELSE 'kept' END AS outcome
 FROM stored_members s LEFT JOIN listed l USING (table_name, record_id)

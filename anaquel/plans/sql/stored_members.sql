@@ -6,5 +6,6 @@ UNION ALL
 SELECT 'item_class', class_id, class_code, class_name, group_id, NULL, NULL, NULL, active
 FROM item_class
 UNION ALL
-SELECT 'item_family', family_id, family_code, family_name, class_id, family_prefix, NULL, NULL, active
+SELECT 'item_family', family_id, family_code, family_name, class_id, family_prefix, NULL, NULL,
+       active
 FROM item_family

@@ -8,7 +8,8 @@ WITH codes AS (
     FROM (SELECT *, unnest(range(length(code) + 1)) AS i FROM codes), range(2) gaps(gap)
 )
 SELECT t.code AS stripped_code,
-       coalesce(list(DISTINCT s.code ORDER BY s.code) FILTER (s.code IS NOT NULL), []) AS candidates,
+       coalesce(list(DISTINCT s.code ORDER BY s.code) FILTER (s.code IS NOT NULL), [])
+           AS candidates,
        count(DISTINCT s.code) AS n_candidates
 FROM (SELECT * FROM cuts WHERE typed) t
 LEFT JOIN (SELECT * FROM cuts WHERE NOT typed) s USING (head, tail)

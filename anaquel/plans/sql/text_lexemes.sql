@@ -6,11 +6,12 @@ WITH texts AS (
     UNION SELECT coalesce(new_code, '') || ' ' || coalesce(new_name, '') FROM hierarchy_changes
     UNION SELECT description FROM request_rows
 ), tokens AS (
-    SELECT text, lower(unnest(found)) AS token, CAST(generate_subscripts(found, 1) AS INTEGER) AS place
+    SELECT text, lower(unnest(found)) AS token, generate_subscripts(found, 1)::INTEGER AS place
     FROM (SELECT text, regexp_extract_all(text, '[\pL\p{Nd}]+') AS found FROM texts)
 ), words AS (
     SELECT DISTINCT token,
-           regexp_replace(regexp_replace(token, '[^aeiouáéíóúü]', 'C', 'g'), '[^C]', 'V', 'g') AS shape
+           regexp_replace(regexp_replace(token, '[^aeiouáéíóúü]', 'C', 'g'), '[^C]', 'V', 'g')
+               AS shape
     FROM tokens
     WHERE token NOT IN (SELECT unnest(string_split('{stop_words}', ' ')))
 ), regions AS (
@@ -36,7 +37,8 @@ WITH texts AS (
            regexp_extract(substr(word, rv + 1),
                           '(ya|ye|yan|yen|yeron|yendo|yo|yó|yas|yes|yais|yamos)$') AS y_ending,
            regexp_extract(substr(word, rv + 1), '(en|es|éis|emos'
-               || '|[aei]r(?:ían|ías|án|ás|íais|ía|éis|íamos|emos|á|é)|aba|ada|ida|ía|ara|iera|ad|ed'
+               || '|[aei]r(?:ían|ías|án|ás|íais|ía|éis|íamos|emos|á|é)'
+               || '|aba|ada|ida|ía|ara|iera|ad|ed'
                || '|id|ase|iese|aste|iste|an|aban|ían|aran|ieran|asen|iesen|aron|ieron|ado|ido|ando'
                || '|iendo|ió|ar|er|ir|as|abas|adas|idas|ías|aras|ieras|ases|ieses|ís|áis|abais|íais'
                || '|arais|ierais|aseis|ieseis|asteis|isteis|ados|idos|amos|ábamos|íamos|imos|áramos'
@@ -56,7 +58,7 @@ WITH texts AS (
                                   WHEN ending LIKE 'iv%' THEN 'at$' ELSE '$' END, '') END
                 WHEN y_ending <> '' AND ends_with(word, 'u' || y_ending)
                     THEN word[:-length(y_ending) - 1]
-                WHEN verb_ending IN ('en', 'es', 'éis', 'emos') AND ends_with(word, 'gu' || verb_ending)
+                WHEN verb_ending IN ('en', 'es', 'éis', 'emos') AND word LIKE '%gu' || verb_ending
                     THEN word[:-length(verb_ending) - 2]
                 ELSE word[:-length(verb_ending) - 1] END AS root
     FROM endings
@@ -67,7 +69,8 @@ WITH texts AS (
            END AS stem
     FROM without_suffix
 )
-SELECT text, if(regexp_matches(token, '\p{Nd}'), token, translate(stem, 'áéíóú', 'aeiou')) AS lexeme,
+SELECT text,
+       if(regexp_matches(token, '\p{Nd}'), token, translate(stem, 'áéíóú', 'aeiou')) AS lexeme,
        list(place ORDER BY place) AS positions
 FROM tokens JOIN stems USING (token)
 GROUP BY ALL

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ def shared_dir(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         location = tempfile.mkdtemp(prefix="anaquel-")
-    if not in_use:
+    if not in_use or urlparse(location).path.rstrip("/") not in in_use:
         context.setCheckpointDir(location)
     return location
 

@@ -106,10 +106,17 @@ def hierarchy_scripts(
 
 
 def write_in_order(scripts: Mapping[str, Script], folder: str) -> None:
-    """Write several scripts to numbered subfolders, so that all paths sort in run order."""
-    targets = {f"{folder}/{n:02d}_{name}": scripts[name] for n, name in enumerate(scripts, start=1)}
+    """Write several scripts to one folder, as ``.sql`` files whose names sort in run order."""
     spark = next(iter(scripts.values())).rows.sparkSession
-    side_by_side(spark, lambda target: targets[target].write(target), targets)
+    target = Folder(spark, folder)
+    numbered = {f"{n:02d}_{name}": scripts[name] for n, name in enumerate(scripts, start=1)}
+
+    def write(name: str) -> None:
+        numbered[name].write(target.path(f"_parts/{name}"))
+        for n, part in enumerate(target.names(f"_parts/{name}"), start=1):
+            target.move(f"_parts/{name}/{part}", f"{name}_{n:06d}.sql")
+
+    side_by_side(spark, write, numbered)
 
 
 def copy_script(

@@ -37,7 +37,10 @@ def start_catalog_ingest(files: DataFrame, store: Store, **trigger) -> Streaming
         reason = f"IF({catalog_csv.IS_ACCEPTED}, 'missing_code', 'too_many_fields') AS reason"
         unusable = lines.where(f"NOT ({catalog_csv.IS_ACCEPTED} AND {IS_ENTRY})")
         unusable = unusable.selectExpr("file_name", "line_no", reason, "raw_line")
-        return {"catalog_entries": Upsert(entries, ENTRY_KEY), "quarantined_lines": Append(unusable)}
+        return {
+            "catalog_entries": Upsert(entries, ENTRY_KEY),
+            "quarantined_lines": Append(unusable),
+        }
 
     catalogs = files.where(F.col("file_name").endswith(".csv"))
     return publish_batches(catalogs, store, "catalog_ingest", outputs_of, trigger)

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from anaquel.hierarchy import LEVELS, as_members
 from anaquel.operators import cascade, search
 from anaquel.operators.audit import audit_rows
-from anaquel.operators.feed import MEMBER_KEY
 from anaquel.operators.joins import lookup
 from anaquel.scratch import pin, pin_measured
 from anaquel.store import Append, Output, Store, Upsert

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A query copies the session's settings as it starts, so starts must not overlap.
+_STARTING = threading.Lock()
 
 
 def publish_batches(
@@ -43,5 +46,5 @@ def publish_batches(
 
     writer = stream.writeStream.foreachBatch(apply).outputMode("update")
     writer = writer.option("checkpointLocation", store.folder.path(f"_checkpoints/{name}"))
-    with with_settings(spark, _STATE_SETTINGS):
+    with _STARTING, with_settings(spark, _STATE_SETTINGS):
         return (writer.trigger(**trigger) if trigger else writer).start()

@@ -1,5 +1,5 @@
 -- uses: stored_members
--- At each level, keeps the settings of a flag, direct or inherited, that differ from the one before.
+-- At each level, keeps the direct and inherited settings of a flag that differ from the one before.
 WITH settings AS (
     SELECT table_name, record_id, CAST(NULL AS BIGINT) AS seq, active FROM stored_members
     UNION

@@ -39,7 +39,9 @@ def messy_tables(seed: int) -> dict[str, list]:
         **_items(random),
         **_locations(random),
         "catalog_rows": [{"row_no": 3 * n, **_catalog_line(random, ODD_NAMES)} for n in range(150)],
-        "request_rows": [(2 * n, random.choice([1, 1, 2, 3, n]), *_request(random)) for n in range(120)],
+        "request_rows": [
+            (2 * n, random.choice([1, 1, 2, 3, n]), *_request(random)) for n in range(120)
+        ],
         "source_files": _source_files(random),
     }
 
@@ -66,7 +68,8 @@ def messy_hierarchy(random: Random, n_changes: int = 240) -> dict[str, list]:
         ids = [i for i in range(1, n_ids[depth] + 1) if i < 3 or random.random() < 0.75]
         tables[level.table] = [tuple(member(depth, i).values()) for i in ids]
     for seq in range(2, 2 * n_changes + 2, 2):
-        depth, action = pick([0, 1, 1, 2, 2, 2]), pick(["UPDATE"] * 11 + ["INSERT"] * 3 + ["DELETE"])
+        depth = pick([0, 1, 1, 2, 2, 2])
+        action = pick(["UPDATE"] * 11 + ["INSERT"] * 3 + ["DELETE"])
         ids = [None, *[2] * (n_ids[depth] // 2), *range(1, n_ids[depth] + 1)]
         old_id = pick(ids)
         new_id = pick(ids) if random.random() < 0.15 else old_id
@@ -102,7 +105,8 @@ def _catalog_line(random: Random, names: list) -> dict:
 def _request(random: Random) -> tuple:
     code = random.choice(CODES + ODD_CODES + ["990100010001", "1", "12", "0101000100012"])
     if code is not None:
-        code = random.choice(["", "", "\t", "\xa0", "\u200b"]) + code + random.choice(["", "", "\n "])
+        code = random.choice(["", "", "\t", "\xa0", "​"]) + code
+        code += random.choice(["", "", "\n "])
     return code, random.choice(NAMES + ["madera", "0001 silla"]), random.choice([None, 1, 5])
 
 
@@ -127,7 +131,8 @@ def _source_files(random: Random) -> list[tuple]:
         ]
     ]
     for n in range(5):
-        rows = [["CODIGO_ITEM", "DESCRIPCION", "CANTIDAD"], *(_request(random) for _ in range(8 * n))]
+        rows = [["CODIGO_ITEM", "DESCRIPCION", "CANTIDAD"]]
+        rows += [_request(random) for _ in range(8 * n)]
         files.append((f"request{n}.xlsx", day(n), workbook(sheet_xml(rows))))
     # Deliberately cut short.
     return [*files, ("broken.xlsx", day(2), files[-1][2][:200]), ("notes.txt", day(1), b"a\nb")]
@@ -199,7 +204,8 @@ def _locations(random: Random) -> dict[str, list]:
         end = pick([None, *[start + 23 * n for n in (-1, 0, 1, 1, 1, 2, 5)] * 2])
         history.append({**location(25), "valid_from": day(start), "valid_to": day(end)})
     for seq in range(150):
-        times = {"changed_at": day(seq + random.randint(-60, 60)), "modified_at": day(pick([None, seq, 3]))}
+        changed_at = day(seq + random.randint(-60, 60))
+        times = {"changed_at": changed_at, "modified_at": day(pick([None, seq, 3]))}
         op = pick(["INSERT", "DELETE", "UPDATE", "UPDATE", "UPDATE"])
         changes += [{"seq": 5 * seq, "op": op, **location(12), **times}] * pick([1, 1, 2])
     return {"location_history": history + history[:15], "location_changes": changes}

@@ -78,8 +78,8 @@ def sql_over(folder: str):
 
 
 def file_texts(location: str) -> list[str]:
-    """The content of the data files below a folder, in path order."""
-    paths = sorted(Path(location.removeprefix("file:")).rglob("part-*"))
+    """The content of the visible files in a folder, in name order."""
+    paths = sorted(Path(location.removeprefix("file:")).glob("[!._]*"))
     return [path.read_bytes().decode() for path in paths]
 
 

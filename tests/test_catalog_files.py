@@ -16,19 +16,21 @@ def test_staging_equals_the_csv_module(spark, request, out_dir, tables):
     accepted, rejected = [], []
     for file in sorted(read_table(folder, "source_files"), key=lambda file: file["file_name"]):
         if file["file_name"].endswith(".csv"):
-            records = list(csv.reader(file["file_bytes"].decode("latin-1").split("\n"), delimiter=";"))
+            lines = file["file_bytes"].decode("latin-1").split("\n")
+            records = list(csv.reader(lines, delimiter=";"))
             for line_no, fields in enumerate(records[1:], start=2):
                 values = [None if field in landing.MISSING_TOKENS else field for field in fields]
                 if len(fields) > 10:
                     rejected.append((file["file_name"], line_no))
                 elif fields:
-                    accepted.append((len(accepted) + 1, file["file_name"], *(values + [None] * 9)[:10]))
+                    padded = values + [None] * (10 - len(values))
+                    accepted.append((len(accepted) + 1, file["file_name"], *padded))
     assert tuples(ingest.csv_catalog_scan(spark, folder, out_dir)) == accepted
     assert tuples(Store(spark, out_dir).read("rejected_lines"), "file_name", "line_no") == rejected
 
 
 def test_fields_are_kept_exactly(spark):
-    line = 'B;"NA"; NA;"a;""b""";007;5" x 2";"";\x85ñ\r ;\;"""'  + '"'
+    line = 'B;"NA"; NA;"a;""b""";007;5" x 2";"";\x85ñ\r ;\\;""""'
     lines = catalog_csv.catalog_lines(table(spark, "source_files", [catalog_file("a.csv", line)]))
     assert tuples(catalog_csv.accepted_rows(lines), *CATALOG_LINE.names) == [
         ("B", None, " NA", 'a;"b"', "007", '5" x 2"', None, "\x85ñ\r ", "\\", '"')
@@ -45,11 +47,13 @@ def test_bad_lines_are_reported_by_their_place_in_the_file(spark, tmp_path):
 
 
 def test_files_in_a_folder_read_the_same_whole_or_in_blocks(spark, messy_dir, tmp_path):
-    files = [{**f, "file_name": f"a+b {f['file_name']}"} for f in read_table(messy_dir, "source_files")]
+    files = read_table(messy_dir, "source_files")
+    files = [{**file, "file_name": f"a+b {file['file_name']}"} for file in files]
     files = [file for file in files if file["file_name"].isascii()]
     for file in files:
         (tmp_path / file["file_name"]).write_bytes(file["file_bytes"])
-    expected = bag(catalog_csv.catalog_lines(table(spark, "source_files", files)).drop("received_at"))
+    landed = catalog_csv.catalog_lines(table(spark, "source_files", files))
+    expected = bag(landed.drop("received_at"))
 
     whole = catalog_csv.catalog_lines(landing.read_files(spark, str(tmp_path)))
     assert bag(whole.drop("received_at")) == expected

@@ -35,13 +35,15 @@ def rekey(seq: int, table_name: str, old_id: int, new_id: int) -> dict:
 
 
 def test_an_inactive_class_shields_its_families(spark, with_feed, out_dir):
-    expected = [(1, 0, ANNUL_REASON, day(5), 42), (2, 0, None, None, None), (3, 1, None, None, None)]
+    untouched = (None, None, None)
+    expected = [(1, 0, ANNUL_REASON, day(5), 42), (2, 0, *untouched), (3, 1, *untouched)]
     assert tuples(changes.cascade_deactivate(spark, with_feed(GROUP_OFF), out_dir)) == expected
     assert tuples(changes.cascade_deactivate(spark, out_dir, out_dir)) == expected
     store = Store(spark, out_dir)
     assert tuples(store.read("item_group"), "group_id", "active") == [(2, False), (3, True)]
     assert tuples(store.read("item_class"), "active") == [(False,)] * 3
-    assert tuples(store.read("item_family"), "family_id", "active") == [(2, False), (3, True), (4, False)]
+    families = tuples(store.read("item_family"), "family_id", "active")
+    assert families == [(2, False), (3, True), (4, False)]
 
 
 def test_a_cascade_is_audited_even_where_it_changes_nothing(spark, with_feed, out_dir):
@@ -152,7 +154,8 @@ def test_only_timed_updates_close_versions(spark):
     ]
     history = versions.build_history(table(spark, "location_changes", feed))
     spans = [(0, 1, 3), (1, 3, 9), (2, 5, 9), (3, 9, 7), (4, 7, None), (6, 12, None)]
-    assert tuples(history, "seq", "valid_from", "valid_to") == [(s, day(a), day(b)) for s, a, b in spans]
+    expected = [(seq, day(start), day(end)) for seq, start, end in spans]
+    assert tuples(history, "seq", "valid_from", "valid_to") == expected
 
 
 def test_item_versions_are_offered_as_a_view(spark, with_feed):

@@ -7,12 +7,12 @@ import pytest
 from anaquel.operators import estimates
 from anaquel.plans import assets, locations
 from anaquel.specs import spec
-from tests.support import read_table, sql_over, tuples, write_tables
+from tests.support import read_table, sql_over, tuples
 
 
-@pytest.fixture(params=["data_dir", "messy_dir", "empty"])
-def folder(request, tmp_path) -> str:
-    return write_tables(tmp_path) if request.param == "empty" else request.getfixturevalue(request.param)
+@pytest.fixture(params=["data_dir", "messy_dir", "empty_dir"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 def assert_frequent(found: dict, counts: dict, n: int) -> None:
@@ -23,12 +23,14 @@ def assert_frequent(found: dict, counts: dict, n: int) -> None:
 
 def test_frequent_items_are_within_their_bounds(spark, folder):
     counts = Counter(a["item_id"] for a in read_table(folder, "assets") if a["item_id"] is not None)
-    assert_frequent(dict(tuples(assets.approx_frequent_items(spark, folder))), counts, counts.total())
+    found = dict(tuples(assets.approx_frequent_items(spark, folder)))
+    assert_frequent(found, counts, counts.total())
 
 
 def test_frequent_items_are_found_among_far_more_values_than_a_sketch_holds(spark):
     n = 2_000_000
-    value = "CASE WHEN id % 500 = 0 THEN -1 WHEN id < 4100 THEN -2 WHEN id < 6000 THEN -3 ELSE id END"
+    value = """CASE WHEN id % 500 = 0 THEN -1 WHEN id < 4100 THEN -2 WHEN id < 6000 THEN -3
+                    ELSE id END"""
     rows = spark.range(0, n, numPartitions=7).selectExpr(f"{value} AS value")
     counts = dict(tuples(rows.where("value < 0").groupBy("value").count()))
     assert_frequent(dict(tuples(estimates.frequent_values(rows, "value", 0.002))), counts, n)

@@ -26,8 +26,10 @@ def exported(spark, out_dir: str, name: str) -> list[str]:
 
 def test_values_are_rendered_by_type(spark):
     # That night the clocks in New York skipped this hour.
-    values = ("D'A, \"b\"", "", None, 5, float("nan"), datetime(2024, 3, 10, 2, 30), date(2024, 3, 9))
-    rows = frame(spark, "a string, b string, c string, d int, e double, f timestamp_ntz, g date", [values])
+    skipped = datetime(2024, 3, 10, 2, 30)
+    values = ('D\'A, "b"', "", None, 5, float("nan"), skipped, date(2024, 3, 9))
+    columns = "a string, b string, c string, d int, e double, f timestamp_ntz, g date"
+    rows = frame(spark, columns, [values])
 
     def rendered(render, **options):
         columns = (render(F.col(f.name), f.dataType, **options).alias(f.name) for f in rows.schema)
@@ -65,7 +67,8 @@ def test_insert_scripts_load_the_items(spark, request, out_dir, tables, keep_tim
     assert all(f"\n{tuple_text}" in "".join(texts) for _, tuple_text, _ in listed)
 
     when = "registered_at" if keep_time else "CAST(CAST(registered_at AS DATE) AS TIMESTAMP)"
-    items = sql_over(folder).sql(f"SELECT item_id, item_code, item_name, active, {when} FROM item_master")
+    columns = f"item_id, item_code, item_name, active, {when}"
+    items = sql_over(folder).sql(f"SELECT {columns} FROM item_master")
     assert bag(database.sql("SELECT * FROM item").fetchall()) == bag(items.fetchall())
 
 
@@ -89,8 +92,9 @@ def test_copy_scripts_each_stand_alone_and_hold_the_items(spark, request, out_di
         records += own
 
     def as_text(value):
-        is_time = isinstance(value, datetime)
-        return value.isoformat(" ", "microseconds") if is_time else "" if value is None else str(value)
+        if isinstance(value, datetime):
+            return value.isoformat(" ", "microseconds")
+        return "" if value is None else str(value)
 
     items = read_table(folder, "item_master")
     assert bag(records) == bag([as_text(item[column]) for column in columns] for item in items)
@@ -106,7 +110,8 @@ def test_an_empty_table_replaces_the_export_with_no_statement(spark, messy_dir,
         exports.insert_script_sink(spark, folder, out_dir)
         exports.copy_script_sink(spark, folder, out_dir)
         labels = exports.text_lines_sink(spark, folder, out_dir)
-    assert exported(spark, out_dir, "insert_scripts") == exported(spark, out_dir, "copy_scripts") == []
+    assert exported(spark, out_dir, "insert_scripts") == []
+    assert exported(spark, out_dir, "copy_scripts") == []
     assert labels.isEmpty()
 
 
@@ -130,11 +135,13 @@ def test_hierarchy_scripts_rebuild_ids_and_families_in_a_fresh_database(spark, m
         loaded = database.sql(f"SELECT {', '.join(expected.columns)} FROM {level.table}")
         assert bag(loaded.fetchall()) == bag(expected.fetchall())
     classified = database.sql(f"SELECT item_id, family_id FROM ({spec('classify_by_prefix')})")
-    assert bag(classified.fetchall()) == bag(database.sql("SELECT item_id, family_id FROM item").fetchall())
+    by_script = database.sql("SELECT item_id, family_id FROM item")
+    assert bag(by_script.fetchall()) == bag(classified.fetchall())
 
 
 def test_csv_files_give_back_every_text(spark, out_dir):
-    texts = ["", None, " a ", "\r", "a\r\nb", "\n", '"', '""', '"a"', "a,b", "\\", '\\"', "#", "\0", "007"]
+    texts = ["", None, " a ", "007", "a,b", "#", "\0"]
+    texts += ["\r", "a\r\nb", "\n", '"', '""', '"a"', "\\", '\\"']
     rows = frame(spark, "a string, b string", [(a, b) for a in texts for b in texts]).repartition(3)
     files.write_csv(rows, out_dir)
     assert bag(files.read_csv(spark, out_dir, rows.schema)) == bag(rows)

@@ -7,9 +7,9 @@ import pytest
 from anaquel.hierarchy import as_members
 from anaquel.operators.constraints import IntegrityError, require_sound_hierarchy
 from anaquel.plans import assets, catalog, integrity, migration
+from anaquel.specs import spec
 from anaquel.store import Store
 from tests.support import bag, catalog_file, file_texts, sql_over, table, tuples, write_tables
-from anaquel.specs import spec
 
 CATALOG = catalog_file(
     "catalog.csv",
@@ -19,7 +19,14 @@ CATALOG = catalog_file(
     "B;ACTIVOS FIJOS;04;MUEBLES;22;ASIENTOS;0007;SILLAS;0001;SILLA ALTA",
     "B;SUMINISTROS;09;X;01;Y;0001;Z;0001;ONE FIELD;TOO MANY",
 )
-CODES = {10: "042200070001", 20: "042200070002", 30: "020500010002", 40: "1234", 50: "123", 60: None}
+CODES = {
+    10: "042200070001",
+    20: "042200070002",
+    30: "020500010002",
+    40: "1234",
+    50: "123",
+    60: None,
+}
 ASSETS = [
     (1, 10, None, 1, 1, "R"),
     (2, 20, None, 1, 1, "R"),
@@ -117,7 +124,8 @@ def test_a_migration_stopped_at_every_stage_finishes_without_repeating_any(
         (4, "02050001", 4, 4, 0, 0, 0),
     ]
     assert calls == [name for name in stages for _ in range(2)]
-    (vector,) = tuples(Store(spark, out_dir).read("item_family").where("family_id = 3"), "search_vector")
+    chairs = Store(spark, out_dir).read("item_family").where("family_id = 3")
+    (vector,) = tuples(chairs, "search_vector")
     assert vector == ([{"lexeme": "0007", "positions": [1]}, {"lexeme": "sill", "positions": [2]}],)
 
 
@@ -149,12 +157,13 @@ def test_merging_an_edition_again_changes_nothing(spark, messy_dir, out_dir):
 
 def test_merged_members_and_items_are_complete(spark, tmp_path, out_dir):
     lines = [
-        (1, "B", "ACTIVOS FIJOS", "04", "MUEBLES", "22", "ASIENTOS", "0007", "SILLAS", "0001", "NEW"),
+        (1, "B", "ACTIVOS FIJOS", "04", "MUEBLES", "22", "SALA", "0007", "SILLAS", "0001", "NEW"),
         (2, "B", None, "04", "LATER", "22", "LATER", "0007", "LATER", "0002", "ADDED"),
         (3, "B", None, None, "X", "22", "X", "0007", "X", "0003", "X"),
     ]
     items = [{"item_id": 5, "item_code": "042200070001", "item_name": "OLD", "family_id": 9}]
-    catalog.hierarchy_upsert(spark, write_tables(tmp_path, catalog_rows=lines, item_master=items), out_dir)
+    folder = write_tables(tmp_path, catalog_rows=lines, item_master=items)
+    catalog.hierarchy_upsert(spark, folder, out_dir)
     catalog.item_upsert(spark, out_dir, out_dir)
     store = Store(spark, out_dir)
     assert tuples(store.read("item_group")) == [(2, "04", "MUEBLES", "B", "AF", True)]
@@ -162,11 +171,12 @@ def test_merged_members_and_items_are_complete(spark, tmp_path, out_dir):
     assert tuples(store.read("rejected_catalog_rows"), "row_no") == [(3,)]
     merged = tuples(store.read("item_master"), "item_id", "item_name", "active", "family_id")
     assert merged == [(5, "NEW", None, 9), (6, "ADDED", 1, 1)]
-    assert tuples(store.read("item_history"), "item_id", "version_no", "item_name") == [(5, 1, "OLD")]
+    saved = tuples(store.read("item_history"), "item_id", "version_no", "item_name")
+    assert saved == [(5, 1, "OLD")]
 
 
 def test_offending_keys_are_written_with_their_counts(spark, tmp_path, out_dir):
-    history = [{"item_id": 1, "version_no": 1}] * 3 + [{"item_id": 2}, {"item_id": 1, "version_no": 2}]
+    history = [{"item_id": 1, "version_no": n} for n in (1, 1, 1, 2)] + [{"item_id": 2}]
     integrity.check_primary_key(spark, write_tables(tmp_path, item_history=history), out_dir)
     assert tuples(Store(spark, out_dir).read("key_violations")) == [
         ("item_history", '{"item_id":1,"version_no":1}', False, 3),

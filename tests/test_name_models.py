@@ -25,17 +25,19 @@ def test_classes_are_predicted_far_better_than_by_guessing(spark, data_dir, out_
 
     predicted = {row["item_id"]: row["predicted_class_id"] for row in rows}
     assert dict(tuples(names.score_item_class(spark, data_dir, out_dir))) == predicted
-    by_name = {(i["item_name"] or "", predicted[i["item_id"]]) for i in read_table(data_dir, "item_master")}
+    items = read_table(data_dir, "item_master")
+    by_name = {(item["item_name"] or "", predicted[item["item_id"]]) for item in items}
     assert len(by_name) == len(dict(by_name))
 
 
 def test_nothing_is_predicted_without_anything_to_learn_from(spark, tmp_path):
-    folder = write_tables(tmp_path, item_master=[{"item_id": 1, "item_name": "MESA"}, {"item_id": 2}])
-    assert tuples(names.predict_item_class(spark, folder)) == [(n, None, False, None) for n in (1, 2)]
+    items = [{"item_id": 1, "item_name": "MESA"}, {"item_id": 2}]
+    predicted = names.predict_item_class(spark, write_tables(tmp_path, item_master=items))
+    assert tuples(predicted) == [(1, None, False, None), (2, None, False, None)]
 
 
 def test_proposals_recover_the_families_that_unknown_prefixes_stand_for(spark, data_dir):
-    codes = {item["item_id"]: item["item_code"] or "" for item in read_table(data_dir, "item_master")}
+    codes = {i["item_id"]: i["item_code"] or "" for i in read_table(data_dir, "item_master")}
     proposals = dict(tuples(names.propose_families(spark, data_dir), "item_id", "proposal_id"))
     labelled = [(codes[i][:8], p or -i) for i, p in proposals.items() if len(codes[i]) == 12]
 
@@ -63,7 +65,8 @@ def test_proposals_ignore_variants_and_point_out_existing_families(spark, tmp_pa
         for n, name in item_names.items()
     ]
     families = [{"family_id": 2, "family_name": "MESAS DE PINO", "family_prefix": "01010001"}]
-    proposed = names.propose_families(spark, write_tables(tmp_path, item_master=items, item_family=families))
+    folder = write_tables(tmp_path, item_master=items, item_family=families)
+    proposed = names.propose_families(spark, folder)
     assert tuples(proposed.drop("item_name")) == [
         *((n, 3, "SILLA PLEGABLE DE ROBLE", 3, None) for n in (3, 4, 5)),
         (6, 6, "MESA DE PINO", 1, 2),

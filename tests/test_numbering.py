@@ -1,9 +1,12 @@
 from itertools import accumulate, groupby
 
+import pyarrow.parquet as pq
 import pytest
 
 from anaquel.operators.numbering import batch_rows, next_key, number_rows, running_offsets
+from anaquel.plans.catalog import sort_multi_key
 from anaquel.session import with_settings
+from anaquel.store import Store
 from tests.support import frame, tuples
 
 # In code point order; the last two are the other way round in UTF-16.
@@ -24,6 +27,13 @@ def test_numbers_follow_the_order_however_rows_are_divided(spark, n_partitions):
     assert tuples(numbered, "id", "text", "n") == [(i, *row) for i, row in enumerate(ordered, 2)]
 
 
+def test_the_sorted_catalog_is_in_order_across_its_files(spark, messy_dir, out_dir):
+    n_rows = sort_multi_key(spark, messy_dir, out_dir).count()
+    files = sorted(Store(spark, out_dir).read("sorted_catalog").inputFiles())
+    numbers = [n for file in files for n in pq.read_table(file)["sort_no"].to_pylist()]
+    assert len(files) > 1 and numbers == list(range(1, n_rows + 1))
+
+
 def test_offsets_add_up_earlier_weights(spark):
     weights = [n % 4 for n in range(100)]
     rows = frame(spark, "at int, weight int", list(enumerate(weights))).repartition(3)

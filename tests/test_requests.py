@@ -26,7 +26,8 @@ from tests.support import (
     write_tables,
 )
 
-ITEMS = [{"item_id": i, "item_code": code} for i, code in [(7, "01"), (9, "01"), (8, "02 "), (0, "03")]]
+STORED_CODES = {7: "01", 9: "01", 8: "02 ", 0: "03"}
+ITEMS = [{"item_id": item_id, "item_code": code} for item_id, code in STORED_CODES.items()]
 
 
 @pytest.fixture
@@ -97,7 +98,8 @@ def test_sample_workbooks_read_the_same_by_pattern(spark, data_dir):
 
 
 def test_unusable_workbooks_are_quarantined_with_the_reason(spark, landed, out_dir):
-    assert set(tuples(ingest.workbook_scan(spark, landed, out_dir), "file_name")) == {("good.xlsx",)}
+    staged = ingest.workbook_scan(spark, landed, out_dir)
+    assert set(tuples(staged, "file_name")) == {("good.xlsx",)}
     assert tuples(Store(spark, out_dir).read("rejected_workbooks")) == [
         ("cut.xlsx", "unreadable: BadZipFile"),
         ("misnamed.xlsx", "no CODIGO_ITEM column"),

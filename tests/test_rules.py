@@ -78,7 +78,7 @@ def test_replay_equals_applying_changes_one_by_one(spark, request, tmp_path, out
     assert any(cascaded for *_, cascaded in database.log)
 
     folder = write_tables(tmp_path, **tables, item_master=items)
-    log = sorted(dicts(hierarchy_trigger_replay(spark, folder, out_dir)), key=lambda r: r["audit_id"])
+    log = dicts(hierarchy_trigger_replay(spark, folder, out_dir).orderBy("audit_id"))
     store = Store(spark, out_dir)
 
     def values(text):

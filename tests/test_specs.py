@@ -1,30 +1,41 @@
 """Every job that SQL can state must return exactly what its SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from anaquel.cli import jobs
+from anaquel.operators.timeline import MIN_SLICE_ROWS
+from anaquel.session import with_settings
 from anaquel.specs import has_spec, spec
-from tests.support import bag, sql_over, write_tables
-
-SPECIFIED = [name for name in jobs() if has_spec(name)]
-
+from tests.support import bag, sql_over
 
-def assert_matches_spec(spark, name: str, folder: str) -> None:
-    result, expected = jobs()[name](spark, folder), sql_over(folder).sql(spec(name))
-    assert result.columns == expected.columns
-    assert bag(result) == bag(expected.fetchall())
+# The messy tables are read in a zone with clock changes, and with every hot group cut into slices.
+SETTINGS = {
+    "data_dir": {},
+    "messy_dir": {MIN_SLICE_ROWS: "2", "spark.sql.session.timeZone": "America/Santiago"},
+    "empty_dir": {},
+}
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_messy_tables_with_hot_groups_split(spark, small_slices, messy_dir, name):
-    assert_matches_spec(spark, name, messy_dir)
+@pytest.fixture(scope="module", params=SETTINGS)
+def runs(request, spark):
+    """A folder and the selected jobs' results on it. On so few rows, one job leaves cores idle."""
+    folder = request.getfixturevalue(request.param)
 
+    def run(name: str):
+        result = jobs()[name](spark, folder)
+        return result.columns, bag(result)
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_sample_tables(spark, data_dir, name):
-    assert_matches_spec(spark, name, data_dir)
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    names = [case["name"] for case in cases if case["runs"] == request.param]
+    with with_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        yield folder, {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_empty_tables(spark, tmp_path, name):
-    assert_matches_spec(spark, name, write_tables(tmp_path))
+@pytest.mark.parametrize("name", [name for name in jobs() if has_spec(name)])
+def test_job_returns_what_its_sql_does(runs, name):
+    folder, results = runs
+    expected = sql_over(folder).sql(spec(name))
+    assert results[name].result() == (expected.columns, bag(expected.fetchall()))

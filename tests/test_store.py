@@ -16,7 +16,8 @@ def test_a_failed_write_reveals_none_of_its_tables(spark, out_dir):
         raise OSError("stopped")
 
     with pytest.raises(OSError, match="stopped"):
-        Store(spark, out_dir).publish({"a": spark.range(5)}, {"b": spark.range(5), "c": Export(stop)})
+        rows = spark.range(5)
+        Store(spark, out_dir).publish({"a": rows}, {"b": rows, "c": Export(stop)})
     store = Store(spark, out_dir)
     assert (store.version, store.names) == (1, ["a", "b"])
     assert tuples(store.read("a")) == tuples(store.read("b")) == [(0,)]
@@ -61,8 +62,9 @@ def test_appends_and_upserts_survive_compaction(spark, out_dir, monkeypatch):
 
 
 def test_an_output_folder_serves_as_input_and_falls_back_to_its_own(spark, tmp_path, out_dir):
-    tables = Tables(spark, write_tables(tmp_path, assets=[{"asset_id": 1}], item_class=[{"class_id": 2}]))
-    tables.output(out_dir).publish({"assets": tables["assets"].selectExpr("7L asset_id", "0 extra")})
+    folder = write_tables(tmp_path, assets=[{"asset_id": 1}], item_class=[{"class_id": 2}])
+    tables = Tables(spark, folder)
+    tables.output(out_dir).publish({"assets": frame(spark, "asset_id long, extra int", [(7, 0)])})
     chained = Tables(spark, out_dir)
     chained.output(out_dir).publish()
     assert chained["assets"].columns == tables["assets"].columns

@@ -74,7 +74,8 @@ def test_audit_log(deliver, messy_dir):
 
 
 def test_search_index(spark, deliver, messy_dir):
-    batches, families = scattered(messy_dir, "hierarchy_changes"), Tables(spark, messy_dir)["item_family"]
+    batches = scattered(messy_dir, "hierarchy_changes")
+    families = Tables(spark, messy_dir)["item_family"]
     store = deliver("hierarchy_changes", batches, hierarchy.start_search_index, families)
     assert_equals_spec(store.read("live_postings"), "stream_search_index", messy_dir)
 
@@ -99,13 +100,15 @@ def test_each_asset_ends_in_exactly_one_output(spark, deliver, messy_dir):
     batches, items = [rows[:7], rows[7:200], rows[200:]], Tables(spark, messy_dir)["item_master"]
     store = deliver("assets", batches, assets.start_asset_register, items)
     assert_equals_spec(store.read("rejected_assets"), "stream_asset_uniqueness", messy_dir)
-    outputs = [store.read(name).select("asset_id") for name in ("asset_register", "rejected_assets")]
-    assert tuples(outputs[0].union(outputs[1])) == [(row["asset_id"],) for row in rows]
+    accepted = tuples(store.read("asset_register"), "asset_id")
+    rejected = tuples(store.read("rejected_assets"), "asset_id")
+    assert sorted(accepted + rejected) == [(row["asset_id"],) for row in rows]
 
 
 def test_cascade_ignores_copies_and_sets_late_changes_aside(spark, deliver, tmp_path):
     def switch(seq, table_name, active):
-        return change(seq, table_name, "UPDATE", {"id": 2, "active": not active}, {"id": 2, "active": active})
+        old, new = {"id": 2, "active": not active}, {"id": 2, "active": active}
+        return change(seq, table_name, "UPDATE", old, new)
 
     folder = write_tables(
         tmp_path,

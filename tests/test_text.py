@@ -14,11 +14,12 @@ from tests.support import bag, frame, read_table, tuples
 def cleaned(text: str | None) -> str:
     kept = string.ascii_letters + string.digits + "_"
     folded = unicodedata.normalize("NFKD", text or "")
-    return " ".join("".join(c for c in folded if c in kept or (c.isascii() and c.isspace())).split())
+    plain = "".join(c for c in folded if c in kept or (c.isascii() and c.isspace()))
+    return " ".join(plain.split())
 
 
 def applied(spark, function, texts) -> dict:
-    rows = frame(spark, "text string", [(text,) for text in texts])
+    rows = frame(spark, "text string", [(text,) for text in texts]).repartition(4)
     return dict(tuples(rows.select("text", function("text"))))
 
 
