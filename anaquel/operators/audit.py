@@ -20,7 +20,7 @@ def is_loggable() -> Column:
 
 
 def audit_rows(changes: DataFrame, *keep: str) -> DataFrame:
-    """One audit row per loggable change, with both rows as JSON. Works on streams too."""
+    """One audit row per loggable change, with both rows as JSON."""
     return changes.where(is_loggable()).select(
         "seq",
         "table_name",
@@ -34,12 +34,12 @@ def audit_rows(changes: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def with_audit_ids(rows: DataFrame, start: int = 1) -> DataFrame:
-    """Number audit rows by seq and, within the cascade of one change, top down and by record."""
-    tables = ", ".join(f"'{level.table}'" for level in LEVELS)
-    ranked = rows.selectExpr("*", f"array_position(array({tables}), table_name) AS depth")
-    numbered = number_rows(ranked, ["seq", "depth", "record_id"], "audit_id", start)
-    return numbered.select("audit_id", *rows.columns)
+def numbered_audit_rows(changes: DataFrame, *keep: str, start: int = 1) -> DataFrame:
+    """Audit rows with audit_id: by seq and, within one change's cascade, top down and by record."""
+    depth = F.array_position(F.lit([level.table for level in LEVELS]), F.col("table_name"))
+    ranked = changes.where(is_loggable()).withColumns({"depth": depth, "record": record_id()})
+    numbered = number_rows(ranked, ["seq", "depth", "record"], "audit_id", start)
+    return audit_rows(numbered, *keep, "audit_id").selectExpr("audit_id", "* EXCEPT (audit_id)")
 
 
 def field_changes(changes: DataFrame) -> DataFrame:

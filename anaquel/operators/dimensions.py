@@ -95,10 +95,9 @@ def link_to_parent(children: DataFrame, parents: DataFrame, by: Keys, key: str)
 
 def with_sentinel(level: Level, table: DataFrame) -> DataFrame:
     """Add the level's "unknown" member to a table whose own ids start above it."""
-    values = {level.key: SENTINEL_ID, **SENTINELS[level.table]}
-    one_row = table.sparkSession.range(0, 1, numPartitions=1)
-    sentinel = one_row.select(*(F.lit(value).alias(name) for name, value in values.items()))
-    return sentinel.unionByName(table.select(*values))
+    key = table.sparkSession.range(SENTINEL_ID, SENTINEL_ID + 1, numPartitions=1).toDF(level.key)
+    sentinel = key.withColumns({name: F.lit(v) for name, v in SENTINELS[level.table].items()})
+    return sentinel.unionByName(table.select(*sentinel.columns))
 
 
 def name_conflicts(catalog: DataFrame) -> DataFrame:

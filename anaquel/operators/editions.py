@@ -25,14 +25,10 @@ HAS_FAMILY_PATH = " AND ".join(f"{column} IS NOT NULL" for column in _FAMILY_PAT
 IS_ENTRY = f"{HAS_FAMILY_PATH} AND item_no IS NOT NULL"
 
 
-def entry_lines(catalog: DataFrame) -> DataFrame:
-    """The lines that identify an entry, with its item_code."""
-    return catalog.where(IS_ENTRY).withColumn("item_code", item_code())
-
-
 def entry_names(catalog: DataFrame, order: Sequence[str]) -> DataFrame:
     """One (kind, item_code, item_name) per entry of an edition whose lines run in ``order``."""
-    lines = entry_lines(catalog).select(*ENTRY_KEY, "item_name", *order)
+    lines = catalog.where(IS_ENTRY).withColumn("item_code", item_code())
+    lines = lines.select(*ENTRY_KEY, "item_name", *order)
     return first_per_key(lines, ENTRY_KEY, order).drop(*order)
 
 

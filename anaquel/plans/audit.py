@@ -25,7 +25,7 @@ def audit_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
         unlogged, n_logged = lookup(changes, logged, "seq", "left_anti"), logged.count()
     store.publish(
         {
-            "audit_log": Append(audit.with_audit_ids(audit.audit_rows(unlogged), n_logged + 1)),
+            "audit_log": Append(audit.numbered_audit_rows(unlogged, start=n_logged + 1)),
             "unloggable_changes": changes.where(~audit.is_loggable()),
         }
     )

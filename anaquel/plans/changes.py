@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from anaquel.hierarchy import LEVELS, MEMBER_LISTING, as_members, as_tables
 from anaquel.operators import cascade, feed, key_changes, rules
-from anaquel.operators.audit import audit_rows, with_audit_ids
+from anaquel.operators.audit import numbered_audit_rows
 from anaquel.operators.joins import lookup
 from anaquel.operators.search import with_search_vectors
 from anaquel.scratch import pin, pin_table
@@ -73,9 +73,8 @@ def cascade_audit_trail(
     tables = Tables(spark, data_dir)
     changes, store = tables["hierarchy_changes"], tables.output(out_dir)
     traced = pin_table(cascade.trace_deactivations(as_members(tables), changes))
-    logged = audit_rows(cascade.deactivation_changes(traced, changes), "old_active")
-    logged = logged.withColumnRenamed("old_active", "was_active")
-    store.publish({"deactivation_audit": with_audit_ids(logged)})
+    logged = numbered_audit_rows(cascade.deactivation_changes(traced, changes), "old_active")
+    store.publish({"deactivation_audit": logged.withColumnRenamed("old_active", "was_active")})
     return store.read("deactivation_audit").select(
         "audit_id", "seq", "table_name", "record_id", "was_active", "actor", "changed_at"
     )
@@ -98,7 +97,7 @@ def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     tables.output(out_dir).publish(
         {
             **as_tables(traced.where("cause IS NULL")),
-            "deletion_audit": with_audit_ids(audit_rows(removals)),
+            "deletion_audit": numbered_audit_rows(removals),
         }
     )
     return cascade.deletion_report(traced, tables["item_master"])
@@ -114,7 +113,7 @@ def cascade_rekey(spark: SparkSession, data_dir: str, out_dir: str | None = None
     tables.output(out_dir).publish(
         {
             **as_tables(key_changes.rekeyed(traced)),
-            "rekey_audit": with_audit_ids(audit_rows(key_changes.rekey_changes(traced))),
+            "rekey_audit": numbered_audit_rows(key_changes.rekey_changes(traced)),
         }
     )
     return traced.selectExpr(
@@ -141,7 +140,7 @@ def hierarchy_trigger_replay(
             "item_family": with_search_vectors(levels["item_family"]),
             "item_master": items.drop("cause_seq"),
             "refused_changes": outcome.refused,
-            "replay_audit": with_audit_ids(audit_rows(outcome.applied, "cascaded")),
+            "replay_audit": numbered_audit_rows(outcome.applied, "cascaded"),
         }
     )
     return store.read("replay_audit")

@@ -23,7 +23,7 @@ from anaquel.sources.tables import Tables
 
 def source_row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number that staging gives each accepted catalog line, with its file and item code."""
-    numbered = catalog_csv.numbered_rows(Tables(spark, data_dir)["source_files"])
+    numbered, _ = catalog_csv.stage(Tables(spark, data_dir)["source_files"])
     return numbered.select("row_no", "file_name", codes.item_code().alias("item_code"))
 
 

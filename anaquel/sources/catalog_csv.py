@@ -89,40 +89,36 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines with too many fields."""
-    return bad_lines(lines).where(f"NOT {IS_ACCEPTED}")
-
-
 def summarize(files: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The distinct ``columns`` of the accepted lines, and the rejected lines, from one pass."""
+    """In one pass: the accepted lines' distinct ``columns`` with n_lines, and the rejected ones."""
     lines = catalog_lines(files)
-    found = with_fields(lines).selectExpr(
-        f"IF({IS_ACCEPTED}, struct({', '.join(columns)}), NULL) AS accepted",
-        f"IF({IS_ACCEPTED}, NULL, struct({', '.join(lines.columns)})) AS rejected",
+    needs_fields = not set(columns) <= set(lines.columns)
+    kinds = (with_fields(lines) if needs_fields else lines).groupBy(
+        F.expr(f"IF({IS_ACCEPTED}, struct({', '.join(columns)}), NULL) AS accepted"),
+        F.expr(f"IF({IS_ACCEPTED}, NULL, struct({', '.join(lines.columns)})) AS rejected"),
     )
-    found = pin(found.distinct())
+    found = pin(kinds.agg(F.expr("count(*) AS n_lines")))
     rejected = bad_lines(found.where("rejected IS NOT NULL").select("rejected.*"))
-    return found.where("accepted IS NOT NULL").select("accepted.*"), rejected
+    return found.where("accepted IS NOT NULL").select("accepted.*", "n_lines"), rejected
 
 
-def numbered_rows(files: DataFrame) -> DataFrame:
-    """All accepted lines with row_no, which counts from 1 by file name and then by line.
+def stage(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted lines with row_no, from 1 by file name and then line, and the rejected ones.
 
-    Only one count per file is sorted; the lines themselves are never shuffled.
+    Only one count per file is sorted; each file then numbers its own lines from its offset.
     """
+    sizes, rejected = summarize(files, ["file_name"])
+    offsets = running_offsets(sizes, ["file_name"], "n_lines", "lines_before")
     accepted = F.filter(
         _file_lines(), lambda line, i: (i > 0) & (line != "") & (_n_fields(line) <= N_FIELDS)
     )
-    catalogs = files_of_type(files, ".csv")
-    sizes = catalogs.groupBy("file_name").agg(F.sum(F.size(accepted)).alias("n_lines"))
-    offsets = running_offsets(sizes, ["file_name"], "n_lines", "lines_before")
-    lines = catalogs.join(offsets, "file_name").select(
-        "file_name", "lines_before", F.posexplode(accepted).alias("index", "raw_line")
-    )
-    return with_fields(lines).selectExpr(
-        "lines_before + index + 1 AS row_no", "file_name", *CATALOG_LINE.names
+    lines = (
+        files_of_type(files, ".csv")
+        .join(offsets, "file_name", "left")
+        .select("file_name", "lines_before", F.posexplode(accepted).alias("index", "raw_line"))
     )
+    row_no = "lines_before + index + 1 AS row_no"
+    return with_fields(lines).selectExpr(row_no, "file_name", *CATALOG_LINE.names), rejected
 
 
 def _file_lines() -> Column:

@@ -7,12 +7,13 @@ of other files available as tables, under their own name or in place of an input
 
 from __future__ import annotations
 
+import os
 import re
 import zipfile
 from functools import cache
 from pathlib import Path
 
-from pyspark.find_spark_home import _find_spark_home
+import pyspark
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
@@ -34,7 +35,8 @@ def _text(name: str) -> str:
 @cache
 def _stop_words() -> str:
     """Spark's copy of the Spanish stop list, read without starting a session."""
-    with zipfile.ZipFile(next(Path(_find_spark_home(), "jars").glob("spark-mllib_*.jar"))) as jar:
+    jars = Path(os.environ.get("SPARK_HOME") or Path(pyspark.__file__).parent, "jars")
+    with zipfile.ZipFile(next(jars.glob("spark-mllib_*.jar"))) as jar:
         words = jar.read("org/apache/spark/ml/feature/stopwords/spanish.txt").decode()
     return " ".join(words.split())
 

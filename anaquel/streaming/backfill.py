@@ -114,7 +114,7 @@ def stream_request_resolution(
 
 
 class _Feed:
-    """A table as deliveries of about equal size, in rising order of a numeric expression."""
+    """A table as deliveries that cover equal, rising ranges of a numeric expression."""
 
     def __init__(self, rows: DataFrame, order: str, n_batches: int):
         self._rows, self._order, self._n_batches = rows, F.expr(order).cast("double"), n_batches
@@ -138,11 +138,11 @@ class _Feed:
             query.stop()
 
     def _write_deliveries(self, location: str) -> None:
-        shares = [i / self._n_batches for i in range(1, self._n_batches)]
-        cuts = self._rows.select(self._order.alias("at")).approxQuantile("at", shares, 0.001)
-        if not cuts:
-            self._rows.write.parquet(f"{location}/all")
+        first, last = self._rows.agg(F.min(self._order), F.max(self._order)).first()
+        if first is None:
+            # One empty delivery, so that the job still publishes its tables.
+            self._rows.write.parquet(f"{location}/empty")
             return
-        number = sum((self._order > cut).eqNullSafe(True).cast("int") for cut in cuts)
-        numbered = self._rows.withColumn("delivery", F.lpad(number.cast("string"), 6, "0"))
-        numbered.write.partitionBy("delivery").parquet(location)
+        span = (last - first) // self._n_batches + 1
+        number = F.format_string("%06d", F.floor((self._order - first) / span))
+        self._rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(location)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from anaquel.functions.codes import item_code
 from anaquel.operators import resolution
-from anaquel.operators.editions import ENTRY_KEY, IS_ENTRY, entry_lines
-from anaquel.operators.joins import lookup
+from anaquel.operators.editions import ENTRY_KEY, IS_ENTRY
 from anaquel.operators.rows import stack
 from anaquel.scratch import pin
 from anaquel.sources import catalog_csv, workbooks
@@ -16,6 +16,11 @@ from anaquel.store import Append, Output, Store, Upsert
 from anaquel.streaming.runner import publish_batches
 
 _DECIDING_LINE = ("family_name", "item_name", "file_name", "received_at", "line_no")
+_UNUSABLE = f"""IF({catalog_csv.IS_ACCEPTED} AND {IS_ENTRY}, NULL, struct(
+    file_name,
+    line_no,
+    IF({catalog_csv.IS_ACCEPTED}, 'missing_code', 'too_many_fields') AS reason,
+    raw_line))"""
 
 
 def start_catalog_ingest(files: DataFrame, store: Store, **trigger) -> StreamingQuery:
@@ -27,31 +32,30 @@ def start_catalog_ingest(files: DataFrame, store: Store, **trigger) -> Streaming
 
     def outputs_of(batch: DataFrame) -> dict[str, Output]:
         lines = catalog_csv.with_fields(catalog_csv.catalog_lines(batch))
-        accepted = entry_lines(lines.where(catalog_csv.IS_ACCEPTED))
-        entries = _deciding_lines(accepted.withColumn("n_lines", F.lit(1)))
+        # Each unusable line is a group of its own, so that the files are parsed only once.
+        lines = lines.withColumns(
+            {"item_code": item_code(), "n_lines": F.lit(1), "unusable": F.expr(_UNUSABLE)}
+        )
+        groups = pin(_deciding_lines(lines, *ENTRY_KEY, "unusable"))
+        entries = groups.where("unusable IS NULL").drop("unusable")
         if "catalog_entries" in store:
-            entries = pin(entries)
-            keys = entries.select(*ENTRY_KEY)
-            earlier = lookup(store.read("catalog_entries"), keys, ENTRY_KEY, "left_semi")
-            entries = _deciding_lines(stack([entries, earlier]))
-        reason = f"IF({catalog_csv.IS_ACCEPTED}, 'missing_code', 'too_many_fields') AS reason"
-        unusable = lines.where(f"NOT ({catalog_csv.IS_ACCEPTED} AND {IS_ENTRY})")
-        unusable = unusable.selectExpr("file_name", "line_no", reason, "raw_line")
+            earlier = store.read("catalog_entries").join(entries, ENTRY_KEY, "left_semi")
+            entries = _deciding_lines(stack([entries, earlier]), *ENTRY_KEY)
         return {
             "catalog_entries": Upsert(entries, ENTRY_KEY),
-            "quarantined_lines": Append(unusable),
+            "quarantined_lines": Append(groups.where("unusable IS NOT NULL").select("unusable.*")),
         }
 
     catalogs = files.where(F.col("file_name").endswith(".csv"))
     return publish_batches(catalogs, store, "catalog_ingest", outputs_of, trigger)
 
 
-def _deciding_lines(lines: DataFrame) -> DataFrame:
+def _deciding_lines(lines: DataFrame, *keys: str) -> DataFrame:
     line, precedence = F.struct(*_DECIDING_LINE), F.expr("(received_at, file_name, -line_no)")
     return (
-        lines.groupBy(*ENTRY_KEY)
+        lines.groupBy(*keys)
         .agg(F.max_by(line, precedence).alias("line"), F.sum("n_lines").alias("n_lines"))
-        .select(*ENTRY_KEY, "line.*", "n_lines")
+        .select(*keys, "line.*", "n_lines")
     )
 
 

@@ -22,12 +22,20 @@ CASCADE_TABLES = (*(level.table for level in LEVELS), "item_master")
 def start_audit_log(changes: DataFrame, store: Store, **trigger) -> StreamingQuery:
     """Append one row to streamed_audit for each change, however late or often it arrives.
 
-    The seq is the audit id. There is no watermark, since a copy may come at any time.
+    The seq is the audit id. A copy may come at any time, so the table itself is the memory of what
+    was logged. Its files are in rough seq order, and a batch reads only those in its own range.
     """
-    logged = audit_rows(changes.dropDuplicates(["seq"])).withColumnRenamed("seq", "audit_id")
-    return publish_batches(
-        logged, store, "audit_log", lambda rows: {"streamed_audit": Append(rows)}, trigger
-    )
+
+    def outputs_of(batch: DataFrame) -> dict[str, Output]:
+        unlogged = batch.distinct()
+        if "streamed_audit" in store:
+            lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
+            logged = store.read("streamed_audit").select(F.col("audit_id").alias("seq"))
+            logged = logged.where(F.col("seq").between(lowest, highest))
+            unlogged = unlogged.join(logged, "seq", "left_anti")
+        return {"streamed_audit": Append(audit_rows(unlogged).withColumnRenamed("seq", "audit_id"))}
+
+    return publish_batches(changes, store, "audit_log", outputs_of, trigger)
 
 
 def start_cascade(

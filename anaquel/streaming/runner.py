@@ -1,27 +1,19 @@
-"""Publishes each micro-batch of a stream to a store exactly once."""
+"""Publishes each micro-batch of a stream to a store exactly once.
+
+What a stream must remember is kept in its published tables rather than in Spark's state store. No
+key may ever be forgotten, so state would only duplicate those tables, and a stateful query runs
+without the adaptive execution that splits hot keys in its joins.
+"""
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from anaquel.session import with_settings
 from anaquel.store import Output, Store
 
-# Keys that may never be forgotten outgrow the heap, so stateful queries keep them in RocksDB.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-# A query copies the session's settings as it starts, so starts must not overlap.
-_STARTING = threading.Lock()
-
 
 def publish_batches(
     stream: DataFrame,
@@ -35,16 +27,14 @@ def publish_batches(
     The batch's number is part of that version. If Spark repeats a batch because the query stopped
     before its own checkpoint was complete, the store shows that it was applied and it is skipped.
     """
-    spark, progress_key = store.spark, f"{name}_batch"
+    progress_key, checkpoint = f"{name}_batch", f"_checkpoints/{name}"
+    if progress_key in store.progress and not store.folder.exists(checkpoint):
+        raise FileNotFoundError(f"cannot resume without {store.folder.path(checkpoint)}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.progress.get(progress_key, -1):
             store.publish(outputs_of(batch), progress={progress_key: batch_id})
-        else:
-            # Only a full pass over the batch commits the state of a stateful query.
-            batch.write.format("noop").mode("append").save()
-
-    writer = stream.writeStream.foreachBatch(apply).outputMode("update")
-    writer = writer.option("checkpointLocation", store.folder.path(f"_checkpoints/{name}"))
-    with _STARTING, with_settings(spark, _STATE_SETTINGS):
-        return (writer.trigger(**trigger) if trigger else writer).start()
+
+    writer = stream.writeStream.foreachBatch(apply)
+    writer = writer.option("checkpointLocation", store.folder.path(checkpoint))
+    return (writer.trigger(**trigger) if trigger else writer).start()

@@ -146,6 +146,14 @@ def test_a_stopped_backfill_goes_on_with_what_is_left(spark, messy_dir, out_dir,
     assert Store(spark, out_dir).version == 4
 
 
+def test_a_stream_refuses_to_resume_without_its_checkpoint(spark, tmp_path, out_dir):
+    store = Store(spark, out_dir)
+    store.publish(progress={"audit_log_batch": 3})
+    changes = landing.watch_table(spark, str(tmp_path), TABLES["hierarchy_changes"])
+    with pytest.raises(FileNotFoundError, match="cannot resume"):
+        hierarchy.start_audit_log(changes, store)
+
+
 def test_files_are_picked_up_from_a_plain_folder(spark, tmp_path, out_dir):
     name, _, content = catalog_file("new.csv", "B;;04;G;22;C;0007;SILLAS;0001;SILLA Nº 1")
     Path(tmp_path, "landing").mkdir()
