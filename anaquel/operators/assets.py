@@ -153,11 +153,15 @@ def turned_away(arrivals: DataFrame, register: DataFrame) -> DataFrame:
 
 def reconcile(assets: DataFrame, items: DataFrame) -> DataFrame:
     """Per item, how many assets :func:`migrate` keeps, removes and backfills."""
-    entries = first_per_key(
-        with_priority(assets, items).where(COMPETES),
-        [*SERIAL_KEY, "item_id"],
-        ["asset_id"],
-        F.expr("count(*) AS n_entered"),
+    entries = (
+        with_priority(assets, items)
+        .where(COMPETES)
+        .groupBy(*SERIAL_KEY, "item_id", "item_frequency")
+        .agg(
+            F.expr("count(*) AS n_entered"),
+            F.expr("min(asset_id) AS asset_id"),
+            F.expr("min_by(specific_item_id IS NULL, asset_id) AS is_blank"),
+        )
     )
     wins = (
         first_per_key(entries, SERIAL_KEY, _PRIORITY)
@@ -165,7 +169,7 @@ def reconcile(assets: DataFrame, items: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS n_won"),
             F.expr("sum(n_entered) AS n_in_won_serials"),
-            F.expr("count_if(specific_item_id IS NULL) AS n_won_blank"),
+            F.expr("count_if(is_blank) AS n_won_blank"),
         )
     )
     before = assets.groupBy("item_id").agg(

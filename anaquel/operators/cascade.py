@@ -6,7 +6,7 @@ nothing on, and so shields whatever is still active below it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anaquel.functions.changes import is_deactivation, person_id, record_id, stamp
@@ -156,18 +156,21 @@ def _next_switch_offs(settings: DataFrame, switch_offs: DataFrame) -> DataFrame:
     return found.where("stamp IS NOT NULL").drop("seq").distinct()
 
 
-def _named(changes: DataFrame, *more) -> DataFrame:
+def _named(changes: DataFrame, *more: Column) -> DataFrame:
+    """The member that each change names, with the change's stamp."""
     return changes.select("table_name", record_id().alias("id"), stamp().alias("stamp"), *more)
 
 
 def _trace(members: DataFrame, triggers: DataFrame, is_affected: str) -> DataFrame:
+    """Top down, give each member that ``is_affected`` the earliest trigger that reaches it."""
     levels = []
     for level in LEVELS:
         direct = _named(level.only(triggers)).groupBy("id").agg(F.min("stamp").alias("direct"))
         rows = level.only(members).join(direct, "id", "left")
         if levels:
             parents = levels[-1].where("cause IS NOT NULL")
-            rows = lookup(rows, parents.selectExpr("id parent_id", "cause inherited"), "parent_id")
+            causes = parents.selectExpr("id AS parent_id", "cause AS inherited")
+            rows = lookup(rows, causes, "parent_id")
         else:
             rows = rows.withColumn("inherited", F.lit(None).cast(rows.schema["direct"].dataType))
         cause = F.expr(f"IF({is_affected}, least(direct, inherited), NULL) AS cause")

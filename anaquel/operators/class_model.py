@@ -24,7 +24,8 @@ _CERTAIN = 1_000_000
 def with_known_class(items: DataFrame, families: DataFrame, held_out_one_in: int = 5) -> DataFrame:
     """Add known_class_id, and held_out for a share of those that have one, chosen by id alone."""
     real = families.where(f"family_id <> {SENTINEL_ID} AND class_id <> {SENTINEL_ID}")
-    labelled = lookup(items, real.selectExpr("family_id", "class_id known_class_id"), "family_id")
+    classes = real.selectExpr("family_id", "class_id AS known_class_id")
+    labelled = lookup(items, classes, "family_id")
     drawn = f"pmod(xxhash64(item_id), {held_out_one_in:d}) = 0"
     return labelled.withColumn("held_out", F.expr(f"known_class_id IS NOT NULL AND {drawn}"))
 
@@ -62,9 +63,11 @@ def predict(items: DataFrame, model: DataFrame, *keep: str) -> DataFrame:
 
 def evaluate(predictions: DataFrame, model: DataFrame) -> DataFrame:
     """One row: the held-out accuracy, beside that of always guessing the commonest class."""
-    commonest = model.where(f"clue = '{_ANY_NAME}'").selectExpr("class_id known_class_id", "clue")
+    commonest = model.where(f"clue = '{_ANY_NAME}'").selectExpr(
+        "class_id AS known_class_id", "true AS is_commonest"
+    )
     return lookup(predictions.where("held_out"), commonest, "known_class_id").selectExpr(
         "count(*) AS n_held_out",
         "avg(int(predicted_class_id <=> known_class_id)) AS accuracy",
-        "avg(int(clue IS NOT NULL)) AS commonest_class_accuracy",
+        "avg(int(is_commonest <=> true)) AS commonest_class_accuracy",
     )

@@ -11,6 +11,7 @@ from anaquel.operators.assets import SERIAL_KEY
 
 # 2**14 registers give a standard error of 0.8%.
 _LOG_REGISTERS = 14
+_PERCENTILES = (50, 90, 99)
 # A quantile's rank is off by at most the number of values divided by this.
 _QUANTILE_ACCURACY = 2_000
 # Frequency sketches are merged in this many tasks before the final merge.
@@ -56,13 +57,8 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
 
 def lifetime_quantiles(history: DataFrame, by: str) -> DataFrame:
     """Per value of ``by``, the median, 90th and 99th percentile of closed versions' seconds."""
-    seconds = "CAST(valid_to - valid_from AS bigint)"
-    return (
-        history.where("valid_to >= valid_from")
-        .groupBy(by)
-        .agg(
-            F.expr("count(*) AS n_versions"),
-            F.expr(f"percentile_approx({seconds}, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) q"),
-        )
-        .selectExpr(by, "n_versions", "q[0] p50_seconds", "q[1] p90_seconds", "q[2] p99_seconds")
-    )
+    seconds = F.expr("CAST(valid_to - valid_from AS bigint)")
+    quantiles = F.percentile_approx(seconds, [p / 100 for p in _PERCENTILES], _QUANTILE_ACCURACY)
+    named = (quantiles[i].alias(f"p{p}_seconds") for i, p in enumerate(_PERCENTILES))
+    closed = history.where("valid_to >= valid_from")
+    return closed.groupBy(by).agg(F.expr("count(*) AS n_versions"), *named)

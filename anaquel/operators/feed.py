@@ -34,9 +34,9 @@ def touches(changes: DataFrame) -> DataFrame:
 
     is_subject marks the id that the change is about. Only an UPDATE of the id touches a second.
     """
-    moves = "op = 'UPDATE' AND NOT old_id <=> new_id"
+    sides = "IF(op = 'UPDATE' AND NOT old_id <=> new_id, array(true, false), array(true))"
     return (
-        changes.selectExpr("*", f"explode(IF({moves}, array(true, false), array(true))) is_subject")
+        changes.selectExpr("*", f"explode({sides}) AS is_subject")
         .withColumn("id", F.expr("IF(is_subject AND op <> 'INSERT', old_id, new_id)"))
         .withColumn("leaves", F.when(F.expr("op <> 'DELETE' AND id = new_id"), member_row("new")))
     )

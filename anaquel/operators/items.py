@@ -37,7 +37,8 @@ def earlier_versions(items: DataFrame, history: DataFrame) -> DataFrame:
 
 def all_versions(items: DataFrame, history: DataFrame) -> DataFrame:
     """Every item as version 0, together with its earlier versions. Repeats are kept."""
-    current = items.selectExpr("item_id", f"{CURRENT_VERSION}L version_no", "* EXCEPT (item_id)")
+    version = f"{CURRENT_VERSION}L AS version_no"
+    current = items.selectExpr("item_id", version, "* EXCEPT (item_id)")
     return current.unionByName(earlier_versions(items, history))
 
 

@@ -4,7 +4,7 @@ Adaptive execution broadcasts the keyed side if it measures small enough, and ot
 hot key's rows over many tasks. It can only split a join that has shuffles of its own, though: one
 that shares its partitioning with a ``groupBy`` before or after it keeps the hot key in one task.
 The joins here compare keys with ``<=>``, which Spark partitions differently from a plain key, so
-they can always be split. Null keys are removed from the keyed side and still match nothing.
+they stay splittable. Null keys are removed from the keyed side and still match nothing.
 """
 
 from __future__ import annotations

@@ -97,7 +97,8 @@ def _dependents(verdicts: DataFrame) -> DataFrame:
     """
     links = verdicts.where("reason IS NULL").selectExpr("seq AS node", "relies_on AS target")
     phantoms = verdicts.where("reason = 'no_such_member'").selectExpr("seq AS end")
-    return lookup(follow_links(links.dropna()), phantoms, "end", "left_semi").selectExpr("node seq")
+    chains = follow_links(links.dropna())
+    return lookup(chains, phantoms, "end", "left_semi").selectExpr("node AS seq")
 
 
 def trace_rekeys(members: DataFrame, changes: DataFrame) -> DataFrame:
@@ -112,7 +113,9 @@ def trace_rekeys(members: DataFrame, changes: DataFrame) -> DataFrame:
     rekeys = pin(rekeys.select(*STAMP, "table_name", "op", "old_id", "new_id").distinct())
     moves = pin(_final_moves(rekeys.join(refused_changes(members, rekeys), "seq", "left_anti")))
     parent_moves = stack(
-        parent.only(moves).selectExpr(f"'{child.table}' table_name", "id parent_id", "move above")
+        parent.only(moves).selectExpr(
+            f"'{child.table}' AS table_name", "id AS parent_id", "move AS above"
+        )
         for parent, child in pairwise(LEVELS)
     )
     traced = lookup(lookup(members, moves, MEMBER_KEY), parent_moves, ["table_name", "parent_id"])

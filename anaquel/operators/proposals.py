@@ -8,7 +8,7 @@ joins a much larger one from which it differs by a single word.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anaquel.functions.spanish import lexemes, lexemes_in_place
@@ -95,7 +95,7 @@ def _mergers(cores: DataFrame) -> DataFrame:
     return drop_matching(moves, moves.selectExpr("core AS larger"), "larger")
 
 
-def _title():
+def _title() -> Column:
     """The founder's name up to its last telling word, without the variant words in between."""
     kept = F.zip_with(
         split_tokens(spaced_tokens("item_name")),

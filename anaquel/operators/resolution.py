@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from anaquel.functions.codes import strip_code
 from anaquel.operators.joins import drop_matching, lookup
-from anaquel.operators.rows import first_per_key, latest_first, nulls_last, update_where
+from anaquel.operators.rows import fan_out, first_per_key, latest_first, nulls_last, update_where
 
 # What an annotated request shows where its code finds no item.
 NO_ITEM = 0
@@ -105,13 +105,14 @@ def near_codes(unknown: DataFrame, items: DataFrame) -> DataFrame:
     """
     without = "overlay(code PLACING '' FROM i FOR 1)"
     stored_keys = f"transform(sequence(0, length(code)), i -> (i, IF(i = 0, code, {without})))"
-    stored = items.selectExpr("item_code AS code").distinct()
+    stored = fan_out(items.selectExpr("item_code AS code").distinct(), "code")
     stored = stored.selectExpr("code AS candidate", f"inline({stored_keys}) AS (place, rest)")
     typed_keys = f"""concat(
         transform(sequence(1, length(code)), i -> (i AS place, {without} AS rest)),
         transform(sequence(1, length(code) + 1), i -> (i AS place, code AS rest)),
         transform(sequence(1, length(code)), i -> (0 AS place, {without} AS rest)))"""
-    typed = unknown.selectExpr("stripped_code AS code").selectExpr("code", f"inline({typed_keys})")
+    typed = fan_out(unknown.selectExpr("stripped_code AS code"), "code")
+    typed = typed.selectExpr("code", f"inline({typed_keys})")
     # Spark's size estimate misses that each code became a dozen rows, and might broadcast them.
     return (
         typed.join(stored.hint("merge"), ["rest", "place"], "left")

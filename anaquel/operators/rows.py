@@ -63,4 +63,18 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     For work that costs far more per row than reading does. A large table is left as it lies.
     """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_cores, key) if len(rows.inputFiles()) < n_cores else rows
+    n_splits = rows.rdd.getNumPartitions()
+    # Splits overstate it for files: all but one of a single row group's are empty.
+    if (len(rows.inputFiles()) or n_splits) >= n_cores:
+        return rows
+    return rows.repartition(max(n_cores, n_splits), key)
+
+
+def fan_out(rows: DataFrame, key: str) -> DataFrame:
+    """Use every shuffle partition for rows that are about to multiply or to be costly.
+
+    Adaptive execution would merge partitions by their present bytes, not by the work ahead. The
+    key is hashed so that Spark does not take this for a repeat of an aggregate's own shuffle.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_partitions, F.xxhash64(key))

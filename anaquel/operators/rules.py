@@ -27,7 +27,7 @@ from anaquel.operators.graph import follow_links
 from anaquel.operators.joins import keep_matching, lookup
 from anaquel.operators.key_changes import refused_changes
 from anaquel.operators.rows import stack
-from anaquel.operators.timeline import as_of, first_after, last_before, scan, sum_before
+from anaquel.operators.timeline import Timeline, as_of, first_after, last_before, sum_before
 from anaquel.schemas import MEMBER
 from anaquel.scratch import pin, pin_table
 
@@ -98,6 +98,7 @@ def _tied_to_parents(stored: DataFrame, attempts: DataFrame, parents: _Parents |
 
 
 def _refusals(rows: DataFrame) -> DataFrame:
+    """The seq and reason of the attempts that have a fault or do not find their ids."""
     stored = rows.where("seq IS NULL").selectExpr("table_name", "new_id AS id", "expires")
     clashes = refused_changes(stored, rows.where("seq IS NOT NULL AND fault IS NULL"))
     return stack([clashes, rows.where("fault IS NOT NULL").selectExpr("seq", "fault AS reason")])
@@ -120,9 +121,8 @@ def _cascaded(rows: DataFrame, acts: DataFrame) -> DataFrame:
         "* EXCEPT (seq)", "explode(sequence(n_earlier + 1, n_by_end)) AS act_no"
     )
     effects = {
-        "new_parent_id": "holds",
-        "new_active": "IF(last_off > since OR (last_off IS NOT NULL AND since IS NULL), "
-        "false, new_active)",
+        "new_parent_id": "id_after",
+        "new_active": "IF(last_off_no > n_earlier, false, new_active)",
     }
     return lookup(met, acts, ["life", "act_no"], "inner").selectExpr(
         *STAMP,
@@ -135,31 +135,45 @@ def _cascaded(rows: DataFrame, acts: DataFrame) -> DataFrame:
 
 
 def _as_parents(stored: DataFrame, log: DataFrame) -> _Parents:
-    """A life is named by the id and seq at which it began; later ids are traced back to that."""
-    births = stack([log.where("op = 'INSERT'").selectExpr("new_id AS id", "seq"), stored[["id"]]])
-    moves = log.where("old_id <> new_id").selectExpr("new_id AS id", "seq")
-    tenures = stack([births, moves]).selectExpr("*", "struct(id, seq) AS tenure")
-
-    acts = log.where(F.expr("op = 'DELETE' OR old_id <> new_id") | is_deactivation()).select(
-        *STAMP, "op", F.expr("old_id id"), F.expr("new_id holds"), is_deactivation().alias("is_off")
-    )
-    acts = pin(as_of(acts, tenures, "id", "seq", node=last_before(F.col("tenure"))))
-    steps_back = acts.where("id <> holds").selectExpr("struct(holds id, seq) node", "node target")
-    acts = lookup(acts, follow_links(steps_back), "node")
-    acts = scan(
-        acts.withColumn("life", F.coalesce("end", "node")),
-        "life",
-        "seq",
-        n_before=sum_before(F.lit(1)),
-        off_before=last_before(F.expr("IF(is_off, seq, NULL)")),
-    )
-    numbering = ["coalesce(n_before, 0) + 1 AS act_no", "IF(is_off, seq, off_before) AS last_off"]
-    acts = pin(acts.selectExpr(*STAMP, "op", "id", "holds", "life", *numbering))
+    """A settled level as its children see it. A life is named by the id and seq of its birth."""
+    inserted = log.where("op = 'INSERT'").selectExpr("new_id AS id", "seq")
+    births = stack([inserted, stored.select("id")])
+    acts = pin(_numbered(_acts_with_lives(births, log)))
 
     born = births.selectExpr("id", "seq", "struct(id, seq) AS life", "0L AS n_acts")
-    living_on = acts.where("op = 'UPDATE'").selectExpr("holds id", "seq", "life", "act_no n_acts")
-    vacated = acts.where("NOT id <=> holds").select("id", "seq")
+    living_on = acts.where("op = 'UPDATE'").selectExpr(
+        "id_after AS id", "seq", "life", "act_no AS n_acts"
+    )
+    vacated = acts.where("NOT id <=> id_after").select("id", "seq")
     deaths = acts.where("op = 'DELETE'").selectExpr("life", "seq AS ends")
     holders = lookup(stack([born, living_on, vacated]), deaths, "life")
     holders = holders.selectExpr("id", "seq", "struct(life, n_acts, ends) AS holder")
     return _Parents(holders, acts.drop("id"))
+
+
+def _acts_with_lives(births: DataFrame, log: DataFrame) -> DataFrame:
+    """The deletes, id changes and deactivations, each traced through earlier ids to a birth."""
+    moves = log.where("old_id <> new_id").selectExpr("new_id AS id", "seq")
+    arrivals = stack([births, moves]).selectExpr("*", "struct(id, seq) AS arrival")
+    acts = (
+        log.withColumn("is_off", is_deactivation())
+        .where("op = 'DELETE' OR old_id <> new_id OR is_off")
+        .selectExpr(*STAMP, "op", "old_id AS id", "new_id AS id_after", "is_off")
+    )
+    acts = pin(as_of(acts, arrivals, "id", "seq", node=last_before(F.col("arrival"))))
+    steps_back = acts.where("id <> id_after").selectExpr(
+        "struct(id_after AS id, seq) AS node", "node AS target"
+    )
+    traced = lookup(acts, follow_links(steps_back), "node")
+    return traced.withColumn("life", F.coalesce("end", "node"))
+
+
+def _numbered(acts: DataFrame) -> DataFrame:
+    """Add act_no, and last_off_no: that of the life's latest deactivation so far."""
+    timeline = Timeline(acts, "life", "seq")
+    acts = timeline.scan(acts, n_before=sum_before(F.lit(1)))
+    acts = acts.withColumn("act_no", F.expr("coalesce(n_before, 0) + 1"))
+    off_no = F.when(F.col("is_off"), F.col("act_no"))
+    acts = timeline.scan(acts, earlier_off_no=last_before(off_no))
+    last_off_no = F.coalesce(off_no, "earlier_off_no").alias("last_off_no")
+    return acts.select(*STAMP, "op", "id", "id_after", "life", "act_no", last_off_no)

@@ -9,7 +9,7 @@ from anaquel.functions.spanish import lexemes, search_vector
 from anaquel.hierarchy import FAMILY
 from anaquel.operators.feed import last_touches
 from anaquel.operators.joins import keep_matching, lookup
-from anaquel.operators.rows import stack
+from anaquel.operators.rows import fan_out, stack
 from anaquel.scratch import pin, pin_table
 
 # Searches are narrowed on this many of their rarest terms before any is checked against a family.
@@ -67,9 +67,7 @@ def search_all_terms(searches: DataFrame, text: str, families: DataFrame) -> Dat
             F.expr("count(*) AS n_families"), F.expr("min(family_id) AS document")
         )
     )
-    # Adaptive execution would size these partitions by their bytes, not by the cost of stemming.
-    n_tasks = int(searches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = searches.select(text).dropna().distinct().repartition(n_tasks, F.xxhash64(text))
+    texts = fan_out(searches.select(text).dropna().distinct(), text)
     numbered = texts.withColumn("no", F.monotonically_increasing_id())
     asked = pin_table(numbered.withColumn("terms", lexemes(text)))
     ordered = pin(_rarest_first(asked, documents))

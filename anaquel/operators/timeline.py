@@ -24,8 +24,8 @@ MIN_SLICE_ROWS = "spark.anaquel.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 25_000
 _SLICES_PER_PARTITION = 2
 _SAMPLED_PER_SLICE = 32
-# Bounds the two broadcasts, of cut points and of carried values, whatever the size of the input.
-_MAX_SLICES = 50_000
+# Checked before the two broadcasts, of cut points and of the values carried across them.
+_MAX_CUTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ class Timeline:
         self._cuts, self._most_cuts = None, 0
         settings = like.sparkSession.conf
         n_partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        n_slices = min(n_partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
+        n_slices = min(n_partitions * _SLICES_PER_PARTITION, _MAX_CUTS // 2)
         n_rows = like.count() if n_rows is None else n_rows
         least = int(settings.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
         slice_rows = max(least, -(-n_rows // n_slices))
@@ -144,7 +144,11 @@ class Timeline:
             .agg(F.expr("sort_array(collect_set(_place)) AS _cuts"))
             .withColumn("_group", F.monotonically_increasing_id())
         )
-        self._cuts, self._most_cuts = pin_measured(cuts, "max(size(_cuts))")
+        self._cuts, self._most_cuts, n_cuts = pin_measured(
+            cuts, "max(size(_cuts))", "coalesce(sum(size(_cuts)), 0)"
+        )
+        if n_cuts > _MAX_CUTS:
+            self._find_cuts(like, 2 * slice_rows)
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         """Add _slice, the number of its group's cuts that lie before a row, by binary search."""

@@ -20,6 +20,7 @@ from anaquel.schemas import LOCATION
 KEY = "location_id"
 TRACKED = tuple(LOCATION.names)
 
+_VALID_FROM = "coalesce(modified_at, changed_at) AS valid_from"
 _CURRENT_COLUMNS = ("location_code", "location_name", "site_id", "owner_id", "status")
 
 
@@ -28,7 +29,7 @@ def opened_versions(changes: DataFrame, tracked: Sequence[str] = TRACKED) -> Dat
     return changes.where("op IN ('INSERT', 'UPDATE')").selectExpr(
         "seq",
         *tracked,
-        "coalesce(modified_at, changed_at) AS valid_from",
+        _VALID_FROM,
         "IF(op = 'UPDATE', modified_at, NULL) AS closes_at",
     )
 
@@ -37,7 +38,9 @@ def close_versions(opened: DataFrame, key: str = KEY) -> DataFrame:
     """Each opened version once, with valid_to and closed_by, the seq of the change that ends it."""
     closing = F.expr("IF(closes_at IS NULL, NULL, struct(closes_at, seq))")
     closed = Timeline(opened, key, "seq").scan(opened.distinct(), closer=first_after(closing))
-    return closed.selectExpr(*opened.columns, "closer.closes_at valid_to", "closer.seq closed_by")
+    return closed.selectExpr(
+        *opened.columns, "closer.closes_at AS valid_to", "closer.seq AS closed_by"
+    )
 
 
 def build_history(
@@ -77,10 +80,8 @@ def versions_to_revise(history: DataFrame, changes: DataFrame, key: str = KEY) -
 
 def current_locations(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Each location as its last change left it or, without changes, as its newest open version."""
-    state = changes.selectExpr(
-        KEY, *_CURRENT_COLUMNS, "coalesce(modified_at, changed_at) valid_from", "seq last_seq", "op"
-    )
-    changed = first_per_key(state, KEY, ["~last_seq"]).where("op <> 'DELETE'").drop("op")
+    state = changes.selectExpr(KEY, *_CURRENT_COLUMNS, _VALID_FROM, "seq AS last_seq", "op")
+    changed = first_per_key(state, KEY, ["-last_seq"]).where("op <> 'DELETE'").drop("op")
     still_open = history.where("valid_to IS NULL").select(KEY, *_CURRENT_COLUMNS, "valid_from")
     newest = first_per_key(
         still_open, KEY, [latest_first("valid_from"), *nulls_last(*_CURRENT_COLUMNS)]

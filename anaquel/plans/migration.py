@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +38,7 @@ def catalog_migration(spark: SparkSession, data_dir: str, out_dir: str | None =
         *one_by_one(hierarchy),
         {
             "item_master": _first_load(items, hierarchy["item_family"]).select(*items.columns),
-            "load_scripts": Export(partial(write_in_order, hierarchy_scripts(hierarchy))),
+            "load_scripts": Export(lambda to: write_in_order(hierarchy_scripts(hierarchy), to)),
             "rejected_lines": rejected,
         },
     )
@@ -65,14 +64,16 @@ def full_migration(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     tables = Tables(spark, data_dir)
     store = tables.output(out_dir)
-    progress_key = f"stages migrated from {tables.location}"
+    is_resumed = store.progress.get("migrating_from") == tables.location
+    finished = store.progress["migrated_stages"] if is_resumed else []
     for name, stage in STAGES.items():
-        finished = store.progress.get(progress_key, [])
         if name in finished:
             log.info("stage %s is already done", name)
-        else:
-            log.info("running stage %s", name)
-            store.publish(stage(tables, store), progress={progress_key: [*finished, name]})
+            continue
+        log.info("running stage %s", name)
+        finished = [*finished, name]
+        progress = {"migrating_from": tables.location, "migrated_stages": finished}
+        store.publish(stage(tables, store), progress=progress)
     return _family_totals(store)
 
 

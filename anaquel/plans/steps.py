@@ -161,7 +161,8 @@ def children_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored families of the classes that the feed deactivates directly."""
     tables = Tables(spark, data_dir)
     classes = CLASS.only(tables["hierarchy_changes"]).where(changes.is_deactivation())
-    return keep_matching(tables["item_family"], classes.selectExpr("new_id class_id"), "class_id")
+    parents = classes.selectExpr("new_id AS class_id")
+    return keep_matching(tables["item_family"], parents, "class_id")
 
 
 def conditional_update(spark: SparkSession, data_dir: str) -> DataFrame:

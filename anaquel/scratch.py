@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -52,7 +53,9 @@ def pin_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def pin_measured(rows: DataFrame, *measures: str, using=pin) -> tuple:
+def pin_measured(
+    rows: DataFrame, *measures: str, using: Callable[[DataFrame], DataFrame] = pin
+) -> tuple:
     """Pin ``rows`` and evaluate SQL aggregates over them in the same pass.
 
     Returns the pinned rows followed by the value of each measure.

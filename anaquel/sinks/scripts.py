@@ -6,7 +6,7 @@ opening and the last its closing, so no statement is ever assembled in memory.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -151,7 +151,7 @@ def _line(opening: str, separator: str, closing: str) -> Column:
     )
 
 
-def _names(columns) -> str:
+def _names(columns: Iterable[str]) -> str:
     return ", ".join(map(sql_name, columns))
 
 

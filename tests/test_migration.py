@@ -9,7 +9,16 @@ from anaquel.operators.constraints import IntegrityError, require_sound_hierarch
 from anaquel.plans import assets, catalog, integrity, migration
 from anaquel.specs import spec
 from anaquel.store import Store
-from tests.support import bag, catalog_file, file_texts, sql_over, table, tuples, write_tables
+from tests.support import (
+    bag,
+    catalog_file,
+    file_texts,
+    read_table,
+    sql_over,
+    table,
+    tuples,
+    write_tables,
+)
 
 CATALOG = catalog_file(
     "catalog.csv",
@@ -143,6 +152,31 @@ def test_a_broken_hierarchy_is_refused(spark, classes, message):
         require_sound_hierarchy(as_members({name: table(spark, name, rows[name]) for name in rows}))
 
 
+def test_ids_depend_on_neither_row_order_nor_repeated_lines(spark, messy_dir, tmp_path):
+    lines = read_table(messy_dir, "catalog_rows")
+    reordered = write_tables(tmp_path, catalog_rows=lines[::-1] + lines[:40])
+    expected = bag(catalog.family_dimension(spark, messy_dir))
+    assert bag(catalog.family_dimension(spark, reordered)) == expected
+
+
+def test_classifying_changes_only_the_family_and_only_once(spark, messy_dir, out_dir):
+    first = catalog.classify_by_prefix(spark, messy_dir, out_dir)
+    second = catalog.classify_by_prefix(spark, out_dir, out_dir)
+    families = dict(tuples(first, "item_id", "family_id"))
+    assert dict(tuples(second, "item_id", "previous_family_id")) == families
+    items = read_table(messy_dir, "item_master")
+    expected = [{**item, "family_id": families[item["item_id"]]} for item in items]
+    assert bag(Store(spark, out_dir).read("item_master")) == bag(expected)
+
+
+def test_kept_and_removed_assets_are_written_apart(spark, folder, out_dir):
+    assets.dedupe_by_priority(spark, folder, out_dir)
+    (ranked,) = Store(spark, out_dir).paths("ranked_assets")
+    for outcome, ids in {"kept": [2, 3, 4, 5, 7, 8], "removed": [1, 6]}.items():
+        written = spark.read.parquet(f"{ranked}/outcome={outcome}")
+        assert tuples(written, "asset_id") == [(asset_id,) for asset_id in ids]
+
+
 def test_merging_an_edition_again_changes_nothing(spark, messy_dir, out_dir):
     first = catalog.hierarchy_upsert(spark, messy_dir, out_dir)
     second = catalog.hierarchy_upsert(spark, out_dir, out_dir)

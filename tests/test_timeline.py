@@ -55,6 +55,17 @@ def test_a_group_with_all_rows_is_spread_over_the_tasks(spark):
     assert max(n_rows) < sum(n_rows) / 3
 
 
+def test_cuts_are_thinned_out_until_they_are_few_enough_to_broadcast(
+    spark, small_slices, monkeypatch
+):
+    monkeypatch.setattr(timeline, "_MAX_CUTS", 20)
+    rows = spark.range(2_000).selectExpr("id % 2 AS key", "id AS at")
+    misinformed = timeline.Timeline(rows, "key", "at", n_rows=200)
+    assert sum(len(cuts) for (cuts,) in tuples(misinformed._cuts, "_cuts")) <= 20
+    scanned = misinformed.scan(rows, n=timeline.sum_before(F.lit(1)))
+    assert scanned.where("coalesce(n, 0) <> at DIV 2").isEmpty()
+
+
 def test_as_of_counts_a_tied_event_as_earlier(spark, small_slices):
     events = frame(spark, "key int, at int, value int", [(1, 10, 1), (1, 20, 2), (2, 5, 3)])
     rows = frame(spark, "key int, at int", [(1, None), (1, 10), (1, 10), (1, 15), (1, 25), (3, 9)])
