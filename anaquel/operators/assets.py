@@ -135,18 +135,17 @@ def remaining_clashes(assets: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def turned_away(arrivals: DataFrame, register: DataFrame) -> DataFrame:
-    """The arrivals whose key a sound register or a lower arrival holds, with holder_asset_id."""
-    claims = (
-        arrivals.where(MUST_BE_UNIQUE)
-        .groupBy(*UNIQUE_KEY)
-        .agg(F.expr("min(asset_id) AS lowest"), F.expr("count(*) AS n_claims"))
-    )
-    # As a semi-join, a small batch is broadcast and the register only scanned.
-    held = register.where(MUST_BE_UNIQUE).join(claims, UNIQUE_KEY, "left_semi")
+    """The arrivals whose key the register or a lower arrival holds, with holder_asset_id."""
+    claims = stack([arrivals, register.withColumnRenamed("asset_id", "registered_id")])
     contested = (
-        stack([held.select(*UNIQUE_KEY, "asset_id"), claims.where("n_claims > 1")])
+        claims.where(MUST_BE_UNIQUE)
         .groupBy(*UNIQUE_KEY)
-        .agg(F.expr("coalesce(min(asset_id), min(lowest)) AS holder_asset_id"))
+        .agg(
+            F.expr("coalesce(min(registered_id), min(asset_id)) AS holder_asset_id"),
+            F.expr("count(*) AS n_claims"),
+        )
+        .where("n_claims > 1")
+        .drop("n_claims")
     )
     return lookup(arrivals, contested, UNIQUE_KEY, "inner").where("asset_id <> holder_asset_id")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anaquel.functions.codes import strip_code
-from anaquel.operators.joins import drop_matching, lookup
+from anaquel.operators.joins import drop_matching, keep_matching, lookup
 from anaquel.operators.rows import fan_out, first_per_key, latest_first, nulls_last, update_where
 
 # What an annotated request shows where its code finds no item.
@@ -28,6 +28,12 @@ def look_up_codes(requests: DataFrame, items: DataFrame) -> DataFrame:
     return lookup(stripped, holders, "stripped_code").fillna({"n_matches": 0})
 
 
+def requested_items(requests: DataFrame, items: DataFrame) -> DataFrame:
+    """The id and code of just the items that some request asks for."""
+    codes = requests.select(strip_code("item_code").alias("item_code"))
+    return keep_matching(items.select("item_id", "item_code"), codes, "item_code")
+
+
 def annotate(requests: DataFrame, items: DataFrame) -> DataFrame:
     """Every request row with its item_id, or :data:`NO_ITEM`."""
     found = look_up_codes(requests, items).fillna({"item_id": NO_ITEM})

@@ -32,9 +32,9 @@ def predict_item_class(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables = Tables(spark, data_dir)
     store = tables.output(out_dir)
     labels = ["known_class_id", "held_out"]
-    named = spread(tables["item_master"], "item_id")
-    labelled = class_model.with_known_class(named, tables["item_family"])
-    examples = pin_table(class_model.with_clues(labelled).select("item_id", "clues", *labels))
+    clued = class_model.with_clues(spread(tables["item_master"], "item_id"))
+    labelled = class_model.with_known_class(clued, tables["item_family"])
+    examples = pin_table(labelled.select("item_id", "clues", *labels))
     training = examples.where("known_class_id IS NOT NULL AND NOT held_out")
     store.publish({"class_model": class_model.train(training)})
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 from anaquel.filesystem import TemporaryFolder
 from anaquel.session import is_local
 
+_CLEANUP: ContextVar[ExitStack] = ContextVar("cleanup")
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -48,9 +52,19 @@ def pin_table(rows: DataFrame) -> DataFrame:
     true size rather than an estimate multiplied through every join so far.
     """
     spark = rows.sparkSession
-    location = TemporaryFolder(spark, shared_dir(spark)).path("rows")
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = TemporaryFolder(spark, shared_dir(spark))
+    if (cleanup := _CLEANUP.get(None)) is not None:
+        cleanup.callback(folder.discard)
+    rows.write.parquet(folder.path("rows"))
+    return spark.read.schema(rows.schema).parquet(folder.path("rows"))
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Discard the tables pinned in a block when it ends, rather than when the application does."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_CLEANUP.reset, _CLEANUP.set(cleanup))
+        yield
 
 
 def pin_measured(

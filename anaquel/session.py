@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by shuffled bytes, and a hot key's similar rows compress unusually well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Above 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

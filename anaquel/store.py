@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from anaquel.filesystem import Folder
+from anaquel.operators.joins import keep_matching
 from anaquel.session import side_by_side
 
 # This many additions of one generation are rewritten as a single folder of the next, so a table
@@ -112,9 +113,13 @@ class Store:
         parts = (f"{name}/{part}" for name in self.names for part in self.folder.names(name))
         return [path for path in map(self.folder.path, parts) if path not in current]
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        """A table, or only its rows that agree with a row of ``matching`` in that frame's columns.
+
+        Rows are chosen before upserts are resolved, so those columns must not change under a key.
+        """
         entry = self._manifest["outputs"][name]
-        rows = self._read_parts(entry, entry["parts"])
+        rows = self._read_parts(entry, entry["parts"], matching)
         if entry["key"]:
             rows = rows.where("_cleared IS NULL").drop("_version", "_cleared")
         return rows
@@ -174,15 +179,19 @@ class Store:
         self._read_parts(entry, newest).write.parquet(self.folder.path(merged))
         return self._compact(name, entry, [*older, (merged, generation + 1)], version)
 
-    def _read_parts(self, entry: dict, parts: list) -> DataFrame:
+    def _read_parts(self, entry: dict, parts: list, matching: DataFrame | None = None) -> DataFrame:
         schema, key = StructType.fromJson(json.loads(entry["schema"])), entry["key"]
         if key:
             schema.add("_version", "long").add("_cleared", "boolean")
+
+        def scan(paths: list[str]) -> DataFrame:
+            found = self.spark.read.schema(schema).parquet(*paths)
+            return found if matching is None else keep_matching(found, matching, matching.columns)
+
         paths = [self.folder.path(part) for part, _ in parts]
-        rows = self.spark.read.schema(schema).parquet(*paths)
         if not key or len(paths) == 1:
-            return rows
-        later = self.spark.read.schema(schema).parquet(*paths[1:])
+            return scan(paths)
+        rows, later = scan(paths), scan(paths[1:])
         same_key = " AND ".join(f"row.{column} = later.{column}" for column in key)
         superseded = F.expr(f"{same_key} AND coalesce(row._version, 0) < later._version")
         return rows.alias("row").join(later.alias("later"), superseded, "left_anti")

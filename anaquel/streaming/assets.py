@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from anaquel.operators.assets import turned_away, with_family
-from anaquel.scratch import pin
+from anaquel.operators.assets import UNIQUE_KEY, turned_away, with_family
+from anaquel.operators.joins import keep_matching
+from anaquel.scratch import pin_table
 from anaquel.store import Append, Output, Store
 from anaquel.streaming.runner import publish_batches
 
@@ -20,9 +21,11 @@ def start_asset_register(
     """
 
     def outputs_of(batch: DataFrame) -> dict[str, Output]:
-        arrivals = with_family(batch, items)
-        register = store.read("asset_register") if "asset_register" in store else arrivals.limit(0)
-        rejected = pin(turned_away(arrivals, register))
+        arrivals = pin_table(with_family(batch, keep_matching(items, batch, "item_id")))
+        rivals = arrivals.limit(0)
+        if "asset_register" in store:
+            rivals = store.read("asset_register", matching=arrivals.select(*UNIQUE_KEY))
+        rejected = pin_table(turned_away(arrivals, rivals))
         accepted = arrivals.join(rejected, "asset_id", "left_anti")
         return {"asset_register": Append(accepted), "rejected_assets": Append(rejected)}
 

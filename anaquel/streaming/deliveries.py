@@ -10,7 +10,7 @@ from anaquel.functions.codes import item_code
 from anaquel.operators import resolution
 from anaquel.operators.editions import ENTRY_KEY, IS_ENTRY
 from anaquel.operators.rows import stack
-from anaquel.scratch import pin
+from anaquel.scratch import pin_table
 from anaquel.sources import catalog_csv, workbooks
 from anaquel.store import Append, Output, Store, Upsert
 from anaquel.streaming.runner import publish_batches
@@ -36,10 +36,10 @@ def start_catalog_ingest(files: DataFrame, store: Store, **trigger) -> Streaming
         lines = lines.withColumns(
             {"item_code": item_code(), "n_lines": F.lit(1), "unusable": F.expr(_UNUSABLE)}
         )
-        groups = pin(_deciding_lines(lines, *ENTRY_KEY, "unusable"))
+        groups = pin_table(_deciding_lines(lines, *ENTRY_KEY, "unusable"))
         entries = groups.where("unusable IS NULL").drop("unusable")
         if "catalog_entries" in store:
-            earlier = store.read("catalog_entries").join(entries, ENTRY_KEY, "left_semi")
+            earlier = store.read("catalog_entries", matching=entries.select(*ENTRY_KEY))
             entries = _deciding_lines(stack([entries, earlier]), *ENTRY_KEY)
         return {
             "catalog_entries": Upsert(entries, ENTRY_KEY),
@@ -69,10 +69,11 @@ def start_request_answers(
     """
 
     def outputs_of(batch: DataFrame) -> dict[str, Output]:
-        sheets = pin(workbooks.sheet_rows(batch))
+        sheets = pin_table(workbooks.sheet_rows(batch))
         rows = workbooks.request_rows(sheets)
+        requested = pin_table(resolution.requested_items(rows, items))
         counts = (
-            resolution.look_up_codes(rows, items)
+            resolution.look_up_codes(rows, requested)
             .groupBy("file_name")
             .agg(F.expr("count(*) AS n_rows"), F.expr("count(item_id) AS n_resolved"))
         )
@@ -80,12 +81,12 @@ def start_request_answers(
             workbooks.workbook_outcomes(sheets)
             .selectExpr("file_name", "IF(problem IS NULL, 'done', 'rejected') AS outcome")
             .join(counts, "file_name", "left")
-            .join(resolution.id_lists(sheets, items, "file_name", "sheet_row"), "file_name")
+            .join(resolution.id_lists(sheets, requested, "file_name", "sheet_row"), "file_name")
             .fillna(0)
             .drop("n_ids")
         )
         return {
-            "answered_rows": Append(resolution.annotate(rows, items)),
+            "answered_rows": Append(resolution.annotate(rows, requested)),
             "answers": Append(answers),
             "quarantined_workbooks": Append(workbooks.rejected_workbooks(sheets)),
         }

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from anaquel.hierarchy import LEVELS, as_members
+from anaquel.hierarchy import FAMILY, LEVELS, as_members
 from anaquel.operators import cascade, search
 from anaquel.operators.audit import audit_rows
 from anaquel.operators.joins import lookup
-from anaquel.scratch import pin, pin_measured
+from anaquel.scratch import pin_measured, pin_table
 from anaquel.store import Append, Output, Store, Upsert
 from anaquel.streaming.runner import publish_batches
 
@@ -74,9 +74,10 @@ def start_cascade(
 def _switched(store: Store, changes: DataFrame) -> dict[str, Output]:
     """The rows of the four tables that the changes alter."""
     members = as_members({level.table: store.read(level.table) for level in LEVELS})
-    altered = pin(cascade.switched_members(cascade.flag_transitions(members, changes)))
-    items = cascade.annul_items(store.read("item_master"), altered).where("cause_seq IS NOT NULL")
-    outputs = {"item_master": Upsert(items, ["item_id"])}
+    altered = pin_table(cascade.switched_members(cascade.flag_transitions(members, changes)))
+    items = store.read("item_master", matching=FAMILY.as_table(altered).select(FAMILY.key))
+    annulled = cascade.annul_items(items, altered).where("cause_seq IS NOT NULL")
+    outputs = {"item_master": Upsert(annulled, ["item_id"])}
     for level in LEVELS:
         outputs[level.table] = Upsert(level.as_table(altered, "cause_seq"), [level.key])
     return outputs
@@ -97,10 +98,11 @@ def start_search_index(
         store.publish({"indexed_texts": texts, "live_postings": entries})
 
     def outputs_of(batch: DataFrame) -> dict[str, Output]:
-        indexed = store.read("indexed_texts")
+        texts = search.last_texts(batch)
+        indexed = store.read("indexed_texts", matching=texts.select("family_id"))
         known = indexed.selectExpr("family_id", "last_seq AS known_seq")
-        arrived = lookup(search.last_texts(batch), known, "family_id")
-        newer = pin(arrived.where("known_seq IS NULL OR known_seq < last_seq").drop("known_seq"))
+        newer = lookup(texts, known, "family_id").where("known_seq IS NULL OR known_seq < last_seq")
+        newer = pin_table(newer.drop("known_seq"))
         changed = search.changed_texts(newer, indexed.where("NOT is_removed"))
         entries = search.postings(search.with_search_vectors(changed))
         return {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from anaquel.operators import versions
-from anaquel.scratch import pin
+from anaquel.scratch import pin_table
 from anaquel.store import Output, Store, Upsert
 from anaquel.streaming.runner import publish_batches
 
@@ -20,7 +20,8 @@ def start_location_history(changes: DataFrame, store: Store, **trigger) -> Strea
 
     def outputs_of(batch: DataFrame) -> dict[str, Output]:
         if "location_versions" in store:
-            opened = pin(versions.versions_to_revise(store.read("location_versions"), batch))
+            touched = store.read("location_versions", matching=batch.select(versions.KEY))
+            opened = pin_table(versions.versions_to_revise(touched, batch))
         else:
             opened = versions.opened_versions(batch)
         return {"location_versions": Upsert(versions.close_versions(opened), ["seq"])}

@@ -2,7 +2,8 @@
 
 What a stream must remember is kept in its published tables rather than in Spark's state store. No
 key may ever be forgotten, so state would only duplicate those tables, and a stateful query runs
-without the adaptive execution that splits hot keys in its joins.
+without the adaptive execution that splits hot keys in its joins. Each job first narrows the large
+tables to the keys of its batch, so a small batch scans a few of their columns and shuffles none.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from anaquel.scratch import short_lived_tables
 from anaquel.store import Output, Store
 
 
@@ -33,7 +35,8 @@ def publish_batches(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.progress.get(progress_key, -1):
-            store.publish(outputs_of(batch), progress={progress_key: batch_id})
+            with short_lived_tables():
+                store.publish(outputs_of(batch), progress={progress_key: batch_id})
 
     writer = stream.writeStream.foreachBatch(apply)
     writer = writer.option("checkpointLocation", store.folder.path(checkpoint))

@@ -55,6 +55,8 @@ def test_appends_and_upserts_survive_compaction(spark, out_dir, monkeypatch):
         upsert = Upsert(batch, ["key"], frame(spark, "key int", cleared))
         store.publish({"keyed": upsert, "appended": Append(batch)})
         assert tuples(Store(spark, out_dir).read("keyed")) == sorted(keyed)
+    some = store.read("keyed", matching=frame(spark, "key int", [(n // 2,) for n in range(16)]))
+    assert tuples(some) == sorted(row for row in keyed if row[0] < 8)
     assert tuples(store.read("appended")) == sorted(appended)
     assert len(store.paths("appended")) == 3
     with pytest.raises(ValueError, match="keyed by"):
@@ -78,6 +80,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert Path(file.removeprefix("file://")).is_relative_to(shared)
 
 
+def test_only_the_tables_pinned_in_a_block_go_when_it_ends(spark):
+    lasting = scratch.pin_table(spark.range(1))
+    with scratch.short_lived_tables():
+        files = scratch.pin_table(lasting).inputFiles()
+    assert files and not any(Path(file.removeprefix("file://")).exists() for file in files)
+    assert tuples(scratch.pin_table(lasting)) == [(0,)]
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
