@@ -56,7 +56,7 @@ def refused_changes(members: DataFrame, changes: DataFrame) -> DataFrame:
     # need to be assumed right.
     assumed = claims.withColumn("refused", F.lit(False))
     for n_passes in count(1):
-        judged = _judge(assumed, timeline)
+        judged = _check_claims(assumed, timeline)
         verdicts, n_surprises = pin_measured(
             judged.where("takes_id OR reason IS NOT NULL")
             .groupBy("seq", "takes_id", "refused")
@@ -73,7 +73,7 @@ def refused_changes(members: DataFrame, changes: DataFrame) -> DataFrame:
         assumed = lookup(claims, doubted, "seq").fillna({"refused": False})
 
 
-def _judge(claims: DataFrame, timeline: Timeline) -> DataFrame:
+def _check_claims(claims: DataFrame, timeline: Timeline) -> DataFrame:
     """Add the reason against each claim, and the change that a departure relies_on for its id."""
     written = F.expr("IF(refused OR role = 'leave', NULL, struct(expires))")
     claims = timeline.scan(claims, last_write=last_before(written))

@@ -1,4 +1,7 @@
-"""What the hierarchy's change feed does to the stored tables, rule by rule or all at once."""
+"""What the hierarchy's change feed does to the stored tables, rule by rule or all at once.
+
+The feed is taken to hold the changes made since the tables were stored.
+"""
 
 from __future__ import annotations
 

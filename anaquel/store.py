@@ -13,6 +13,7 @@ A store takes one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ from anaquel.session import side_by_side
 # that grows for ever is read from a logarithmic number of folders.
 _FOLDERS_PER_GENERATION = 8
 
+_PART = re.compile(r".+/\d{8}-[0-9a-f]{8}")
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -110,8 +113,9 @@ class Store:
     def unused_paths(self) -> list[str]:
         """Folders of earlier versions and stopped runs, for a retention policy to clear."""
         current = {path for name in self.names for path in self.paths(name)}
-        parts = (f"{name}/{part}" for name in self.names for part in self.folder.names(name))
-        return [path for path in map(self.folder.path, parts) if path not in current]
+        listed = (f"{n}/{part}" for n in self.folder.names("") for part in self.folder.names(n))
+        written = (self.folder.path(part) for part in listed if _PART.fullmatch(part))
+        return [path for path in written if path not in current]
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """A table, or only its rows that agree with a row of ``matching`` in that frame's columns.

@@ -53,8 +53,7 @@ def start_cascade(
         store.publish({**tables, "applied_changes": store.spark.range(0).toDF("seq")})
 
     def outputs_of(batch: DataFrame) -> dict[str, Output]:
-        applied = store.read("applied_changes")
-        (last_seq,) = applied.agg(F.max("seq")).first()
+        (last_seq,) = store.read("applied_changes").agg(F.max("seq")).first()
         is_new = "true" if last_seq is None else f"seq > {last_seq}"
         switches, n_new, n_old = pin_measured(
             batch.where(cascade.SETS_FLAG), f"count_if({is_new})", f"count_if(NOT {is_new})"
@@ -64,8 +63,9 @@ def start_cascade(
             outputs |= _switched(store, switches.where(is_new))
             outputs["applied_changes"] = Append(switches.where(is_new).select("seq").distinct())
         if n_old:
-            late = lookup(switches.where(f"NOT {is_new}"), applied, "seq", "left_anti")
-            outputs["late_changes"] = Append(late.distinct())
+            old = switches.where(f"NOT {is_new}").distinct()
+            applied = store.read("applied_changes", matching=old.select("seq"))
+            outputs["late_changes"] = Append(old.join(applied, "seq", "left_anti"))
         return outputs
 
     return publish_batches(changes, store, "cascade", outputs_of, trigger)

@@ -1,6 +1,7 @@
 """What the change jobs publish, on cases that were worked out by hand."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
 
@@ -84,13 +85,13 @@ def test_children_follow_a_swap_of_ids(spark, with_feed, out_dir):
 
 
 def test_long_chains_of_rekeys_are_settled_in_few_passes(spark, with_feed, monkeypatch):
-    judge, passes = key_changes._judge, []
-    monkeypatch.setattr(key_changes, "_judge", lambda *args: passes.append(1) or judge(*args))
+    one_pass = Mock(wraps=key_changes._check_claims)
+    monkeypatch.setattr(key_changes, "_check_claims", one_pass)
     real = [rekey(2 * n, "item_group", 3 + n, 4 + n) for n in range(200)]
     phantom = [rekey(2 * n + 1, "item_class", 50 + n % 2, 51 - n % 2) for n in range(200)]
     moved = changes.cascade_rekey(spark, with_feed(*real, *phantom)).where("former_id <> record_id")
     assert tuples(moved) == [("item_group", 3, 203, None)]
-    assert len(passes) <= 5
+    assert one_pass.call_count <= 5
 
 
 def test_appending_keeps_files_in_place_and_explains_rejections(spark, with_feed, out_dir):

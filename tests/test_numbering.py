@@ -9,7 +9,7 @@ from anaquel.session import with_settings
 from anaquel.store import Store
 from tests.support import frame, tuples
 
-# In code point order; the last two are the other way round in UTF-16.
+# In code point order; UTF-16 would swap the two before the null.
 TEXTS = ["", " ", "B", "a", "ñ", "\uffee", "😀", None]
 
 
