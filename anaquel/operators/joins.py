@@ -25,7 +25,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
     """Join ``rows`` to a ``table`` that has at most one row for each value of ``on``."""
     aliases = {key: f"_key_{i}" for i, key in enumerate(key_list(on))}
     keyed = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in aliases))
-    same_key = F.expr(" AND ".join(f"`{key}` <=> {alias}" for key, alias in aliases.items()))
+    conditions = [f"`{key}` <=> {alias}" for key, alias in aliases.items()]
+    if how in ("left_semi", "left_anti"):
+        # Redundant, but keeps a filtering join from sharing partitions with a lookup beside it.
+        conditions += [f"isnotnull(`{key}`) = isnotnull({alias})" for key, alias in aliases.items()]
+    same_key = F.expr(" AND ".join(conditions))
     return rows.join(keyed.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 

@@ -18,7 +18,7 @@ AS_IF_LARGE = {
 
 def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark):
     rows = spark.range(0, 300_000, numPartitions=16)
-    rows = rows.selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
+    rows = rows.selectExpr("IF(id % 3 = 0, 0, nullif(id, 1)) AS key", "xxhash64(id) AS payload")
     counts = rows.groupBy("key").agg(F.count("*").alias("n"))
 
     def largest_task(joined):
@@ -28,6 +28,8 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark):
     with with_settings(spark, AS_IF_LARGE):
         assert largest_task(rows.join(counts, "key", "left")) > 100_000
         assert largest_task(lookup(rows, counts, "key")) < 20_000
+        assert largest_task(lookup(rows, keep_matching(counts, rows, "key"), "key")) < 20_000
+        assert largest_task(lookup(keep_matching(rows, counts, "key"), counts, "key")) < 20_000
 
 
 def test_null_keys_match_nothing(spark):
