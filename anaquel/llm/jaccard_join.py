@@ -73,7 +73,8 @@ def similar_pairs(
 def _distinct_texts(docs: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
     """Each document's digest, and one row per text: digest, size, roots, text_id, n_copies."""
     sketched = annotate(_texts(docs), lambda t: {"roots": forest.roots(t)}, "roots array<long>")
-    sketch = F.struct(text_digest().alias("digest"), F.octet_length("text").alias("size"), "roots")
+    size = F.octet_length(whole_text()).alias("size")
+    sketch = F.struct(text_digest().alias("digest"), size, "roots")
     sketches = sketched.select("doc_id", sketch.alias("sketch")).groupBy("doc_id")
     members = pin_table(sketches.agg(F.min("sketch").alias("sketch")).select("doc_id", "sketch.*"))
     texts = members.groupBy("digest", "size", "roots").agg(
