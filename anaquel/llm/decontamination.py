@@ -97,18 +97,23 @@ class BenchmarkIndex:
                 yield np.array([rows, items[window], starts])[:, inside]
 
     def _verified(self, words: Words, shingles: np.ndarray, rows, items, starts) -> np.ndarray:
-        overlap, n_words, ends = self._overlap, words.counts[rows], starts + self._lengths[items]
+        """The candidates that are copies, each from its first shared shingle to its last."""
+        overlap, size = self._overlap, self._overlap.shingle_words
         firsts = np.maximum(starts - overlap.slack, 0)
-        lasts = np.minimum(ends + overlap.slack, n_words) - overlap.shingle_words
-        counts = np.maximum(lasts - firsts + 1, 0)
-        passages = np.repeat(np.arange(len(rows)), counts)
-        held = shingles[ranges(words.offsets[rows] + firsts, counts)]
+        ends = np.minimum(starts + self._lengths[items] + overlap.slack, words.counts[rows])
+        counts = np.maximum(ends - firsts - size + 1, 0)
+        passages, places = np.repeat(np.arange(len(rows)), counts), ranges(firsts, counts)
+        held = shingles[words.offsets[rows][passages] + places]
         keys = find(self._keys, _of_item(held, items[passages]))
-        shared, _ = distinct_counts((passages << 32 | keys)[keys >= 0])
+        passages, places, keys = (values[keys >= 0] for values in (passages, places, keys))
+
+        shared, _ = distinct_counts(passages << 32 | keys)
         weights = self._shares[shared & 0xFFFFFFFF]
         similarity = np.bincount(shared >> 32, weights, len(rows)).round(9)
-        columns = [rows, items, 1 - similarity, np.maximum(starts, 0), np.minimum(ends, n_words)]
-        return np.rec.fromarrays(columns, dtype=_MATCH)[similarity >= overlap.threshold]
+        copies = np.flatnonzero((similarity >= overlap.threshold) & (similarity > 0))
+        first, last = passages.searchsorted(copies), passages.searchsorted(copies, "right") - 1
+        columns = [rows[copies], items[copies], 1 - similarity[copies]]
+        return np.rec.fromarrays([*columns, places[first], places[last] + size], dtype=_MATCH)
 
 
 def find_contamination(
