@@ -26,6 +26,9 @@ _N_STEPS = 300
 _N_FOLDS = 3
 _DECAY = 0.004
 
+# The chance that the confidence bound on the good share fails.
+_RISK = 0.001
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -102,7 +105,7 @@ def estimate_prior(positive: np.ndarray, mixture: np.ndarray) -> float:
         mixed.append(mixture[unseen] @ weights)
     good, mixed = np.sort(np.concatenate(good)), np.sort(np.concatenate(mixed))
     good_above, mixed_above = (1 - np.searchsorted(s, good) / len(s) for s in (good, mixed))
-    margin = len(good) ** -0.5 + len(mixed) ** -0.5
+    margin = sum((np.log(4 / _RISK) / (2 * len(sample))) ** 0.5 for sample in (good, mixed))
     best = ((mixed_above + margin) / good_above).argmin()
     return float(np.clip(mixed_above[best] / good_above[best], 0.01, 0.99))
 
