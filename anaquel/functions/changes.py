@@ -27,8 +27,8 @@ def acting_user() -> Column:
 
 
 def person_id(actor: Column) -> Column:
-    """An actor as a person's id; null if it is not a 64-bit integer."""
-    return actor.try_cast("long")
+    """An actor as a person's id; null unless it is a 64-bit integer, at most between spaces."""
+    return F.when(actor.rlike(r"\A *+[+-]?[0-9]++ *+\z"), actor.try_cast("long"))
 
 
 def record_id() -> Column:

@@ -1,4 +1,4 @@
 SELECT DISTINCT seq, actor,
-       CASE WHEN regexp_full_match(actor, '\s*[+-]?[0-9]+\s*') THEN try_cast(actor AS BIGINT) END
+       CASE WHEN regexp_full_match(actor, ' *[+-]?[0-9]+ *') THEN try_cast(actor AS BIGINT) END
            AS person_id
 FROM hierarchy_changes

@@ -99,7 +99,8 @@ def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
 
 
 def _text(item: ElementTree.Element) -> str:
-    """Join the formatted pieces of a text, and decode its ``_x000D_`` style control characters."""
+    """Join the formatted pieces of a text, and decode its ``_x000D_`` style UTF-16 escapes."""
     pieces = item.findall("{*}t") + item.findall("{*}r/{*}t")
     text = "".join(piece.text or "" for piece in pieces)
-    return re.sub(r"_x(00[0-9A-Fa-f]{2})_", lambda match: chr(int(match[1], 16)), text)
+    units = re.sub(r"_x([0-9A-Fa-f]{4})_", lambda match: chr(int(match[1], 16)), text)
+    return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")

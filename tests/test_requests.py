@@ -9,7 +9,7 @@ import pytest
 
 from anaquel.operators import resolution
 from anaquel.plans import ingest, requests
-from anaquel.sources import workbooks
+from anaquel.sources import workbooks, xlsx
 from anaquel.sources.landing import MISSING_TOKENS
 from anaquel.store import Store
 from anaquel.streaming import backfill
@@ -151,6 +151,11 @@ def test_a_long_request_is_listed_whole_and_in_order(spark):
     assert tuples(resolution.id_lists(asked, items, "request", "row_no")) == [(1, expected, n // 2)]
 
 
+def test_escapes_beyond_latin_1_are_decoded():
+    content = workbook(sheet_xml([["A"], ["_x2028_01_xD83D__xDE00__x005F_x0041__xD800_"]]))
+    assert xlsx.read_columns(content, ["A"]) == (None, [(2, "\u202801😀_x0041_\ufffd")])
+
+
 def test_suggestions_are_all_codes_one_edit_away(spark):
     random = Random(4)
     codes = {"".join(random.choices("01a😀", k=random.randrange(6))) for _ in range(500)}
