@@ -105,7 +105,7 @@ def lexemes_in_place(text: Column | str) -> Column:
     def of_tokens(words: Column) -> Column:
         return F.zip_with(split_tokens(words), split_tokens(stem(words, stop_words())), lexeme)
 
-    return _bind(spaced_tokens(text), of_tokens)
+    return bind(spaced_tokens(text), of_tokens)
 
 
 def lexeme_sequence(text: Column | str) -> Column:
@@ -124,7 +124,7 @@ def search_vector(text: Column | str) -> Column:
         lexemes_in_place(text), lambda x, i: F.struct(x.alias("lexeme"), (i + 1).alias("position"))
     )
     uses = F.sort_array(F.filter(placed, lambda use: use["lexeme"].isNotNull()))
-    return _bind(uses, _merge_runs)
+    return bind(uses, _merge_runs)
 
 
 def _merge_runs(uses: Column) -> Column:
@@ -141,9 +141,9 @@ def _merge_runs(uses: Column) -> Column:
 
         return F.transform(ends, entry)
 
-    return _bind(F.array_compact(F.transform(uses, run_end)), entries)
+    return bind(F.array_compact(F.transform(uses, run_end)), entries)
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often lambdas inside mention it."""
     return F.transform(F.array(value), use)[0]

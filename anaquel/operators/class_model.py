@@ -7,16 +7,14 @@ so it can be as large as the vocabulary, and both training and scoring are a joi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anaquel.functions.spanish import lexeme_sequence
+from anaquel.functions.spanish import bind, lexeme_sequence
 from anaquel.hierarchy import SENTINEL_ID
 from anaquel.operators.joins import lookup
 from anaquel.operators.rows import first_per_key
 
-# Every name has this clue. It votes, as weakly as possible, for the commonest class.
-_ANY_NAME = "^"
 # Weights are whole millionths, so that their sums do not depend on the order of addition.
 _CERTAIN = 1_000_000
 
@@ -32,42 +30,56 @@ def with_known_class(items: DataFrame, families: DataFrame, held_out_one_in: int
 
 def with_clues(items: DataFrame) -> DataFrame:
     """Add the distinct ``clues`` of each item_name, null counting as ''."""
+
+    def with_pairs(words: Column) -> Column:
+        def pair(word: Column, i: Column) -> Column:
+            return F.concat(F.coalesce(F.get(words, i - 1), F.lit("")), F.lit(" "), word)
+
+        return F.array_union(words, F.transform(words, pair))
+
     words = lexeme_sequence(F.coalesce("item_name", F.lit("")))
-    pairs = "transform(words, (word, i) -> coalesce(get(words, i - 1), '') || ' ' || word)"
-    clues = F.expr(f"array_union(array_append(words, '{_ANY_NAME}'), {pairs})")
-    return items.withColumn("words", words).withColumn("clues", clues).drop("words")
+    return items.withColumn("clues", bind(words, with_pairs))
 
 
 def train(examples: DataFrame) -> DataFrame:
-    """The model (clue, class_id, weight) for rows with clues and a known_class_id."""
+    """The model (clue, class_id, weight) for rows with clues and a known_class_id.
+
+    Its one row without a clue names the commonest class.
+    """
     sightings = (
-        examples.selectExpr("explode(clues) AS clue", "known_class_id AS class_id")
-        .groupBy("clue", "class_id")
+        examples.selectExpr("explode(array_append(clues, NULL)) AS clue", "known_class_id")
+        .groupBy("clue", F.col("known_class_id").alias("class_id"))
         .agg(F.expr("count(*) AS n"))
     )
     best = first_per_key(sightings, "clue", ["-n", "class_id"], F.expr("sum(n) AS n_all"))
-    weight = f"IF(clue = '{_ANY_NAME}', 0, {_CERTAIN} * n DIV (n_all + 1)) AS weight"
-    return best.selectExpr("clue", "class_id", weight)
+    return best.selectExpr("clue", "class_id", f"{_CERTAIN} * n DIV (n_all + 1) AS weight")
 
 
 def predict(items: DataFrame, model: DataFrame, *keep: str) -> DataFrame:
-    """item_id, the ``keep`` columns and predicted_class_id for rows with clues."""
-    clues = items.selectExpr("item_id", *keep, "explode(clues) AS clue")
-    votes = (
-        lookup(clues, model, "clue")
-        .groupBy("item_id", *keep, F.col("class_id").alias("predicted_class_id"))
-        .agg(F.expr("coalesce(sum(weight), -1) AS score"))
-    )
-    return first_per_key(votes, "item_id", ["-score", "predicted_class_id"]).drop("score")
+    """item_id, the ``keep`` columns and predicted_class_id for rows with clues.
+
+    A name with no known clue gets the commonest class.
+    """
+    # A plain explode would make Spark test for empty lists first, computing each one twice.
+    clues = items.selectExpr("item_id", "explode_outer(clues) AS clue").where("clue IS NOT NULL")
+    votes = lookup(clues, model, "clue", "inner").groupBy("item_id", "class_id")
+    votes = votes.agg(F.sum("weight").alias("score"))
+    chosen = first_per_key(votes, "item_id", ["-score", "class_id"])
+    predicted = F.coalesce("class_id", _commonest_class(model)).alias("predicted_class_id")
+    listed = items.select("item_id", *keep)
+    return listed.join(chosen, "item_id", "left").select(*listed.columns, predicted)
 
 
 def evaluate(predictions: DataFrame, model: DataFrame) -> DataFrame:
     """One row: the held-out accuracy, beside that of always guessing the commonest class."""
-    commonest = model.where(f"clue = '{_ANY_NAME}'").selectExpr(
-        "class_id AS known_class_id", "true AS is_commonest"
-    )
-    return lookup(predictions.where("held_out"), commonest, "known_class_id").selectExpr(
+    guessed = predictions.where("held_out").withColumn("guess", _commonest_class(model))
+    return guessed.selectExpr(
         "count(*) AS n_held_out",
         "avg(int(predicted_class_id <=> known_class_id)) AS accuracy",
-        "avg(int(is_commonest <=> true)) AS commonest_class_accuracy",
+        "avg(int(guess <=> known_class_id)) AS commonest_class_accuracy",
     )
+
+
+def _commonest_class(model: DataFrame) -> Column:
+    row = model.where("clue IS NULL").first()
+    return F.lit(row.class_id if row else None).cast("long")
