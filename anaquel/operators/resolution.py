@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from anaquel.functions.codes import strip_code
 from anaquel.operators.joins import drop_matching, keep_matching, lookup
 from anaquel.operators.rows import fan_out, first_per_key, latest_first, nulls_last, update_where
+from anaquel.scratch import pin
 
 # What an annotated request shows where its code finds no item.
 NO_ITEM = 0
 
 _ROWS_PER_PIECE = 50_000
 
+# A code is varied this many characters at a time, while a hash stands for the rest of it.
+_WINDOW = 64
+
 
 def look_up_codes(requests: DataFrame, items: DataFrame) -> DataFrame:
     """Add stripped_code, n_matches and item_id, null for a miss, to rows with an item_code."""
@@ -46,11 +50,15 @@ def spellings(requests: DataFrame, *within: str, order: str = "row_no") -> DataF
 
 
 def id_lists(requests: DataFrame, items: DataFrame, request: str, order: str) -> DataFrame:
-    """Per request, the ids of its distinct spellings in order of first use: id_list and n_ids.
+    """Per request, the ids of its distinct spellings in order of first use: id_list and n_ids."""
+    return listed_ids(look_up_codes(spellings(requests, request, order=order), items), request)
+
+
+def listed_ids(found: DataFrame, request: str) -> DataFrame:
+    """The :func:`id_lists` of :func:`spellings` that have their item_id already.
 
     A long request is sorted and joined in pieces, so that only finished text meets in one task.
     """
-    found = look_up_codes(spellings(requests, request, order=order), items)
     pieces = found.groupBy(request, F.expr(f"first_row_no DIV {_ROWS_PER_PIECE} AS piece_no")).agg(
         F.expr("listagg(string(item_id), ',') WITHIN GROUP (ORDER BY first_row_no) AS piece"),
         F.expr("count(item_id) AS n_ids"),
@@ -105,29 +113,51 @@ def former_holders(unknown: DataFrame, items: DataFrame, history: DataFrame) ->
 def near_codes(unknown: DataFrame, items: DataFrame) -> DataFrame:
     """For each unknown code, all stored codes one inserted, deleted or replaced character away.
 
-    Both sides are keyed by (position, code without that position), position 0 removing nothing.
-    Two codes share a key exactly when they are neighbours, so the join forms no pair that is not
-    an answer, and no key is shared by more stored codes than there are characters.
+    Both sides are keyed by a hash of (position, code without that position), position 0 removing
+    nothing. Two codes share a key when they are neighbours, so the join forms no pair that is not
+    an answer, and no key is shared by more stored codes than there are characters. Only hashes are
+    joined, so a long code costs many small rows; the codes that meet are then compared exactly.
     """
-    without = "overlay(code PLACING '' FROM i FOR 1)"
-    stored_keys = f"transform(sequence(0, length(code)), i -> (i, IF(i = 0, code, {without})))"
-    stored = fan_out(items.selectExpr("item_code AS code").distinct(), "code")
-    stored = stored.selectExpr("code AS candidate", f"inline({stored_keys}) AS (place, rest)")
-    typed_keys = f"""concat(
-        transform(sequence(1, length(code)), i -> (i AS place, {without} AS rest)),
-        transform(sequence(1, length(code) + 1), i -> (i AS place, code AS rest)),
-        transform(sequence(1, length(code)), i -> (0 AS place, {without} AS rest)))"""
-    typed = fan_out(unknown.selectExpr("stripped_code AS code"), "code")
-    typed = typed.selectExpr("code", f"inline({typed_keys})")
+    typed = pin(_identified(unknown.selectExpr("stripped_code AS code")))
+    stored = pin(_identified(items.selectExpr("item_code AS code").dropna().distinct()))
+    without = "overlay(part PLACING '' FROM i FOR 1)"
+    stored_keys = _edit_keys(stored, [0], f"i, IF(i = 0, part, {without})", first=0)
+    typed_keys = _edit_keys(
+        typed, [-1, 0, 1], f"IF(growth < 0, 0, i), IF(growth > 0, part, {without})", first=1
+    )
     # Spark's size estimate misses that each code became a dozen rows, and might broadcast them.
+    pairs = typed_keys.join(stored_keys.selectExpr("id AS stored_id", "key").hint("merge"), "key")
+    pairs = pairs.groupBy("id", "stored_id").agg(F.min("place").alias("place"))
+    pairs = lookup(pairs, stored.toDF("stored_id", "other"), "stored_id")
+    rest = "left({0}, place - 1) || right({0}, greatest(length(code), length(other)) - place)"
+    neighbour = f"IF({rest.format('code')} = {rest.format('other')}, other, NULL)"
     return (
-        typed.join(stored.hint("merge"), ["rest", "place"], "left")
+        typed.join(pairs, "id", "left")
         .groupBy(F.col("code").alias("stripped_code"))
-        .agg(F.expr("sort_array(collect_set(candidate)) AS candidates"))
+        .agg(F.expr(f"sort_array(collect_set({neighbour})) AS candidates"))
         .withColumn("n_candidates", F.size("candidates").cast("long"))
     )
 
 
+def _identified(codes: DataFrame) -> DataFrame:
+    return fan_out(codes, "code").selectExpr("xxhash64(code) AS id", "code")
+
+
+def _edit_keys(codes: DataFrame, growths: list[int], edit: str, first: int) -> DataFrame:
+    """(id, place, key) for the ``edit`` of each position i, towards stored codes that much longer."""
+    aimed = codes.withColumn("growth", F.explode(F.lit(growths)))
+    aimed = aimed.selectExpr("*", "length(code) + growth AS n")
+    windows = aimed.selectExpr("*", f"explode(sequence(0, greatest(n - 1, 0), {_WINDOW})) AS head")
+    tail = f"greatest(n - head - {_WINDOW}, 0)"
+    # A generator keeps Spark from working these two out again for every position.
+    split = f"""inline(array(struct(
+        xxhash64(n, left(code, head), right(code, {tail})) AS rest,
+        substr(code, head + 1, n - growth - head - {tail}) AS part)))"""
+    positions = f"explode(sequence({first}, length(part) + int(growth > 0))) AS i"
+    edits = windows.selectExpr("id", "growth", "head", split).selectExpr("*", positions)
+    return edits.selectExpr("id", "head + i AS place", f"xxhash64(rest, {edit}) AS key")
+
+
 def _request_counts(requests: DataFrame) -> DataFrame:
     typed = requests.where("item_code IS NOT NULL")
     by_code = typed.groupBy(strip_code("item_code").alias("stripped_code"))
