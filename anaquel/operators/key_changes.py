@@ -3,8 +3,9 @@
 Whether a change succeeds depends on which earlier ones did. Rather than walk the feed in one task,
 all changes are judged at once on the assumption that none is refused, and judged again with the
 refusals found, until the verdicts agree with the assumption. The earliest wrong verdict is put
-right by every pass, so the fixed point is exactly the outcome of applying them one by one. Passes
-grow with how deeply refusals decide each other; real feeds take one to three.
+right by every pass, so the fixed point is exactly the outcome of applying them one by one. Real
+feeds take one to three passes. Where more are needed, refusals decide each other in chains, and
+those are followed to their ends at once.
 """
 
 from __future__ import annotations
@@ -45,6 +46,7 @@ def refused_changes(members: DataFrame, changes: DataFrame) -> DataFrame:
         "seq",
         "expires",
         "op = 'INSERT' OR (op = 'UPDATE' AND old_id <> new_id) AS takes_id",
+        "op = 'UPDATE' AND old_id <> new_id AS moves",
         _CLAIMS,
     )
     stored = keep_matching(with_defaults(members, expires=never), claims, MEMBER_KEY)
@@ -60,21 +62,22 @@ def refused_changes(members: DataFrame, changes: DataFrame) -> DataFrame:
         verdicts, n_surprises = pin_measured(
             judged.where("takes_id OR reason IS NOT NULL")
             .groupBy("seq", "takes_id", "refused")
-            .agg(F.expr("max(reason) AS reason"), F.expr("max(relies_on) AS relies_on")),
+            .agg(F.expr("max(reason) AS reason")),
             "count_if(takes_id AND refused = (reason IS NULL))",
         )
         refusals = verdicts.where("reason IS NOT NULL")
         if not n_surprises:
             return refusals.select("seq", "reason")
-        doubted = refusals.where("takes_id").select("seq")
-        if n_passes >= _PASSES_BEFORE_SHORTCUT:
-            doubted = doubted.union(_dependents(verdicts))
+        if n_passes < _PASSES_BEFORE_SHORTCUT:
+            doubted = refusals.where("takes_id").select("seq")
+        else:
+            doubted = _refused_in_turn(judged, timeline)
         doubted = doubted.withColumn("refused", F.lit(True))
         assumed = lookup(claims, doubted, "seq").fillna({"refused": False})
 
 
 def _check_claims(claims: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add the reason against each claim, and the change that a departure relies_on for its id."""
+    """Add the reason against each claim, if those marked as refused are all that were."""
     written = F.expr("IF(refused OR role = 'leave', NULL, struct(expires))")
     claims = timeline.scan(claims, last_write=last_before(written))
     claims = claims.withColumn("expired", F.expr("coalesce(last_write.expires < seq, false)"))
@@ -86,19 +89,32 @@ def _check_claims(claims: DataFrame, timeline: Timeline) -> DataFrame:
         "*",
         """CASE WHEN before.held AND NOT expired THEN IF(role = 'enter', 'id_taken', NULL)
                 WHEN role <> 'enter' THEN 'no_such_member' END AS reason""",
-        "IF(role = 'leave', before.seq, NULL) AS relies_on",
     )
 
 
-def _dependents(verdicts: DataFrame) -> DataFrame:
-    """The changes that go on moving a member which has just turned out not to exist.
+def _refused_in_turn(judged: DataFrame, timeline: Timeline) -> DataFrame:
+    """A better guess at the refused changes, which saves a pass for each link of a chain.
 
-    Doubting them at once is only a better guess, but saves a pass for each link of their chain.
+    If nothing speaks against one claim of a move, its other claim decides, and the first id ends
+    up as the other was found: an id stays held if the way out is, and stays vacant if nobody comes.
+    So the next claim on that id finds what the other claim found, and so on back to a certainty.
     """
-    links = verdicts.where("reason IS NULL").selectExpr("seq AS node", "relies_on AS target")
-    phantoms = verdicts.where("reason = 'no_such_member'").selectExpr("seq AS end")
-    chains = follow_links(links.dropna())
-    return lookup(chains, phantoms, "end", "left_semi").selectExpr("node AS seq")
+    decider = "IF(reason IS NOT NULL, role, IF(role = 'enter', 'leave', 'enter'))"
+    link = f"struct(IF(moves, (seq, {decider} AS role), NULL) AS claim)"
+    handover = F.expr(f"IF(role <> 'stay' OR expired, {link}, NULL)")
+    claims = timeline.scan(judged, handed=last_before(handover)).where("takes_id")
+    claims = pin(
+        claims.selectExpr(
+            "(seq, role) AS node",
+            "IF(expired, NULL, handed.claim) AS target",
+            "(reason IS NULL) = (role = 'leave') AS held",
+        )
+    )
+    ends = follow_links(claims.where("target IS NOT NULL"))
+    certain = claims.where("target IS NULL").selectExpr("node AS end", "held AS held_at_end")
+    guessed = lookup(lookup(claims, ends, "node"), certain, "end")
+    failing = guessed.where("coalesce(held_at_end, held) = (node.role = 'enter')")
+    return failing.select("node.seq").distinct()
 
 
 def trace_rekeys(members: DataFrame, changes: DataFrame) -> DataFrame:
@@ -128,8 +144,9 @@ def trace_rekeys(members: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def rekeyed(traced: DataFrame) -> DataFrame:
-    """The members under their final ids."""
-    return traced.withColumns({"id": F.col("final_id"), "parent_id": F.col("final_parent_id")})
+    """The members under their final ids, each with its stored_id."""
+    sources = {"stored_id": "id", "id": "final_id", "parent_id": "final_parent_id"}
+    return traced.withColumns({name: F.col(source) for name, source in sources.items()})
 
 
 def rekey_changes(traced: DataFrame) -> DataFrame:
