@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +24,7 @@ from anaquel.plans import (
     requests,
     search,
     steps,
+    upkeep,
 )
 from anaquel.session import build_session
 from anaquel.sources.tables import Tables
@@ -32,6 +33,7 @@ from anaquel.streaming import backfill
 
 _MODULES = (
     migration,
+    upkeep,
     ingest,
     catalog,
     requests,
@@ -101,7 +103,15 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if default is parameter.empty:
         command.add_argument(flag, required=True)
+    elif default is None:
+        command.add_argument(flag)
+    elif isinstance(default, Mapping):
+        command.add_argument(flag, type=_pairs, default=default, metavar="NAME=NAME,...")
     elif isinstance(default, bool):
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     else:
         command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+
+
+def _pairs(text: str) -> dict[str, str]:
+    return dict(pair.split("=") for pair in text.split(","))

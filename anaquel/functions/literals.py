@@ -31,6 +31,8 @@ def value_text(value: Column, kind: T.DataType, keep_time: bool = True) -> Colum
         return F.concat(F.substring_index(value.cast("string"), ".", 1), fraction)
     if isinstance(kind, (T.FloatType, T.DoubleType)):
         return F.when(~F.isnan(value), value.cast("string"))
+    if isinstance(kind, T.BooleanType):
+        return F.when(value, "True").when(~value, "False")
     if isinstance(kind, T.BinaryType):
         return F.concat(F.lit("\\x"), F.hex(value))
     if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):

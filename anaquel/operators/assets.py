@@ -6,11 +6,12 @@ the one whose item is used most stays, and of those the oldest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anaquel.hierarchy import SENTINEL_ID
 from anaquel.operators.joins import lookup, update_from
+from anaquel.operators.numbering import number_rows
 from anaquel.operators.rows import first_per_key, stack, with_defaults
 from anaquel.operators.timeline import Timeline, min_before, sum_before
 from anaquel.scratch import pin_measured, pin_table
@@ -29,6 +30,12 @@ MUST_BE_UNIQUE = (
 COMPETES = "status <=> 'R' AND item_id IS NOT NULL"
 _PRIORITY = ["-item_frequency", "asset_id"]
 
+# The same order, in which an asset without an item comes last. Spark can find the least of a number
+# in a hash table, but would sort all rows to find the least of a pair.
+_PRIORITY_AS_NUMBER = f"asset_id - CAST(coalesce(item_frequency, 0) AS decimal(15)) * {1 << 64}BD"
+
+_REMAINS = f"n_left > 1 AND {MUST_BE_UNIQUE}"
+
 
 def counts_per_item(assets: DataFrame) -> DataFrame:
     """n_assets, n_registered and n_annulled for each item_id in the register, null included."""
@@ -77,12 +84,52 @@ def backfill_specific_item(assets: DataFrame) -> DataFrame:
     return assets.withColumn("specific_item_id", F.coalesce("specific_item_id", "item_id"))
 
 
-def migrate(assets: DataFrame, items: DataFrame) -> DataFrame:
-    """The register after the move: with families, without the losers of clashes, backfilled."""
-    rows = with_priority(assets, items)
-    winners = first_per_key(rows.where(COMPETES), SERIAL_KEY, _PRIORITY)
-    kept = stack([winners, rows.where(f"NOT ({COMPETES})")])
-    return backfill_specific_item(kept).select(*MIGRATED_COLUMNS)
+class Migration:
+    """The move of a register, worked out with one join and one aggregate for all its results."""
+
+    def __init__(self, assets: DataFrame, items: DataFrame):
+        self._columns = list(dict.fromkeys([*MIGRATED_COLUMNS, *assets.columns]))
+        self.placed = pin_table(with_priority(assets.drop("family_id"), items))
+        contenders = self.placed.where(f"({COMPETES}) OR ({MUST_BE_UNIQUE})")
+        holder = F.expr(f"min_by(asset_id, {_PRIORITY_AS_NUMBER}) AS holder_asset_id")
+        self._contests, self.n_remaining = pin_measured(
+            _shared_keys(contenders, holder), f"count_if({_REMAINS})", using=pin_table
+        )
+
+    def migrated(self) -> DataFrame:
+        """The register after the move: with families, without the losers of clashes, backfilled."""
+        # As one value, serials are equal although parts of them are null.
+        serial = f"struct({', '.join(SERIAL_KEY)})"
+        winners = self._contests.where("status = 'R'")
+        winners = winners.selectExpr(f"{serial} AS _serial", "holder_asset_id AS _kept")
+        rows = lookup(self.placed.withColumn("_serial", F.expr(serial)), winners, "_serial")
+        kept = rows.where(f"NOT ({COMPETES}) OR _kept IS NULL OR _kept = asset_id")
+        return backfill_specific_item(kept).select(*self._columns)
+
+    def remaining_clashes(self) -> DataFrame:
+        """The :func:`serial_clashes` that the move leaves, each with its holder_asset_id."""
+        return self._contests.where(_REMAINS)
+
+    def reissued_serials(self) -> DataFrame:
+        """A new_serial_no for each asset that would go on clashing with the holder of its serial.
+
+        They count on, in order of asset_id, from the highest serial that the family has ever had.
+        """
+        holders = self.remaining_clashes().select(*UNIQUE_KEY, "holder_asset_id")
+        kept = self.migrated().select("asset_id", *UNIQUE_KEY)
+        others = lookup(kept, holders, UNIQUE_KEY, "inner").where("asset_id <> holder_asset_id")
+        others = number_rows(others, ["family_id", "asset_id"], "place")
+        serials = stack([self.placed.select("family_id", "serial_no"), others]).groupBy("family_id")
+        starts = serials.agg(F.max("serial_no").alias("highest"), F.min("place").alias("first"))
+        return lookup(others, starts, "family_id").selectExpr(
+            "asset_id",
+            "status",
+            "family_id",
+            "serial_ordinal",
+            "serial_no AS old_serial_no",
+            "highest + (place - first + 1) AS new_serial_no",
+            "holder_asset_id",
+        )
 
 
 def rank(assets: DataFrame, items: DataFrame) -> DataFrame:
@@ -110,30 +157,24 @@ def rank(assets: DataFrame, items: DataFrame) -> DataFrame:
 def serial_clashes(assets: DataFrame) -> DataFrame:
     """The keys that several assets with a family_id share although they must be unique.
 
-    n_left is how many of them :func:`migrate` keeps.
+    n_left is how many of them the migration keeps.
     """
+    return _shared_keys(assets.where(MUST_BE_UNIQUE))
+
+
+def _shared_keys(assets: DataFrame, *more: Column) -> DataFrame:
     return (
-        assets.where(MUST_BE_UNIQUE)
-        .groupBy(*UNIQUE_KEY)
+        assets.groupBy(*UNIQUE_KEY)
         .agg(
             F.expr("count(*) AS n_assets"),
             F.expr("min(asset_id) AS first_asset_id"),
             F.expr(f"count(*) - greatest(count_if({COMPETES}) - 1, 0) AS n_left"),
+            *more,
         )
         .where("n_assets > 1")
     )
 
 
-def remaining_clashes(assets: DataFrame, items: DataFrame) -> DataFrame:
-    """The clashes that :func:`migrate` leaves, found without running it.
-
-    Registered assets can go on clashing only with one that has no item, hence in the sentinel
-    family. That keeps most of the register out of the aggregate.
-    """
-    suspects = with_family(assets, items).where(f"status = 'A' OR family_id = {SENTINEL_ID}")
-    return serial_clashes(suspects).where("n_left > 1")
-
-
 def turned_away(arrivals: DataFrame, register: DataFrame) -> DataFrame:
     """The arrivals whose key the register or a lower arrival holds, with holder_asset_id."""
     claims = stack([arrivals, register.withColumnRenamed("asset_id", "registered_id")])
@@ -151,7 +192,7 @@ def turned_away(arrivals: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def reconcile(assets: DataFrame, items: DataFrame) -> DataFrame:
-    """Per item, how many assets :func:`migrate` keeps, removes and backfills."""
+    """Per item, how many assets the migration keeps, removes and backfills."""
     entries = (
         with_priority(assets, items)
         .where(COMPETES)

@@ -45,17 +45,22 @@ def deactivated(traced: DataFrame) -> DataFrame:
 
 
 def annul_items(items: DataFrame, traced: DataFrame) -> DataFrame:
-    """Annul the active items of the families that have a ``cause``, and add its cause_seq."""
-    families = FAMILY.only(traced).where("cause IS NOT NULL").selectExpr("id AS family_id", "cause")
-    items = lookup(items, families, "family_id")
-    return update_where(
-        items.withColumn("cause_seq", F.expr("IF(active = 1, cause.seq, NULL)")),
-        F.expr("cause_seq IS NOT NULL"),
-        active=0,
-        annul_reason=ANNUL_REASON,
-        annulled_at=F.col("cause.changed_at"),
-        annulled_by=person_id(F.col("cause.actor")),
-    ).drop("cause")
+    """Annul the active items of the families that have a ``cause``.
+
+    If the items have a column cause_seq, it takes the seq of that cause.
+    """
+    families = FAMILY.only(traced).where("cause IS NOT NULL")
+    annulment = {
+        "active": 0,
+        "annul_reason": ANNUL_REASON,
+        "annulled_at": F.col("_cause.changed_at"),
+        "annulled_by": person_id(F.col("_cause.actor")),
+    }
+    if "cause_seq" in items.columns:
+        annulment["cause_seq"] = F.col("_cause.seq")
+    items = lookup(items, families.selectExpr("id AS family_id", "cause AS _cause"), "family_id")
+    is_hit = F.expr("active = 1 AND _cause IS NOT NULL")
+    return update_where(items, is_hit, **annulment).drop("_cause")
 
 
 def deactivation_changes(traced: DataFrame, changes: DataFrame) -> DataFrame:

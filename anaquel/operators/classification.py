@@ -11,6 +11,12 @@ from anaquel.operators.assets import with_asset_counts
 from anaquel.operators.joins import lookup
 from anaquel.operators.rows import with_defaults
 
+_STATUS = """CASE WHEN item_code IS NULL THEN 'null_code'
+                  WHEN _prefix IS NULL THEN 'short_code'
+                  WHEN _n_owners IS NULL THEN 'unmatched'
+                  WHEN _n_owners > 1 THEN 'ambiguous'
+                  ELSE 'matched' END"""
+
 
 def classify(items: DataFrame, families: DataFrame, suffix_width: int = ITEM_NO_WIDTH) -> DataFrame:
     """Set family_id to the lowest family with the item's prefix, or else to the sentinel.
@@ -19,25 +25,36 @@ def classify(items: DataFrame, families: DataFrame, suffix_width: int = ITEM_NO_
     'null_code'. An item without a code keeps its family, which is the sentinel if the table has
     no family_id yet.
     """
-    owners = families.groupBy(F.col("family_prefix").alias("_prefix")).agg(
-        F.expr("min(family_id) AS _owner"), F.expr("count(*) AS _n_owners")
-    )
+    owners = _owners(families)
     items = with_defaults(items, family_id=F.lit(SENTINEL_ID).cast("long"))
     prefixed = items.withColumn("_prefix", code_prefix("item_code", suffix_width))
     family = f"IF(item_code IS NULL, family_id, coalesce(_owner, {SENTINEL_ID}))"
-    status = """CASE WHEN item_code IS NULL THEN 'null_code'
-                     WHEN _prefix IS NULL THEN 'short_code'
-                     WHEN _owner IS NULL THEN 'unmatched'
-                     WHEN _n_owners > 1 THEN 'ambiguous'
-                     ELSE 'matched' END"""
     outcome = {
         "previous_family_id": F.col("family_id"),
         "family_id": F.expr(family),
-        "match_status": F.expr(status),
+        "match_status": F.expr(_STATUS),
     }
     return lookup(prefixed, owners, "_prefix").withColumns(outcome).drop(*owners.columns)
 
 
+def explain_families(classified: DataFrame, families: DataFrame, paths: DataFrame) -> DataFrame:
+    """Add to items that :func:`classify` placed their family's ``paths`` row and match_status.
+
+    The status follows from the family that an item got, so the items are joined only once.
+    """
+    won = _owners(families).toDF("_won", "family_id", "_n_owners")
+    placed = lookup(classified, paths.join(won, "family_id", "left"), "family_id")
+    placed = placed.withColumn("_prefix", code_prefix("item_code"))
+    placed = placed.withColumn("_n_owners", F.expr("IF(_prefix = _won, _n_owners, NULL)"))
+    return placed.withColumn("match_status", F.expr(_STATUS)).drop("_won", "_prefix", "_n_owners")
+
+
+def _owners(families: DataFrame) -> DataFrame:
+    return families.groupBy(F.col("family_prefix").alias("_prefix")).agg(
+        F.expr("min(family_id) AS _owner"), F.expr("count(*) AS _n_owners")
+    )
+
+
 def shared_prefixes(families: DataFrame, items: DataFrame, assets: DataFrame) -> DataFrame:
     """The prefixes that several families hold, with the items and assets that hang on each."""
     shared = (

@@ -13,7 +13,7 @@ from anaquel.functions.codes import family_prefix
 from anaquel.hierarchy import CLASS, FAMILY, GROUP, SENTINEL_ID, Level
 from anaquel.operators.joins import Keys, key_list, lookup
 from anaquel.operators.numbering import number_rows
-from anaquel.operators.rows import with_defaults
+from anaquel.operators.rows import stack
 
 # The short codes under which groups store the catalog's item kinds. Other kinds stay as they are.
 ITEM_KIND_CODES = {"SUMINISTROS": "SU", "ACTIVOS FIJOS": "AF"}
@@ -93,11 +93,11 @@ def link_to_parent(children: DataFrame, parents: DataFrame, by: Keys, key: str)
     return lookup(children, lowest_ids(parents, by, key), by).fillna({key: SENTINEL_ID})
 
 
-def with_sentinel(level: Level, table: DataFrame) -> DataFrame:
-    """Add the level's "unknown" member to a table whose own ids start above it."""
-    key = table.sparkSession.range(SENTINEL_ID, SENTINEL_ID + 1, numPartitions=1).toDF(level.key)
-    sentinel = key.withColumns({name: F.lit(v) for name, v in SENTINELS[level.table].items()})
-    return sentinel.unionByName(table.select(*sentinel.columns))
+def with_sentinel(level: Level, members: DataFrame) -> DataFrame:
+    """The members and the level's "unknown" one, which alone has is_listed false."""
+    values = {name: F.lit(value) for name, value in SENTINELS[level.table].items()}
+    sentinel = members.sparkSession.sql("SELECT false AS is_listed").withColumns(values)
+    return stack([members.withColumn("is_listed", F.lit(True)), sentinel])
 
 
 def name_conflicts(catalog: DataFrame) -> DataFrame:
@@ -121,5 +121,7 @@ def name_conflicts(catalog: DataFrame) -> DataFrame:
 
 
 def _keyed(level: Level, members: DataFrame, order: list[str]) -> DataFrame:
-    numbered = number_rows(members.select(*order), order, level.key, start=SENTINEL_ID + 1)
-    return with_defaults(with_sentinel(level, numbered), active=F.lit(True))
+    """The level's table, its partitions in id order. The sentinel sorts first and takes its id."""
+    members = with_sentinel(level, members.select(*order))
+    numbered = number_rows(members, ["is_listed", *order], level.key, start=SENTINEL_ID)
+    return numbered.select(level.key, *SENTINELS[level.table], F.lit(True).alias("active"))

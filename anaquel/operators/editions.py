@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anaquel.functions.codes import family_prefix, item_code
-from anaquel.hierarchy import GROUP, LEVELS, SENTINEL_ID, Level
+from anaquel.hierarchy import FAMILY, GROUP, LEVELS, SENTINEL_ID, Level
 from anaquel.operators.dimensions import OUTLINE_COLUMNS, lowest_ids, recode_item_kinds
 from anaquel.operators.joins import drop_matching, lookup
 from anaquel.operators.numbering import next_key, number_rows
 from anaquel.operators.rows import first_per_key, stack
+from anaquel.schemas import MEMBER
 from anaquel.scratch import pin, pin_table
 
 ENTRY_KEY = ["kind", "item_code"]
@@ -79,6 +80,22 @@ def _merge_level(
     return stack([existing, inserted]).select(*table.columns, "outcome"), ids
 
 
+def merge_changes(stored: DataFrame, merged: DataFrame, actor: str) -> DataFrame:
+    """A feed row, stamped now, for each of the merged members that was inserted or renamed."""
+    old = stored.select("table_name", "id", F.struct(*MEMBER.names).alias("old"))
+    changed = lookup(merged.where("outcome <> 'kept'"), old, ["table_name", "id"])
+    return changed.withColumn("actor", F.lit(actor)).selectExpr(
+        "CAST(NULL AS bigint) AS seq",
+        "localtimestamp() AS changed_at",
+        "actor",
+        "current_user() AS db_user",
+        "table_name",
+        "IF(outcome = 'inserted', 'INSERT', 'UPDATE') AS op",
+        *(f"old.{name} AS old_{name}" for name in MEMBER.names),
+        *(f"{name} AS new_{name}" for name in MEMBER.names),
+    )
+
+
 def merge_items(items: DataFrame, history: DataFrame, catalog: DataFrame) -> DataFrame:
     """The items after merging an edition, with outcome, and former_name and saved_version_no.
 
@@ -124,3 +141,28 @@ def saved_versions(merged: DataFrame) -> DataFrame:
         "registered_at",
         "verified",
     )
+
+
+def family_outcomes(
+    old_families: DataFrame, old_items: DataFrame, families: DataFrame, items: DataFrame
+) -> DataFrame:
+    """Each family after a merge, with its outcome and counts of what happened to its items."""
+    old_items = old_items.selectExpr("item_id", "struct(item_name, family_id) AS _old")
+    was_stored = "_old IS NOT NULL"
+    counts = (
+        items.join(old_items, "item_id", "left")
+        .groupBy("family_id")
+        .agg(
+            F.expr("count(*) AS n_items"),
+            F.expr("count_if(_old IS NULL) AS n_inserted"),
+            F.expr(f"count_if({was_stored} AND NOT _old.item_name <=> item_name) AS n_renamed"),
+            F.expr(f"count_if({was_stored} AND NOT _old.family_id <=> family_id) AS n_moved_in"),
+        )
+    )
+    old_families = old_families.selectExpr("family_id", "struct(family_name) AS _old")
+    outcome = """CASE WHEN _old IS NULL THEN 'inserted'
+                      WHEN _old.family_name <=> family_name THEN 'kept'
+                      ELSE 'renamed' END AS outcome"""
+    compared = families.join(old_families, "family_id", "left")
+    compared = compared.selectExpr(*FAMILY.columns.values(), outcome, "search_vector")
+    return compared.join(counts, "family_id", "left").fillna(0, counts.columns[1:])

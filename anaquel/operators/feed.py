@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from anaquel.functions.changes import member_row
 from anaquel.hierarchy import LEVELS
-from anaquel.operators.joins import lookup
+from anaquel.operators.graph import follow_links
+from anaquel.operators.joins import lookup, update_from
 from anaquel.operators.rows import stack
-from anaquel.operators.timeline import Timeline, last_before
+from anaquel.operators.timeline import Timeline, as_of, last_before
 from anaquel.schemas import MEMBER
 from anaquel.scratch import pin
 
@@ -54,11 +55,35 @@ def last_touches(changes: DataFrame) -> DataFrame:
 
 def apply_changes(members: DataFrame, changes: DataFrame) -> DataFrame:
     """The members after the changes, with last_seq. Old values are not compared."""
-    last = last_touches(changes)
+    return apply_touches(members, last_touches(changes))
+
+
+def apply_touches(members: DataFrame, last: DataFrame) -> DataFrame:
+    """The members as some of the :func:`last_touches` leave them, with last_seq."""
     written = last.where("leaves IS NOT NULL").select("table_name", "leaves.*", "last_seq")
     return stack([members.join(last, MEMBER_KEY, "left_anti"), written])
 
 
+def with_origins(members: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add to the members that the changes leave their stored_id, null if they were inserted.
+
+    Each is followed back through its changes of id, to an id that nothing had vacated before.
+    """
+    comings_and_goings = changes.where("op <> 'UPDATE' OR NOT old_id <=> new_id").distinct()
+    events = touches(comings_and_goings).where("id IS NOT NULL")
+    events = pin(events.selectExpr(*MEMBER_KEY, "seq", "is_subject", "old_id"))
+    events = events.withColumn("node", F.struct(*MEMBER_KEY, "seq"))
+    moves = events.where("NOT is_subject")
+    moves = moves.selectExpr("table_name", "old_id AS id", "seq - 1 AS seq", "node")
+    earlier = events.selectExpr(*MEMBER_KEY, "seq", "seq AS event")
+    moves = as_of(moves, earlier, MEMBER_KEY, "seq", before=last_before(F.col("event")))
+    ends = follow_links(moves.selectExpr("node", "(table_name, id, before AS seq) AS target"))
+    latest = events.groupBy(*MEMBER_KEY).agg(F.max("node").alias("node"))
+    origin = "IF(end.seq IS NULL, end.id, NULL) AS stored_id"
+    origins = lookup(latest, ends, "node").selectExpr(*MEMBER_KEY, origin)
+    return update_from(members.withColumn("stored_id", F.col("id")), origins, MEMBER_KEY)
+
+
 def with_prior_rows(members: DataFrame, changes: DataFrame) -> DataFrame:
     """Each change once, with ``prior``: the member that its id held just before, if any."""
     stored = members.select(*MEMBER_KEY, F.struct(*MEMBER.names).alias("leaves"))

@@ -57,6 +57,38 @@ def first_per_key(rows: DataFrame, keys: Keys, order: Sequence[str], *more: Colu
     return firsts.selectExpr(*keys, *values, *firsts.columns[len(keys) + 1 :])
 
 
+def row_differences(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table_name, its n_rows afterwards and how many were added, removed and changed.
+
+    A table's first column identifies its rows. Those that share a value there, null included, are
+    paired so that as few as possible differ.
+    """
+    exact = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+    def digests(name: str, rows: DataFrame, sign: int) -> DataFrame:
+        content = F.unhex(F.sha2(F.to_json(F.struct("*"), exact), 256))
+        return rows.select(F.lit(name), rows[0], content, F.lit(sign), F.lit(int(sign > 0)))
+
+    parts = [digests(name, before[name], -1).union(digests(name, after[name], 1)) for name in after]
+    rows = reduce(DataFrame.union, parts).toDF("table_name", "key", "content", "gain", "n_rows")
+    sums = [F.sum(name).alias(name) for name in ("gain", "n_rows")]
+    by_content = rows.groupBy("table_name", "key", "content").agg(*sums)
+    n_new = F.expr("sum(greatest(gain, 0)) AS n_new")
+    by_key = by_content.groupBy("table_name", "key").agg(*sums, n_new)
+    names = rows.sparkSession.sql("SELECT 1").select(F.explode(F.lit([*after]))).toDF("table_name")
+    return (
+        stack([by_key, names])
+        .fillna(0)
+        .groupBy("table_name")
+        .agg(
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("sum(greatest(gain, 0)) AS n_added"),
+            F.expr("sum(greatest(-gain, 0)) AS n_removed"),
+            F.expr("sum(n_new - greatest(gain, 0)) AS n_changed"),
+        )
+    )
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows out to all cores if they come from too few files to keep them busy.
 

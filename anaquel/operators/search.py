@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from anaquel.functions.spanish import lexemes, search_vector
 from anaquel.hierarchy import FAMILY
 from anaquel.operators.feed import last_touches
-from anaquel.operators.joins import keep_matching, lookup
+from anaquel.operators.joins import lookup
 from anaquel.operators.rows import fan_out, stack
-from anaquel.scratch import pin, pin_table
+from anaquel.scratch import pin, pin_measured, pin_table
 
-# Searches are narrowed on this many of their rarest terms before any is checked against a family.
-_NARROWING_TERMS = 3
+VECTOR = "search_vector"
 
 
 def family_text() -> Column:
@@ -22,7 +21,17 @@ def family_text() -> Column:
 
 def with_search_vectors(families: DataFrame) -> DataFrame:
     """Add search_vector. It depends on the row alone, so nothing is shuffled."""
-    return families.withColumn("search_vector", search_vector(family_text()))
+    return families.withColumn(VECTOR, search_vector(family_text()))
+
+
+def with_current_vectors(families: DataFrame, indexed: DataFrame) -> DataFrame:
+    """Set search_vector, taking it from ``indexed`` where that has one for the same id and text."""
+    if VECTOR not in indexed.columns:
+        return with_search_vectors(families)
+    text = "struct(family_code, family_name)"
+    known = indexed.selectExpr("family_id", f"{text} AS _text", f"{VECTOR} AS _vector")
+    vector = F.coalesce(F.expr(f"IF(_text = {text}, _vector, NULL)"), search_vector(family_text()))
+    return lookup(families, known, "family_id").withColumn(VECTOR, vector).drop("_text", "_vector")
 
 
 def postings(vectors: DataFrame) -> DataFrame:
@@ -38,15 +47,14 @@ def with_family_counts(entries: DataFrame) -> DataFrame:
     return lookup(entries, counts, "lexeme")
 
 
-def last_texts(changes: DataFrame) -> DataFrame:
-    """Per family id that the feed touches: last_seq, is_removed, and the code and name left."""
-    return last_touches(FAMILY.only(changes)).selectExpr(
-        "id AS family_id",
-        "last_seq",
-        "leaves IS NULL AS is_removed",
-        "leaves.code AS family_code",
-        "leaves.name AS family_name",
-    )
+def last_texts(changes: DataFrame, *more: str) -> DataFrame:
+    """Per family id that the feed touches: last_seq, is_removed, and the code and name left.
+
+    ``more`` names further member fields to give.
+    """
+    left = (f"leaves.{field} AS {FAMILY.columns[field]}" for field in ("code", "name", *more))
+    touched = last_touches(FAMILY.only(changes))
+    return touched.selectExpr("id AS family_id", "last_seq", "leaves IS NULL AS is_removed", *left)
 
 
 def changed_texts(texts: DataFrame, indexed: DataFrame) -> DataFrame:
@@ -71,12 +79,7 @@ def search_all_terms(searches: DataFrame, text: str, families: DataFrame) -> Dat
     numbered = texts.withColumn("no", F.monotonically_increasing_id())
     asked = pin_table(numbered.withColumn("terms", lexemes(text)))
     ordered = pin(_rarest_first(asked, documents))
-    answers = (
-        _candidates(ordered.select("wanted").distinct(), documents)
-        .where("size(array_except(wanted, held)) = 0")
-        .groupBy("wanted")
-        .agg(F.expr("sum(n_families) AS n_families"), F.expr("min(document) AS first_family_id"))
-    )
+    answers = _answers(ordered.select("wanted").distinct(), documents)
     return asked.join(lookup(ordered, answers, "wanted", "inner"), "no", "left").selectExpr(
         text, "size(terms) AS n_terms", "coalesce(n_families, 0) AS n_families", "first_family_id"
     )
@@ -94,18 +97,43 @@ def _rarest_first(asked: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(searches: DataFrame, documents: DataFrame) -> DataFrame:
-    """Pair each search with the documents that hold its rarest few terms.
+def _answers(searches: DataFrame, documents: DataFrame) -> DataFrame:
+    """For the searches that some document satisfies: wanted, n_families and first_family_id.
 
-    Documents extend a run of their own terms one at a time and go on only where some search starts
-    with that run. A common term therefore never pairs all its searches with all its documents.
+    The searches form a trie of their terms, and each pass takes the documents one fork further
+    down every branch whose terms they hold. Those that reach the end of a search are counted there,
+    so no search is ever paired with a document.
     """
-    runs, frontier = [], documents.withColumn("run", F.expr("CAST(array() AS array<string>)"))
-    for length in range(1, _NARROWING_TERMS + 1):
-        longer = frontier.selectExpr("document", "run", "explode(array_except(held, run)) AS term")
-        longer = longer.selectExpr("document", "array_append(run, term) AS run")
-        starts = searches.selectExpr(f"slice(wanted, 1, {length}) AS run")
-        frontier = lookup(keep_matching(longer, starts, "run"), documents, "document", "inner")
-        runs.append(frontier)
-    keyed = searches.selectExpr("wanted", f"slice(wanted, 1, {_NARROWING_TERMS}) AS run")
-    return stack(runs).join(keyed, "run")
+    root = F.expr("CAST(array() AS array<string>)")
+    searches, visits = searches.withColumn("run", root), documents.withColumn("run", root)
+    arrivals, n_going_on = [], 1
+    while n_going_on:
+        searches = pin(_one_fork_deeper(searches))
+        branches = searches.groupBy("fork", "term", "run").agg(
+            F.expr("bool_or(run = wanted) AS ends"), F.expr("bool_or(run <> wanted) AS goes_on")
+        )
+        steps = visits.selectExpr("document", "xxhash64(run) AS fork", "held")
+        steps = steps.selectExpr("document", "fork", "explode(held) AS term")
+        taken = lookup(steps, branches, ["fork", "term"], "inner").drop("fork", "term")
+        taken = lookup(taken, documents, "document", "inner")
+        visits, n_going_on = pin_measured(
+            taken.where("size(array_except(run, held)) = 0"), "count_if(goes_on)"
+        )
+        arrivals.append(visits.where("ends"))
+        searches, visits = searches.where("run <> wanted"), visits.where("goes_on")
+    return (
+        stack(arrivals)
+        .groupBy(F.col("run").alias("wanted"))
+        .agg(F.expr("sum(n_families) AS n_families"), F.expr("min(document) AS first_family_id"))
+    )
+
+
+def _one_fork_deeper(searches: DataFrame) -> DataFrame:
+    """Give each search the fork it stands at, its next term, and the run up to the next fork."""
+    placed = searches.selectExpr("wanted", "xxhash64(run) AS fork", "wanted[size(run)] AS term")
+    # What the first and the last search of a branch have in common, all of them have.
+    agree = "array_append(zip_with(min(wanted), max(wanted), (a, b) -> a <=> b), false)"
+    n_shared = F.expr(f"int(array_position({agree}, false)) - 1 AS n_shared")
+    branches = placed.groupBy("fork", "term").agg(n_shared)
+    placed = lookup(placed, branches, ["fork", "term"])
+    return placed.selectExpr("wanted", "fork", "term", "slice(wanted, 1, n_shared) AS run")

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anaquel.operators.joins import drop_matching, lookup
-from anaquel.operators.rows import first_per_key, latest_first, nulls_last, stack
+from anaquel.operators.rows import first_per_key, latest_first, nulls_last, stack, with_defaults
 from anaquel.operators.timeline import Timeline, first_after
 from anaquel.schemas import LOCATION
+from anaquel.scratch import pin_measured
 
 KEY = "location_id"
 TRACKED = tuple(LOCATION.names)
@@ -36,8 +37,12 @@ def opened_versions(changes: DataFrame, tracked: Sequence[str] = TRACKED) -> Dat
 
 def close_versions(opened: DataFrame, key: str = KEY) -> DataFrame:
     """Each opened version once, with valid_to and closed_by, the seq of the change that ends it."""
+    return _closed(opened.distinct(), Timeline(opened, key, "seq"))
+
+
+def _closed(opened: DataFrame, timeline: Timeline) -> DataFrame:
     closing = F.expr("IF(closes_at IS NULL, NULL, struct(closes_at, seq))")
-    closed = Timeline(opened, key, "seq").scan(opened.distinct(), closer=first_after(closing))
+    closed = timeline.scan(opened, closer=first_after(closing))
     return closed.selectExpr(
         *opened.columns, "closer.closes_at AS valid_to", "closer.seq AS closed_by"
     )
@@ -62,7 +67,23 @@ def extend_history(
     )
     were_open = lookup(history.where("valid_to IS NULL").drop("valid_to"), first_closing, key)
     merged = stack([history.where("valid_to IS NOT NULL"), were_open, close_versions(opened, key)])
-    return merged.select("seq", *tracked, "valid_from", "valid_to")
+    return merged.select(*history.columns)
+
+
+def revise_history(history: DataFrame, changes: DataFrame, key: str = KEY) -> DataFrame:
+    """As :func:`extend_history`, for changes that may precede some that were applied before.
+
+    The result keeps closes_at and closed_by, by which the next late change finds its place.
+    """
+    opened = drop_matching(opened_versions(changes), history, "seq").distinct()
+    earliest = opened_versions(changes).groupBy(key).agg(F.min("seq").alias("_earliest"))
+    history = with_defaults(history, closed_by=F.lit(None).cast("long"))
+    marked = lookup(history, earliest, key)
+    is_exposed = "_earliest IS NOT NULL AND (valid_to IS NULL OR closed_by > _earliest) IS TRUE"
+    exposed = marked.where(is_exposed).drop("_earliest", "valid_to", "closed_by")
+    unsettled, n_rows = pin_measured(stack([exposed, opened]), "count(*)")
+    settled = marked.where(f"NOT ({is_exposed})").drop("_earliest")
+    return stack([settled, _closed(unsettled, Timeline(unsettled, key, "seq", n_rows))])
 
 
 def versions_to_revise(history: DataFrame, changes: DataFrame, key: str = KEY) -> DataFrame:

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from anaquel.operators import assets as register
 from anaquel.operators import estimates
-from anaquel.operators.joins import lookup
+from anaquel.operators.constraints import IntegrityError
+from anaquel.operators.joins import lookup, update_from
+from anaquel.operators.rows import with_defaults
+from anaquel.scratch import pin_table
 from anaquel.sources.tables import Tables
-from anaquel.store import Append, Replace
+from anaquel.store import Replace
 
 log = logging.getLogger(__name__)
 
@@ -23,12 +26,31 @@ def asset_migration(spark: SparkSession, data_dir: str, out_dir: str | None = No
     they neither stop the job nor cost any asset its row.
     """
     tables = Tables(spark, data_dir)
-    assets, items, store = tables["assets"], tables["item_master"], tables.output(out_dir)
-    store.publish({"uniqueness_violations": register.remaining_clashes(assets, items)})
-    if n_clashes := store.read("uniqueness_violations").count():
-        log.warning("%d serials will still clash; see uniqueness_violations", n_clashes)
-    store.publish({"assets": register.migrate(assets, items)})
-    return store.read("assets")
+    store = tables.output(out_dir)
+    migration = register.Migration(tables.stored("assets"), tables["item_master"])
+    store.publish({"uniqueness_violations": migration.remaining_clashes()})
+    if migration.n_remaining:
+        log.warning("%d serials will still clash; see uniqueness_violations", migration.n_remaining)
+    store.publish({"assets": migration.migrated()})
+    return store.read("assets").select(*register.MIGRATED_COLUMNS)
+
+
+def reissue_serials(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Migrate the assets and give fresh serials to those that would still clash.
+
+    In each clash the asset of the most used item keeps its serial. Publishes assets, after checking
+    that both uniqueness rules now hold, and the changed serials as reissued_serials.
+    """
+    tables = Tables(spark, data_dir)
+    store = tables.output(out_dir)
+    migration = register.Migration(tables.stored("assets"), tables["item_master"])
+    reissued = pin_table(migration.reissued_serials())
+    fresh = reissued.selectExpr("asset_id", "new_serial_no AS serial_no")
+    assets = update_from(migration.migrated(), fresh, "asset_id")
+    if clash := register.serial_clashes(assets).first():
+        raise IntegrityError(f"serials still clash: {clash}")
+    store.publish({"assets": assets, "reissued_serials": reissued})
+    return store.read("reissued_serials")
 
 
 def dedupe_by_priority(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -84,11 +106,15 @@ def approx_frequent_items(spark: SparkSession, data_dir: str, share: float = 0.0
 def uuid_column(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every asset a random UUID that stays the same once written.
 
-    Publishes identified_assets. A later run into the same folder adds only the assets it lacks.
+    Publishes identified_assets, the assets as they are now. Those that an earlier run into the same
+    folder identified keep their UUID.
     """
     tables = Tables(spark, data_dir)
-    assets, store = tables["assets"], tables.output(out_dir)
+    store = tables.output(out_dir)
+    assets = with_defaults(tables.stored("assets"), asset_uuid=F.lit(None).cast("string"))
     if "identified_assets" in store:
-        assets = assets.join(store.read("identified_assets"), "asset_id", "left_anti")
-    store.publish({"identified_assets": Append(assets.withColumn("asset_uuid", F.expr("uuid()")))})
+        known = store.read("identified_assets").select("asset_id", "asset_uuid")
+        assets = update_from(assets, known, "asset_id")
+    identified = assets.withColumn("asset_uuid", F.expr("coalesce(asset_uuid, uuid())"))
+    store.publish({"identified_assets": identified})
     return store.read("identified_assets").select("asset_id", "asset_uuid")

@@ -7,28 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from anaquel.hierarchy import as_members
 from anaquel.operators import audit, feed
 from anaquel.operators.joins import lookup
+from anaquel.operators.numbering import number_rows
+from anaquel.scratch import pin_measured
 from anaquel.sources.tables import Tables
-from anaquel.store import Append
+from anaquel.store import Output, Store, Upsert
 
 
-def audit_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def audit_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, changes_dir: str | None = None
+) -> DataFrame:
     """Log every change of a group, class or family with its old and new row, user and time.
 
-    Appends to audit_log the changes that it does not hold yet. Those that name no table, operation
-    or record are published as unloggable_changes.
+    Adds to audit_log the changes that it does not hold yet. If some come late, the rows after them
+    are renumbered, so that audit_id always follows seq. Changes that name no table, operation or
+    record are published as unloggable_changes.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, changes_dir)
     changes, store = tables["hierarchy_changes"].distinct(), tables.output(out_dir)
-    unlogged, n_logged = changes, 0
-    if "audit_log" in store:
-        logged = store.read("audit_log").select("seq")
-        unlogged, n_logged = lookup(changes, logged, "seq", "left_anti"), logged.count()
-    store.publish(
-        {
-            "audit_log": Append(audit.numbered_audit_rows(unlogged, start=n_logged + 1)),
-            "unloggable_changes": changes.where(~audit.is_loggable()),
-        }
-    )
+    new = _extension(store, changes) if "audit_log" in store else audit.numbered_audit_rows(changes)
+    store.publish({"audit_log": new, "unloggable_changes": changes.where(~audit.is_loggable())})
     return store.read("audit_log")
 
 
@@ -46,3 +43,15 @@ def audit_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect lost changes: those whose old row is not what the change before them left."""
     tables = Tables(spark, data_dir)
     return feed.chain_breaks(as_members(tables), tables["hierarchy_changes"])
+
+
+def _extension(store: Store, changes: DataFrame) -> Output:
+    """The unlogged changes and any logged rows that follow the first of them, numbered in place."""
+    logged = store.read("audit_log")
+    unlogged = audit.audit_rows(lookup(changes, logged.select("seq"), "seq", "left_anti"))
+    unlogged, first_seq = pin_measured(unlogged, "min(seq)")
+    displaced = logged.where(logged.seq > first_seq).drop("audit_id")
+    n_displaced = displaced.count()
+    start = logged.count() - n_displaced + 1
+    tail = number_rows(unlogged.unionByName(displaced), ["seq"], "audit_id", start)
+    return Upsert(tail, ["audit_id"]) if n_displaced else store.addition("audit_log", tail)

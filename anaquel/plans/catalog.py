@@ -8,6 +8,7 @@ from anaquel.functions import codes
 from anaquel.hierarchy import MEMBER_LISTING, as_members
 from anaquel.operators import classification, dimensions, editions
 from anaquel.operators.numbering import number_rows
+from anaquel.operators.snapshots import as_snapshots, indexed_as_before
 from anaquel.scratch import pin
 from anaquel.sources import catalog_csv
 from anaquel.sources.tables import Tables
@@ -72,14 +73,14 @@ def family_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = N
     tables = Tables(spark, data_dir)
     store = tables.output(out_dir)
     hierarchy = dimensions.derive_hierarchy(pin(dimensions.outline(tables["catalog_rows"])))
-    store.publish(*one_by_one(hierarchy))
-    return store.read("item_family")
+    store.publish(*one_by_one(indexed_as_before(hierarchy, store)))
+    return store.read("item_family").select(*hierarchy["item_family"].columns)
 
 
 def classify_by_prefix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reassign every item to a stored family by the prefix of its code. Publishes item_master."""
     tables = Tables(spark, data_dir)
-    items = tables["item_master"]
+    items = tables.stored("item_master")
     classified = classification.classify(items, tables["item_family"])
     tables.output(out_dir).publish({"item_master": classified.select(*items.columns)})
     return classified.select("item_id", "previous_family_id", "family_id", "match_status")
@@ -104,7 +105,7 @@ def reclassification_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that the delivered catalog files add, remove or rename against the staged one."""
     tables = Tables(spark, data_dir)
-    delivered = catalog_csv.accepted_rows(catalog_csv.catalog_lines(tables["source_files"]))
+    delivered = catalog_csv.accepted_rows(tables.catalog_lines())
     return editions.differences(
         editions.entry_names(tables["catalog_rows"], ["row_no"]),
         editions.entry_names(delivered, ["file_name", "line_no"]),
@@ -118,14 +119,14 @@ def hierarchy_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     tables = Tables(spark, data_dir)
     catalog = tables["catalog_rows"]
-    merged = editions.merge_hierarchy(tables, catalog)
+    merged = as_members(editions.merge_hierarchy(tables, catalog), "outcome")
     tables.output(out_dir).publish(
         {
-            **{name: table.drop("outcome") for name, table in merged.items()},
+            **as_snapshots(merged, tables.stored),
             "rejected_catalog_rows": catalog.where(f"NOT ({editions.HAS_FAMILY_PATH})"),
         }
     )
-    return as_members(merged, "outcome").selectExpr(*MEMBER_LISTING, "active", "outcome")
+    return merged.selectExpr(*MEMBER_LISTING, "active", "outcome")
 
 
 def item_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -134,7 +135,7 @@ def item_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Publishes item_master together with item_history, which gains each renamed item's old version.
     """
     tables = Tables(spark, data_dir)
-    items, store = tables["item_master"], tables.output(out_dir)
+    items, store = tables.stored("item_master"), tables.output(out_dir)
     merged = pin(editions.merge_items(items, tables["item_history"], tables["catalog_rows"]))
     store.publish(
         tables.copies_for(store, "item_history"),

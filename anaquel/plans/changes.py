@@ -1,47 +1,53 @@
 """What the hierarchy's change feed does to the stored tables, rule by rule or all at once.
 
-The feed is taken to hold the changes made since the tables were stored.
+The feed is taken to hold the changes made since the tables were stored. It is read from
+``changes_dir`` if one is given. Stored columns that no change sets are kept, and search vectors are
+kept current.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from anaquel.hierarchy import LEVELS, MEMBER_LISTING, as_members, as_tables
+from anaquel.hierarchy import LEVELS, MEMBER_LISTING, as_members
 from anaquel.operators import cascade, feed, key_changes, rules
 from anaquel.operators.audit import numbered_audit_rows
 from anaquel.operators.joins import lookup
-from anaquel.operators.search import with_search_vectors
+from anaquel.operators.snapshots import as_snapshots
 from anaquel.scratch import pin, pin_table
 from anaquel.sources.tables import Tables
-from anaquel.store import Append, one_by_one
+from anaquel.store import one_by_one
 
 
 def hierarchy_apply_changes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, changes_dir: str | None = None
 ) -> DataFrame:
     """Merge inserts, updates and deletes into the hierarchy, without checks or cascades.
 
     Publishes the three levels.
     """
-    tables = Tables(spark, data_dir)
-    members = pin(feed.apply_changes(as_members(tables), tables["hierarchy_changes"]))
-    tables.output(out_dir).publish(as_tables(members))
+    tables = Tables(spark, data_dir, changes_dir)
+    changes = tables["hierarchy_changes"]
+    members = pin(feed.apply_changes(as_members(tables), changes))
+    tables.output(out_dir).publish(as_snapshots(members, tables.stored, changes))
     return members.selectExpr(
         *MEMBER_LISTING, "prefix AS family_prefix", "kind", "item_kind", "active", "last_seq"
     )
 
 
-def table_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def table_append(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, changes_dir: str | None = None
+) -> DataFrame:
     """Append the feed's new members to the hierarchy, parents first, unless they break a key.
 
     Publishes the three levels, and the inserts turned away with the reason as rejected_inserts.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, changes_dir)
     store = tables.output(out_dir)
     vetted = feed.vet_inserts(as_members(tables), tables["hierarchy_changes"])
     accepted = vetted.where("reason IS NULL")
-    additions = {name: Append(rows) for name, rows in as_tables(accepted).items()}
+    new_rows = as_snapshots(accepted, lambda name: tables.stored(name).limit(0))
+    additions = {name: store.addition(name, rows) for name, rows in new_rows.items()}
     store.publish(
         {
             **tables.copies_for(store, *additions),
@@ -54,26 +60,29 @@ def table_append(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return lookup(members, added_by, feed.MEMBER_KEY).selectExpr(*MEMBER_LISTING, "active", "seq")
 
 
-def cascade_deactivate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cascade_deactivate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, changes_dir: str | None = None
+) -> DataFrame:
     """Carry deactivations down the hierarchy and annul the active items below them.
 
     Publishes the three levels and item_master.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, changes_dir)
     store = tables.output(out_dir)
     traced = pin_table(cascade.trace_deactivations(as_members(tables), tables["hierarchy_changes"]))
-    items = cascade.annul_items(tables["item_master"], traced).drop("cause_seq")
-    store.publish({**as_tables(cascade.deactivated(traced)), "item_master": items})
+    levels = as_snapshots(cascade.deactivated(traced), tables.stored)
+    items = cascade.annul_items(tables.stored("item_master"), traced)
+    store.publish({**levels, "item_master": items})
     return store.read("item_master").select(
         "item_id", "active", "annul_reason", "annulled_at", "annulled_by"
     )
 
 
 def cascade_audit_trail(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, changes_dir: str | None = None
 ) -> DataFrame:
     """The audit rows that deactivations cause, cascades included. Publishes deactivation_audit."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, changes_dir)
     changes, store = tables["hierarchy_changes"], tables.output(out_dir)
     traced = pin_table(cascade.trace_deactivations(as_members(tables), changes))
     logged = numbered_audit_rows(cascade.deactivation_changes(traced, changes), "old_active")
@@ -89,33 +98,37 @@ def deactivation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return cascade.deactivation_reach(as_members(tables), tables["item_master"], tables["assets"])
 
 
-def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cascade_delete(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, changes_dir: str | None = None
+) -> DataFrame:
     """Delete members with everything below them, and count the items that are left dangling.
 
     Publishes what remains of the three levels, and one row per removed member as deletion_audit.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, changes_dir)
     traced = pin(cascade.trace_deletions(as_members(tables), tables["hierarchy_changes"]))
     removals = feed.as_changes(traced.where("cause IS NOT NULL"), "DELETE", "cause")
     tables.output(out_dir).publish(
         {
-            **as_tables(traced.where("cause IS NULL")),
+            **as_snapshots(traced.where("cause IS NULL"), tables.stored),
             "deletion_audit": numbered_audit_rows(removals),
         }
     )
     return cascade.deletion_report(traced, tables["item_master"])
 
 
-def cascade_rekey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cascade_rekey(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, changes_dir: str | None = None
+) -> DataFrame:
     """Apply the id changes of groups and classes and carry them to their children.
 
     Publishes the three levels, and one row per member that moved or followed as rekey_audit.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, changes_dir)
     traced = pin(key_changes.trace_rekeys(as_members(tables), tables["hierarchy_changes"]))
     tables.output(out_dir).publish(
         {
-            **as_tables(key_changes.rekeyed(traced)),
+            **as_snapshots(key_changes.rekeyed(traced), tables.stored),
             "rekey_audit": numbered_audit_rows(key_changes.rekey_changes(traced)),
         }
     )
@@ -125,23 +138,22 @@ def cascade_rekey(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def hierarchy_trigger_replay(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, changes_dir: str | None = None
 ) -> DataFrame:
     """Apply the whole feed with key checks, all three cascades and item annulment acting together.
 
     Publishes the three levels (families with search vectors), item_master, refused_changes, and
     replay_audit, the log of all that happened directly or by cascade. Returns that log.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, changes_dir)
     members, store = as_members(tables), tables.output(out_dir)
     outcome = rules.replay(members, tables["hierarchy_changes"])
-    levels = as_tables(feed.apply_changes(members, outcome.applied))
-    items = cascade.annul_items(tables["item_master"], rules.first_deactivations(outcome.applied))
+    final = feed.apply_changes(members, outcome.applied)
+    causes = rules.first_deactivations(outcome.applied)
     store.publish(
         {
-            **levels,
-            "item_family": with_search_vectors(levels["item_family"]),
-            "item_master": items.drop("cause_seq"),
+            **as_snapshots(final, tables.stored, outcome.applied, indexed=True),
+            "item_master": cascade.annul_items(tables.stored("item_master"), causes),
             "refused_changes": outcome.refused,
             "replay_audit": numbered_audit_rows(outcome.applied, "cascaded"),
         }

@@ -18,16 +18,19 @@ def scd2_history(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return store.read("location_history")
 
 
-def scd2_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scd2_apply(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, changes_dir: str | None = None
+) -> DataFrame:
     """Merge the feed into the existing history: close open versions and add new ones.
 
-    Publishes location_history. New versions keep their seq, so no change is ever applied twice.
+    The feed is read from ``changes_dir`` if one is given. Publishes location_history. New versions
+    keep their seq, so no change is ever applied twice.
     """
-    tables = Tables(spark, data_dir)
-    store = tables.output(out_dir)
-    merged = versions.extend_history(tables["location_history"], tables["location_changes"])
+    tables = Tables(spark, data_dir, changes_dir)
+    history, store = tables.stored("location_history"), tables.output(out_dir)
+    merged = versions.extend_history(history, tables["location_changes"])
     store.publish({"location_history": merged})
-    return store.read("location_history")
+    return Tables.of(store)["location_history"]
 
 
 def location_current(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from anaquel.hierarchy import as_members
 from anaquel.operators import assets as register
 from anaquel.operators import dimensions
-from anaquel.operators.classification import classify
+from anaquel.operators.classification import classify, explain_families
 from anaquel.operators.constraints import require_sound_hierarchy
 from anaquel.operators.items import family_paths
 from anaquel.operators.joins import lookup
 from anaquel.operators.search import with_search_vectors
+from anaquel.operators.snapshots import indexed_as_before
+from anaquel.session import side_by_side
 from anaquel.sinks.scripts import hierarchy_scripts, write_in_order
 from anaquel.sources import catalog_csv
 from anaquel.sources.tables import Tables
@@ -22,6 +24,8 @@ from anaquel.store import Export, Output, Store, one_by_one
 
 log = logging.getLogger(__name__)
 
+_INPUTS = ("source_files", "item_master", "assets")
+
 
 def catalog_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the delivered catalog files into a keyed hierarchy and put every item in a family.
@@ -30,13 +34,15 @@ def catalog_migration(spark: SparkSession, data_dir: str, out_dir: str | None =
     load_scripts. Returns each item with its new place in the hierarchy.
     """
     tables = Tables(spark, data_dir)
-    items, store = tables["item_master"], tables.output(out_dir)
-    outline, rejected = catalog_csv.summarize(tables["source_files"], dimensions.OUTLINE_COLUMNS)
+    items, store = tables.stored("item_master"), tables.output(out_dir)
+    outline, rejected = catalog_csv.summarize(tables.catalog_lines(), dimensions.OUTLINE_COLUMNS)
     hierarchy = dimensions.derive_hierarchy(outline)
     require_sound_hierarchy(as_members(hierarchy))
+    *parents, families = one_by_one(indexed_as_before(hierarchy, store))
     store.publish(
-        *one_by_one(hierarchy),
+        *parents,
         {
+            **families,
             "item_master": _first_load(items, hierarchy["item_family"]).select(*items.columns),
             "load_scripts": Export(lambda to: write_in_order(hierarchy_scripts(hierarchy), to)),
             "rejected_lines": rejected,
@@ -44,7 +50,7 @@ def catalog_migration(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     groups, classes, families = (store.read(name) for name in hierarchy)
     paths = family_paths(families, classes, groups)
-    return lookup(_first_load(items, families), paths, "family_id").select(
+    return explain_families(store.read("item_master"), families, paths).select(
         "item_id",
         "family_id",
         "class_id",
@@ -59,21 +65,25 @@ def catalog_migration(spark: SparkSession, data_dir: str, out_dir: str | None =
 def full_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole restructuring, from catalog files to migrated assets, one stage at a time.
 
-    Each stage publishes when it is complete, and a run given the same two folders goes on after
-    the last stage that did. Returns the items and assets of each new family.
+    Each stage publishes when it is complete. A later run into the same folder goes on after the
+    last stage that did, or starts again if an input has changed since. Returns the items and assets
+    of each new family.
     """
     tables = Tables(spark, data_dir)
     store = tables.output(out_dir)
-    is_resumed = store.progress.get("migrating_from") == tables.location
+    inputs = dict(zip(_INPUTS, side_by_side(spark, tables.edition, _INPUTS)))
+    is_resumed = store.progress.get("migrating_from") == inputs
     finished = store.progress["migrated_stages"] if is_resumed else []
     for name, stage in STAGES.items():
         if name in finished:
             log.info("stage %s is already done", name)
             continue
         log.info("running stage %s", name)
-        finished = [*finished, name]
-        progress = {"migrating_from": tables.location, "migrated_stages": finished}
-        store.publish(stage(tables, store), progress=progress)
+        outputs, finished = stage(tables, store), [*finished, name]
+        if store.folder.location == tables.location:
+            # What the migration itself replaces is no new input.
+            inputs |= dict.fromkeys(inputs.keys() & outputs.keys(), store.edition())
+        store.publish(outputs, progress={"migrating_from": inputs, "migrated_stages": finished})
     return _family_totals(store)
 
 
@@ -83,7 +93,7 @@ def _first_load(items: DataFrame, families: DataFrame) -> DataFrame:
 
 
 def _groups(tables: Tables, store: Store) -> dict[str, Output]:
-    outline, rejected = catalog_csv.summarize(tables["source_files"], dimensions.OUTLINE_COLUMNS)
+    outline, rejected = catalog_csv.summarize(tables.catalog_lines(), dimensions.OUTLINE_COLUMNS)
     groups = dimensions.derive_groups(outline)
     return {"catalog_outline": outline, "rejected_lines": rejected, "item_group": groups}
 
@@ -101,17 +111,17 @@ def _families(tables: Tables, store: Store) -> dict[str, Output]:
 
 
 def _items(tables: Tables, store: Store) -> dict[str, Output]:
-    items = tables["item_master"]
+    items = tables.stored("item_master")
     return {"item_master": _first_load(items, store.read("item_family")).select(*items.columns)}
 
 
 def _assets(tables: Tables, store: Store) -> dict[str, Output]:
-    assets, items = tables["assets"], store.read("item_master")
-    per_item = register.with_family(register.counts_per_item(assets), items)
+    migration = register.Migration(tables.stored("assets"), store.read("item_master"))
+    received = migration.placed.groupBy("family_id").agg(F.count("*").alias("n_assets"))
     return {
-        "uniqueness_violations": register.remaining_clashes(assets, items),
-        "assets": register.migrate(assets, items),
-        "assets_received": per_item.groupBy("family_id").agg(F.sum("n_assets").alias("n_assets")),
+        "uniqueness_violations": migration.remaining_clashes(),
+        "assets": migration.migrated(),
+        "assets_received": received,
     }
 
 

@@ -21,10 +21,13 @@ def request_resolution(spark: SparkSession, data_dir: str, out_dir: str | None =
     Publishes annotated_requests as CSV, one line per workbook in id_lists, and rejected_workbooks.
     """
     tables = Tables(spark, data_dir)
-    items = tables["item_master"]
-    sheets = pin(workbooks.sheet_rows(tables["source_files"]))
-    annotated = pin(resolution.annotate(workbooks.request_rows(sheets), items))
-    lists = resolution.id_lists(sheets.where("problem IS NULL"), items, "file_name", "sheet_row")
+    sheets = workbooks.sheet_rows(tables["source_files"])
+    found = resolution.look_up_codes(sheets, tables["item_master"])
+    sheets = pin(found.select(*sheets.columns, "item_id"))
+    annotated = workbooks.request_rows(sheets).fillna({"item_id": resolution.NO_ITEM})
+    readable = sheets.where("problem IS NULL")
+    typed = resolution.spellings(readable, "file_name", "item_id", order="sheet_row")
+    lists = resolution.listed_ids(typed, "file_name")
     tables.output(out_dir).publish(
         {
             "annotated_requests": Export(partial(write_csv, annotated)),
@@ -69,7 +72,7 @@ def activate_requested_items(
 ) -> DataFrame:
     """Set every requested item active. Publishes item_master and unresolved_codes."""
     tables = Tables(spark, data_dir)
-    items = tables["item_master"]
+    items = tables.stored("item_master")
     requested = pin(resolution.demand(tables["request_rows"], items))
     activated = resolution.activate(items, requested)
     tables.output(out_dir).publish(

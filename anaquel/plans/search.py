@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anaquel.hierarchy import FAMILY
 from anaquel.operators import search
-from anaquel.operators.joins import lookup
+from anaquel.operators.joins import lookup, update_from
+from anaquel.operators.rows import stack
 from anaquel.scratch import pin
 from anaquel.sources.tables import Tables
 from anaquel.store import Upsert
@@ -15,32 +17,37 @@ def search_vector(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Compute each family's search vector from its code and name. Publishes item_family with it."""
     tables = Tables(spark, data_dir)
     store = tables.output(out_dir)
-    store.publish({"item_family": search.with_search_vectors(tables["item_family"])})
+    store.publish({"item_family": search.with_search_vectors(tables.stored("item_family"))})
     return store.read("item_family").select("family_id", "search_vector")
 
 
 def search_vector_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, changes_dir: str | None = None
 ) -> DataFrame:
     """Bring the search vectors up to date with the feed, recomputing only changed texts.
 
-    Keeps family_vectors, which the first run builds from the stored families.
+    Merges the new, renamed and deleted families into item_family, which first gets its vectors if
+    it has none. Other changes to a stored family are left to hierarchy_apply_changes.
     """
-    tables = Tables(spark, data_dir)
-    store = tables.output(out_dir)
-    columns = ["family_id", "family_code", "family_name"]
-    if "family_vectors" not in store:
-        stored = tables["item_family"].select(*columns)
-        store.publish({"family_vectors": search.with_search_vectors(stored)})
-
-    texts = search.last_texts(tables["hierarchy_changes"])
-    changed = pin(search.changed_texts(texts, store.read("family_vectors")))
-    fresh = search.with_search_vectors(changed.where("NOT is_removed").select(*columns))
-    store.publish({"family_vectors": Upsert(fresh, ["family_id"], changed.where("is_removed"))})
-
-    flags = changed.selectExpr("family_id", "true AS refreshed")
-    return lookup(store.read("family_vectors"), flags, "family_id").selectExpr(
-        "family_id", "search_vector", "refreshed IS NOT NULL AS refreshed"
+    tables = Tables(spark, data_dir, changes_dir)
+    stored, store = tables.stored("item_family"), tables.output(out_dir)
+    if search.VECTOR not in stored.columns:
+        published = store.read("item_family") if "item_family" in store else stored
+        store.publish({"item_family": search.with_current_vectors(stored, published)})
+    elif copies := tables.copies_for(store, "item_family"):
+        store.publish(copies)
+
+    texts = search.last_texts(tables["hierarchy_changes"], "parent_id", "prefix", "active")
+    changed = pin(search.changed_texts(texts, stored))
+    written = changed.where("NOT is_removed").select(*FAMILY.columns.values())
+    unchanged = stored.drop("family_code", "family_name", search.VECTOR)
+    rows = update_from(stack([stored.limit(0), written]), unchanged, "family_id")
+    merge = Upsert(search.with_search_vectors(rows), ["family_id"], changed.where("is_removed"))
+    store.publish({"item_family": merge})
+
+    flags = changed.selectExpr("family_id", "true AS _refreshed")
+    return lookup(store.read("item_family"), flags, "family_id").selectExpr(
+        "family_id", "search_vector", "_refreshed IS NOT NULL AS refreshed"
     )
 
 

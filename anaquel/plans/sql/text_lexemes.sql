@@ -4,6 +4,7 @@
 WITH texts AS (
     SELECT coalesce(family_code, '') || ' ' || coalesce(family_name, '') AS text FROM item_family
     UNION SELECT coalesce(new_code, '') || ' ' || coalesce(new_name, '') FROM hierarchy_changes
+    UNION SELECT coalesce(family_code, '') || ' ' || coalesce(family_name, '') FROM catalog_rows
     UNION SELECT description FROM request_rows
 ), tokens AS (
     SELECT text, lower(unnest(found)) AS token, generate_subscripts(found, 1)::INTEGER AS place

@@ -23,7 +23,7 @@ from anaquel.sources.tables import Tables
 
 def source_row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number that staging gives each accepted catalog line, with its file and item code."""
-    numbered, _ = catalog_csv.stage(Tables(spark, data_dir)["source_files"])
+    numbered, _ = catalog_csv.stage(Tables(spark, data_dir).catalog_lines())
     return numbered.select("row_no", "file_name", codes.item_code().alias("item_code"))
 
 
@@ -169,7 +169,8 @@ def conditional_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items after annulling only those whose own family the feed deactivates."""
     tables = Tables(spark, data_dir)
     causes = rules.first_deactivations(tables["hierarchy_changes"])
-    return cascade.annul_items(tables["item_master"], causes).select(
+    stored = tables["item_master"].withColumn("cause_seq", F.lit(None).cast("long"))
+    return cascade.annul_items(stored, causes).select(
         "item_id", "active", "annul_reason", "annulled_at", "annulled_by", "cause_seq"
     )
 

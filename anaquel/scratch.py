@@ -45,7 +45,7 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_spare", F.lit(None).cast("int")).checkpoint().drop("_spare")
 
 
-def pin_table(rows: DataFrame) -> DataFrame:
+def pin_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a temporary Parquet table.
 
     Dearer than :func:`pin` for few rows, but readers can skip columns and the optimizer sees the
@@ -55,7 +55,7 @@ def pin_table(rows: DataFrame) -> DataFrame:
     folder = TemporaryFolder(spark, shared_dir(spark))
     if (cleanup := _CLEANUP.get(None)) is not None:
         cleanup.callback(folder.discard)
-    rows.write.parquet(folder.path("rows"))
+    rows.write.parquet(folder.path("rows"), partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(folder.path("rows"))
 
 

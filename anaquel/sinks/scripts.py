@@ -7,7 +7,7 @@ opening and the last its closing, so no statement is ever assembled in memory.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,15 +56,17 @@ def insert_script(
     mapping: Mapping[str, str],
     *,
     rows_per_statement: int = ROWS_PER_STATEMENT,
-    order: Sequence[str] = (),
     keep_time: bool = True,
     bare_integers: bool = False,
     generated: Sequence[str] = (),
+    prologue: str = "",
+    epilogue: str = "",
     ending: str | None = None,
 ) -> Script:
     """Multi-row INSERTs of the columns in ``mapping``, under the names that it gives them.
 
-    Columns in ``generated`` are written as DEFAULT, for the database to fill.
+    Columns in ``generated`` are written as DEFAULT, for the database to fill. Each statement stands
+    between ``prologue`` and ``epilogue``, and ``ending`` follows the last.
     """
     values = [
         F.lit("DEFAULT")
@@ -72,10 +74,11 @@ def insert_script(
         else sql_literal(F.col(column), rows.schema[column].dataType, keep_time, bare_integers)
         for column in mapping
     ]
-    batched = batch_rows(rows.select(*dict.fromkeys([*mapping, *order])), rows_per_statement, order)
+    batched = batch_rows(rows.select(*mapping), rows_per_statement)
     entry = F.concat(F.lit("("), F.concat_ws(", ", *values), F.lit(")"))
     opening = f"INSERT INTO {sql_name(table)} ({_names(mapping.values())}) VALUES\n"
-    return Script(batched.withColumn("entry", entry), _line(opening, ",", ";"), ending=ending)
+    line = _line(prologue + opening, ",", f";{epilogue}")
+    return Script(batched.withColumn("entry", entry), line, ending=ending)
 
 
 def hierarchy_scripts(
@@ -83,10 +86,10 @@ def hierarchy_scripts(
     rows_per_statement: int = ROWS_PER_STATEMENT,
     generated_keys: bool = False,
 ) -> dict[str, Script]:
-    """A script for each level, in id order; the last ends by putting items into their families.
+    """A script for each newly derived level; the last ends by putting items into their families.
 
-    With ``generated_keys`` the database assigns the ids, which are the ones that children point to
-    only if its sequences are fresh.
+    Rows keep the id order in which they were derived. With ``generated_keys`` the database assigns
+    the ids, which are the ones that children point to only if its sequences are fresh.
     """
 
     def script(level: Level) -> Script:
@@ -95,7 +98,6 @@ def hierarchy_scripts(
             level.table,
             {column: column for column in (level.key, *SENTINELS[level.table])},
             rows_per_statement=rows_per_statement,
-            order=[level.key],
             bare_integers=True,
             generated=[level.key] if generated_keys else [],
             ending=CLASSIFY_ITEMS if level is FAMILY else None,
@@ -114,7 +116,7 @@ def write_in_order(scripts: Mapping[str, Script], folder: str) -> None:
     def write(name: str) -> None:
         numbered[name].write(target.path(f"_parts/{name}"))
         for n, part in enumerate(target.names(f"_parts/{name}"), start=1):
-            target.move(f"_parts/{name}/{part}", f"{name}_{n:06d}.sql")
+            target.move(f"_parts/{name}/{part}", f"{name}_{n:09d}.sql")
 
     side_by_side(spark, write, numbered)
 
@@ -143,6 +145,50 @@ def copy_script(
     return Script(batched, _line(opening, "", f"\n\\.\n{reset}COMMIT;"), rows_per_script)
 
 
+def insert_transactions(
+    rows: DataFrame,
+    table: str,
+    *,
+    rows_per_script: int = ROWS_PER_COPY,
+    serial_column: str | None = None,
+) -> Script:
+    """As :func:`copy_script`, with one INSERT statement in place of each COPY."""
+    reset = _reset_sequence(table, serial_column) if serial_column else ""
+    script = insert_script(
+        rows,
+        table,
+        dict(zip(rows.columns, rows.columns)),
+        rows_per_statement=rows_per_script,
+        prologue=f"BEGIN;\n{reset}",
+        epilogue=f"\n{reset}COMMIT;",
+    )
+    return replace(script, rows_per_file=rows_per_script)
+
+
+def read_entries(spark: SparkSession, folder: str, inserts: bool = False) -> DataFrame:
+    """Read back the one-file transactions that :func:`write_in_order` wrote.
+
+    Gives each record or tuple as entry, with table_no from 1 and a script_no that rises in run
+    order. A task holds one file at a time, and a file no more rows than its script was allowed.
+    """
+    quote, n_opening, n_closing = ("'", 2, 1) if inserts else ('"', 3, 2)
+    line = f"((?:[^{quote}\\n]++|{quote}[^{quote}]*+{quote})*+)\\n"
+    table_no, file_no = (
+        F.regexp_extract("_metadata.file_name", r"^(\d+)_.*_(\d+)\.sql$", part).cast("int")
+        for part in (1, 2)
+    )
+    files = spark.read.text(folder, wholetext=True).select(
+        table_no.alias("table_no"),
+        (table_no.cast("long") * 10**9 + file_no).alias("script_no"),
+        F.col("value").startswith("BEGIN;\nSELECT").cast("int").alias("n_resets"),
+        F.regexp_extract_all("value", F.lit(line)).alias("lines"),
+    )
+    first, n_others = n_opening + 1 + files.n_resets, n_opening + n_closing + 2 * files.n_resets
+    body = F.slice("lines", first, F.greatest(F.size("lines") - n_others, F.lit(0)))
+    entries = files.select("table_no", "script_no", F.explode(body).alias("entry"))
+    return entries.withColumn("entry", F.expr(f"left(entry, length(entry) - {inserts:d})"))
+
+
 def _line(opening: str, separator: str, closing: str) -> Column:
     return F.concat(
         F.when(F.col("opens_batch"), opening).otherwise(""),

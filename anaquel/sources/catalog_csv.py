@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anaquel.operators.joins import lookup
-from anaquel.operators.numbering import number_rows, running_offsets
+from anaquel.operators.numbering import running_offsets
 from anaquel.schemas import CATALOG_LINE
-from anaquel.scratch import pin
+from anaquel.scratch import pin, pin_table
 from anaquel.sources.landing import files_of_type, unless_missing
 
 ENCODING = "ISO-8859-1"
@@ -30,8 +30,9 @@ def catalog_lines(files: DataFrame) -> DataFrame:
 
     Gives file_name, received_at, line_no (the header is 1), raw_line and n_fields.
     """
+    split = F.split(F.decode("file_bytes", ENCODING), r"\r?\n")
     lines = files_of_type(files, ".csv").select(
-        "file_name", "received_at", F.posexplode(_file_lines()).alias("line_no", "raw_line")
+        "file_name", "received_at", F.posexplode(split).alias("line_no", "raw_line")
     )
     return _records(lines.withColumn("line_no", F.expr("line_no + 1L")))
 
@@ -45,12 +46,13 @@ def read_catalog_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
     )
-    placed = number_rows(blocks, ["file_name", "file_block_start", "in_block"], "place")
-    headers = placed.groupBy("file_name").agg(F.min("place").alias("header_place"))
-    lines = lookup(placed, headers, "file_name").select(
+    blocks, block = pin(blocks), ["file_name", "file_block_start"]
+    earlier = "PARTITION BY file_name ORDER BY file_block_start"
+    shift = F.expr(f"sum(count(*)) OVER ({earlier}) - max(in_block) AS shift")
+    lines = lookup(blocks, blocks.groupBy(*block).agg(shift), block).select(
         F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         "received_at",
-        F.expr("place - header_place + 1 AS line_no"),
+        F.expr("in_block + shift AS line_no"),
         F.regexp_replace("line", r"\r\z", "").alias("raw_line"),
     )
     return _records(lines)
@@ -89,11 +91,9 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def summarize(files: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def summarize(lines: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """In one pass: the accepted lines' distinct ``columns`` with n_lines, and the rejected ones."""
-    lines = catalog_lines(files)
-    needs_fields = not set(columns) <= set(lines.columns)
-    kinds = (with_fields(lines) if needs_fields else lines).groupBy(
+    kinds = with_fields(lines).groupBy(
         F.expr(f"IF({IS_ACCEPTED}, struct({', '.join(columns)}), NULL) AS accepted"),
         F.expr(f"IF({IS_ACCEPTED}, NULL, struct({', '.join(lines.columns)})) AS rejected"),
     )
@@ -102,27 +102,23 @@ def summarize(files: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Data
     return found.where("accepted IS NOT NULL").select("accepted.*", "n_lines"), rejected
 
 
-def stage(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def stage(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The accepted lines with row_no, from 1 by file name and then line, and the rejected ones.
 
-    Only one count per file is sorted; each file then numbers its own lines from its offset.
+    Only a summary of each stretch of a file is sorted: which of its lines are accepted, as bits.
+    A line's number is the count of the stretches before it plus that of the bits up to its own.
     """
-    sizes, rejected = summarize(files, ["file_name"])
-    offsets = running_offsets(sizes, ["file_name"], "n_lines", "lines_before")
-    accepted = F.filter(
-        _file_lines(), lambda line, i: (i > 0) & (line != "") & (_n_fields(line) <= N_FIELDS)
+    lines, stretch = pin_table(lines), ["file_name", "stretch"]
+    accepted = lines.where(IS_ACCEPTED).selectExpr(
+        "file_name", "raw_line", "line_no DIV 64 AS stretch", "int(line_no % 64) AS bit"
     )
-    lines = (
-        files_of_type(files, ".csv")
-        .join(offsets, "file_name", "left")
-        .select("file_name", "lines_before", F.posexplode(accepted).alias("index", "raw_line"))
+    summaries = accepted.groupBy(*stretch).agg(
+        F.expr("bit_or(shiftleft(1L, bit)) AS bits"), F.expr("count(*) AS n_lines")
     )
-    row_no = "lines_before + index + 1 AS row_no"
-    return with_fields(lines).selectExpr(row_no, "file_name", *CATALOG_LINE.names), rejected
-
-
-def _file_lines() -> Column:
-    return F.split(F.decode("file_bytes", ENCODING), r"\r?\n")
+    placed = lookup(accepted, running_offsets(summaries, stretch, "n_lines", "n_before"), stretch)
+    row_no = "n_before + bit_count(shiftleft(bits, 63 - bit)) AS row_no"
+    staged = with_fields(placed).selectExpr(row_no, "file_name", *CATALOG_LINE.names)
+    return staged, bad_lines(lines.where(f"NOT {IS_ACCEPTED}"))
 
 
 def _records(lines: DataFrame) -> DataFrame:

@@ -3,35 +3,66 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from anaquel.schemas import TABLES
 from anaquel.scratch import new_output_dir
+from anaquel.sources import catalog_csv
 from anaquel.sources.landing import read_files
-from anaquel.store import Store
+from anaquel.store import Output, Store
+
+FEEDS = ("hierarchy_changes", "location_changes")
 
 
 class Tables:
     """Tables by name, from a folder of ``<name>.parquet`` entries or from another job's output.
 
-    An output folder supplies the tables that were published to it and leaves the others to the
-    folder they were computed from, so that jobs can be chained. In place of the landing table
-    there may be a subfolder ``source_files`` with the delivered files themselves.
+    An output folder supplies the tables that were published or put there and leaves the others to
+    the folder they were computed from, so that jobs can be chained. The change feeds come from
+    ``changes_dir`` if one is given. In place of the landing table there may be a subfolder
+    ``source_files`` with the delivered files themselves.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, changes_dir: str | None = None):
         self.spark = spark
         self._store = Store(spark, location)
+        self._changes = Tables(spark, changes_dir) if changes_dir else None
         self.location = self._store.folder.location
 
+    @classmethod
+    def of(cls, store: Store) -> Tables:
+        """The tables of a store that is open already."""
+        tables = cls(store.spark, store.folder.location)
+        tables._store = store
+        return tables
+
     def __getitem__(self, name: str) -> DataFrame:
-        schema = TABLES[name]
-        if name in self._store:
-            return self._store.read(name).to(schema)
-        if self._store.base not in (None, self.location):
-            return Tables(self.spark, self._store.base)[name]
-        if name == "source_files" and self._store.folder.exists(name):
-            return read_files(self.spark, self._store.folder.path(name))
-        return self.spark.read.schema(schema).parquet(f"{self.location}/{name}.parquet")
+        """The declared columns of a table."""
+        return self._holder(name)._read(name, TABLES[name])
+
+    def __contains__(self, name: str) -> bool:
+        return self._holder(name)._has(name)
+
+    def stored(self, name: str) -> DataFrame:
+        """A table with whatever further columns it has. A job that rewrites one starts here."""
+        holder = self._holder(name)
+        fields = [*holder._read(name).schema, *TABLES.get(name, [])]
+        return holder._read(name, StructType(list({f.name: f for f in fields}.values())))
+
+    def catalog_lines(self) -> DataFrame:
+        """The lines of the delivered catalog files. Files in a folder may have any size."""
+        if folder := self._holder("source_files")._landing_folder():
+            return catalog_csv.read_catalog_lines(self.spark, folder)
+        return catalog_csv.catalog_lines(self["source_files"])
+
+    def edition(self, name: str) -> str:
+        """A text that changes whenever the table is rewritten or a file of it comes or goes."""
+        holder = self._holder(name)
+        if name in holder._store:
+            return holder._store.edition(name)
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        digest = "hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))"
+        return listing.load(holder._path(name)).selectExpr(digest).first()[0]
 
     def output(self, out_dir: str | None) -> Store:
         """Open the store for results computed from these tables; it may be their own folder."""
@@ -43,7 +74,41 @@ class Tables:
     def copies_for(self, store: Store, *names: str) -> dict[str, DataFrame]:
         """Those of the named tables that must be copied to ``store`` before it can add to them."""
         in_place = store.folder.location == self.location
-        return {name: self[name] for name in names if not (in_place and name in store)}
+        return {name: self.stored(name) for name in names if not (in_place and name in store)}
+
+    def extended(self, store: Store, **additions: DataFrame) -> list[dict[str, Output]]:
+        """Two steps for :meth:`Store.publish` that add rows to tables, or start those missing."""
+        existing = [name for name in additions if name in self]
+        added = {name: store.addition(name, additions[name]) for name in existing}
+        return [self.copies_for(store, *existing), additions | added]
+
+    def _holder(self, name: str) -> Tables:
+        if name in FEEDS and self._changes:
+            return self._changes._holder(name)
+        if self._store.base in (None, self.location) or self._has(name):
+            return self
+        return Tables(self.spark, self._store.base)._holder(name)
+
+    def _has(self, name: str) -> bool:
+        return name in self._store or self._store.folder.exists(self._entry(name))
+
+    def _entry(self, name: str) -> str:
+        is_folder = name == "source_files" and self._store.folder.exists(name)
+        return name if is_folder else f"{name}.parquet"
+
+    def _path(self, name: str) -> str:
+        return self._store.folder.path(self._entry(name))
+
+    def _landing_folder(self) -> str | None:
+        path = self._path("source_files")
+        return None if "source_files" in self._store or path.endswith(".parquet") else path
+
+    def _read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        if name in self._store:
+            return self._store.read(name).to(schema) if schema else self._store.read(name)
+        if name == "source_files" and self._landing_folder():
+            return read_files(self.spark, self._path(name))
+        return self.spark.read.load(self._path(name), "parquet", schema)
 
     def _lineage(self) -> list[str]:
         base = self._store.base

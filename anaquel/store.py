@@ -12,6 +12,7 @@ A store takes one writer at a time.
 
 from __future__ import annotations
 
+import copy
 import json
 import re
 import uuid
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from anaquel.buckets import BUCKET, clustered, in_buckets_of
 from anaquel.filesystem import Folder
 from anaquel.operators.joins import keep_matching
 from anaquel.session import side_by_side
@@ -30,22 +32,28 @@ from anaquel.session import side_by_side
 # that grows for ever is read from a logarithmic number of folders.
 _FOLDERS_PER_GENERATION = 8
 
-_PART = re.compile(r".+/\d{8}-[0-9a-f]{8}")
+_PART = re.compile(r".+/(\d{8})-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
 class Replace:
-    """Make ``rows`` the whole table. A bare DataFrame means the same."""
+    """Make ``rows`` the whole table. A bare DataFrame means the same.
+
+    With ``found_by``, here and below, the rows and all later additions are laid out so that
+    :meth:`Store.read` finds a few values of those columns without scanning the table.
+    """
 
     rows: DataFrame
     partition_by: Sequence[str] = ()
+    found_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add ``rows`` to the table, leaving its files in place."""
+    """Add ``rows`` to the table, leaving its files in place. Missing columns are null."""
 
     rows: DataFrame
+    found_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -58,6 +66,7 @@ class Upsert:
     rows: DataFrame
     key: Sequence[str]
     cleared: DataFrame | None = None
+    found_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -68,6 +77,7 @@ class Export:
 
 
 Output = DataFrame | Replace | Append | Upsert | Export
+Step = Mapping[str, Output] | Callable[["Store"], Mapping[str, Output]]
 
 
 def one_by_one(outputs: Mapping[str, Output]) -> list[dict[str, Output]]:
@@ -110,6 +120,16 @@ class Store:
         """The folders that currently make up an output. An export has exactly one."""
         return [self.folder.path(part) for part, _ in self._manifest["outputs"][name]["parts"]]
 
+    def edition(self, name: str | None = None) -> str:
+        """Identifies the last version that wrote an output or, without one, the next version."""
+        version = int(_PART.fullmatch(self.paths(name)[-1])[1]) if name else self.version + 1
+        return f"{self.folder.location}@{version}"
+
+    def addition(self, name: str, rows: DataFrame) -> Append | Upsert:
+        """The output that adds rows with new keys to a table, whether or not it takes upserts."""
+        key = self._manifest["outputs"].get(name, {}).get("key")
+        return Upsert(rows, key) if key else Append(rows)
+
     def unused_paths(self) -> list[str]:
         """Folders of earlier versions and stopped runs, for a retention policy to clear."""
         current = {path for name in self.names for path in self.paths(name)}
@@ -128,17 +148,23 @@ class Store:
             rows = rows.where("_cleared IS NULL").drop("_version", "_cleared")
         return rows
 
-    def publish(self, *steps: Mapping[str, Output], progress: Mapping | None = None) -> None:
-        """Write the steps in order, the outputs of each side by side, then reveal them at once."""
+    def publish(self, *steps: Step, progress: Mapping | None = None) -> None:
+        """Write the steps in order, the outputs of each side by side, then reveal them at once.
+
+        A step may be a function of the store as the steps before it have left it.
+        """
         version = self.version + 1
         outputs = dict(self._manifest["outputs"])
+        draft = copy.copy(self)
+        draft._manifest = {**self._manifest, "outputs": outputs}
 
         def write(named: tuple[str, Output]) -> tuple[str, dict]:
             name, output = named
             return name, self._write(name, output, outputs.get(name), version)
 
         for step in steps:
-            outputs.update(side_by_side(self.spark, write, step.items()))
+            named = step(draft) if callable(step) else step
+            outputs.update(side_by_side(self.spark, write, named.items()))
         manifest = {
             "version": version,
             "base": self.base,
@@ -156,11 +182,12 @@ class Store:
         if isinstance(output, Export):
             output.write(path)
             return {"parts": [(part, None)]}
-        entry = {"schema": output.rows.schema.json(), "key": []}
         if isinstance(output, Replace):
-            output.rows.write.parquet(path, partitionBy=list(output.partition_by) or None)
+            entry, folders = _entry(output, None), list(output.partition_by) or None
+            _laid_out(output.rows, entry).write.parquet(path, partitionBy=folders)
             return {**entry, "parts": [(part, None)]}
 
+        entry = _entry(output, earlier)
         rows = output.rows
         if isinstance(output, Upsert):
             entry["key"] = list(output.key)
@@ -170,7 +197,7 @@ class Store:
             rows = rows.withColumn("_version", F.lit(version).cast("long"))
         if earlier and earlier["key"] not in ([], entry["key"]):
             raise ValueError(f"{name} is keyed by {earlier['key']}; upsert it by that key")
-        rows.write.parquet(path)
+        _laid_out(rows, entry).write.parquet(path)
         parts = [*(earlier["parts"] if earlier else []), (part, 0)]
         return {**entry, "parts": self._compact(name, entry, parts, version)}
 
@@ -180,16 +207,21 @@ class Store:
         if [g for _, g in newest] != [generation] * _FOLDERS_PER_GENERATION:
             return parts
         merged = _new_part(name, version)
-        self._read_parts(entry, newest).write.parquet(self.folder.path(merged))
+        _laid_out(self._read_parts(entry, newest), entry).write.parquet(self.folder.path(merged))
         return self._compact(name, entry, [*older, (merged, generation + 1)], version)
 
     def _read_parts(self, entry: dict, parts: list, matching: DataFrame | None = None) -> DataFrame:
-        schema, key = StructType.fromJson(json.loads(entry["schema"])), entry["key"]
+        schema, key, found_by = _schema(entry), entry["key"], entry.get("found_by")
         if key:
             schema.add("_version", "long").add("_cleared", "boolean")
+        is_near = None
+        if found_by and matching is not None and set(found_by) <= set(matching.columns):
+            schema.add(BUCKET, "integer")
+            is_near = in_buckets_of(matching, found_by)
 
         def scan(paths: list[str]) -> DataFrame:
             found = self.spark.read.schema(schema).parquet(*paths)
+            found = found.where(is_near).drop(BUCKET) if is_near else found
             return found if matching is None else keep_matching(found, matching, matching.columns)
 
         paths = [self.folder.path(part) for part, _ in parts]
@@ -201,5 +233,21 @@ class Store:
         return rows.alias("row").join(later.alias("later"), superseded, "left_anti")
 
 
+def _entry(output: Replace | Append | Upsert, earlier: dict | None) -> dict:
+    """What the manifest says of a table. One that is added to keeps its columns and layout."""
+    fields = [*(_schema(earlier) if earlier else []), *output.rows.schema]
+    schema = StructType(list({field.name: field for field in fields}.values()))
+    found_by = (earlier or {}).get("found_by") or list(output.found_by)
+    return {"schema": schema.json(), "key": [], "found_by": found_by}
+
+
+def _schema(entry: dict) -> StructType:
+    return StructType.fromJson(json.loads(entry["schema"]))
+
+
+def _laid_out(rows: DataFrame, entry: dict) -> DataFrame:
+    return clustered(rows, entry["found_by"]) if entry["found_by"] else rows
+
+
 def _new_part(name: str, version: int) -> str:
     return f"{name}/{version:08d}-{uuid.uuid4().hex[:8]}"

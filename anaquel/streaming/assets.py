@@ -27,6 +27,7 @@ def start_asset_register(
             rivals = store.read("asset_register", matching=arrivals.select(*UNIQUE_KEY))
         rejected = pin_table(turned_away(arrivals, rivals))
         accepted = arrivals.join(rejected, "asset_id", "left_anti")
-        return {"asset_register": Append(accepted), "rejected_assets": Append(rejected)}
+        registered = Append(accepted, found_by=UNIQUE_KEY)
+        return {"asset_register": registered, "rejected_assets": Append(rejected)}
 
     return publish_batches(assets, store, "asset_register", outputs_of, trigger)

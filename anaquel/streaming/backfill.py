@@ -48,7 +48,8 @@ def stream_cascade(
     tables = Tables(spark, data_dir)
     store = tables.output(out_dir)
     feed = _Feed(tables["hierarchy_changes"], "seq", n_batches)
-    feed.run(hierarchy.start_cascade, tables, store=store)
+    stored = {name: tables.stored(name) for name in hierarchy.CASCADE_TABLES}
+    feed.run(hierarchy.start_cascade, stored, store=store)
     keys = {level.table: level.key for level in LEVELS} | {"item_master": "item_id"}
     return stack(
         store.read(name).selectExpr(

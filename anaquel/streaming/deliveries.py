@@ -42,7 +42,7 @@ def start_catalog_ingest(files: DataFrame, store: Store, **trigger) -> Streaming
             earlier = store.read("catalog_entries", matching=entries.select(*ENTRY_KEY))
             entries = _deciding_lines(stack([entries, earlier]), *ENTRY_KEY)
         return {
-            "catalog_entries": Upsert(entries, ENTRY_KEY),
+            "catalog_entries": Upsert(entries, ENTRY_KEY, found_by=ENTRY_KEY),
             "quarantined_lines": Append(groups.where("unusable IS NOT NULL").select("unusable.*")),
         }
 

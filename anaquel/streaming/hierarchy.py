@@ -8,31 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from anaquel.hierarchy import FAMILY, LEVELS, as_members
+from anaquel.buckets import MAX_ALTERNATIVES
+from anaquel.hierarchy import CLASS, FAMILY, GROUP, LEVELS, Level, as_members
 from anaquel.operators import cascade, search
 from anaquel.operators.audit import audit_rows
-from anaquel.operators.joins import lookup
+from anaquel.operators.joins import keep_matching, lookup
 from anaquel.scratch import pin_measured, pin_table
-from anaquel.store import Append, Output, Store, Upsert
+from anaquel.store import Append, Output, Replace, Store, Upsert
 from anaquel.streaming.runner import publish_batches
 
 CASCADE_TABLES = (*(level.table for level in LEVELS), "item_master")
 
+_SEQS_PER_RANGE = 100_000
+
 
 def start_audit_log(changes: DataFrame, store: Store, **trigger) -> StreamingQuery:
     """Append one row to streamed_audit for each change, however late or often it arrives.
 
     The seq is the audit id. A copy may come at any time, so the table itself is the memory of what
-    was logged. Its files are in rough seq order, and a batch reads only those in its own range.
+    was logged. Its files are in rough seq order, and a batch reads only those near its own seqs.
     """
 
     def outputs_of(batch: DataFrame) -> dict[str, Output]:
         unlogged = batch.distinct()
         if "streamed_audit" in store:
-            lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
             logged = store.read("streamed_audit").select(F.col("audit_id").alias("seq"))
-            logged = logged.where(F.col("seq").between(lowest, highest))
-            unlogged = unlogged.join(logged, "seq", "left_anti")
+            unlogged = unlogged.join(logged.where(_near_seqs(batch)), "seq", "left_anti")
         return {"streamed_audit": Append(audit_rows(unlogged).withColumnRenamed("seq", "audit_id"))}
 
     return publish_batches(changes, store, "audit_log", outputs_of, trigger)
@@ -45,11 +46,15 @@ def start_cascade(
 
     The four tables start as ``stored`` and gain cause_seq, the last change that altered a flag.
     Batches must come in rising seq. A copy of an applied change is ignored; a change that comes
-    after later ones were applied can no longer take its turn, and goes to late_changes.
+    after later ones were applied can no longer take its turn, and goes to late_changes. A batch
+    reads all groups and classes, which two-digit codes keep few, but only its families and items.
     """
     if "applied_changes" not in store:
         no_seq = F.lit(None).cast("long")
         tables = {name: stored[name].withColumn("cause_seq", no_seq) for name in CASCADE_TABLES}
+        tables["class_families"] = stored[FAMILY.table].select(CLASS.key, FAMILY.key)
+        found_by = {"class_families": CLASS, FAMILY.table: FAMILY, "item_master": FAMILY}
+        tables |= {name: Replace(tables[name], found_by=[by.key]) for name, by in found_by.items()}
         store.publish({**tables, "applied_changes": store.spark.range(0).toDF("seq")})
 
     def outputs_of(batch: DataFrame) -> dict[str, Output]:
@@ -71,18 +76,44 @@ def start_cascade(
     return publish_batches(changes, store, "cascade", outputs_of, trigger)
 
 
+def _near_seqs(batch: DataFrame) -> str:
+    """SQL for a few ranges that hold all seqs of a batch, so that a late row widens none."""
+    stretches = batch.groupBy(F.expr(f"seq DIV {_SEQS_PER_RANGE}")).agg(F.min("seq"), F.max("seq"))
+    ranges = [row[1:] for row in stretches.limit(MAX_ALTERNATIVES + 1).collect()]
+    if len(ranges) > MAX_ALTERNATIVES:
+        ranges = [batch.agg(F.min("seq"), F.max("seq")).first()]
+    return " OR ".join(f"seq BETWEEN {low} AND {high}" for low, high in ranges) or "false"
+
+
 def _switched(store: Store, changes: DataFrame) -> dict[str, Output]:
     """The rows of the four tables that the changes alter."""
-    members = as_members({level.table: store.read(level.table) for level in LEVELS})
-    altered = pin_table(cascade.switched_members(cascade.flag_transitions(members, changes)))
-    items = store.read("item_master", matching=FAMILY.as_table(altered).select(FAMILY.key))
-    annulled = cascade.annul_items(items, altered).where("cause_seq IS NOT NULL")
-    outputs = {"item_master": Upsert(annulled, ["item_id"])}
+    levels = {level.table: store.read(level.table) for level in (GROUP, CLASS)}
+    reached = _reached_families(store, levels[CLASS.table], changes)
+    levels[FAMILY.table] = pin_table(store.read(FAMILY.table, matching=reached))
+    transitions = cascade.flag_transitions(as_members(levels), changes)
+    altered = pin_table(cascade.switched_members(transitions))
+    switched_off = FAMILY.as_table(altered.where("cause IS NOT NULL")).select(FAMILY.key)
+    items = store.read("item_master", matching=switched_off).where("active = 1")
+    outputs = {"item_master": Upsert(cascade.annul_items(items, altered), ["item_id"])}
     for level in LEVELS:
-        outputs[level.table] = Upsert(level.as_table(altered, "cause_seq"), [level.key])
+        flags = level.only(altered).selectExpr(f"id AS {level.key}", "active", "cause_seq")
+        rows = lookup(levels[level.table].drop("active", "cause_seq"), flags, level.key, "inner")
+        outputs[level.table] = Upsert(rows, [level.key])
     return outputs
 
 
+def _reached_families(store: Store, classes: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ids of the families that the changes name, or that lie below a member they set false."""
+
+    def named(level: Level, rows: DataFrame) -> DataFrame:
+        return level.only(rows).selectExpr(f"new_id AS {level.key}")
+
+    offs = changes.where("NOT new_active")
+    in_groups = keep_matching(classes, named(GROUP, offs), GROUP.key).select(CLASS.key)
+    below = store.read("class_families", matching=in_groups.union(named(CLASS, offs)))
+    return below.select(FAMILY.key).union(named(FAMILY, changes))
+
+
 def start_search_index(
     changes: DataFrame, families: DataFrame, store: Store, **trigger
 ) -> StreamingQuery:
@@ -95,10 +126,11 @@ def start_search_index(
         unchanged = ["CAST(NULL AS bigint) AS last_seq", "false AS is_removed"]
         texts = families.selectExpr("family_id", *unchanged, "family_code", "family_name")
         entries = search.postings(search.with_search_vectors(families))
-        store.publish({"indexed_texts": texts, "live_postings": entries})
+        tables = {"indexed_texts": texts, "live_postings": entries}
+        store.publish({name: Replace(tables[name], found_by=["family_id"]) for name in tables})
 
     def outputs_of(batch: DataFrame) -> dict[str, Output]:
-        texts = search.last_texts(batch)
+        texts = pin_table(search.last_texts(batch))
         indexed = store.read("indexed_texts", matching=texts.select("family_id"))
         known = indexed.selectExpr("family_id", "last_seq AS known_seq")
         newer = lookup(texts, known, "family_id").where("known_seq IS NULL OR known_seq < last_seq")

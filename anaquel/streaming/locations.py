@@ -24,6 +24,7 @@ def start_location_history(changes: DataFrame, store: Store, **trigger) -> Strea
             opened = pin_table(versions.versions_to_revise(touched, batch))
         else:
             opened = versions.opened_versions(batch)
-        return {"location_versions": Upsert(versions.close_versions(opened), ["seq"])}
+        closed = versions.close_versions(opened)
+        return {"location_versions": Upsert(closed, ["seq"], found_by=[versions.KEY])}
 
     return publish_batches(changes, store, "location_history", outputs_of, trigger)

@@ -2,8 +2,8 @@
 
 What a stream must remember is kept in its published tables rather than in Spark's state store. No
 key may ever be forgotten, so state would only duplicate those tables, and a stateful query runs
-without the adaptive execution that splits hot keys in its joins. Each job first narrows the large
-tables to the keys of its batch, so a small batch scans them but shuffles only the rows it touches.
+without the adaptive execution that splits hot keys in its joins. The large tables are laid out by
+the key that batches look up, so a small batch reads only its own buckets of them.
 """
 
 from __future__ import annotations
