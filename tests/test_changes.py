@@ -5,11 +5,12 @@ from unittest.mock import Mock
 
 import pytest
 
+from anaquel.functions.changes import person_id
 from anaquel.operators import key_changes, versions
 from anaquel.operators.cascade import ANNUL_REASON
 from anaquel.plans import audit, changes, items, locations, search
 from anaquel.store import Store
-from tests.support import bag, change, day, read_table, table, tuples, write_tables
+from tests.support import bag, change, day, frame, read_table, table, tuples, write_tables
 
 STORED = {
     "item_group": [{"group_id": 2, "active": True}, {"group_id": 3, "active": True}],
@@ -47,6 +48,12 @@ def test_an_inactive_class_shields_its_families(spark, with_feed, out_dir):
     assert families == [(2, False), (3, True), (4, False)]
 
 
+def test_only_spaces_may_surround_a_person_id(spark):
+    actors = {" 42 ": 42, "-7": -7, "\x0142": None, "42\n": None, "4.0": None, "9" * 19: None}
+    rows = frame(spark, "actor string", [(actor,) for actor in actors])
+    assert dict(tuples(rows.withColumn("person", person_id(rows.actor)))) == actors
+
+
 def test_a_cascade_is_audited_even_where_it_changes_nothing(spark, with_feed, out_dir):
     trail = changes.cascade_audit_trail(spark, with_feed({**GROUP_OFF, "actor": ""}), out_dir)
     assert tuples(trail, "audit_id", "table_name", "record_id", "was_active", "actor") == [
@@ -131,7 +138,7 @@ def test_a_refresh_writes_only_the_vectors_that_changed(spark, with_feed, out_di
         (2, [{"lexeme": "mes", "positions": [1]}], True),
         (3, [], False),
     ]
-    _, added = Store(spark, out_dir).paths("family_vectors")
+    _, added = Store(spark, out_dir).paths("item_family")
     assert tuples(spark.read.parquet(added), "family_id") == [(2,), (4,)]
 
 

@@ -3,12 +3,14 @@
 import csv
 import io
 import re
+from collections import Counter
 from datetime import date, datetime
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from anaquel.cli import main
 from anaquel.functions.literals import csv_field, sql_literal, sql_name
 from anaquel.hierarchy import LEVELS
 from anaquel.plans import exports
@@ -145,3 +147,61 @@ def test_csv_files_give_back_every_text(spark, out_dir):
     rows = frame(spark, "a string, b string", [(a, b) for a in texts for b in texts]).repartition(3)
     files.write_csv(rows, out_dir)
     assert bag(files.read_csv(spark, out_dir, rows.schema)) == bag(rows)
+
+
+def test_a_handover_holds_every_table_in_load_order(spark, messy_dir, out_dir):
+    listed = tuples(exports.migration_export(spark, messy_dir, out_dir, rows_per_script=40))
+
+    def field(value) -> str:
+        if isinstance(value, datetime):
+            return value.isoformat(" ", "microseconds")
+        if value == "" or re.search('[,"\r\n]', str(value)):
+            return '"' + value.replace('"', '""') + '"'
+        return "" if value is None else str(value)
+
+    database, expected = sql_over(messy_dir), []
+    for name, target in exports.TARGET_TABLES.items():
+        rows = database.sql(spec("asset_migration") if name == "assets" else f"FROM {name}")
+        expected += [(target, row[0], ",".join(map(field, row))) for row in rows.fetchall()]
+    assert [row[:3] for row in listed] == sorted(expected)
+
+    scripts_listed = Counter((script_no, target) for target, *_, script_no in listed)
+    texts = exported(spark, out_dir, "migration_scripts")
+    in_name_order = [re.match(r"BEGIN;\nCOPY (\w+)", text)[1] for text in texts]
+    assert in_name_order == [target for _, target in sorted(scripts_listed)]
+    assert list(dict.fromkeys(in_name_order)) == list(exports.TARGET_TABLES.values())
+    assert max(scripts_listed.values()) == 40
+    assert "uniqueness_violations" in Store(spark, out_dir)
+
+
+@pytest.mark.parametrize("style", ["--inserts", "--no-inserts"])
+def test_a_handover_takes_any_table_and_target(spark, tmp_path, out_dir, capsys, style):
+    folder = write_tables(tmp_path, item_class=[(5, "01", "D'A\n\\.", None, True)])
+    options = "--targets item_class=kind --schema s --column-names item_class.class_id=id"
+    options += f" --reset-sequence {style}"
+    main(["migration_export", folder, "--out-dir", out_dir, *options.split()])
+    sequence = "pg_get_serial_sequence('s.kind', 'id')"
+    reset = f"SELECT setval({sequence}, coalesce(max(id), 1)) FROM s.kind;"
+    target = "s.kind (id, class_code, class_name, group_id, active)"
+    statement = {
+        "--inserts": f"INSERT INTO {target} VALUES\n('5', '01', 'D''A\n\\.', NULL, 'True');",
+        "--no-inserts": f"COPY {target} FROM STDIN WITH CSV HEADER;\n"
+        'id,class_code,class_name,group_id,active\n5,01,"D\'A\n\\.",,True\n\\.',
+    }[style]
+    script = f"BEGIN;\n{reset}\n{statement}\n{reset}\nCOMMIT;\n"
+    assert exported(spark, out_dir, "migration_scripts") == [script]
+    assert len(re.findall(r"kind\| +5\|", capsys.readouterr().out)) == 1
+
+
+def test_an_empty_handover_has_no_scripts(spark, empty_dir):
+    assert exports.migration_export(spark, empty_dir).isEmpty()
+
+
+def test_single_scripts_take_any_table_and_target(spark, tmp_path, out_dir):
+    folder = write_tables(tmp_path, assets=[(1, 2, None, 3, 4, "R")])
+    inserted = exports.insert_script_sink(spark, folder, out_dir, table="assets", target="goods")
+    copied = exports.copy_script_sink(spark, folder, out_dir, table="assets")
+    assert tuples(inserted) == [(1, "('1', '2', NULL, '3', '4', 'R')", 1)]
+    assert tuples(copied) == [(1, "1,2,,3,4,R", 1)]
+    assert "INSERT INTO goods (asset_id, " in exported(spark, out_dir, "insert_scripts")[0]
+    assert "COPY patrimonio_bien (asset_id, " in exported(spark, out_dir, "copy_scripts")[0]
