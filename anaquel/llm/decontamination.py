@@ -28,6 +28,7 @@ _LEAKS = "array<struct<item_id long, start long, end long, similarity double>>"
 # Each window size is a quarter above the one before.
 _LADDER = np.unique(np.minimum(1.25 ** np.arange(26), MAX_WINDOW).astype(int))
 
+_SHORT_WORD_BYTES = 4
 _SHINGLES_AT_ONCE = 1 << 19
 
 
@@ -64,11 +65,12 @@ class BenchmarkIndex:
         weights = np.log(1 + len(texts) / n_items[find(distinct, shingles[firsts])])
         self._shares = weights / np.bincount(items[firsts], weights)[items[firsts]]
 
-        votes, self._windows = Votes(words.hashes), []
-        sizes = _LADDER[owner_at(_LADDER, words.counts)] * (n_shingles > 0)
+        # The vote of an item's last word can depend on what follows it, so it is left out.
+        votes, n_votes, self._windows = _votes(words), words.counts - 1, []
+        sizes = _LADDER[owner_at(_LADDER, n_votes)] * (n_shingles > 0) * (n_votes > 0)
         for size in np.unique(sizes[sizes > 0]).tolist():
             chosen = np.flatnonzero(sizes == size)
-            starts = ranges(words.offsets[chosen], words.counts[chosen] - size + 1)
+            starts = ranges(words.offsets[chosen], n_votes[chosen] - size + 1)
             items = owner_at(words.offsets, starts)
             index = HammingIndex(votes.fingerprints(size)[starts], overlap.radius)
             self._windows.append((size, index, items, starts - words.offsets[items]))
@@ -88,7 +90,7 @@ class BenchmarkIndex:
 
     def _candidates(self, words: Words) -> Iterator[np.ndarray]:
         """Text rows, items, and the word of the text at which each item would begin."""
-        votes = Votes(words.hashes)
+        votes = _votes(words)
         for size, index, items, places in self._windows:
             for at, window in index.search(votes.fingerprints(size)):
                 rows = owner_at(words.offsets, at)
@@ -151,6 +153,15 @@ def _searched(docs: DataFrame, index: BenchmarkIndex, name: str) -> DataFrame:
     return annotate(docs, search, f"{name} {_LEAKS}")
 
 
+def _votes(words: Words) -> Votes:
+    """Each word votes with its hash, but a short one with that of the pair which it begins.
+
+    Short words are the frequent ones in any language. Alone, they would pull all fingerprints
+    towards each other and fill the radius with unrelated windows.
+    """
+    return Votes(np.where(words.lengths <= _SHORT_WORD_BYTES, words.windows(2), words.hashes))
+
+
 def _of_item(shingles: np.ndarray, items: np.ndarray) -> np.ndarray:
     return shingles ^ mix(items.astype(np.uint64))
 
