@@ -144,7 +144,7 @@ def _identified(codes: DataFrame) -> DataFrame:
 
 
 def _edit_keys(codes: DataFrame, growths: list[int], edit: str, first: int) -> DataFrame:
-    """(id, place, key) for the ``edit`` of each position i, towards stored codes that much longer."""
+    """(id, place, key) for the ``edit`` at each position i, towards codes ``growths`` longer."""
     aimed = codes.withColumn("growth", F.explode(F.lit(growths)))
     aimed = aimed.selectExpr("*", "length(code) + growth AS n")
     windows = aimed.selectExpr("*", f"explode(sequence(0, greatest(n - 1, 0), {_WINDOW})) AS head")

@@ -97,7 +97,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     n_splits = rows.rdd.getNumPartitions()
     # Splits overstate it for files: all but one of a single row group's are empty.
-    if (len(rows.inputFiles()) or n_splits) >= n_cores:
+    if (len(rows.inputFiles()) or n_splits) >= n_cores or n_splits > 2 * n_cores:
         return rows
     return rows.repartition(max(n_cores, n_splits), key)
 

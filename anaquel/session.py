@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import warnings
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -38,6 +39,13 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def warn_if_unsuited(spark: SparkSession) -> None:
+    """Warn about a session in which a hot key would stay in one task."""
+    needed = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    if missing := [name for name in needed if spark.conf.get(name).lower() != "true"]:
+        warnings.warn(f"joins cannot split hot keys without {' and '.join(missing)}", stacklevel=2)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own process."""
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

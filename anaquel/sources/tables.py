@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from anaquel.schemas import TABLES
 from anaquel.scratch import new_output_dir
+from anaquel.session import warn_if_unsuited
 from anaquel.sources import catalog_csv
 from anaquel.sources.landing import read_files
 from anaquel.store import Output, Store
@@ -24,6 +25,7 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, location: str, changes_dir: str | None = None):
+        warn_if_unsuited(spark)
         self.spark = spark
         self._store = Store(spark, location)
         self._changes = Tables(spark, changes_dir) if changes_dir else None
