@@ -87,24 +87,26 @@ def train_secret_model(
     return SecretModel(network, slope, intercept, min([0.5, *secrets[n_missable:]]))
 
 
-def bootstrap_findings(docs: DataFrame, max_confirmed: int = 1000) -> DataFrame:
+def bootstrap_findings(docs: DataFrame, max_documents: int = 20_000) -> DataFrame:
     """Findings to train on without a review: the starter set, and secrets of the corpus itself.
 
-    The latter are at most ``max_confirmed`` values that are assigned to a name such as ``token``,
-    chosen by a hash of doc_id. They show the network how secrets stand in this corpus.
+    The latter show the network how secrets stand in this corpus. Each is the first value assigned
+    to a name such as ``token`` in one of about ``max_documents``, chosen by a hash of doc_id.
     """
     spark, rule = docs.sparkSession, CERTAIN[0]
 
     def first_of_each(texts: pa.Array) -> Columns:
-        firsts = dict(reversed(list(rule.find(texts))))
-        examples = {row: _stretches(_example(rule, match))[0] for row, match in firsts.items()}
-        return {"finding": [examples.get(row) for row in range(len(texts))]}
-
-    fields = ", ".join(f"{part} string" for part in _PARTS)
-    found = annotate(docs.select("doc_id", "text"), first_of_each, f"finding struct<{fields}>")
-    chosen = found.dropna(subset="finding").select(F.xxhash64("doc_id").alias("lot"), "finding.*")
-    confirmed = chosen.orderBy(*chosen.columns).limit(max_confirmed).drop("lot").toArrow()
-    labelled = spark.createDataFrame(confirmed).withColumn("is_secret", F.lit(True))
+        examples = [(None,) * len(_PARTS)] * len(texts)
+        for row, match in reversed(list(rule.find(texts))):
+            examples[row] = _stretches(_example(rule, match))[0]
+        return dict(zip(_PARTS, zip(*examples)))
+
+    def confirmed(some: DataFrame) -> DataFrame:
+        found = annotate(some, first_of_each, ", ".join(f"{part} string" for part in _PARTS))
+        return found.dropna(subset="candidate").drop("text")
+
+    sample = training_sample(docs.select("doc_id", "text"), ["doc_id"], max_documents, confirmed)
+    labelled = spark.createDataFrame(sample).select(*_PARTS, F.lit(True).alias("is_secret"))
     return starter_findings(spark).unionByName(labelled)
 
 
