@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anaquel.llm.lsh_forest import Forest
-from anaquel.llm.tasks import Columns, annotate, arrow_schema, whole_text
+from anaquel.llm.tasks import (
+    Columns,
+    annotate,
+    arrow_schema,
+    filter_by_ids,
+    n_partitions,
+    whole_text,
+)
 from anaquel.operators.graph import connected_components
 from anaquel.operators.joins import lookup
 from anaquel.scratch import pin_table
@@ -70,6 +77,17 @@ def similar_pairs(
     return pairs, lookup(members, texts.select("digest", "text_id"), "digest").drop("digest")
 
 
+def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
+    """Of each of the :func:`similarity_classes`, the one row with the lowest doc_id, unchanged."""
+    docs = docs.dropna(subset="doc_id")
+    others = similarity_classes(docs, forest).where("doc_id <> class_id").select("doc_id")
+    kept = filter_by_ids(docs, others, "left_anti")
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    rows = kept.groupBy("doc_id").agg(F.min(F.struct(text_digest(), F.struct("*").alias("row"))))
+    return rows.toDF("doc_id", "first").select("first.row.*")
+
+
 def _distinct_texts(docs: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
     """Each document's digest, and one row per text: digest, size, roots, text_id, n_copies."""
     sketched = annotate(_texts(docs), lambda t: {"roots": forest.roots(t)}, "roots array<long>")
@@ -130,13 +148,13 @@ def _search(
         return pa.table(report(tile, *links), schema=schema)
 
     itineraries = _itineraries(texts, block_bytes)
-    travellers = _texts(docs).toDF("text_id", "text").join(itineraries, "text_id")
-    travellers = travellers.where(text_digest() == F.col("digest"))
+    ids = itineraries.selectExpr("text_id AS doc_id")
+    travellers = filter_by_ids(_texts(docs), ids, "left_semi").toDF("text_id", "text")
+    travellers = travellers.join(itineraries, "text_id").where(text_digest() == F.col("digest"))
     tiles = F.explode(F.transform("blocks", lambda other: F.sort_array(F.array("block", other))))
     visits = travellers.select("text_id", "n_copies", "block", whole_text(), tiles.alias("tile"))
     # Adaptive execution would merge partitions by their bytes, not by the comparisons ahead.
-    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    visits = visits.repartition(n_partitions, "tile")
+    visits = visits.repartition(n_partitions(docs), "tile")
     return visits.groupBy("tile").applyInArrow(search_tile, columns)
 
 

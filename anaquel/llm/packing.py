@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anaquel.llm.arrays import binary_array, flat_bytes, offsets_of, run_sums
-from anaquel.llm.tasks import Columns, map_batches, share, text_slices, whole_text
+from anaquel.llm.tasks import Columns, map_batches, n_partitions, share, text_slices, whole_text
 from anaquel.llm.tokens import ENCODE_BYTES, TokenEncoder
 
 _PIECE = "doc_id long, start long, length long, loss_tokens long, doc_tokens long, ids binary"
@@ -80,10 +80,9 @@ def pack_examples(
 
     prompts = whole_text(prompt) if prompt else F.lit("")
     texts = examples.select(F.col("doc_id").cast("long"), prompts.alias("prompt"), whole_text())
-    n_pools = examples.count() // pool_size + 1
-    n_partitions = min(n_pools, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = min(examples.count() // pool_size + 1, n_partitions(examples))
     pieces = map_batches(texts, cut, _PIECE).withColumn("lot", F.xxhash64("doc_id", "start", "ids"))
-    dealt = pieces.repartition(n_partitions, "lot").sortWithinPartitions("lot", "loss_tokens")
+    dealt = pieces.repartition(n_tasks, "lot").sortWithinPartitions("lot", "loss_tokens")
     return map_batches(dealt, pack, _SEQUENCE)
 
 

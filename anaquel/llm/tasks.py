@@ -15,8 +15,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from anaquel.llm.arrays import bounded_slices
+from anaquel.scratch import pin_measured, pin_table
 
 MAX_SHARED_BYTES = 256 << 20
+MAX_SHARED_IDS = 2_000_000
 
 # Small enough that the arrays made from one slice of text stay in the processor's cache.
 SLICE_BYTES = 256 << 10
@@ -42,6 +44,11 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
+def n_partitions(rows: DataFrame) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spare_name(rows: DataFrame, purpose: str) -> str:
     """A name for a passing column that none of the caller's columns can have."""
     return "_" * max(map(len, rows.columns)) + purpose
@@ -96,6 +103,12 @@ def share(spark: SparkSession, value) -> Broadcast:
     return spark.sparkContext.broadcast(pickled)
 
 
+def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on one integer column. If the ids count few, no row is shuffled."""
+    ids, n_ids = pin_measured(ids, "count(*)", using=pin_table)
+    return rows.join(F.broadcast(ids) if n_ids <= MAX_SHARED_IDS else ids, ids.columns, how)
+
+
 def training_sample(
     rows: DataFrame,
     key: Sequence[str],

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from anaquel.llm.tasks import n_partitions
 from anaquel.scratch import pin_measured, pin_table
 
 _HITS = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
@@ -52,13 +53,12 @@ def top_k_search(
         raise ValueError("k and n_lists must be at least 1")
     queries, n_rows = _in_blocks(queries, queries_per_block, "row")
     candidates, n_columns = _in_blocks(candidates, candidates_per_block, "column")
-    n_shuffled = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(n_rows * n_columns, n_partitions(queries))
 
     def in_every_tile(asking: DataFrame, phase: Callable[[_Tile], Iterator]) -> DataFrame:
         def dealt(rows: DataFrame, name: str, n_blocks: int):
             copies = rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-            spread = copies.repartition(min(n_rows * n_columns, n_shuffled), "row", "column")
-            return spread.groupBy("row", "column")
+            return copies.repartition(n_tasks, "row", "column").groupBy("row", "column")
 
         def run(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
             both = len(some_queries) and len(some_candidates)
