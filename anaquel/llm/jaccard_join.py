@@ -38,6 +38,9 @@ from anaquel.scratch import pin_table
 BLOCK_BYTES = 2 << 20
 _TEXTS_PER_BLOCK = 512
 
+# While a group has fewer tiles than there are tasks, its blocks may shrink to this many texts.
+_TEXTS_PER_SMALL_BLOCK = 128
+
 
 def text_digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
@@ -115,7 +118,8 @@ def _itineraries(texts: DataFrame, block_bytes: int) -> DataFrame:
     homes = entries.groupBy("text_id").agg(F.min("lowest").alias("home"))
     homes = homes.join(texts.drop("roots"), "text_id")
     load = F.sum(F.greatest(F.col("size") / block_bytes, F.lit(1 / _TEXTS_PER_BLOCK)))
-    cuts = homes.groupBy("home").agg(F.ceil(load).alias("n_blocks"))
+    enough = F.least(F.count("*") / _TEXTS_PER_SMALL_BLOCK, F.sqrt(F.lit(2 * n_partitions(texts))))
+    cuts = homes.groupBy("home").agg(F.ceil(F.greatest(load, enough)).alias("n_blocks"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("text_id"), F.col("n_blocks"))).alias("block")
     placed = pin_table(lookup(homes, cuts, "home").select("text_id", "digest", "n_copies", block))
 
