@@ -13,10 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from anaquel.llm.arrays import distinct_counts, mix, offsets_of, owners, ranges
+from anaquel.llm.arrays import distinct_counts, mix, offsets_of, owners, ranges, run_sums
 from anaquel.llm.words import folded_words
 
 _HASHES_AT_ONCE = 1 << 17
+_LOW_HALF = 0xFFFFFFFF
 
 
 @dataclass(frozen=True)
@@ -101,18 +102,30 @@ def _ascend(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 class _ShingleSets:
-    """The distinct shingles of some texts, renumbered so that a set fits a small table of flags."""
+    """The distinct shingles of some texts, each kept as its deviations from the majority.
+
+    Two sets differ exactly where one of them deviates. Near copies deviate little, and a deviation
+    of a single text needs only to be counted, so a comparison reads few shingles.
+    """
 
     def __init__(self, shingles: np.ndarray, offsets: np.ndarray):
-        vocabulary, numbers = np.unique(shingles, return_inverse=True)
+        n_texts, numbers = len(offsets) - 1, np.unique(shingles, return_inverse=True)[1]
         cells, _ = distinct_counts(owners(offsets) << 32 | numbers)
-        self._members, self._sizes = cells & 0xFFFFFFFF, np.bincount(cells >> 32)
-        self._offsets, self._flags = offsets_of(self._sizes), np.zeros(len(vocabulary), np.int32)
+        self._sizes, n_holders = np.bincount(cells >> 32), np.bincount(cells & _LOW_HALF)
+        usual = np.arange(n_texts)[:, None] << 32 | np.flatnonzero(2 * n_holders > n_texts)
+        cells = np.setxor1d(cells, usual.ravel(), assume_unique=True)
+        self._n_deviations = np.bincount(cells >> 32, minlength=n_texts)
+        cells = cells[np.minimum(n_holders, n_texts - n_holders)[cells & _LOW_HALF] > 1]
+        self._offsets = np.searchsorted(cells >> 32, np.arange(n_texts + 1))
+        self._deviations, self._flags = cells & _LOW_HALF, np.zeros(len(n_holders), bool)
 
     def jaccard(self, row: int, others: np.ndarray) -> np.ndarray:
-        own, sizes = self._members[self._offsets[row] : self._offsets[row + 1]], self._sizes[others]
-        self._flags[own] = 1
-        in_both = self._flags[self._members[ranges(self._offsets[others], sizes)]]
-        self._flags[own] = 0
-        shared = np.add.reduceat(in_both, sizes.cumsum() - sizes)
-        return shared / (len(own) + sizes - shared)
+        own = self._deviations[self._offsets[row] : self._offsets[row + 1]]
+        lengths = self._offsets[others + 1] - self._offsets[others]
+        self._flags[own] = True
+        in_both = self._flags[self._deviations[ranges(self._offsets[others], lengths)]]
+        self._flags[own] = False
+        n_alike = run_sums(in_both, offsets_of(lengths))
+        n_different = self._n_deviations[row] + self._n_deviations[others] - 2 * n_alike
+        total = self._sizes[row] + self._sizes[others]
+        return (total - n_different) / (total + n_different)
