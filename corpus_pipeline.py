@@ -1,22 +1,27 @@
 """From raw documents to packed training sequences.
 
+    spark-submit corpus_pipeline.py CORPUS_DIR OUT_DIR
+
 Each stage takes all that the one before kept, and all but the last return the columns of
 ``documents``; other columns are dropped. An empty input gives an empty output.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import argparse
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anaquel.llm.decontamination import find_contamination
-from anaquel.llm.jaccard_join import similarity_classes, text_digest
+from anaquel.llm.jaccard_join import drop_near_duplicates
 from anaquel.llm.language import identify_language, train_language_model
 from anaquel.llm.packing import pack_documents
 from anaquel.llm.secret_scan import bootstrap_findings, redact_secrets, train_secret_model
 from anaquel.llm.tables import DOCUMENT_COLUMNS, read_documents, read_table
 from anaquel.llm.tokens import TokenEncoder
 from anaquel.scratch import pin_table
+from anaquel.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -40,11 +45,7 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null and empty texts are one class. Of rows with one doc_id, one stays; those with none go.
     """
-    docs = docs.select(*DOCUMENT_COLUMNS)
-    lowest = similarity_classes(docs).where("doc_id = class_id").select("doc_id")
-    kept = docs.join(lowest.hint("shuffle_hash"), "doc_id", "left_semi")
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(text_digest(), *docs.columns))
-    return kept.withColumn("repeat", repeat).where("repeat = 1").drop("repeat")
+    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +56,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and recount n_chars. Every row stays, a null text null."""
-    docs = docs.select(*DOCUMENT_COLUMNS)
+    """Replace secrets by a placeholder and recount n_chars there. All other rows stay as is."""
+    docs = docs.select(*DOCUMENT_COLUMNS, F.length("text").alias("old_length"))
     redacted = redact_secrets(docs, train_secret_model(bootstrap_findings(docs)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    n_chars = F.expr("IF(length(text) <=> old_length, n_chars, length(text))")
+    return redacted.withColumn("n_chars", n_chars).drop("old_length")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,3 +87,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = pin_table(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="a new folder for the sequences")
+    options = parser.parse_args()
+    run(build_session(), options.corpus_dir).write.parquet(options.out_dir)
+
+
+if __name__ == "__main__":
+    main()

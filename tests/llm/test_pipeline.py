@@ -40,7 +40,8 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest(spark, tmp_path):
         docs = pin_table(stage(spark, docs.withColumns(clashing), folder))
         assert tuple(docs.columns) == DOCUMENT_COLUMNS
         assert [doc_id for (doc_id,) in tuples(docs, "doc_id")] == survivors[name]
-    kept = dict(tuples(docs.where("n_chars = length(text)"), "doc_id", "text"))
+    kept = dict(tuples(docs, "doc_id", "text"))
+    assert dict(tuples(docs, "doc_id", "n_chars")) == {1: 0, 5: len(kept[5]), 6: 0, 10: None}
     assert kept == {1: page, 5: f"{page[:200]} password = <REDACTED>", 6: texts[6], 10: rows[10][1]}
 
     unpacked = {doc_id: {} for doc_id in kept}
