@@ -24,7 +24,8 @@ _MAX_LISTED = 20_000
 
 def clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows with their bucket, each partition a sorted range. A hot key spans several."""
-    return rows.withColumn(BUCKET, F.expr(_bucket(key))).orderBy(BUCKET, F.hash(*rows.columns))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    return rows.withColumn(BUCKET, F.expr(_bucket(key))).orderBy(BUCKET, F.hash(*hashable))
 
 
 def in_buckets_of(wanted: DataFrame, key: Sequence[str]) -> str:

@@ -12,13 +12,14 @@ from anaquel.operators import estimates
 from anaquel.operators.constraints import IntegrityError
 from anaquel.operators.joins import lookup, update_from
 from anaquel.operators.rows import with_defaults
-from anaquel.scratch import pin_table
+from anaquel.scratch import pin_table, short_lived_tables
 from anaquel.sources.tables import Tables
 from anaquel.store import Replace
 
 log = logging.getLogger(__name__)
 
 
+@short_lived_tables()
 def asset_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move assets to families, drop duplicate registered serials and backfill the specific item.
 
@@ -35,6 +36,7 @@ def asset_migration(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return store.read("assets").select(*register.MIGRATED_COLUMNS)
 
 
+@short_lived_tables()
 def reissue_serials(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Migrate the assets and give fresh serials to those that would still clash.
 

@@ -16,6 +16,7 @@ from anaquel.operators.items import family_paths
 from anaquel.operators.joins import lookup
 from anaquel.operators.search import with_search_vectors
 from anaquel.operators.snapshots import indexed_as_before
+from anaquel.scratch import short_lived_tables
 from anaquel.session import side_by_side
 from anaquel.sinks.scripts import hierarchy_scripts, write_in_order
 from anaquel.sources import catalog_csv
@@ -62,6 +63,7 @@ def catalog_migration(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+@short_lived_tables()
 def full_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole restructuring, from catalog files to migrated assets, one stage at a time.
 

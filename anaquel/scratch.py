@@ -61,7 +61,7 @@ def pin_table(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 @contextmanager
 def short_lived_tables() -> Iterator[None]:
-    """Discard the tables pinned in a block when it ends, rather than when the application does."""
+    """Discard the tables pinned in a block or function when it ends, not with the application."""
     with ExitStack() as cleanup:
         cleanup.callback(_CLEANUP.reset, _CLEANUP.set(cleanup))
         yield

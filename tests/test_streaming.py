@@ -67,35 +67,56 @@ def assert_equals_spec(result, name: str, folder: str) -> None:
     assert bag(result.select(*expected.columns)) == bag(expected.fetchall())
 
 
+@pytest.fixture
+def bucket_lookups(monkeypatch):
+    """Gives the tables that batches have read with a filter on buckets pushed into the scan."""
+    read, pruned = Store.read, set()
+
+    def watched(store, name, matching=None):
+        rows = read(store, name, matching)
+        if "IsNull(_bucket)" in rows._jdf.queryExecution().explainString(formatted(store.spark)):
+            pruned.add(name)
+        return rows
+
+    def formatted(spark):
+        return spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+
+    monkeypatch.setattr(Store, "read", watched)
+    return pruned
+
+
 def test_audit_log(deliver, messy_dir):
     batches = scattered(messy_dir, "hierarchy_changes")
     store = deliver("hierarchy_changes", batches, hierarchy.start_audit_log)
     assert_equals_spec(store.read("streamed_audit"), "stream_audit_log", messy_dir)
 
 
-def test_search_index(spark, deliver, messy_dir):
+def test_search_index(spark, deliver, messy_dir, bucket_lookups):
     batches = scattered(messy_dir, "hierarchy_changes")
     families = Tables(spark, messy_dir)["item_family"]
     store = deliver("hierarchy_changes", batches, hierarchy.start_search_index, families)
     assert_equals_spec(store.read("live_postings"), "stream_search_index", messy_dir)
+    assert bucket_lookups == {"indexed_texts"}
 
 
-def test_location_history(deliver, messy_dir):
+def test_location_history(deliver, messy_dir, bucket_lookups):
     batches = scattered(messy_dir, "location_changes")
     store = deliver("location_changes", batches, locations.start_location_history)
     assert_equals_spec(store.read("location_versions"), "stream_scd2", messy_dir)
+    assert bucket_lookups == {"location_versions"}
 
 
-def test_catalog_ingest(deliver, messy_dir):
+def test_catalog_ingest(deliver, messy_dir, bucket_lookups):
     batches = scattered(messy_dir, "source_files")
     store = deliver("source_files", batches, deliveries.start_catalog_ingest)
     assert_equals_spec(store.read("catalog_entries"), "stream_catalog_ingest", messy_dir)
     n_counted = sum(n for (n,) in tuples(store.read("catalog_entries"), "n_lines"))
     n_delivered = len(sql_over(messy_dir).sql(spec("delivered_lines")).fetchall())
     assert n_counted + store.read("quarantined_lines").count() == n_delivered
+    assert bucket_lookups == {"catalog_entries"}
 
 
-def test_each_asset_ends_in_exactly_one_output(spark, deliver, messy_dir):
+def test_each_asset_ends_in_exactly_one_output(spark, deliver, messy_dir, bucket_lookups):
     rows = sorted(read_table(messy_dir, "assets"), key=lambda row: row["asset_id"])
     batches, items = [rows[:7], rows[7:200], rows[200:]], Tables(spark, messy_dir)["item_master"]
     store = deliver("assets", batches, assets.start_asset_register, items)
@@ -103,9 +124,12 @@ def test_each_asset_ends_in_exactly_one_output(spark, deliver, messy_dir):
     accepted = tuples(store.read("asset_register"), "asset_id")
     rejected = tuples(store.read("rejected_assets"), "asset_id")
     assert sorted(accepted + rejected) == [(row["asset_id"],) for row in rows]
+    assert bucket_lookups == {"asset_register"}
 
 
-def test_cascade_ignores_copies_and_sets_late_changes_aside(spark, deliver, tmp_path):
+def test_cascade_ignores_copies_and_sets_late_changes_aside(
+    spark, deliver, tmp_path, bucket_lookups
+):
     def switch(seq, table_name, active):
         old, new = {"id": 2, "active": not active}, {"id": 2, "active": active}
         return change(seq, table_name, "UPDATE", old, new)
@@ -128,6 +152,7 @@ def test_cascade_ignores_copies_and_sets_late_changes_aside(spark, deliver, tmp_
     stamps = tuples(store.read("item_master"), "annul_reason", "annulled_at", "annulled_by")
     assert stamps == [(ANNUL_REASON, day(2), 42)]
     assert tuples(store.read("late_changes"), "seq") == [(4,)]
+    assert bucket_lookups == {"class_families", "item_family", "item_master"}
 
 
 def test_a_stopped_backfill_goes_on_with_what_is_left(spark, messy_dir, out_dir, monkeypatch):
