@@ -8,7 +8,7 @@ weighted shingles are then compared. A verbatim copy has distance 0 and cannot b
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,18 +16,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anaquel.llm.arrays import bounded_slices, distinct_counts, find, mix, owner_at, ranges
+from anaquel.llm.arrays import bounded_slices, find, mix, owner_at, ranges
 from anaquel.llm.simhash import MAX_WINDOW, HammingIndex, Votes
-from anaquel.llm.tasks import Columns, annotate, share, spare_name, whole_text
+from anaquel.llm.tasks import Columns, annotate, share, spare_name, text_digest, whole_text
 from anaquel.llm.words import Words, folded_words
-from anaquel.scratch import pin_table
+from anaquel.operators.joins import lookup
+from anaquel.operators.rows import stack
+from anaquel.scratch import pin, pin_measured, pin_table
 
 _MATCH = np.dtype([("row", int), ("item", int), ("missing", float), ("start", int), ("end", int)])
-_LEAKS = "array<struct<item_id long, start long, end long, similarity double>>"
+_LEAKS = "leaks array<struct<item_id long, start long, end long, similarity double>>"
 
 # Each window size is a quarter above the one before.
 _LADDER = np.unique(np.minimum(1.25 ** np.arange(26), MAX_WINDOW).astype(int))
 
+# The windows of an item that outgrows the ladder begin this many words apart.
+_LONG_ITEM_STRIDE = 32
+
 _SHORT_WORD_BYTES = 4
 _SHINGLES_AT_ONCE = 1 << 19
 
@@ -46,14 +51,48 @@ class Overlap:
     slack: int = 8
 
 
-class BenchmarkIndex:
-    """Fingerprints and shingle weights of some items.
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), index_bytes: int = 1 << 20
+) -> DataFrame:
+    """Add leaks to every row, replacing a column so named.
 
-    A shingle weighs the less the more of these items have it, so that a shared preamble does not
-    make one item pass for another. An item with fewer words than a shingle matches nothing.
+    A leak is an item_id, the start and end of the passage in words from 0, and its similarity. Each
+    item is listed once, in order of item_id; of equally similar passages, the first is given. Case
+    and punctuation do not matter. Shingles are weighted by their IDF over the benchmark, so that a
+    shared preamble does not make one item pass for another. A text with fewer words than a shingle,
+    null included, matches nothing on either side. Repeated items count once.
+
+    The benchmark's (item_id, text) rows are broadcast about ``index_bytes`` of text at a time. If
+    that is all of them, the corpus is read once and not shuffled. Each further part takes one more
+    scan, and their findings are joined to the corpus.
     """
+    parts = _Benchmark(benchmark, overlap, index_bytes)
+
+    def searched(rows: DataFrame, part: int) -> DataFrame:
+        index = share(docs.sparkSession, parts.index(part))
+        return annotate(rows, lambda texts: {"leaks": index.value.leaks(texts)}, _LEAKS)
+
+    if parts.n_parts == 1:
+        return searched(docs, 0)
+    digest, more = spare_name(docs, "digest"), spare_name(docs, "more")
+    findings = text_digest().alias(digest), F.explode("leaks").alias("leak")
+    further = stack(pin_table(searched(docs, n).select(*findings)) for n in range(1, parts.n_parts))
+    further = further.groupBy(digest).agg(F.collect_set("leak").alias(more))
+    joined = lookup(searched(docs, 0).withColumn(digest, text_digest()), further, digest)
+    leaks = F.sort_array(F.coalesce(F.concat("leaks", more), "leaks"))
+    return joined.withColumn("leaks", leaks).drop(digest, more)
+
 
-    def __init__(self, item_ids: pa.Array, texts: pa.Array, overlap: Overlap):
+class BenchmarkIndex:
+    """Fingerprints of some items, and the share of an item's weight that each shingle has."""
+
+    def __init__(
+        self,
+        item_ids: pa.Array,
+        texts: pa.Array,
+        overlap: Overlap,
+        weigh: Callable[[np.ndarray], np.ndarray],
+    ):
         self._item_ids, self._overlap = item_ids, overlap
         words = folded_words(texts)
         self._lengths = words.counts
@@ -61,42 +100,43 @@ class BenchmarkIndex:
         items = np.repeat(np.arange(len(texts)), n_shingles)
         shingles = words.windows(overlap.shingle_words)[ranges(words.offsets[:-1], n_shingles)]
         self._keys, firsts = np.unique(_of_item(shingles, items), return_index=True)
-        distinct, n_items = distinct_counts(shingles[firsts])
-        weights = np.log(1 + len(texts) / n_items[find(distinct, shingles[firsts])])
+        weights = weigh(shingles[firsts])
         self._shares = weights / np.bincount(items[firsts], weights)[items[firsts]]
 
         # The vote of an item's last word can depend on what follows it, so it is left out.
         votes, n_votes, self._windows = _votes(words), words.counts - 1, []
         sizes = _LADDER[owner_at(_LADDER, n_votes)] * (n_shingles > 0) * (n_votes > 0)
         for size in np.unique(sizes[sizes > 0]).tolist():
-            chosen = np.flatnonzero(sizes == size)
-            starts = ranges(words.offsets[chosen], n_votes[chosen] - size + 1)
-            items = owner_at(words.offsets, starts)
-            index = HammingIndex(votes.fingerprints(size)[starts], overlap.radius)
-            self._windows.append((size, index, items, starts - words.offsets[items]))
+            stride = _LONG_ITEM_STRIDE if size == MAX_WINDOW else 1
+            n_windows = ((n_votes - size) // stride + 1) * (sizes == size)
+            items = np.repeat(np.arange(len(texts)), n_windows)
+            places = stride * ranges(np.zeros_like(n_windows), n_windows)
+            prints = votes.fingerprints(size)[words.offsets[items] + places]
+            self._windows.append((size, HammingIndex(prints, overlap.radius), items, places))
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the items it contains, each with its first best passage."""
         words = folded_words(texts)
-        shingles, found = words.windows(self._overlap.shingle_words), [np.zeros(0, _MATCH)]
-        for candidates in self._candidates(words):
-            for some in bounded_slices(self._lengths[candidates[1]], _SHINGLES_AT_ONCE):
-                found.append(_best(self._verified(words, shingles, *candidates[:, some])))
-        best = _best(np.concatenate(found))
+        shingles, candidates = words.windows(self._overlap.shingle_words), self._candidates(words)
+        some = bounded_slices(self._lengths[candidates[1]], _SHINGLES_AT_ONCE)
+        copies = [self._verified(words, shingles, *candidates[:, chosen]) for chosen in some]
+        copies = np.sort(np.concatenate([np.zeros(0, _MATCH), *copies]))
+        best = copies[np.unique(copies["row"] << 32 | copies["item"], return_index=True)[1]]
         fields = {"start": best["start"], "end": best["end"], "similarity": 1 - best["missing"]}
         leaks = pa.record_batch({"item_id": self._item_ids.take(best["item"]), **fields})
         offsets = np.searchsorted(best["row"], np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(offsets, leaks.to_struct_array())
 
-    def _candidates(self, words: Words) -> Iterator[np.ndarray]:
-        """Text rows, items, and the word of the text at which each item would begin."""
-        votes = _votes(words)
+    def _candidates(self, words: Words) -> np.ndarray:
+        """Distinct columns of text row, item, and the word at which the item would begin there."""
+        votes, found = _votes(words), [np.zeros((3, 0), int)]
         for size, index, items, places in self._windows:
             for at, window in index.search(votes.fingerprints(size)):
                 rows = owner_at(words.offsets, at)
                 starts = at - words.offsets[rows] - places[window]
                 inside = at + size <= words.offsets[rows + 1]
-                yield np.array([rows, items[window], starts])[:, inside]
+                found.append(np.array([rows, items[window], starts])[:, inside])
+        return np.unique(np.hstack(found), axis=1)
 
     def _verified(self, words: Words, shingles: np.ndarray, rows, items, starts) -> np.ndarray:
         """The candidates that are copies, each from its first shared shingle to its last."""
@@ -107,50 +147,48 @@ class BenchmarkIndex:
         passages, places = np.repeat(np.arange(len(rows)), counts), ranges(firsts, counts)
         held = shingles[words.offsets[rows][passages] + places]
         keys = find(self._keys, _of_item(held, items[passages]))
-        passages, places, keys = (values[keys >= 0] for values in (passages, places, keys))
+        shared = np.flatnonzero(keys >= 0)
+        first_uses = np.unique(passages[shared] << 32 | keys[shared], return_index=True)[1]
+        shared = np.sort(shared[first_uses])
+        passages, places = passages[shared], places[shared]
 
-        shared, _ = distinct_counts(passages << 32 | keys)
-        weights = self._shares[shared & 0xFFFFFFFF]
-        similarity = np.bincount(shared >> 32, weights, len(rows)).round(9)
+        similarity = np.bincount(passages, self._shares[keys[shared]], len(rows)).round(9)
         copies = np.flatnonzero((similarity >= overlap.threshold) & (similarity > 0))
         first, last = passages.searchsorted(copies), passages.searchsorted(copies, "right") - 1
         columns = [rows[copies], items[copies], 1 - similarity[copies]]
         return np.rec.fromarrays([*columns, places[first], places[last] + size], dtype=_MATCH)
 
 
-def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), index_bytes: int = 1 << 20
-) -> DataFrame:
-    """Add leaks to every row, replacing a column so named. The corpus is not shuffled.
-
-    A leak is an item_id, the start and end of the passage in words from 0, and its similarity. Each
-    item is listed once, in order of item_id; of equally similar passages, the first is given. Case
-    and punctuation do not matter. Null or empty texts, on either side, match nothing, and repeated
-    items count once.
+class _Benchmark:
+    """A benchmark of any size, dealt into parts that can be indexed one at a time."""
 
-    The benchmark's (item_id, text) rows are broadcast about ``index_bytes`` of text at a time. A
-    larger benchmark takes one pass over the corpus for each such part.
-    """
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
-    n_parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // index_bytes + 1
-    more = spare_name(docs, "leaks")
-    docs = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for part in range(n_parts):
-        some = items.where(F.pmod(F.xxhash64("text"), F.lit(n_parts)) == part).toArrow()
-        some = some.sort_by([("item_id", "ascending"), ("text", "ascending")])
-        index = BenchmarkIndex(*(column.combine_chunks() for column in some.columns), overlap)
-        searched = _searched(pin_table(docs) if part else docs, index, more)
-        docs = searched.withColumn("leaks", F.sort_array(F.concat("leaks", more))).drop(more)
-    return docs
+    def __init__(self, benchmark: DataFrame, overlap: Overlap, index_bytes: int):
+        def shingled(texts: pa.Array) -> Columns:
+            shingles, offsets = folded_words(texts).shingles(overlap.shingle_words)
+            return {"shingles": pa.ListArray.from_arrays(offsets, shingles.view(np.int64))}
 
+        distinct = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
+        items, self._n_items, size = pin_measured(distinct, "count(*)", "sum(octet_length(text))")
+        self._overlap, self.n_parts = overlap, (size or 0) // index_bytes + 1
+        self._items = items.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(self.n_parts)))
+        self._shared_shingles = pin(
+            annotate(self._items, shingled, "shingles array<long>")
+            .selectExpr("part", "explode(array_distinct(shingles)) AS shingle")
+            .groupBy("shingle")
+            .agg(F.count("*").alias("n_items"), F.collect_set("part").alias("parts"))
+            .where("n_items > 1")
+        )
 
-def _searched(docs: DataFrame, index: BenchmarkIndex, name: str) -> DataFrame:
-    shared = share(docs.sparkSession, index)
+    def index(self, part: int) -> BenchmarkIndex:
+        items = self._items.where(F.col("part") == part).drop("part").toArrow().sort_by("item_id")
+        shared = self._shared_shingles.where(F.array_contains("parts", part)).drop("parts")
+        keys, counts = (column.to_numpy() for column in shared.toArrow().sort_by("shingle"))
 
-    def search(texts: pa.Array) -> Columns:
-        return {name: shared.value.leaks(texts)}
+        def idf(shingles: np.ndarray) -> np.ndarray:
+            n_holders = np.append(counts, 1)[find(keys, shingles.view(np.int64))]
+            return np.log(1 + self._n_items / n_holders)
 
-    return annotate(docs, search, f"{name} {_LEAKS}")
+        return BenchmarkIndex(*(column.combine_chunks() for column in items), self._overlap, idf)
 
 
 def _votes(words: Words) -> Votes:
@@ -164,8 +202,3 @@ def _votes(words: Words) -> Votes:
 
 def _of_item(shingles: np.ndarray, items: np.ndarray) -> np.ndarray:
     return shingles ^ mix(items.astype(np.uint64))
-
-
-def _best(matches: np.ndarray) -> np.ndarray:
-    matches = np.sort(matches)
-    return matches[np.unique(matches["row"] << 32 | matches["item"], return_index=True)[1]]

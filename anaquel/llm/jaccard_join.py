@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anaquel.llm.lsh_forest import Forest
@@ -28,6 +28,7 @@ from anaquel.llm.tasks import (
     arrow_schema,
     filter_by_ids,
     n_partitions,
+    text_digest,
     whole_text,
 )
 from anaquel.operators.graph import connected_components
@@ -42,10 +43,6 @@ _TEXTS_PER_BLOCK = 512
 _TEXTS_PER_SMALL_BLOCK = 128
 
 
-def text_digest() -> Column:
-    return F.unhex(F.sha2(whole_text(), 256))
-
-
 def similarity_classes(
     docs: DataFrame, forest: Forest = Forest(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:

@@ -62,12 +62,11 @@ _PUBLIC_PLACES = [
 ]
 _NEUTRAL_PLACES = ["{}", "{}", "{}.", '"{}"', "({})", "`{}`", "value = {}", "| {} |"]
 
-_WORDS = (
-    "the of and to in is for with see use our new this from when account build cache client config "
-    "data default error factory file handler image index layout manager message module number page "
-    "release report request response server service session source static string table test update "
-    "user value version window der und nicht für les une été que los también"
+_TERMS = (
+    "account build cache client config data default error factory file handler image index layout "
+    "manager message module number page release report request response server service session"
 ).split()
+_SMALL_WORDS = "the of and to in is for with see use this der und für les été que también".split()
 
 
 def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0) -> DataFrame:
@@ -117,7 +116,7 @@ def _password(random: Random) -> str:
 
 
 def _harmless(random: Random) -> str:
-    words, number = random.sample(_WORDS[15:44], random.randint(2, 5)), random.randint(1, 2030)
+    words, number = random.sample(_TERMS, random.randint(2, 5)), random.randint(1, 2030)
     return random.choice(
         [
             "".join(map(str.title, words)),
@@ -136,5 +135,5 @@ def _harmless(random: Random) -> str:
 
 def _prose(random: Random) -> str:
     invented = [_drawn(random, "aeiouhlnrst", random.randint(2, 9)) for _ in range(3)]
-    words = random.sample(random.sample(_WORDS, 5) + invented, random.randint(0, 8))
+    words = random.sample(random.sample(_TERMS + _SMALL_WORDS, 5) + invented, random.randint(0, 8))
     return " ".join(word + random.choice(["", "", "", ",", "."]) for word in words).capitalize()

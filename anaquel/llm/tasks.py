@@ -34,6 +34,11 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
+def text_digest() -> Column:
+    """The SHA-256 by which equal texts are recognized."""
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
 def text_slices(*texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows whose texts together hold about ``limit`` bytes."""
     sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in texts)

@@ -11,7 +11,8 @@ score is the sum of its partial scores.
 3. Their remaining partial scores are looked up, and those that reach the cutoff are ranked.
 
 A task holds one block of queries and all lists of one block of candidates. Entries are therefore
-completed where they lie, and only about k rows per query are shuffled in the end.
+completed where they lie. Phase 1 shuffles at most k rows per query and task, and phase 3 only the
+few that reach the cutoff.
 """
 
 from __future__ import annotations

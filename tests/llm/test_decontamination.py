@@ -12,7 +12,8 @@ from tests.support import frame, tuples
 
 
 def leaked_items(items: list[str], texts: list[str]) -> list[list[int]]:
-    index = BenchmarkIndex(pa.array(range(len(items))), pa.array(items), Overlap())
+    ids = pa.array(range(len(items)))
+    index = BenchmarkIndex(ids, pa.array(items), Overlap(), lambda shingles: np.ones(len(shingles)))
     return [[leak["item_id"] for leak in own] for own in index.leaks(pa.array(texts)).to_pylist()]
 
 
@@ -52,17 +53,23 @@ def test_copies_with_a_changed_word_are_found_and_fragments_are_not():
     assert not any(leaked_items(items, halves + shuffled))
 
 
-def test_a_preamble_that_all_items_share_identifies_none():
+def test_a_preamble_that_all_items_share_weighs_little_in_every_part(spark):
     random = Random(21)
     preamble = prose(random, 60)
     items = [f"{preamble} {prose(random, 10)}" for _ in range(30)]
-    assert leaked_items(items, [items[4], f"{preamble} {prose(random, 10)}"]) == [[4], []]
+    texts = ["x " * 4 + items[4].split(" ", 4)[-1], f"{preamble} {prose(random, 10)}"]
+    docs = documents(spark, enumerate(texts))
+    benchmark = frame(spark, "item_id long, text string", list(enumerate(items)))
+    found = tuples(find_contamination(docs, benchmark, index_bytes=10_000), "doc_id", "leaks")
+    similarity = pytest.approx(1 - 4 * np.log(2) / (56 * np.log(2) + 10 * np.log(31)))
+    leak = {"item_id": 4, "start": 4, "end": 70, "similarity": similarity}
+    assert found == [(0, [leak]), (1, [])]
 
 
-@pytest.mark.parametrize("index_bytes", [1 << 20, 3000])
+@pytest.mark.parametrize("index_bytes", [1 << 20, 60_000])
 def test_every_verbatim_item_is_found_at_its_place(spark, index_bytes):
     random = Random(22)
-    items = [prose(random, n_words) for n_words in (5, 13, 40, 41, 600)]
+    items = [prose(random, n_words) for n_words in (5, 13, 40, 41, 20_000)]
     rows, expected = list(enumerate(AWKWARD_TEXTS, start=100)), []
     for n, (item, n_before) in enumerate(zip(items, (0, 7, 60_000, 3, 1))):
         restyled = " | ".join(item.upper().split())

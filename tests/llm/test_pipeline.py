@@ -1,9 +1,11 @@
 from random import Random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from anaquel.llm import reports
 from anaquel.llm.tables import DOCUMENT_COLUMNS, read_table
 from anaquel.scratch import pin_table
 from tests.llm.support import TABLES, edited, plain_ids, prose, write_corpus
@@ -60,3 +62,24 @@ def test_without_stated_languages_every_text_with_a_letter_stays(spark):
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        reports.benchmark_leaks,
+        reports.document_shards,
+        reports.language_predictions,
+        reports.license_mentions,
+        reports.near_duplicate_classes,
+        reports.packed_pieces,
+        reports.quality_scores,
+        reports.secret_spans,
+        reports.token_archive_index,
+    ],
+)
+def test_a_corpus_without_a_single_word_gives_a_row_per_document(spark, tmp_path, report):
+    rows = [(1, None, "en"), (2, "", "en"), (3, "", None)]
+    benchmark, labels = [(1, "one two three four five six")], [(n, 1) for n in (1, 2, 3)]
+    folder = write_corpus(tmp_path, documents=rows, benchmark=benchmark, labels=labels)
+    assert [row[0] for row in tuples(report(spark, folder))] == [1, 2, 3]
