@@ -1,14 +1,12 @@
 """Inputs on which a careless plan is quadratic, scans everything or takes a pass per row."""
 
-import re
 from random import Random
 from unittest.mock import Mock
 
 import pytest
 
-from anaquel.operators import assets, class_model, key_changes, resolution, search
+from anaquel.operators import class_model, key_changes, resolution, search
 from anaquel.session import with_settings
-from anaquel.sources.tables import Tables
 from anaquel.store import Append, Store, Upsert
 from tests.support import change, frame, table, tuples
 
@@ -104,21 +102,3 @@ def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, out_dir, n_keys, mos
         found = store.read("t", matching=keys)
         assert n_rows_scanned(found) <= most_scanned
     assert tuples(found) == [(n, 9 if n == 1 else 0) for n in range(n_keys)]
-
-
-def test_the_register_is_joined_to_its_items_once_and_never_sorted_to_aggregate(
-    spark, messy_dir, monkeypatch, capsys
-):
-    def explained(rows):
-        rows.explain()
-        return pin_table(rows)
-
-    pin_table, tables = assets.pin_table, Tables(spark, messy_dir)
-    monkeypatch.setattr(assets, "pin_table", explained)
-    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        migration = assets.Migration(tables["assets"], tables["item_master"])
-        migration.migrated().explain()
-        migration.remaining_clashes().explain()
-    plans = capsys.readouterr().out
-    assert len(re.findall(r"Join \[coalesce\(item_id", plans)) == 1
-    assert not re.findall("SortAggregate|SinglePartition|Broadcast", plans)

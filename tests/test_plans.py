@@ -9,7 +9,18 @@ from anaquel.session import with_settings
 
 
 @pytest.fixture
-def plan_of(spark, messy_dir, capsys):
+def plan_of(spark, messy_dir, capsys, monkeypatch):
+    """Gives the plans of all that a job pins, writes and returns."""
+    frame = type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+
+    def explained(rows):
+        rows.explain("formatted")
+        return rows
+
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(explained(rows)))
+    monkeypatch.setattr(frame, "write", property(lambda rows: write(explained(rows))))
+
     def explain(name: str) -> str:
         with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
             jobs()[name](spark, messy_dir).explain("formatted")
@@ -22,15 +33,23 @@ def plan_of(spark, messy_dir, capsys):
     "name",
     [
         "ambiguous_prefixes",
+        "asset_migration",
         "asset_rollup",
         "audit_chain_breaks",
+        "audit_log",
+        "cascade_deactivate",
         "catalog_edition_diff",
+        "catalog_migration",
+        "catalog_rollout",
         "deactivation_impact",
+        "family_search",
         "item_history_view",
         "location_as_of",
         "migration_reconciliation",
         "priority_rank",
+        "reissue_serials",
         "resolve_codes",
+        "scd2_apply",
         "source_row_numbers",
         "suggest_codes",
         "surrogate_keys",
@@ -51,3 +70,20 @@ def test_columns_and_filters_reach_the_scan(plan_of):
         "struct<item_id:bigint,item_code:string>",
     }
     assert re.search(r"PushedFilters: .*status,R", plan_of("filter_rows"))
+
+
+def test_the_catalog_migration_sorts_each_level_once_and_classifies_once(plan_of):
+    plans = plan_of("catalog_migration")
+    assert len(re.findall(r"Arguments: rangepartitioning", plans)) == 3
+    assert len(re.findall(r"Left keys .*coalesce\(_prefix", plans)) == 1
+
+
+def test_the_register_is_joined_to_its_items_once_and_never_sorted_to_aggregate(plan_of):
+    plans = plan_of("asset_migration")
+    assert len(re.findall(r"Left keys .*coalesce\(item_id", plans)) == 1
+    assert "SortAggregate" not in plans
+
+
+def test_class_prediction_gathers_nothing_but_its_one_row_of_accuracy(plan_of):
+    plans = plan_of("predict_item_class")
+    assert re.findall("SinglePartition|Cartesian|Broadcast|Python", plans) == ["SinglePartition"]

@@ -4,6 +4,7 @@ from random import Random
 import pytest
 
 from anaquel import scratch, store as store_module
+from anaquel.session import with_settings
 from anaquel.sources.tables import Tables
 from anaquel.store import Append, Export, Store, Upsert
 from tests.support import frame, tuples, write_tables
@@ -88,6 +89,12 @@ def test_only_the_tables_pinned_in_a_block_go_when_it_ends(spark):
     assert tuples(scratch.pin_table(lasting)) == [(0,)]
 
 
+def test_a_session_that_cannot_split_hot_keys_draws_a_warning(spark, empty_dir):
+    with with_settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        with pytest.warns(UserWarning, match="hot keys"):
+            Tables(spark, empty_dir)
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
