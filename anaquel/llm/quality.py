@@ -24,7 +24,7 @@ from anaquel.operators.joins import keep_matching
 
 _N_STEPS = 300
 _N_FOLDS = 3
-_DECAY = 0.004
+_DECAY = 0.03
 
 # The chance that the confidence bound on the good share fails.
 _RISK = 0.001
