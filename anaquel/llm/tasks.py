@@ -20,6 +20,9 @@ from anaquel.scratch import pin_measured, pin_table
 MAX_SHARED_BYTES = 256 << 20
 MAX_SHARED_IDS = 2_000_000
 
+BATCH_BYTES = 6 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Small enough that the arrays made from one slice of text stay in the processor's cache.
 SLICE_BYTES = 256 << 10
 
@@ -64,6 +67,7 @@ def annotate(docs: DataFrame, compute: Callable[[pa.Array], Columns], columns: s
 
     Only the text goes to Python, and nothing is shuffled.
     """
+    _prefer_small_batches(docs.sparkSession)
     schema = arrow_schema(columns)
 
     def over_slices(texts: pa.Array) -> pa.Array:
@@ -82,6 +86,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], columns: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns by name."""
+    _prefer_small_batches(rows.sparkSession)
     schema = arrow_schema(columns)
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,6 +95,12 @@ def map_batches(
     return rows.mapInArrow(typed, columns)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Bound Arrow batches unless the session does. Each is held several times outside the heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 class _Pickled:
     """Unpickles as the value it holds. Spark's broadcasts cannot carry classes by value."""
 

@@ -71,6 +71,12 @@ def test_a_filter_on_a_computed_column_does_not_compute_it_twice(spark, capsys):
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
+def test_a_task_gets_long_texts_a_few_megabytes_at_a_time(spark):
+    docs = spark.range(0, 30, 1, 1).selectExpr("repeat('x', 1000000) AS text")
+    sizes = tasks.map_batches(docs, lambda batches: ({"n": [b.nbytes]} for b in batches), "n long")
+    assert sizes.agg(F.max("n")).first()[0] < tasks.BATCH_BYTES + 1_100_000
+
+
 def test_a_training_sample_is_bounded_and_independent_of_partitions(spark):
     samples = [tasks.training_sample(spark.range(0, 5000, 1, n), ["id"], 50) for n in (1, 7)]
     assert samples[0] == samples[1] and len(samples[0]) == 50
