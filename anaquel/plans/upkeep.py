@@ -26,6 +26,7 @@ _RUN_COUNTS = """run_month date, table_name string,
     n_rows long, n_added long, n_removed long, n_changed long"""
 
 
+@short_lived_tables()
 def catalog_rollout(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, actor: str = "catalog_rollout"
 ) -> DataFrame:
@@ -72,6 +73,7 @@ def catalog_rollout(
     )
 
 
+@short_lived_tables()
 def apply_delivery(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, changes_dir: str | None = None
 ) -> DataFrame:
@@ -119,6 +121,23 @@ def _delivery_steps(
     previous: Tables, delivery: Mapping[str, DataFrame], store: Store
 ) -> list[dict[str, Output]]:
     changes = delivery["hierarchy_changes"]
+    if "change_audit" in previous:
+        logged = previous.stored("change_audit").selectExpr("audit_id AS seq")
+        changes = changes.join(logged, "seq", "left_anti")
+
+    def locations() -> dict[str, DataFrame]:
+        history = previous.stored("location_history")
+        return {"location_history": versions.revise_history(history, delivery["location_changes"])}
+
+    parts = [partial(_changed_hierarchy, previous, changes), locations]
+    hierarchy, history = side_by_side(store.spark, lambda part: part(), parts)
+    log = audit.audit_rows(changes.distinct()).withColumnRenamed("seq", "audit_id")
+    copies, additions = previous.extended(store, change_audit=log)
+    return [copies, additions | hierarchy | history]
+
+
+def _changed_hierarchy(previous: Tables, changes: DataFrame) -> dict[str, DataFrame]:
+    """The levels and member_seqs after those changes that are newer than their id's last one."""
     touches = feed.last_touches(changes)
     seqs = previous.stored("member_seqs") if "member_seqs" in previous else touches.limit(0)
     seqs = seqs.select(*feed.MEMBER_KEY, "last_seq")
@@ -126,19 +145,10 @@ def _delivery_steps(
     touches = pin_table(touches.where("known_seq IS NULL OR known_seq < last_seq"))
     members = feed.apply_touches(as_members(previous), touches)
     untouched = seqs.join(touches, feed.MEMBER_KEY, "left_anti")
-
-    if "change_audit" in previous:
-        logged = previous.stored("change_audit").selectExpr("audit_id AS seq")
-        changes = changes.join(logged, "seq", "left_anti")
-    logged = audit.audit_rows(changes.distinct()).withColumnRenamed("seq", "audit_id")
-    history = previous.stored("location_history")
-    copies, additions = previous.extended(store, change_audit=logged)
-    snapshots = {
+    return {
         **as_snapshots(members, previous.stored, changes, indexed=True),
         "member_seqs": stack([untouched, touches.select(*seqs.columns)]),
-        "location_history": versions.revise_history(history, delivery["location_changes"]),
     }
-    return [copies, additions | snapshots]
 
 
 def _watched(tables: Tables) -> dict[str, DataFrame]:

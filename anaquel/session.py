@@ -7,6 +7,7 @@ import warnings
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -54,7 +55,10 @@ def is_local(spark: SparkSession) -> bool:
 def side_by_side(spark: SparkSession, action: Callable, inputs: Iterable) -> list:
     """``action`` of each input, with their Spark jobs submitted together so that no core idles."""
     with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), each) for each in inputs]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), each)
+            for each in inputs
+        ]
     return [run.result() for run in runs]
 
 
