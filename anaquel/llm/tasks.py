@@ -71,6 +71,7 @@ def annotate(docs: DataFrame, compute: Callable[[pa.Array], Columns], columns: s
     schema = arrow_schema(columns)
 
     def over_slices(texts: pa.Array) -> pa.Array:
+        _share_numpys_allocator()
         parts = (compute(texts[rows]) for rows in text_slices(texts))
         batches = [pa.record_batch(part, schema=schema) for part in parts]
         return pa.concat_batches(batches).to_struct_array()
@@ -90,6 +91,7 @@ def map_batches(
     schema = arrow_schema(columns)
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _share_numpys_allocator()
         return (pa.record_batch(part, schema=schema) for part in compute(batches))
 
     return rows.mapInArrow(typed, columns)
@@ -101,6 +103,11 @@ def _prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def _share_numpys_allocator() -> None:
+    """Arrow's own allocator keeps freed memory to itself, on top of what NumPy's keeps."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 class _Pickled:
     """Unpickles as the value it holds. Spark's broadcasts cannot carry classes by value."""
 

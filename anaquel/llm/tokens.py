@@ -13,12 +13,12 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from anaquel.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
-from anaquel.llm.tasks import text_slices
+from anaquel.llm.tasks import SLICE_BYTES, text_slices
 
 # How much text to hand to :meth:`TokenEncoder.encode` at a time.
 ENCODE_BYTES = 8 << 20
 
-_MAX_REMEMBERED_BYTES = 12 << 20
+_MAX_REMEMBERED_BYTES = 8 << 20
 _WORDS_PER_STRING = 128
 _LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 
@@ -74,7 +74,8 @@ class TokenEncoder:
     ) -> tuple[np.ndarray, np.ndarray]:
         encode = (tokenizer or self._tokenizer).encode_batch_fast
         ids, lengths = [np.empty(0, self.dtype)], []
-        for rows in text_slices(texts):
+        # The library's results take some fifty times the space of their text.
+        for rows in text_slices(texts, limit=SLICE_BYTES // 4):
             lists = [each.ids for each in encode(texts[rows].to_pylist(), add_special_tokens=False)]
             ids.append(np.fromiter(chain.from_iterable(lists), self.dtype))
             lengths += map(len, lists)
