@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from anaquel.hierarchy import SENTINEL_ID
 from anaquel.operators.joins import lookup, update_from
 from anaquel.operators.numbering import number_rows
-from anaquel.operators.rows import first_per_key, stack, with_defaults
+from anaquel.operators.rows import first_per_key, spread, stack, with_defaults
 from anaquel.operators.timeline import Timeline, min_before, sum_before
 from anaquel.scratch import pin_measured, pin_table
 
@@ -89,7 +89,7 @@ class Migration:
 
     def __init__(self, assets: DataFrame, items: DataFrame):
         self._columns = list(dict.fromkeys([*MIGRATED_COLUMNS, *assets.columns]))
-        self.placed = pin_table(with_priority(assets.drop("family_id"), items))
+        self.placed = pin_table(with_priority(spread(assets.drop("family_id"), "asset_id"), items))
         contenders = self.placed.where(f"({COMPETES}) OR ({MUST_BE_UNIQUE})")
         holder = F.expr(f"min_by(asset_id, {_PRIORITY_AS_NUMBER}) AS holder_asset_id")
         self._contests, self.n_remaining = pin_measured(
