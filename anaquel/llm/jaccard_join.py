@@ -3,8 +3,12 @@
 Equal texts are collapsed first. The subtrees of an LSH forest then tell which texts could be linked
 at all; most share none and go no further. The others are gathered in blocks of bounded size that
 keep neighbours together, and a text travels only to the pairs of blocks (tiles) in which it has a
-neighbour. A tile searches the tries of its texts and verifies every candidate exactly. A huge group
-of near copies thus becomes many small tiles, and candidate pairs are never shuffled.
+neighbour. A tile searches the tries of its texts and verifies every candidate exactly, so candidate
+pairs are never shuffled.
+
+A group that fills several blocks is usually made from one template. Its texts that stay so close to
+the template that any two must be linked form a clique, whose links are counted without comparing
+them. Only the group's other texts still meet its blocks in tiles.
 
 Words are those of :func:`folded_words`, and a text shorter than a shingle is one shingle. Equal
 texts are always linked, null being empty; a text without words has no other link. Rows with a null
@@ -42,6 +46,8 @@ _TEXTS_PER_BLOCK = 512
 # While a group has fewer tiles than there are tasks, its blocks may shrink to this many texts.
 _TEXTS_PER_SMALL_BLOCK = 128
 
+_NO_CLIQUE = 0
+
 
 def similarity_classes(
     docs: DataFrame, forest: Forest = Forest(), block_bytes: int = BLOCK_BYTES
@@ -49,11 +55,14 @@ def similarity_classes(
     """One row per document: doc_id, class_id and n_links.
 
     n_links counts the other documents that reach the forest's threshold, copies included. class_id
-    is the lowest doc_id that a chain of links leads to. Links are counted within their tiles, which
-    send on only one row per text.
+    is the lowest doc_id that a chain of links leads to. Links are counted within their tiles and
+    cliques, which send on only one row per text.
     """
     members, texts = _distinct_texts(docs, forest)
-    stars = pin_table(_search(docs, texts, forest, block_bytes, _stars, "a long, b long, n long"))
+    entries, placed = _neighbourhoods(texts, block_bytes)
+    placed = _set_cliques_apart(docs, placed, forest, block_bytes)
+    stars = _search(docs, _itineraries(entries, placed), forest, _stars, "a long, b long, n long")
+    stars = pin_table(stars.unionByName(_clique_stars(placed)))
     classes = connected_components(stars).toDF("text_id", "class_id")
     degrees = stars.groupBy(F.col("a").alias("text_id")).agg(F.sum("n").alias("n_similar"))
     by_text = texts.join(classes, "text_id", "left").join(degrees, "text_id", "left")
@@ -70,10 +79,12 @@ def similar_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """The links (a, b, similarity) between distinct texts, and each document's (doc_id, text_id).
 
-    A text is named by the lowest doc_id that has it, and a < b.
+    A text is named by the lowest doc_id that has it, and a < b. A group of n near copies has some
+    n**2 / 2 links; :func:`similarity_classes` counts them without listing them.
     """
     members, texts = _distinct_texts(docs, forest)
-    pairs = _search(docs, texts, forest, block_bytes, _pairs, "a long, b long, similarity double")
+    itineraries = _itineraries(*_neighbourhoods(texts, block_bytes))
+    pairs = _search(docs, itineraries, forest, _pairs, "a long, b long, similarity double")
     return pairs, lookup(members, texts.select("digest", "text_id"), "digest").drop("digest")
 
 
@@ -105,42 +116,101 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
 
 
-def _itineraries(texts: DataFrame, block_bytes: int) -> DataFrame:
-    """For each text that shares a subtree: its block, and the blocks of all its neighbours."""
+def _with_texts(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """The placed rows with their texts, once for each repeat of the document that names them."""
+    ids = placed.selectExpr("text_id AS doc_id")
+    named = filter_by_ids(_texts(docs), ids, "left_semi").toDF("text_id", "text")
+    joined = named.join(placed, "text_id").where(text_digest() == F.col("digest"))
+    return joined.withColumn("text", whole_text())
+
+
+def _each_text_once(rows: pa.Table) -> pa.Table:
+    return rows.take(np.unique(rows["text_id"].to_numpy(), return_index=True)[1])
+
+
+def _neighbourhoods(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The (text_id, root) of every subtree that texts share, and those texts placed in blocks."""
     entries = texts.select("text_id", F.explode("roots").alias("root"))
     shared = entries.groupBy("root").agg(F.min("text_id").alias("lowest"), F.count("*").alias("n"))
     entries = pin_table(lookup(entries, shared.where("n > 1").drop("n"), "root", "inner"))
 
-    # Near copies mostly have the same lowest neighbour. Such a home is cut up if it is too large.
+    # Near copies mostly have the same lowest neighbour.
     homes = entries.groupBy("text_id").agg(F.min("lowest").alias("home"))
-    homes = homes.join(texts.drop("roots"), "text_id")
+    homes = homes.join(texts.drop("roots"), "text_id").withColumn("clique", F.lit(_NO_CLIQUE))
+    return entries.drop("lowest"), _in_blocks(homes, block_bytes)
+
+
+def _in_blocks(homes: DataFrame, block_bytes: int) -> DataFrame:
+    """Cut up the homes that are too large: add each text's block, and its home's n_blocks."""
     load = F.sum(F.greatest(F.col("size") / block_bytes, F.lit(1 / _TEXTS_PER_BLOCK)))
-    enough = F.least(F.count("*") / _TEXTS_PER_SMALL_BLOCK, F.sqrt(F.lit(2 * n_partitions(texts))))
+    enough = F.least(F.count("*") / _TEXTS_PER_SMALL_BLOCK, F.sqrt(F.lit(2 * n_partitions(homes))))
     cuts = homes.groupBy("home").agg(F.ceil(F.greatest(load, enough)).alias("n_blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("text_id"), F.col("n_blocks"))).alias("block")
-    placed = pin_table(lookup(homes, cuts, "home").select("text_id", "digest", "n_copies", block))
+    block = F.xxhash64("home", "clique", F.pmod(F.xxhash64("text_id"), F.col("n_blocks")))
+    return pin_table(lookup(homes, cuts, "home").withColumn("block", block))
+
 
-    entries = entries.join(placed.select("text_id", "block"), "text_id")
-    blocks = entries.groupBy("root").agg(F.collect_set("block").alias("blocks"))
-    foreign = lookup(entries, blocks.where("size(blocks) > 1"), "root", "inner").groupBy("text_id")
+def _set_cliques_apart(
+    docs: DataFrame, placed: DataFrame, forest: Forest, block_bytes: int
+) -> DataFrame:
+    """Give the cliques within homes of several blocks their key, and homes of their own.
+
+    Each block is a random sample of its home, so all arrive at the same template on their own. One
+    that does not merely founds another clique, which meets the first in tiles.
+    """
+    crowded = placed.where("n_blocks > 1")
+    if crowded.isEmpty():
+        return placed
+
+    def near_template(block: pa.Table) -> pa.Table:
+        block = _each_text_once(block)
+        key, near = forest.clique(block["text"].combine_chunks())
+        return pa.table({"text_id": block["text_id"].filter(near), "key": np.full(near.sum(), key)})
+
+    blocks = _with_texts(docs, crowded).select("text_id", "block", "text")
+    blocks = blocks.repartition(n_partitions(docs), "block").groupBy("block")
+    keys = pin_table(blocks.applyInArrow(near_template, "text_id long, key long"))
+    homes = placed.drop("n_blocks", "block").join(keys, "text_id", "left")
+    homes = homes.withColumns({name: F.coalesce("key", name) for name in ("home", "clique")})
+    return _in_blocks(homes.drop("key"), block_bytes)
+
+
+def _clique_stars(placed: DataFrame) -> DataFrame:
+    """Each text of a clique, the clique's lowest text, and how many documents its others have."""
+    members = placed.where(F.col("clique") != _NO_CLIQUE)
+    totals = members.groupBy("clique").agg(F.min("text_id"), F.sum("n_copies"))
+    members = lookup(members, totals.toDF("clique", "lowest", "n_documents"), "clique")
+    return members.selectExpr("text_id AS a", "lowest AS b", "n_documents - n_copies AS n")
+
+
+def _itineraries(entries: DataFrame, placed: DataFrame) -> DataFrame:
+    """The texts that have neighbours beyond their own clique, with the blocks that those lie in."""
+    alone = F.col("clique") == _NO_CLIQUE
+    entries = entries.join(placed.select("text_id", "block", "clique"), "text_id")
+    subtrees = entries.groupBy("root").agg(F.collect_set(F.struct("block", "clique")).alias("held"))
+    cliques = F.explode(F.array_distinct("held.clique"))
+    subtrees = subtrees.where("size(held) > 1").withColumn("clique", cliques)
+    others = F.filter("held", lambda other: alone | (other["clique"] != F.col("clique")))
+    subtrees = subtrees.select("root", "clique", others["block"].alias("blocks"))
+
+    foreign = lookup(entries, subtrees, ["root", "clique"], "inner").groupBy("text_id")
     foreign = foreign.agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
-    visited = F.coalesce("blocks", F.array("block"))
-    return placed.join(foreign, "text_id", "left").withColumn("blocks", visited)
+    visited = F.coalesce("blocks", F.when(alone, F.array("block")))
+    itineraries = placed.join(foreign, "text_id", "left").withColumn("blocks", visited)
+    return pin_table(itineraries.where(F.array_size("blocks") > 0))
 
 
 def _search(
     docs: DataFrame,
-    texts: DataFrame,
+    itineraries: DataFrame,
     forest: Forest,
-    block_bytes: int,
     report: Callable[..., Columns],
     columns: str,
 ) -> DataFrame:
-    """What ``report`` makes of each tile and its links. Every link lies in exactly one tile."""
+    """What ``report`` makes of each tile and its links. A link lies in one tile or one clique."""
     schema = arrow_schema(columns)
 
     def search_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.take(np.unique(tile["text_id"].to_numpy(), return_index=True)[1])
+        tile = _each_text_once(tile)
         blocks, (low, high) = tile["block"].to_numpy(), tile["tile"][0].as_py()
         wanted = np.triu((blocks[:, None] != blocks) | (low == high), 1)
         if not wanted.any():
@@ -148,12 +218,9 @@ def _search(
         links = forest.links(tile["text"].combine_chunks(), wanted)
         return pa.table(report(tile, *links), schema=schema)
 
-    itineraries = _itineraries(texts, block_bytes)
-    ids = itineraries.selectExpr("text_id AS doc_id")
-    travellers = filter_by_ids(_texts(docs), ids, "left_semi").toDF("text_id", "text")
-    travellers = travellers.join(itineraries, "text_id").where(text_digest() == F.col("digest"))
+    travellers = _with_texts(docs, itineraries)
     tiles = F.explode(F.transform("blocks", lambda other: F.sort_array(F.array("block", other))))
-    visits = travellers.select("text_id", "n_copies", "block", whole_text(), tiles.alias("tile"))
+    visits = travellers.select("text_id", "n_copies", "block", "text", tiles.alias("tile"))
     # Adaptive execution would merge partitions by their bytes, not by the comparisons ahead.
     visits = visits.repartition(n_partitions(docs), "tile")
     return visits.groupBy("tile").applyInArrow(search_tile, columns)

@@ -78,6 +78,24 @@ class Forest:
                 break
         return *np.nonzero(linked), similarities[linked]
 
+    def clique(self, texts: pa.Array) -> tuple[int, np.ndarray]:
+        """An odd key of the shingles that most of these worded texts have, and who is near them.
+
+        If two texts lack r and r' of those c shingles and add a and a' others, their similarity is
+        at least (c - r - r') / (c + a + a'). A text is near if it uses at most half of the leeway
+        that the threshold leaves. So all near texts of one key are linked, in whatever company each
+        was judged.
+        """
+        shingles, offsets = folded_words(texts).shingles(self.shingle_words)
+        values, numbers = np.unique(shingles, return_inverse=True)
+        cells, _ = distinct_counts(owners(offsets) << 32 | numbers)
+        rows, numbers = cells >> 32, cells & _LOW_HALF
+        usual = 2 * np.bincount(numbers) > len(texts)
+        n_lacking = usual.sum() - np.bincount(rows, usual[numbers])
+        n_added = np.bincount(rows, ~usual[numbers])
+        near = 2 * (n_lacking + self.threshold * n_added) <= (1 - self.threshold) * usual.sum()
+        return int(np.bitwise_xor.reduce(values[usual].view(np.int64))) | 1, near
+
     def _labels(self, shingles: np.ndarray, firsts: np.ndarray, depth: int) -> np.ndarray:
         """Min-hashes by level, tree and text. Each is taken under its own odd multiplier."""
         values = shingles.astype(np.uint32) | np.uint32(1)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from anaquel.llm import lsh_forest, reports
+from anaquel.llm import jaccard_join, lsh_forest, reports
 from anaquel.llm.jaccard_join import BLOCK_BYTES, similar_pairs, similarity_classes
 from anaquel.llm.lsh_forest import Forest
 from tests.llm.support import documents, edited, prose, write_corpus
@@ -38,6 +38,14 @@ def links_of(texts: list[str | None]) -> dict[tuple[int, int], float]:
     return {pair: similarity for pair, similarity in links.items() if similarity >= 0.8}
 
 
+def classes_of(texts: list[str | None], links: dict) -> list[tuple[int, int, int]]:
+    classes = list(range(len(texts)))
+    for a, b in links:
+        low, high = sorted((classes[a], classes[b]))
+        classes = [low if own == high else own for own in classes]
+    return [(n, own, sum(n in pair for pair in links)) for n, own in enumerate(classes)]
+
+
 @pytest.fixture(scope="module")
 def linked():
     texts = corpus()
@@ -47,13 +55,48 @@ def linked():
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 8000])
 def test_classes_and_link_counts_equal_brute_force(spark, linked, block_bytes):
     texts, links = linked
-    classes = list(range(len(texts)))
-    for a, b in links:
-        low, high = sorted((classes[a], classes[b]))
-        classes = [low if own == high else own for own in classes]
-    expected = [(n, own, sum(n in pair for pair in links)) for n, own in enumerate(classes)]
     found = similarity_classes(documents(spark, enumerate(texts)), block_bytes=block_bytes)
-    assert tuples(found) == expected
+    assert tuples(found) == classes_of(texts, links)
+
+
+def test_cliques_keep_their_links_to_each_other_and_to_looser_copies(spark):
+    random = Random(18)
+    page = prose(random, 200)
+    variant = edited(random, page, 3)
+    texts = [edited(random, page, random.choice([0, 1, 1, 2, 2, 3, 5])) for _ in range(120)]
+    texts += [edited(random, variant, random.randrange(3)) for _ in range(110)]
+    texts += random.sample(texts, 20)
+    random.shuffle(texts)
+    rows = [*enumerate(texts), *enumerate(texts[:10])]
+    found = similarity_classes(documents(spark, rows), block_bytes=30_000)
+    assert tuples(found) == classes_of(texts, links_of(texts))
+
+
+def test_close_copies_of_one_template_meet_in_no_tile(spark, monkeypatch):
+    n_travellers, search = [], jaccard_join._search
+
+    def watched(docs, itineraries, *rest):
+        n_travellers.append(itineraries.count())
+        return search(docs, itineraries, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_search", watched)
+    page = prose(Random(19), 100)
+    docs = documents(spark, [(n, f"{page} number {n}") for n in range(3000)])
+    assert tuples(similarity_classes(docs)) == [(n, 0, 2999) for n in range(3000)]
+    assert n_travellers == [0]
+
+
+def test_any_two_texts_near_one_template_are_linked():
+    random = Random(20)
+    page = prose(random, 104)
+    words = page.split()
+    texts = [edited(random, page, n % 4) for n in range(60)]
+    texts += [" ".join(part) for n in range(1, 15) for part in (words[n:], words[:-n])]
+    texts += [f"{page} {prose(random, n)}" for n in range(1, 20)]
+    key, near = Forest().clique(pa.array(texts))
+    assert 50 < near.sum() < len(texts)
+    assert set(combinations(np.flatnonzero(near).tolist(), 2)) <= set(links_of(texts))
+    assert key == Forest().clique(pa.array([page]))[0]
 
 
 def test_each_link_between_texts_is_listed_once(spark, linked):
