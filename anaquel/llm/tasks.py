@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -97,6 +97,32 @@ def map_batches(
     return rows.mapInArrow(typed, columns)
 
 
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[..., Columns],
+    columns: str,
+    beside: DataFrame | None = None,
+) -> DataFrame:
+    """``applyInArrow`` for groups of bounded size, each with the same group of ``beside`` if given.
+
+    All shuffle partitions are used: the work is far more than the bytes suggest.
+    """
+    _prefer_small_batches(rows.sparkSession)
+    schema = arrow_schema(columns)
+
+    def typed(*tables: pa.Table) -> pa.Table:
+        _share_numpys_allocator()
+        return pa.table(compute(*tables), schema=schema)
+
+    def groups(side: DataFrame) -> GroupedData:
+        return side.repartition(n_partitions(side), *keys).groupBy(*keys)
+
+    if beside is None:
+        return groups(rows).applyInArrow(lambda table: typed(table), columns)
+    return groups(rows).cogroup(groups(beside)).applyInArrow(lambda a, b: typed(a, b), columns)
+
+
 def _prefer_small_batches(spark: SparkSession) -> None:
     """Bound Arrow batches unless the session does. Each is held several times outside the heap."""
     if spark.conf.get(_BATCH_SETTING, None) is None:

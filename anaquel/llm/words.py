@@ -53,7 +53,7 @@ def ascii_words(texts: pa.Array) -> Words:
     data = np.frombuffer(data.tobytes().translate(_WORD_BYTES), np.uint8)
     edges = np.flatnonzero(np.diff(data != 0, prepend=False))
     starts, ends = edges[::2], edges[1::2]
-    return Words(_hash_spans(data, starts, ends), ends - starts, np.searchsorted(starts, offsets))
+    return Words(hash_spans(data, starts, ends), ends - starts, np.searchsorted(starts, offsets))
 
 
 def folded_words(texts: pa.Array) -> Words:
@@ -77,7 +77,7 @@ def _followed_by(texts: pa.Array, ending: str) -> pa.Array:
     return pc.binary_join_element_wise(texts, *(pa.scalar(s, texts.type) for s in (ending, "")))
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hashes of ascending byte spans, as differences of one running sum."""
     hashes, powers = np.empty(len(starts), np.uint64), np.empty(0, np.uint64)
     for first in range(0, len(starts), _WORDS_AT_ONCE):

@@ -7,6 +7,7 @@ from functools import cache
 from pathlib import Path
 from random import Random
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "benchmark": "item_id long, text string",
     "labels": "doc_id long, quality int",
+    "pages": "page_id long, url string, html string",
     "embeddings": "vec_id long, embedding array<float>",
 }
 
@@ -72,6 +74,13 @@ def write_corpus(folder: Path, **rows) -> str:
     return str(folder)
 
 
+def sql_over_corpus(folder: str):
+    connection = duckdb.connect()
+    for name in TABLES:
+        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+    return connection
+
+
 def vocabulary(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
