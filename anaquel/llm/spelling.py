@@ -39,16 +39,20 @@ def letter_runs(docs: DataFrame, min_length: int = 1) -> DataFrame:
 
     Texts are read whole. Null and empty ones give no rows, and repeated rows give theirs again.
     """
-    lowered = F.translate(whole_text(), ascii_uppercase, ascii_lowercase)
-    runs = F.regexp_extract_all(lowered, F.lit(rf"[a-z\xC0-\xFF]{{{max(min_length, 1)},}}+"), 0)
+    run = F.lit(rf"[A-Za-z\xC0-\xFF]{{{max(min_length, 1)},}}+")
     # A plain explode would make Spark test for texts without runs first, searching each twice.
-    return docs.select("doc_id", F.explode_outer(runs).alias("word")).dropna(subset="word")
+    runs = F.explode_outer(F.regexp_extract_all(whole_text(), run, 0)).alias("word")
+    # translate is slow, and needed only where lower would also touch other letters.
+    lowered = F.when(F.octet_length("word") == F.length("word"), F.lower("word"))
+    lowered = lowered.otherwise(F.translate("word", ascii_uppercase, ascii_lowercase))
+    return docs.select("doc_id", runs).dropna(subset="word").withColumn("word", lowered)
 
 
 def word_counts(occurrences: DataFrame, min_length: int = 5, min_count: int = 3) -> DataFrame:
     """The (word, n) of each value of ``word`` that is long and frequent enough; never of null."""
-    long_enough = occurrences.where(F.length("word") >= min_length)
-    return long_enough.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
+    # A filter before the count would be pushed into whatever computes the word, and repeat it.
+    n = F.count_if(F.length("word") >= min_length).alias("n")
+    return occurrences.groupBy("word").agg(n).where(F.col("n") >= max(min_count, 1))
 
 
 def group_variants(
