@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -21,8 +22,10 @@ from anaquel.plans import (
     locations,
     migration,
     names,
+    replay,
     requests,
     search,
+    snapshots,
     steps,
     upkeep,
 )
@@ -38,8 +41,10 @@ _MODULES = (
     catalog,
     requests,
     assets,
+    snapshots,
     integrity,
     changes,
+    replay,
     audit,
     items,
     locations,
@@ -114,4 +119,4 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def _pairs(text: str) -> dict[str, str]:
-    return dict(pair.split("=") for pair in text.split(","))
+    return dict(pair.split("=") for pair in re.split(",(?=[^,]*=)", text))

@@ -6,6 +6,7 @@ from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from anaquel.hierarchy import LEVELS
 from anaquel.schemas import MEMBER
@@ -68,6 +69,16 @@ def member_json(side: Side) -> Column:
     return F.coalesce(*by_level)
 
 
+def json_member(json: str) -> Column:
+    """The member that :func:`member_json` wrote into a column, as a struct of all member fields."""
+    by_level = []
+    for level in LEVELS:
+        own = [StructField(level.columns.get(f.name, f"no_{f.name}"), f.dataType) for f in MEMBER]
+        is_level = F.expr(f"table_name = '{level.table}'")
+        by_level.append(F.when(is_level, F.from_json(json, StructType(own)).cast(MEMBER)))
+    return F.coalesce(*by_level)
+
+
 def json_integer(json: Column | str, key: str) -> Column:
     """The integer that a JSON object holds under ``key``; null if it holds none."""
     return F.get_json_object(json, f"$['{key}']").try_cast("long")

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anaquel.functions.changes import acting_user, is_deactivation, member_json, record_id
+from anaquel.functions.changes import (
+    acting_user,
+    is_deactivation,
+    json_member,
+    member_json,
+    record_id,
+)
 from anaquel.hierarchy import LEVELS
 from anaquel.operators.numbering import number_rows
 from anaquel.schemas import MEMBER
@@ -42,6 +48,14 @@ def numbered_audit_rows(changes: DataFrame, *keep: str, start: int = 1) -> DataF
     return audit_rows(numbered, *keep, "audit_id").selectExpr("audit_id", "* EXCEPT (audit_id)")
 
 
+def undoing_changes(log: DataFrame) -> DataFrame:
+    """The feed that takes audit rows back: last row first, each with its two sides swapped."""
+    opposite = "CASE op WHEN 'INSERT' THEN 'DELETE' WHEN 'DELETE' THEN 'INSERT' ELSE op END AS op"
+    sides = {"old": json_member("new_values"), "new": json_member("old_values")}
+    fields = (f"{side}.{name} AS {side}_{name}" for side in sides for name in MEMBER.names)
+    return log.withColumns(sides).selectExpr("-audit_id AS seq", "table_name", opposite, *fields)
+
+
 def field_changes(changes: DataFrame) -> DataFrame:
     """One row per UPDATE and field that it really changed, with both values as text."""
     pairs = ", ".join(f"'{n}', string(old_{n}), string(new_{n})" for n in MEMBER.names)

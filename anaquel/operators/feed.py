@@ -64,6 +64,18 @@ def apply_touches(members: DataFrame, last: DataFrame) -> DataFrame:
     return stack([members.join(last, MEMBER_KEY, "left_anti"), written])
 
 
+def net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One unstamped feed row per id in either set of members; its op is null if nothing differs."""
+    old, new = (
+        members.select(*MEMBER_KEY, F.struct(*MEMBER.names).alias(side))
+        for side, members in (("old", before), ("new", after))
+    )
+    op = """CASE WHEN old IS NULL THEN 'INSERT' WHEN new IS NULL THEN 'DELETE'
+                 WHEN old <> new THEN 'UPDATE' END AS op"""
+    fields = (f"{side}.{name} AS {side}_{name}" for side in ("old", "new") for name in MEMBER.names)
+    return old.join(new, MEMBER_KEY, "full").selectExpr("table_name", op, *fields)
+
+
 def with_origins(members: DataFrame, changes: DataFrame) -> DataFrame:
     """Add to the members that the changes leave their stored_id, null if they were inserted.
 

@@ -16,6 +16,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backquotes."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def project(rows: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Only the mapped columns, in the mapping's order and under their new names."""
     return rows.select(*mapping).toDF(*mapping.values())

@@ -16,15 +16,16 @@ full, from the finished history of the level above:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anaquel.functions.changes import STAMP, is_deactivation, member_row, stamp
 from anaquel.hierarchy import FAMILY, LEVELS
-from anaquel.operators.feed import with_prior_rows
+from anaquel.operators.feed import MEMBER_KEY, with_prior_rows
 from anaquel.operators.graph import follow_links
-from anaquel.operators.joins import keep_matching, lookup
+from anaquel.operators.joins import drop_matching, keep_matching, lookup
 from anaquel.operators.key_changes import refused_changes
 from anaquel.operators.rows import stack
 from anaquel.operators.timeline import Timeline, as_of, first_after, last_before, sum_before
@@ -33,6 +34,7 @@ from anaquel.scratch import pin, pin_table
 
 _NEW = [f"new_{name}" for name in MEMBER.names]
 _ATTEMPT = [*STAMP, "table_name", "op", "old_id", *_NEW]
+_LINK = [*MEMBER_KEY, "parent_id"]
 _END_OF_FEED = 2**63 - 1
 
 
@@ -52,15 +54,18 @@ class _Parents:
     acts: DataFrame
 
 
-def replay(members: DataFrame, changes: DataFrame) -> Replay:
-    """Work out which changes are refused and everything that the others bring about."""
+def replay(members: DataFrame, changes: DataFrame, unlinked: DataFrame | None = None) -> Replay:
+    """Work out which changes are refused and everything that the others bring about.
+
+    To go on from an earlier replay, pass what :func:`still_unlinked` gave for it.
+    """
     attempts = changes.withColumn("new", member_row("new")).selectExpr(
         *STAMP, "table_name", "op", "old_id", *(f"new.{n} AS new_{n}" for n in MEMBER.names)
     )
     applied, refused, parents = [], [], None
     for level in LEVELS:
         stored = level.only(members)
-        rows = _tied_to_parents(stored, level.only(attempts).distinct(), parents)
+        rows = _tied_to_parents(stored, level.only(attempts).distinct(), parents, unlinked)
         refusals = _refusals(rows)
         rows = lookup(rows, refusals, "seq", "left_anti")
         happened = rows.where("seq IS NOT NULL").selectExpr(*_ATTEMPT, "false AS cascaded")
@@ -82,14 +87,33 @@ def first_deactivations(applied: DataFrame) -> DataFrame:
     return by_member.agg(F.min(stamp()).alias("cause"))
 
 
-def _tied_to_parents(stored: DataFrame, attempts: DataFrame, parents: _Parents | None) -> DataFrame:
+def still_unlinked(members: DataFrame, applied: DataFrame, unlinked: DataFrame | None) -> DataFrame:
+    """The members that had no parent before a replay, and that it has not written.
+
+    A new member may have taken their parent's id, so the tables alone no longer show who they are.
+    """
+    children = " ".join(f"WHEN '{a.table}' THEN '{b.table}'" for a, b in pairwise(LEVELS))
+    parents = members.selectExpr(f"CASE table_name {children} END AS table_name", "id AS parent_id")
+    linking = members.where("parent_id IS NOT NULL").select(*_LINK)
+    orphans = drop_matching(linking, parents, ["table_name", "parent_id"])
+    orphans = orphans if unlinked is None else orphans.unionByName(unlinked).distinct()
+    return drop_matching(orphans, applied.selectExpr("table_name", "old_id AS id"), MEMBER_KEY)
+
+
+def _tied_to_parents(
+    stored: DataFrame, attempts: DataFrame, parents: _Parents | None, unlinked: DataFrame | None
+) -> DataFrame:
     """Stored rows (null seq) and attempts, with their ``parent`` and any evident ``fault``."""
-    as_written = stored.selectExpr("table_name", *(f"{n} AS new_{n}" for n in MEMBER.names))
-    rows = stack([attempts, as_written])
+    link = "parent_id AS link"
+    if parents and unlinked is not None:
+        stored = lookup(stored, unlinked.withColumn("is_unlinked", F.lit(True)), _LINK)
+        link = "IF(is_unlinked, NULL, parent_id) AS link"
+    as_written = stored.selectExpr("table_name", link, *(f"{n} AS new_{n}" for n in MEMBER.names))
+    rows = stack([attempts.withColumn("link", F.col("new_parent_id")), as_written])
     expires, is_orphan = "CAST(NULL AS bigint)", "false"
     if parents:
-        holders = parents.holders.withColumnRenamed("id", "new_parent_id")
-        rows = as_of(rows, holders, "new_parent_id", "seq", parent=last_before(F.col("holder")))
+        holders = parents.holders.withColumnRenamed("id", "link")
+        rows = as_of(rows, holders, "link", "seq", parent=last_before(F.col("holder")))
         expires, is_orphan = "parent.ends", "new_parent_id IS NOT NULL AND parent.life IS NULL"
     fault = f"""CASE WHEN op <> 'INSERT' AND old_id IS NULL THEN 'null_id'
                      WHEN op <> 'DELETE' AND new_id IS NULL THEN 'null_id'

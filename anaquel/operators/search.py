@@ -75,16 +75,32 @@ def search_all_terms(searches: DataFrame, text: str, families: DataFrame) -> Dat
             F.expr("count(*) AS n_families"), F.expr("min(family_id) AS document")
         )
     )
-    texts = fan_out(searches.select(text).dropna().distinct(), text)
-    numbered = texts.withColumn("no", F.monotonically_increasing_id())
-    asked = pin_table(numbered.withColumn("terms", lexemes(text)))
+    asked = pin_table(distinct_searches(searches, text).withColumn("terms", lexemes(text)))
     ordered = pin(_rarest_first(asked, documents))
-    answers = _answers(ordered.select("wanted").distinct(), documents)
+    answers = (
+        _arrivals(ordered.select("wanted").distinct(), documents)
+        .groupBy("wanted")
+        .agg(F.expr("sum(n_families) AS n_families"), F.expr("min(document) AS first_family_id"))
+    )
     return asked.join(lookup(ordered, answers, "wanted", "inner"), "no", "left").selectExpr(
         text, "size(terms) AS n_terms", "coalesce(n_families, 0) AS n_families", "first_family_id"
     )
 
 
+def distinct_searches(searches: DataFrame, text: str) -> DataFrame:
+    """Each non-null ``text`` once, with a number ``no`` that holds once the rows are pinned."""
+    texts = fan_out(searches.select(text).dropna().distinct(), text)
+    return texts.withColumn("no", F.monotonically_increasing_id())
+
+
+def holders_of_all_terms(asked: DataFrame, families: DataFrame) -> DataFrame:
+    """Each row of ``families`` with the ``no`` of every search whose terms it has all ``held``."""
+    documents = pin_table(families.groupBy("held").agg(F.expr("min(family_id) AS document")))
+    ordered = pin(_rarest_first(asked, documents))
+    arrivals = _arrivals(ordered.select("wanted").distinct(), documents).select("wanted", "held")
+    return fan_out(arrivals.join(ordered, "wanted"), "no").join(families, "held").drop("wanted")
+
+
 def _rarest_first(asked: DataFrame, documents: DataFrame) -> DataFrame:
     """Each search's terms as ``wanted``, leaving out searches with a term that nothing holds."""
     frequencies = documents.selectExpr("explode(held) AS term").groupBy("term").count()
@@ -97,12 +113,12 @@ def _rarest_first(asked: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def _answers(searches: DataFrame, documents: DataFrame) -> DataFrame:
-    """For the searches that some document satisfies: wanted, n_families and first_family_id.
+def _arrivals(searches: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each document with every ``wanted`` list of terms that it satisfies.
 
     The searches form a trie of their terms, and each pass takes the documents one fork further
-    down every branch whose terms they hold. Those that reach the end of a search are counted there,
-    so no search is ever paired with a document.
+    down every branch whose terms they hold. Only those that reach the end of a search are ever
+    paired with it.
     """
     root = F.expr("CAST(array() AS array<string>)")
     searches, visits = searches.withColumn("run", root), documents.withColumn("run", root)
@@ -121,11 +137,7 @@ def _answers(searches: DataFrame, documents: DataFrame) -> DataFrame:
         )
         arrivals.append(visits.where("ends"))
         searches, visits = searches.where("run <> wanted"), visits.where("goes_on")
-    return (
-        stack(arrivals)
-        .groupBy(F.col("run").alias("wanted"))
-        .agg(F.expr("sum(n_families) AS n_families"), F.expr("min(document) AS first_family_id"))
-    )
+    return stack(arrivals).withColumnRenamed("run", "wanted")
 
 
 def _one_fork_deeper(searches: DataFrame) -> DataFrame:

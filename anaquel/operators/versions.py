@@ -8,15 +8,17 @@ together and one can end before it starts; that is what happened, and it is not
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anaquel.operators.joins import drop_matching, lookup
+from anaquel.operators.interval_join import covering
+from anaquel.operators.joins import drop_matching, keep_matching, lookup
 from anaquel.operators.rows import first_per_key, latest_first, nulls_last, stack, with_defaults
 from anaquel.operators.timeline import Timeline, first_after
 from anaquel.schemas import LOCATION
-from anaquel.scratch import pin_measured
+from anaquel.scratch import pin_measured, pin_table
 
 KEY = "location_id"
 TRACKED = tuple(LOCATION.names)
@@ -108,3 +110,51 @@ def current_locations(history: DataFrame, changes: DataFrame) -> DataFrame:
         still_open, KEY, [latest_first("valid_from"), *nulls_last(*_CURRENT_COLUMNS)]
     )
     return stack([changed, newest.join(changes.select(KEY).distinct(), KEY, "left_anti")])
+
+
+def backdated_conflicts(history: DataFrame, changes: DataFrame, grace: timedelta) -> DataFrame:
+    """For each change dated more than ``grace`` back, what the history then held for that moment.
+
+    A change meets the versions closed before it as they ended, and those still open without an end.
+    The latter are exactly the ones that are closed by the same change as its own version, or by
+    itself. So a version is looked for as closed and as open, each among all and under its owner.
+    """
+    is_backdated = F.col("changed_at") - F.col("modified_at") > F.lit(grace)
+    backdated = changes.where(F.expr("op IN ('INSERT', 'UPDATE')") & is_backdated)
+    versions = revise_history(*(keep_matching(rows, backdated, KEY) for rows in (history, changes)))
+    times = "valid_from", "valid_to", "closes_at"
+    versions = pin_table(versions.select(KEY, "seq", "owner_id", "closed_by", *times))
+    asking = keep_matching(versions, backdated, "seq")
+
+    point, closer = ("valid_from AS at", "seq"), "IF(closes_at IS NULL, closed_by, seq)"
+    points = stack(_in_lanes(asking, until, *point) for until in (None, closer))
+    version = "valid_from AS start", "struct(valid_from, seq, ~owner_id AS not_owner) AS value"
+    closed = versions.where("valid_to IS NOT NULL")
+    closed = _in_lanes(closed, None, *version, "valid_to AS end", "coalesce(closed_by, seq) AS since")
+    still_open = versions.where("valid_to IS NULL OR closed_by IS NOT NULL")
+    still_open = _in_lanes(still_open, "closed_by", *version, "seq AS since")
+    covered = covering(points, stack([closed, still_open]), [KEY, "lane"])
+    totals = covered.groupBy("seq").agg(
+        F.expr("sum(IF(lane.by_owner, 0, n_covering)) AS n_valid"),
+        F.expr("sum(IF(lane.by_owner, -n_covering, n_covering)) AS n_other_owner"),
+        F.expr("max(greatest) AS recorded"),
+    )
+    return asking.join(totals, "seq").selectExpr(
+        "seq",
+        KEY,
+        "valid_from AS modified_at",
+        "owner_id",
+        "n_valid",
+        "n_other_owner",
+        "recorded.seq AS recorded_seq",
+        "recorded.valid_from AS recorded_from",
+        "~recorded.not_owner AS recorded_owner_id",
+    )
+
+
+def _in_lanes(rows: DataFrame, open_until: str | None, *columns: str) -> DataFrame:
+    """Each row in two lanes, of all and of its owner: closed ones, or those open until a seq."""
+    phase = f"{open_until is not None} AS is_open, bigint({open_until or 'NULL'}) AS until"
+    lane = f"struct({phase}, by_owner AS by_owner, IF(by_owner, owner_id, NULL) AS owner_id)"
+    lanes = f"explode(transform(array(false, true), by_owner -> {lane})) AS lane"
+    return rows.selectExpr(KEY, lanes, *columns)

@@ -1,14 +1,20 @@
-"""The record of who changed the hierarchy, and how."""
+"""The record of who changed the hierarchy or any other table, and how."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from anaquel.hierarchy import as_members
-from anaquel.operators import audit, feed
+from anaquel.operators import audit, feed, row_audit, sessions
+from anaquel.operators.classification import classify
 from anaquel.operators.joins import lookup
 from anaquel.operators.numbering import number_rows
+from anaquel.operators.rows import stack
 from anaquel.scratch import pin_measured
+from anaquel.session import side_by_side
 from anaquel.sources.tables import Tables
 from anaquel.store import Output, Store, Upsert
 
@@ -39,12 +45,85 @@ def audit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.activity(Tables(spark, data_dir)["hierarchy_changes"])
 
 
+def edit_sessions(
+    spark: SparkSession, data_dir: str, gap_minutes: int = sessions.GAP_MINUTES
+) -> DataFrame:
+    """Group each user's changes of the hierarchy into sessions; a longer pause starts a new one."""
+    singles = sessions.as_sessions(Tables(spark, data_dir)["hierarchy_changes"]).distinct()
+    return sessions.merge_sessions(singles, timedelta(minutes=gap_minutes))
+
+
 def audit_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect lost changes: those whose old row is not what the change before them left."""
     tables = Tables(spark, data_dir)
     return feed.chain_breaks(as_members(tables), tables["hierarchy_changes"])
 
 
+def audit_table(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    table: str,
+    key: str,
+    changes: str | None = None,
+) -> DataFrame:
+    """Log the changes of any table with their whole rows, given only its name and key column.
+
+    They are read from the table ``changes``, by default "<table>_changes": seq, op, and either the
+    table's columns or the structs old_row and new_row. Adds those not logged yet to row_audit,
+    which all tables share, and returns it. Faulty changes are kept in unloggable_rows.
+    """
+    tables = Tables(spark, data_dir)
+    arrived = row_audit.entries(tables.stored(changes or f"{table}_changes"), table, key)
+    return _extend_row_audit(tables.output(out_dir), arrived)
+
+
+def audit_any_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, changes_dir: str | None = None
+) -> DataFrame:
+    """Log the changes of locations and the reclassification of items, as audit_table does."""
+    tables = Tables(spark, data_dir, changes_dir)
+    items = tables.stored("item_master").where("item_code IS NOT NULL")
+    items = items.select("item_code", F.struct("*").alias("old_row"))
+    reclassified = classify(items, tables["item_family"]).select(
+        F.lit(0).alias("seq"),
+        F.lit("UPDATE").alias("op"),
+        "old_row",
+        F.col("old_row").withField("family_id", F.col("family_id")).alias("new_row"),
+    )
+    arrived = [_location_entries(tables), row_audit.entries(reclassified, "item_master", "item_id")]
+    log = _extend_row_audit(tables.output(out_dir), *arrived)
+    return log.select(*row_audit.ENTRY_KEY, "op", "old_values", "new_values", "changed_fields")
+
+
+def location_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break the updates of locations down into the fields that changed, whichever the feed has."""
+    log = row_audit.log_additions(_location_entries(Tables(spark, data_dir)))
+    return row_audit.field_changes(log).selectExpr(
+        "record_id AS location_id", "seq", "field_name", "old_value", "new_value"
+    )
+
+
+def _location_entries(tables: Tables) -> DataFrame:
+    return row_audit.entries(tables.stored("location_changes"), "location", "location_id")
+
+
+def _extend_row_audit(store: Store, *arrived: DataFrame) -> DataFrame:
+    log, faulty = None, [entries.where("fault IS NOT NULL") for entries in arrived]
+    if "row_audit" in store:
+        log, faulty = store.read("row_audit"), [store.read("unloggable_rows"), *faulty]
+    additions = side_by_side(store.spark, lambda rows: row_audit.log_additions(rows, log), arrived)
+    change = [*row_audit.ENTRY_KEY, "op", "old_values", "new_values"]
+    store.publish(
+        {
+            "row_audit": Upsert(stack(additions), row_audit.ENTRY_KEY),
+            "unloggable_rows": stack(faulty).dropDuplicates(change),
+        }
+    )
+    return store.read("row_audit")
+
+
 def _extension(store: Store, changes: DataFrame) -> Output:
     """The unlogged changes and any logged rows that follow the first of them, numbered in place."""
     logged = store.read("audit_log")

@@ -1,4 +1,4 @@
-"""What the hierarchy's change feed does to the stored tables, rule by rule or all at once.
+"""What the hierarchy's change feed does to the stored tables, one rule at a time.
 
 The feed is taken to hold the changes made since the tables were stored. It is read from
 ``changes_dir`` if one is given. Stored columns that no change sets are kept, and search vectors are
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from anaquel.hierarchy import LEVELS, MEMBER_LISTING, as_members
-from anaquel.operators import cascade, feed, key_changes, rules
+from anaquel.operators import cascade, feed, key_changes
 from anaquel.operators.audit import numbered_audit_rows
 from anaquel.operators.joins import lookup
 from anaquel.operators.snapshots import as_snapshots
@@ -135,27 +135,3 @@ def cascade_rekey(
     return traced.selectExpr(
         "table_name", "id AS former_id", "final_id AS record_id", "final_parent_id AS parent_id"
     )
-
-
-def hierarchy_trigger_replay(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, changes_dir: str | None = None
-) -> DataFrame:
-    """Apply the whole feed with key checks, all three cascades and item annulment acting together.
-
-    Publishes the three levels (families with search vectors), item_master, refused_changes, and
-    replay_audit, the log of all that happened directly or by cascade. Returns that log.
-    """
-    tables = Tables(spark, data_dir, changes_dir)
-    members, store = as_members(tables), tables.output(out_dir)
-    outcome = rules.replay(members, tables["hierarchy_changes"])
-    final = feed.apply_changes(members, outcome.applied)
-    causes = rules.first_deactivations(outcome.applied)
-    store.publish(
-        {
-            **as_snapshots(final, tables.stored, outcome.applied, indexed=True),
-            "item_master": cascade.annul_items(tables.stored("item_master"), causes),
-            "refused_changes": outcome.refused,
-            "replay_audit": numbered_audit_rows(outcome.applied, "cascaded"),
-        }
-    )
-    return store.read("replay_audit")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +60,19 @@ def location_history_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.soundness(Tables(spark, data_dir)["location_history"])
 
 
+def backdated_change_conflicts(
+    spark: SparkSession, data_dir: str, changes_dir: str | None = None, grace_hours: float = 24.0
+) -> DataFrame:
+    """For every backdated change, what the history already held for the moment that it claims.
+
+    Run it on the history as it stands before the feed is applied. It counts the versions that were
+    valid then, and those with another owner, and shows the one that had started last.
+    """
+    tables = Tables(spark, data_dir, changes_dir)
+    history, changes = tables.stored("location_history"), tables["location_changes"]
+    return versions.backdated_conflicts(history, changes, timedelta(hours=grace_hours))
+
+
 def approx_version_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long location versions last, per site."""
     return estimates.lifetime_quantiles(Tables(spark, data_dir)["location_history"], "site_id")

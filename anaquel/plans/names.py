@@ -1,11 +1,12 @@
-"""What item names can tell a cataloguer: duplicates, likely classes and missing families."""
+"""What names can tell a cataloguer: duplicates, misspellings, likely classes, missing families."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from anaquel.functions import text
-from anaquel.operators import class_model, items, proposals
+from anaquel.hierarchy import as_members
+from anaquel.operators import class_model, items, proposals, similarity
 from anaquel.operators.rows import spread
 from anaquel.scratch import pin, pin_table
 from anaquel.sources.tables import Tables
@@ -18,6 +19,15 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir)["item_master"].select("item_id", clean_name)
 
 
+def suggest_parents(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
+    """Suggest the stored group, class or family meant by each catalog name that matches none.
+
+    Names are similar by the share of their cleaned trigrams that both have.
+    """
+    tables = Tables(spark, data_dir)
+    return similarity.suggest_members(tables["catalog_rows"], as_members(tables), threshold)
+
+
 def duplicate_item_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items of one family whose names differ only in spelling, and the most used of each set."""
     tables = Tables(spark, data_dir)

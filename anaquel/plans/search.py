@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from anaquel.hierarchy import FAMILY
-from anaquel.operators import search
+from anaquel.operators import phrase_search, ranking, search
 from anaquel.operators.joins import lookup, update_from
 from anaquel.operators.rows import stack
 from anaquel.scratch import pin
@@ -57,9 +57,10 @@ def inverted_index(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Publishes postings, sorted so that a lookup by lexeme skips nearly all of its files.
     """
     tables = Tables(spark, data_dir)
-    store = tables.output(out_dir)
+    store, origin = tables.output(out_dir), [tables.edition("item_family")]
     entries = pin(search.postings(search.with_search_vectors(tables["item_family"])))
-    store.publish({"postings": search.with_family_counts(entries).orderBy("lexeme", "family_id")})
+    postings = search.with_family_counts(entries).orderBy("lexeme", "family_id")
+    store.publish({"postings": postings}, progress={"postings_origin": origin})
     return store.read("postings")
 
 
@@ -67,3 +68,27 @@ def family_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the families with every request description, for those that hold all its terms."""
     tables = Tables(spark, data_dir)
     return search.search_all_terms(tables["request_rows"], "description", tables["item_family"])
+
+
+def family_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where each request description stands in a family as a phrase, and how close its terms do.
+
+    Reads the postings that inverted_index published, unless the families have changed since.
+    """
+    tables = Tables(spark, data_dir)
+    return phrase_search.search_phrases(tables["request_rows"], "description", _postings(tables))
+
+
+def family_ranked_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Rank the ``k`` most relevant families for every request description, by BM25.
+
+    Reads the postings that inverted_index published, unless the families have changed since.
+    """
+    tables = Tables(spark, data_dir)
+    requests, n_families = tables["request_rows"], tables["item_family"].count()
+    return ranking.search_ranked(requests, "description", _postings(tables), n_families, k)
+
+
+def _postings(tables: Tables) -> DataFrame:
+    published = tables.derived("postings", [tables.edition("item_family")])
+    return inverted_index(tables.spark, tables.location) if published is None else published

@@ -66,6 +66,11 @@ class Tables:
         digest = "hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))"
         return listing.load(holder._path(name)).selectExpr(digest).first()[0]
 
+    def derived(self, name: str, origin: list) -> DataFrame | None:
+        """A published table, if ``origin`` is what its job noted as ``<name>_origin``."""
+        store = self._holder(name)._store
+        return store.read(name) if store.progress.get(f"{name}_origin") == origin else None
+
     def output(self, out_dir: str | None) -> Store:
         """Open the store for results computed from these tables; it may be their own folder."""
         store = Store(self.spark, out_dir or new_output_dir(self.spark))
@@ -110,7 +115,7 @@ class Tables:
             return self._store.read(name).to(schema) if schema else self._store.read(name)
         if name == "source_files" and self._landing_folder():
             return read_files(self.spark, self._path(name))
-        return self.spark.read.load(self._path(name), "parquet", schema)
+        return self.spark.read.load(self._path(name), "parquet", schema, mergeSchema=True)
 
     def _lineage(self) -> list[str]:
         base = self._store.base

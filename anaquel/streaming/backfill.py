@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from anaquel.hierarchy import LEVELS
 from anaquel.operators.assets import UNIQUE_KEY
 from anaquel.operators.rows import stack
+from anaquel.operators.sessions import GAP_MINUTES, as_sessions, merge_sessions
 from anaquel.sources.landing import watch_table
 from anaquel.sources.tables import Tables
 from anaquel.store import Store
-from anaquel.streaming import assets, deliveries, hierarchy, locations
+from anaquel.streaming import assets, deliveries, hierarchy, locations, sessions
 
 N_BATCHES = 3
 
@@ -70,6 +72,46 @@ def stream_search_index(
     return store.read("live_postings")
 
 
+def stream_edit_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    n_batches: int = N_BATCHES,
+    gap_minutes: int = GAP_MINUTES,
+) -> DataFrame:
+    """Stream the hierarchy's changes, in seq order, into each user's editing sessions."""
+    tables = Tables(spark, data_dir)
+    store = tables.output(out_dir)
+    feed = _Feed(tables["hierarchy_changes"], "seq", n_batches)
+    feed.run(sessions.start_edit_sessions, timedelta(minutes=gap_minutes), store=store)
+    return store.read("edit_sessions")
+
+
+def stream_closed_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    n_batches: int = N_BATCHES,
+    gap_minutes: int = GAP_MINUTES,
+    delay_hours: float = 24.0,
+) -> DataFrame:
+    """Stream the hierarchy's changes into sessions that a watermark closes, and account for all.
+
+    Returns the true sessions with n_closed, their changes that lie in a closed session, and a state:
+    'closed' if that is all of them, 'open' while the watermark has not passed, and otherwise 'late'.
+    """
+    tables = Tables(spark, data_dir)
+    changes, store = tables["hierarchy_changes"], tables.output(out_dir)
+    gap, delay = timedelta(minutes=gap_minutes), timedelta(hours=delay_hours)
+    _Feed(changes, "seq", n_batches).run(sessions.start_closed_sessions, gap, delay, store=store)
+    closed = store.read("closed_sessions").selectExpr("actor", "session_start", "n_changes AS n_closed")
+    merged = merge_sessions(stack([as_sessions(changes).distinct(), closed]), gap).fillna(0)
+    (latest,) = changes.selectExpr("string(max(changed_at))").first()
+    is_open = F.lit(latest).cast("timestamp_ntz") - F.col("session_end") < F.lit(gap + delay)
+    state = F.when(F.expr("n_closed = n_changes"), "closed").when(is_open, "open").otherwise("late")
+    return merged.withColumn("state", state)
+
+
 def stream_scd2(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:

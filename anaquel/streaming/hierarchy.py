@@ -33,7 +33,7 @@ def start_audit_log(changes: DataFrame, store: Store, **trigger) -> StreamingQue
         unlogged = batch.distinct()
         if "streamed_audit" in store:
             logged = store.read("streamed_audit").select(F.col("audit_id").alias("seq"))
-            unlogged = unlogged.join(logged.where(_near_seqs(batch)), "seq", "left_anti")
+            unlogged = unlogged.join(logged.where(near_seqs(batch)), "seq", "left_anti")
         return {"streamed_audit": Append(audit_rows(unlogged).withColumnRenamed("seq", "audit_id"))}
 
     return publish_batches(changes, store, "audit_log", outputs_of, trigger)
@@ -76,7 +76,7 @@ def start_cascade(
     return publish_batches(changes, store, "cascade", outputs_of, trigger)
 
 
-def _near_seqs(batch: DataFrame) -> str:
+def near_seqs(batch: DataFrame) -> str:
     """SQL for a few ranges that hold all seqs of a batch, so that a late row widens none."""
     stretches = batch.groupBy(F.expr(f"seq DIV {_SEQS_PER_RANGE}")).agg(F.min("seq"), F.max("seq"))
     ranges = [row[1:] for row in stretches.limit(MAX_ALTERNATIVES + 1).collect()]

@@ -1,7 +1,7 @@
 """Publishes each micro-batch of a stream to a store exactly once.
 
-What a stream must remember is kept in its published tables rather than in Spark's state store. No
-key may ever be forgotten, so state would only duplicate those tables, and a stateful query runs
+What a stream must remember for ever is kept in its published tables rather than in Spark's state
+store. State that may never expire would only duplicate those tables, and a stateful query runs
 without the adaptive execution that splits hot keys in its joins. The large tables are laid out by
 the key that batches look up, so a small batch reads only its own buckets of them.
 """
@@ -37,6 +37,9 @@ def publish_batches(
         if batch_id > store.progress.get(progress_key, -1):
             with short_lived_tables():
                 store.publish(outputs_of(batch), progress={progress_key: batch_id})
+        else:
+            # A query with state in Spark must still compute the batch, to move that state on.
+            batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.foreachBatch(apply)
     writer = writer.option("checkpointLocation", store.folder.path(checkpoint))

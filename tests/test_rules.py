@@ -7,7 +7,7 @@ import pytest
 
 from anaquel.hierarchy import LEVELS
 from anaquel.operators.cascade import ANNUL_REASON
-from anaquel.plans.changes import hierarchy_trigger_replay
+from anaquel.plans.replay import hierarchy_trigger_replay
 from anaquel.store import Store
 from tests.messy import messy_hierarchy
 from tests.support import bag, dicts, tuples, write_tables

@@ -38,4 +38,9 @@ def runs(request, spark):
 def test_job_returns_what_its_sql_does(runs, name):
     folder, results = runs
     expected = sql_over(folder).sql(spec(name))
-    assert results[name].result() == (expected.columns, bag(expected.fetchall()))
+    (columns, rows), expected_rows = results[name].result(), bag(expected.fetchall())
+    if name == "family_ranked_search":
+        # Two engines' sums of logarithms differ in the last bits.
+        rows = sorted(rows.elements())
+        expected_rows = [pytest.approx(row, rel=1e-12) for row in sorted(expected_rows.elements())]
+    assert (columns, rows) == (expected.columns, expected_rows)

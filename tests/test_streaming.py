@@ -1,5 +1,6 @@
 """Streams must give their batch result however they are cut, ordered, stopped and restarted."""
 
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -12,7 +13,7 @@ from anaquel.sources import landing
 from anaquel.sources.tables import Tables
 from anaquel.specs import spec
 from anaquel.store import Store
-from anaquel.streaming import assets, backfill, deliveries, hierarchy, locations
+from anaquel.streaming import assets, backfill, deliveries, hierarchy, locations, sessions
 from tests.support import (
     bag,
     catalog_file,
@@ -187,3 +188,52 @@ def test_files_are_picked_up_from_a_plain_folder(spark, tmp_path, out_dir):
     deliveries.start_catalog_ingest(files, store, availableNow=True).awaitTermination()
     entries = tuples(store.read("catalog_entries"), "item_code", "item_name", "file_name")
     assert entries == [("042200070001", "SILLA Nº 1", "new.csv")]
+
+
+def edit(seq: int, minute: float, actor: str = "42") -> dict:
+    when = day(1) + timedelta(minutes=minute)
+    return change(seq, "item_group", "DELETE", {"id": 2}, changed_at=when, actor=actor)
+
+
+def test_late_changes_extend_and_join_sessions_and_copies_count_once(deliver):
+    batches = [
+        [edit(5, 0), edit(6, 60), edit(7, 200), edit(8, 230.001), edit(9, 0, actor="")],
+        [edit(1, 30), edit(5, 0), edit(10, 30, actor="app")],
+        [edit(2, 170), edit(1, 30)],
+    ]
+    store = deliver("hierarchy_changes", batches, sessions.start_edit_sessions, timedelta(minutes=30))
+    assert tuples(store.read("edit_sessions"), "actor", "first_seq", "last_seq", "n_deletes") == [
+        ("42", 1, 6, 3),
+        ("42", 2, 7, 2),
+        ("42", 8, 8, 1),
+        ("app", 9, 10, 2),
+    ]
+
+
+def test_sessions_of_a_busy_user_do_not_depend_on_the_cut(deliver, tmp_path, small_slices):
+    random = Random(3)
+    feed = [edit(seq, 10 * random.randrange(300), random.choice("aaab")) for seq in range(150)]
+    folder = write_tables(tmp_path / "data", hierarchy_changes=feed + feed[:40])
+    batches = scattered(folder, "hierarchy_changes")
+    store = deliver("hierarchy_changes", batches, sessions.start_edit_sessions, timedelta(minutes=30))
+    assert_equals_spec(store.read("edit_sessions"), "edit_sessions", folder)
+
+
+def test_the_watermark_closes_each_session_once_across_restarts(deliver):
+    batches = [[edit(1, 0), edit(3, 60)], [edit(2, 30), edit(3, 60), edit(4, 500)], [edit(5, 900)]]
+    gap, delay = timedelta(minutes=30), timedelta(hours=1)
+    store = deliver("hierarchy_changes", batches, sessions.start_closed_sessions, gap, delay)
+    closed = tuples(store.read("closed_sessions"), "first_seq", "last_seq", "n_changes")
+    assert closed == [(1, 3, 3), (4, 4, 1)]
+
+
+def test_every_change_that_the_watermark_left_out_is_accounted_for(spark, tmp_path):
+    minutes = [0, 300, 2000, 2010, 10, 4000]
+    folder = write_tables(tmp_path, hierarchy_changes=[edit(*row) for row in enumerate(minutes)])
+    accounted = backfill.stream_closed_sessions(spark, folder, delay_hours=1)
+    assert tuples(accounted, "first_seq", "n_changes", "n_closed", "state") == [
+        (0, 2, 1, "late"),
+        (1, 1, 1, "closed"),
+        (2, 2, 2, "closed"),
+        (5, 1, 0, "open"),
+    ]
