@@ -59,7 +59,7 @@ FIRST_DATA_STATE = list(_STATES).index("F;\n")
 
 def steps(block: Column) -> Column:
     """For each state in which a block may begin, the state in which it then ends."""
-    data = rf"(;){_LINE_END}{_RECORDS}{_FIELDS}(?:(?<=(\n))\z)?+"
+    data = rf"(;){_LINE_END}{_RECORDS}{_FIELDS}(?:\z(?<=(\n)))?+"
     unfinished = _flags(rf"\A{_PIECES}{_TEXT}(?:(F)[^;]*+(?:{data})?+)?+(.?+).*+")
 
     def end_state(opening: Column) -> Column:

@@ -22,7 +22,7 @@ from anaquel.scratch import pin_measured, pin_table
 from anaquel.session import side_by_side
 
 # The levels from the top. Integer keys are dense as a rule, so their leaves are narrow.
-_INTEGER_SHIFTS, _HASH_SHIFTS = (36, 22, 8), (56, 44)
+_INTEGER_SHIFTS, _HASH_SHIFTS = (44, 30, 16, 8), (56, 44)
 
 # So many differing ranges go into a filter that lets the scan skip files and pages, and so many are
 # broadcast. Where a level has more, the wider ranges of the level above stand in for them.

@@ -24,6 +24,10 @@ from anaquel.store import Append, Output, Store
 
 _RUN_COUNTS = """run_month date, table_name string,
     n_rows long, n_added long, n_removed long, n_changed long"""
+_MONTHLY_OUTPUTS = (
+    *(level.table for level in LEVELS),
+    *("member_seqs", "change_audit", "location_history", "run_counts"),
+)
 
 
 @short_lived_tables()
@@ -86,37 +90,51 @@ def apply_delivery(
     tables = Tables(spark, data_dir, changes_dir)
     store, before = tables.output(out_dir), _watched(tables)
     store.publish(*_delivery_steps(tables, tables, store))
-    return row_differences(before, _watched(Tables.of(store)))
+    return _differences(before, _watched(Tables.of(store)), tables)
 
 
+@short_lived_tables()
 def monthly_change_runs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, changes_dir: str | None = None
 ) -> DataFrame:
     """Apply both feeds one calendar month at a time, each month as apply_delivery does.
 
-    Each run also adds its counts to run_counts, which is returned. A later call goes on after the
-    last month that was published, or starts again if a feed has changed since.
+    Each run also adds its counts to run_counts, which is returned. A later call, also in place, runs
+    only the months that are new. If an earlier month's rows have changed, the job's tables go back
+    to what they were before it, and the feeds must then hold all months from that one on.
     """
     tables = Tables(spark, data_dir, changes_dir)
-    store = tables.output(out_dir)
-    feeds = side_by_side(spark, tables.edition, FEEDS)
-    if store.progress.get("monthly_feeds") != feeds:
-        no_counts = spark.createDataFrame([], _RUN_COUNTS).limit(0)
-        store.publish({"run_counts": no_counts}, progress={"monthly_feeds": feeds, "month": ""})
-
-    month = F.expr("trunc(date(changed_at), 'month')")
-    dated = [pin_table(tables[name].withColumn("month", month), "month") for name in FEEDS]
-    months = stack(rows.select("month") for rows in dated).distinct().collect()
-    for day in sorted(day for (day,) in months if day.isoformat() > store.progress["month"]):
-        previous = Tables.of(store) if store.progress["month"] else tables
-        delivery = {name: rows.where(rows.month == day) for name, rows in zip(FEEDS, dated)}
+    store, month = tables.output(out_dir), F.expr("trunc(date(changed_at), 'month')")
+    feeds = {name: tables[name].withColumn("month", month) for name in FEEDS}
+    digests, runs = _month_digests(feeds), store.progress.get("monthly_runs", {})
+    changed = [day for day in digests if runs.get(day, {}).get("digest") != digests[day]]
+    if redone := [day for day in runs if changed and day >= min(changed)]:
+        version = runs[min(redone)]["version_before"]
+        runs = {day: run for day, run in runs.items() if day not in redone}
+        store.revert(_MONTHLY_OUTPUTS, version, progress={"monthly_runs": runs})
+        tables = Tables(spark, data_dir)
+    if "run_counts" not in store:
+        store.publish({"run_counts": spark.createDataFrame([], _RUN_COUNTS).limit(0)})
+
+    due = sorted(day for day in digests if changed and day >= min(changed))
+    feeds = {name: pin_table(rows.where(month.isin(due)), "month") for name, rows in feeds.items()}
+    for day in due:
+        previous = Tables.of(store) if runs else tables
+        delivery = {name: rows.where(rows.month == day) for name, rows in feeds.items()}
+        runs = runs | {day: {"digest": digests[day], "version_before": store.version}}
         with short_lived_tables():
-            counts = partial(_run_counts, day, _watched(previous))
+            counts = partial(_run_counts, date.fromisoformat(day), _watched(previous), delivery)
             steps = _delivery_steps(previous, delivery, store)
-            store.publish(*steps, counts, progress={"month": day.isoformat()})
+            store.publish(*steps, counts, progress={"monthly_runs": runs})
     return store.read("run_counts")
 
 
+def _month_digests(feeds: Mapping[str, DataFrame]) -> dict[str, int]:
+    """For each month with changes, a number that depends on all of them but not on their copies."""
+    hashed = stack(rows.selectExpr("string(month)", "xxhash64(*) AS hash") for rows in feeds.values())
+    return dict(hashed.distinct().groupBy("month").agg(F.bit_xor("hash")).collect())
+
+
 def _delivery_steps(
     previous: Tables, delivery: Mapping[str, DataFrame], store: Store
 ) -> list[dict[str, Output]]:
@@ -154,10 +172,30 @@ def _changed_hierarchy(previous: Tables, changes: DataFrame) -> dict[str, DataFr
 def _watched(tables: Tables) -> dict[str, DataFrame]:
     """The tables whose rows are counted, each with the column that identifies a row first."""
     levels = {level.table: tables[level.table] for level in LEVELS}
-    log = tables.stored("change_audit") if "change_audit" in tables else tables.spark.range(0)
+    no_log = tables.spark.range(0).toDF("audit_id")
+    log = tables.stored("change_audit") if "change_audit" in tables else no_log
     return {**levels, "audit_log": log, "location_history": tables["location_history"]}
 
 
-def _run_counts(month: date, before: Mapping[str, DataFrame], written: Store) -> dict[str, Output]:
-    counts = row_differences(before, _watched(Tables.of(written)))
+def _differences(
+    before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], delivery: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The counts of a run. Only rows under the delivery's own keys can differ, and are compared."""
+    changes, location = delivery["hierarchy_changes"], versions.KEY
+    ids = "explode(array(old_id, new_id))"
+    keys = {level.table: level.only(changes).selectExpr(f"{ids} AS {level.key}") for level in LEVELS}
+    keys["audit_log"] = changes.selectExpr("seq AS audit_id")
+    keys["location_history"] = delivery["location_changes"].select(location)
+    touched = (
+        {name: keep_matching(tables[name], wanted, wanted.columns) for name, wanted in keys.items()}
+        for tables in (before, after)
+    )
+    sizes = stack(after[name].selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows") for name in keys)
+    return sizes.join(row_differences(*touched).drop("n_rows"), "table_name")
+
+
+def _run_counts(
+    month: date, before: Mapping[str, DataFrame], delivery: Mapping[str, DataFrame], written: Store
+) -> dict[str, Output]:
+    counts = _differences(before, _watched(Tables.of(written)), delivery)
     return {"run_counts": Append(counts.select(F.lit(month).alias("run_month"), "*"))}

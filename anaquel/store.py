@@ -95,9 +95,7 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, location)
         manifests = [name for name in self.folder.names("_versions") if name.endswith(".json")]
-        self._manifest = {"version": 0, "base": None, "progress": {}, "outputs": {}}
-        if manifests:
-            self._manifest = json.loads(self.folder.read_text(f"_versions/{manifests[-1]}"))
+        self._manifest = self._manifest_of(int(manifests[-1][:8]) if manifests else 0)
         self.base = base or self._manifest["base"]
 
     @property
@@ -165,6 +163,21 @@ class Store:
         for step in steps:
             named = step(draft) if callable(step) else step
             outputs.update(side_by_side(self.spark, write, named.items()))
+        self._reveal(outputs, progress)
+
+    def revert(self, names: Sequence[str], version: int, progress: Mapping | None = None) -> None:
+        """Publish some outputs again as an earlier version had them, or not at all if it had none."""
+        earlier = self._manifest_of(version)["outputs"]
+        others = {name: entry for name, entry in self._manifest["outputs"].items() if name not in names}
+        self._reveal(others | {name: earlier[name] for name in names if name in earlier}, progress)
+
+    def _manifest_of(self, version: int) -> dict:
+        if not version:
+            return {"version": 0, "base": None, "progress": {}, "outputs": {}}
+        return json.loads(self.folder.read_text(f"_versions/{version:08d}.json"))
+
+    def _reveal(self, outputs: dict, progress: Mapping | None) -> None:
+        version = self.version + 1
         manifest = {
             "version": version,
             "base": self.base,

@@ -114,8 +114,9 @@ def test_a_repeated_delivery_changes_nothing_and_a_missed_change_is_set_aside(
 
 
 def test_a_restore_equals_replaying_up_to_the_cut_and_can_be_undone(spark, delivered, out_dir):
-    cut = min(row["seq"] for row in feed() if row["changed_at"] >= day(40))
-    earlier, final = database_after([r for r in feed() if r["seq"] < cut]), database_after(feed())
+    final, times = database_after(feed()), {row["seq"]: row["changed_at"] for row in feed()}
+    cut = min(seq for seq, *_ in final.log if times[seq] >= day(40))
+    earlier = database_after([row for row in feed() if row["seq"] < cut])
     outcomes = replay.restore_hierarchy(spark, delivered[0], out_dir, moment=str(day(40)))
     assert_holds(Store(spark, out_dir), earlier)
     expected = []

@@ -46,7 +46,7 @@ def test_nested_values_new_columns_and_repeated_keys(spark):
     ]
 
 
-@pytest.mark.parametrize("limits, n_suspect", [((64, 64), 2**9), ((0, 64), 2**9), ((0, 1), 2**14)])
+@pytest.mark.parametrize("limits, n_suspect", [((64, 64), 2**9), ((0, 64), 2**9), ((0, 1), 2**16)])
 def test_only_rows_of_differing_ranges_go_on(spark, monkeypatch, limits, n_suspect):
     for name, limit in zip(("_MAX_FILTERED", "_MAX_BROADCAST"), limits):
         monkeypatch.setattr(merkle, name, limit)

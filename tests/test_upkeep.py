@@ -11,7 +11,16 @@ from anaquel.sources.tables import Tables
 from anaquel.specs import spec
 from anaquel.store import Store
 from tests.messy import messy_tables
-from tests.support import bag, catalog_file, change, day, sql_over, tuples, write_tables
+from tests.support import (
+    bag,
+    catalog_file,
+    change,
+    day,
+    sql_over,
+    tuples,
+    write_rows,
+    write_tables,
+)
 
 
 def contents(store: Store) -> dict:
@@ -120,5 +129,20 @@ def test_deliveries_in_any_order_add_up_to_the_whole_feed(spark, tmp_path, out_d
     assert contents(Store(spark, out_dir)) == before
 
 
+def test_a_rerun_in_place_runs_only_from_the_first_new_or_changed_month(spark, tmp_path):
+    def counts_after(*days: int) -> list[tuple]:
+        feed = [change(n, "item_group", "INSERT", new={"id": n}) for n in days]
+        write_rows(tmp_path / "hierarchy_changes.parquet", "hierarchy_changes", feed)
+        runs = upkeep.monthly_change_runs(spark, folder, folder).where("table_name = 'item_group'")
+        return tuples(runs.selectExpr("month(run_month)", "n_rows", "n_added"))
+
+    folder = write_tables(tmp_path)
+    assert counts_after(5) == [(1, 1, 1)]
+    version = Store(spark, folder).version
+    assert counts_after(5, 5, 40) == [(1, 1, 1), (2, 2, 1)]
+    assert Store(spark, folder).version == version + 1
+    assert counts_after(5, 6, 40) == [(1, 2, 2), (2, 3, 1)]
+
+
 def test_without_changes_there_are_no_runs(spark, empty_dir):
     assert upkeep.monthly_change_runs(spark, empty_dir).isEmpty()
