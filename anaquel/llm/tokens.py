@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from anaquel.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
+from anaquel.llm.arrays import binary_array, flat_bytes, offsets_of, owner_at, ranges
 from anaquel.llm.tasks import SLICE_BYTES, text_slices
 
 # How much text to hand to :meth:`TokenEncoder.encode` at a time.
@@ -39,11 +40,12 @@ _KINDS = bytes(map(_kind, range(256)))
 
 
 class TokenEncoder:
-    """Gives the ids that the library gives for whole texts, without special tokens.
+    """Gives the ids that the library gives for whole texts, adding no special tokens.
 
-    The name of a special token in a text is ordinary text. A byte-level vocabulary never merges
-    across certain places, so texts are cut there and only unseen pieces go to the library. Any
-    other vocabulary is given whole texts. The default lies in the folder ``TOKENIZER_DIR`` names.
+    A byte-level vocabulary never merges across certain places, so texts are cut there and only
+    unseen pieces go to the library. It is given whole any text that spells out a special token,
+    which then gets that token's id, and all texts if the vocabulary is of another kind. The default
+    lies in the folder that ``TOKENIZER_DIR`` names.
     """
 
     def __init__(self, path: str | None = None):
@@ -53,6 +55,7 @@ class TokenEncoder:
         self._tokenizer.no_padding()
         self.n_ids = self._tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._merger = None
         if _works_like_gpt2(json.loads(self._tokenizer.to_str())):
             self._merger = Tokenizer(self._tokenizer.model)
@@ -61,9 +64,8 @@ class TokenEncoder:
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id`` if given, and the texts' offsets."""
-        # Spark already runs one task per core. The flag is lost whenever a tokenizer is pickled.
+        # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer.encode_special_tokens = True
         ids, offsets = self._encode_pieces(texts) if self._merger else self._encode_whole(texts)
         if end_id is None:
             return ids, offsets
@@ -93,6 +95,10 @@ class TokenEncoder:
     def _encode_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(texts)
         cuts = _safe_cuts(data, offsets)
+        for name in self._special:
+            if (is_whole := np.asarray(pc.match_substring_regex(texts, re.escape(name)))).any():
+                rows = owner_at(offsets[:-1], cuts)
+                cuts = np.union1d(cuts[~is_whole[rows]], offsets)
         entries = self._remember(binary_array(data, cuts))
         firsts = np.searchsorted(cuts, offsets)
         ids, counts = [np.empty(0, self.dtype)], []

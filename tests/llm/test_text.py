@@ -34,6 +34,12 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(encoder, texts):
     assert split(*encoder.encode(pa.array(texts), 7)) == [[*plain_ids(t), 7] for t in texts]
 
 
+def test_a_special_token_in_a_text_gets_its_own_id(encoder):
+    texts = ["a <|endoftext|> b", "", "plain text", "x  <|endoftext|><|endoftext|>\n", "<|endoftext"]
+    assert plain_ids(texts[0]) == [64, 220, 50256, 275]
+    assert split(*encoder.encode(pa.array(texts))) == list(map(plain_ids, texts))
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_any_vocabulary_is_encoded_right_while_the_memory_overflows(monkeypatch, name):
     monkeypatch.setattr(tokens, "_MAX_REMEMBERED_BYTES", 5000)
