@@ -86,9 +86,14 @@ def pack_examples(
     return map_batches(dealt, pack, _SEQUENCE)
 
 
-def pack_documents(docs: DataFrame, encoder: TokenEncoder) -> DataFrame:
-    """Sequences of 2,048 tokens from plain documents, which end in id 1 and may be cut anywhere."""
-    return pack_examples(docs, encoder, end_id=1, fill_gaps_from=32)
+def pack_documents(
+    docs: DataFrame, encoder: TokenEncoder, limits: Limits = Limits(segments=1024)
+) -> DataFrame:
+    """Sequences from plain documents, which end in id 1 and may be cut anywhere.
+
+    By default even texts of a single token can fill the 2,048 places of a sequence.
+    """
+    return pack_examples(docs, encoder, end_id=1, limits=limits, fill_gaps_from=32)
 
 
 def place(

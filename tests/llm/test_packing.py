@@ -9,7 +9,7 @@ from anaquel.llm import reports
 from anaquel.llm.packing import Limits, pack_examples, place
 from anaquel.llm.tokens import TokenEncoder
 from tests.llm.support import AWKWARD_TEXTS, documents, plain_ids, prose, write_corpus
-from tests.support import bag, dicts, frame
+from tests.support import bag, dicts, frame, read_table
 
 
 def test_a_sequence_draws_the_examples_that_complement_it():
@@ -28,6 +28,33 @@ def test_sequences_are_nearly_as_few_as_the_scarcest_resource_allows(limits):
     assert len(list(place(lengths, losses, limits))) < 1.08 * max(needs)
 
 
+def test_placement_equals_the_plain_heuristic_where_all_limits_bind(data_dir):
+    tokens, loss_tokens = Counter(), Counter()
+    for turn in read_table(data_dir, "conversations"):
+        exchange, n_tokens = (turn["conv_id"], turn["turn"] // 2), len(plain_ids(turn["text"])) + 1
+        tokens[exchange] += n_tokens
+        loss_tokens[exchange] += n_tokens * (turn["role"] == "assistant")
+    demands = [(tokens[exchange], 1, loss_tokens[exchange]) for exchange in tokens]
+    capacity = np.ceil(4 * np.mean(demands, axis=0)).astype(int)
+    demands = np.array([demand for demand in demands if (demand <= capacity).all()])
+    weights, waiting, expected = demands.sum(axis=0) / capacity**3, dict(enumerate(demands)), []
+    while waiting:
+        room, sequence = capacity, []
+        while fitting := [n for n in waiting if (waiting[n] <= room).all()]:
+            sequence.append(max(fitting, key=lambda n: (weights * room) @ waiting[n]))
+            room = room - waiting.pop(sequence[-1])
+        expected.append(sequence)
+    assert all(np.any([demands[sequence].sum(axis=0) == capacity for sequence in expected], axis=0))
+    plan = place(demands[:, 0], demands[:, 2], Limits(*capacity))
+    assert [[piece for piece, *_ in sequence] for sequence in plan] == expected
+
+
+def test_short_documents_fill_their_sequences(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(n, f"short text number {n}") for n in range(3000)])
+    pieces = dicts(reports.packed_pieces(spark, folder))
+    assert sum(p["length"] for p in pieces) > 0.8 * 2048 * len({p["sequence_id"] for p in pieces})
+
+
 def test_limits_that_nothing_could_meet_are_refused():
     with pytest.raises(ValueError, match="at least 1"):
         Limits(loss_tokens=0)
