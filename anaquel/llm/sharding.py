@@ -7,6 +7,8 @@ many rows there are. It yields runs of the sorted groups, in which each task loo
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,18 +33,18 @@ class Packing:
     n_shards: int
 
 
-def best_fit_decreasing(histogram: np.ndarray, capacity: int) -> Packing:
+def best_fit_decreasing(histogram: np.ndarray, capacity: int, n_full: float = math.inf) -> Packing:
     """Pack (size, number of groups) rows, largest size first, as if group by group.
 
     A group enters the shard with the least room that suffices, the lowest of several. That shard
     stays the tightest while such groups fit, so it takes them at once. A group above the capacity
-    gets a shard to itself.
+    gets a shard to itself. Shards after the first ``n_full`` hold one less than the capacity.
     """
     rooms, n_shards, rank, first_ranks, shards = None, 0, 0, [], []
     for size, n_left in map(np.ndarray.tolist, histogram):
         while n_left:
             tightest, rooms = avl.pop_ceiling(rooms, (size, 0))
-            room, shard = tightest or (capacity, n_shards)
+            room, shard = tightest or (capacity - (n_shards >= n_full), n_shards)
             n_taken = min(n_left, max(room // size, 1)) if size else n_left
             rooms = avl.insert(rooms, (room - n_taken * size, shard))
             if shards[-1:] != [shard]:
@@ -53,7 +55,11 @@ def best_fit_decreasing(histogram: np.ndarray, capacity: int) -> Packing:
 
 
 def fit_to_count(histogram: np.ndarray, n_shards: int) -> Packing:
-    """Pack with a capacity at which ``n_shards`` just suffice, so that they are nearly equal."""
+    """Pack with a capacity at which ``n_shards`` just suffice, so that they are nearly equal.
+
+    Only as many shards as must may reach it. Otherwise groups of one size would fill the first
+    shards to the brim and leave the last ones short.
+    """
     rest, n_shared = int(histogram.prod(axis=1).sum()), n_shards
     for size, n_groups in histogram[:n_shards].tolist():
         if size * n_shared > rest:
@@ -66,7 +72,12 @@ def fit_to_count(histogram: np.ndarray, n_shards: int) -> Packing:
             too_small += step
         else:
             packing = tighter
-    return packing
+
+    def suffices(n_full: int) -> bool:
+        return best_fit_decreasing(histogram, too_small + 1, n_full).n_shards <= n_shards
+
+    n_full = bisect_left(range(n_shards), True, key=suffices)
+    return packing if n_full == n_shards else best_fit_decreasing(histogram, too_small + 1, n_full)
 
 
 def assign_shards(

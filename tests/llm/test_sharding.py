@@ -52,6 +52,13 @@ def test_a_number_of_shards_is_never_exceeded(sizes, n_shards):
     assert fit_to_count(histogram(sizes), n_shards).n_shards <= n_shards
 
 
+@pytest.mark.parametrize("n_groups", [16, 17, 100, 1000])
+def test_shards_of_equal_groups_differ_by_one_group_at_most(n_groups):
+    packing = fit_to_count(histogram([100] * n_groups), 16)
+    loads = np.bincount(packing.shards, np.diff(packing.first_ranks, append=n_groups), 16)
+    assert loads.max() - loads.min() <= 1
+
+
 def test_groups_stay_whole_in_shards_of_fixed_capacity(spark):
     rows = [("a", 4), ("a", 3), ("b", 6), ("c", 2), ("c", 2), (None, 3), (None, None), ("big", 25)]
     given = frame(spark, "rank string, place long", rows).selectExpr("*", "0 AS shard", "1 AS row")
