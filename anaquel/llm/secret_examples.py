@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _BASE62 = string.ascii_letters + string.digits
 _BASE64, _URL_SAFE, _HEX = _BASE62 + "+/", _BASE62 + "-_", string.digits + "ABCDEF"
+_SYMBOLS = "!#$%&*+-?@^_~"
 
 # Prefix, alphabet and length of tokens that name their issuer.
 _ISSUED = [
@@ -40,6 +41,8 @@ _SECRET_PLACES = [
     "pwd={};",
     "DB_PASS={}",
     "passphrase: {}",
+    'password: "{}"',
+    "ADMIN_PASSWORD='{}'",
     '"auth": "{}",',
     "credentials = '{}'",
     "postgres://admin:{}@db.example.com/main",
@@ -112,7 +115,7 @@ def _random_string(random: Random) -> str:
 
 
 def _password(random: Random) -> str:
-    return _drawn(random, _BASE62, random.randint(8, 20))
+    return _drawn(random, _BASE62 + random.choice(["", _SYMBOLS]), random.randint(8, 20))
 
 
 def _harmless(random: Random) -> str:

@@ -36,6 +36,24 @@ CERTAIN = (
     Rule("hex", "[0-9a-f]{24,}"),
 )
 
+_PASSWORD = "password|passwd|passphrase|pwd"
+_NAMED = rf"""(?i)({_PASSWORD}|pass|secret|token|key|credentials?)["']? *[:=]>? *"""
+_ARMOUR = "PRIVATE KEY( BLOCK)?-----"
+
+# Its own first line says what it is. One that is cut short ends with its last line of Base64.
+PRIVATE_KEY = Rule(
+    "pem",
+    rf"-----BEGIN [A-Z0-9 ]{{0,20}}{_ARMOUR}((-?[^-])*-----END [A-Z0-9 ]{{0,20}}{_ARMOUR}"
+    r"|((\s|\\[rn]){1,20}[A-Za-z0-9+/=]{16,})+(\r?\n[A-Za-z0-9+/=]+\r?(?m:$))?)",
+)
+
+# Values with all their symbols. A certain rule may have found the beginning of one.
+WHOLE_VALUES = (
+    Rule("value", rf'''{_NAMED}"((\\.|[^"\\\n])+)"''', 2, 6),
+    Rule("value", rf"""{_NAMED}'((\\.|[^'\\\n])+)'""", 2, 6),
+    Rule("value", rf"""(?i)({_PASSWORD}) *[:=] *([^\s"';]*[^\s"';,.)])""", 2, 6),
+)
+
 POSSIBLE = (
     Rule("url", r"://[\w.%-]+:([\w.%!$*+=-]+)@", 1, 6),
     Rule("setting", rf"(?i)(key|pwd|pass|passphrase|auth|credentials?){_IS}([\w+/.=-]+)", 2, 8),

@@ -16,7 +16,14 @@ from anaquel.llm.arrays import offsets_of
 from anaquel.llm.char_cnn import CharCnn, Example
 from anaquel.llm.learning import Adam, sigmoid
 from anaquel.llm.secret_examples import starter_findings
-from anaquel.llm.secret_rules import CERTAIN, MIXES_CHARACTERS, POSSIBLE, Rule
+from anaquel.llm.secret_rules import (
+    CERTAIN,
+    MIXES_CHARACTERS,
+    POSSIBLE,
+    PRIVATE_KEY,
+    WHOLE_VALUES,
+    Rule,
+)
 from anaquel.llm.tasks import Columns, annotate, share, spare_name, training_sample, whole_text
 
 PLACEHOLDER = "<REDACTED>"
@@ -52,9 +59,9 @@ class SecretModel:
     def spans(self, texts: pa.Array) -> list[list[Span]]:
         """The secrets of each text, by start and then in the order of the rules."""
         candidates, found = _candidates(texts), [[] for _ in range(len(texts))]
-        chances = self.probabilities([_example(rule, match) for _, rule, match in candidates])
-        for (row, rule, match), chance in zip(candidates, chances):
-            if rule in CERTAIN or chance >= self.threshold:
+        chances = self.probabilities([_example(rule, match) for _, rule, match, _ in candidates])
+        for (row, rule, match, is_certain), chance in zip(candidates, chances):
+            if is_certain or chance >= self.threshold:
                 found[row].append(Span(*match.span(rule.group), rule.kind, round(chance, 4)))
         return [sorted(spans, key=lambda span: span.start) for spans in found]
 
@@ -114,8 +121,10 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Add secrets to every row, replacing a column so named. Nothing is shuffled.
 
     Each has a start and an exclusive end in code points, a kind and the model's probability. What a
-    certain rule finds is always reported, also where kinds overlap. Other candidates must overlap
-    no earlier one and reach the model's threshold. A null or empty text has no secrets.
+    certain rule finds is always reported, also where kinds overlap; so are the whole value that it
+    begins, and a private key from its first line to its last. Other candidates must reach the
+    model's threshold. Texts of any length are scanned whole, and a null or empty one has no secrets.
+    Repeated rows all stay, and no rows give no rows.
     """
     shared = share(docs.sparkSession, model)
     return annotate(docs, lambda texts: {"secrets": shared.value.spans(texts)}, _SECRETS)
@@ -126,7 +135,7 @@ def redact_secrets(
 ) -> DataFrame:
     """The same rows and columns, with each secret or run of overlapping ones replaced in the text.
 
-    A text without secrets, null included, stays exactly as it is.
+    A text without secrets, null included, stays exactly as it is. No rows give no rows.
     """
     shared, spare = share(docs.sparkSession, model), spare_name(docs, "redacted")
 
@@ -138,16 +147,20 @@ def redact_secrets(
     return redacted.withColumn("text", F.coalesce(spare, "text")).drop(spare)
 
 
-def _candidates(texts: pa.Array) -> list[tuple[int, Rule, re.Match]]:
-    found, taken = [], {}
-    for rule in CERTAIN + POSSIBLE:
+def _candidates(texts: pa.Array) -> list[tuple[int, Rule, re.Match, bool]]:
+    """Row, rule and match of each candidate, and whether it is a secret whatever the network says."""
+    found, marks = [], {}
+    for rule in (*CERTAIN, PRIVATE_KEY, *POSSIBLE, *WHOLE_VALUES):
         for row, match in rule.find(texts):
-            if row not in taken:
-                taken[row] = np.zeros(len(match.string), bool)
-            place = taken[row][slice(*match.span(rule.group))]
-            if rule in CERTAIN or MIXES_CHARACTERS.search(match[rule.group]) and not place.any():
-                found.append((row, rule, match))
-                place[:] = True
+            if row not in marks:
+                marks[row] = np.zeros((2, len(match.string)), bool)
+            taken, certain = marks[row][:, slice(*match.span(rule.group))]
+            is_certain = rule in (*CERTAIN, PRIVATE_KEY) or bool(certain[0])
+            is_new = rule in CERTAIN or not (taken.any() if rule in POSSIBLE else taken.all())
+            if is_new and (is_certain or MIXES_CHARACTERS.search(match[rule.group])):
+                found.append((row, rule, match, is_certain))
+                taken[:] = True
+                certain |= is_certain
     return found
 
 

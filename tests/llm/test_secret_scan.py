@@ -1,6 +1,7 @@
 """Every credential here is made up for the tests."""
 
 import re
+from base64 import b64encode
 from hashlib import sha256
 from random import Random
 
@@ -79,6 +80,34 @@ def test_redaction_leaves_nothing_to_find_and_all_else_alone(spark, model):
     assert scan_secrets(redacted, model).where("size(secrets) > 0").isEmpty()
 
 
+def test_whole_values_and_private_keys_leave_nothing_behind(spark, model):
+    random = Random(10)
+    lines = [b64encode(random.randbytes(n)).decode() for n in [48] * 25 + [5]]
+    key = "\n".join(["-----BEGIN RSA PRIVATE KEY-----", *lines, "-----END RSA PRIVATE KEY-----"])
+    cases = [
+        ('DB_PASSWORD="{}"', "Xk9#mQ2$vL8pZ"),
+        ('password = "{}"', "Tr0ub4dor&3xyzzy!99"),
+        ("passwd: {}, then log in", "Tr0ub4dor&3xyzzy!99"),
+        ("'secret': '{}'", r"correct horse\'s staple"),
+        ("Here it is:\n{}\nThanks", key),
+        ('{{"pem": "{}"}}', key.replace("\n", r"\n")),
+        ("{}\nand so on", key[:500]),
+    ]
+    docs = documents(spark, enumerate(place.format(secret) for place, secret in cases))
+    expected = [(n, place.format("<REDACTED>")) for n, (place, _) in enumerate(cases)]
+    assert tuples(redact_secrets(docs, model), "doc_id", "text") == expected
+
+
+def test_recall_from_text_to_spans_in_places_that_training_never_showed(model):
+    random, n_whole = Random(11), 0
+    places = ["smtp.pwd='{}'", '"dbPassword": "{}",', "'pass' => '{}',", "--password={} -v", 'SECRET="{}"']
+    for place in places * 60:
+        secret = "".join(random.choices(OPAQUE * 2 + "!#$%&*+-/:<=>?@[]^_|~", k=random.randint(12, 24)))
+        text = f"{prose(random, 6)}\n{place.format(secret)}\n{prose(random, 6)}"
+        n_whole += secret in [span for _, span in found(model, text)]
+    assert n_whole >= 0.95 * 300
+
+
 def test_the_report_equals_plain_pattern_matching(spark, tmp_path):
     names = "password|passwd|secret|token|api_?key"
     rules = [
