@@ -1,14 +1,16 @@
 """Finds benchmark items inside documents, by SimHash of sliding windows and an exact check.
 
 An item is fingerprinted in windows of nearly its own size: the largest step of a ladder that it
-fills, so that a few sizes serve all items. Every window of those sizes in every document is looked
-up in a multi-index of the items' fingerprints. Each hit aligns an item with a passage, whose
-weighted shingles are then compared. A verbatim copy has distance 0 and cannot be missed.
+fills, so that a few sizes serve all items. Windows of half that size catch copies that were cut or
+lengthened. Every window of those sizes in every document is looked up in a multi-index of the items'
+fingerprints. Each hit aligns an item with a passage, whose weighted shingles are then compared. A
+verbatim copy has distance 0 and cannot be missed. An item shorter than a shingle is one shingle,
+whose hash is its whole fingerprint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anaquel.llm.arrays import bounded_slices, find, mix, owner_at, ranges
+from anaquel.llm.arrays import bounded_slices, find, mix, owner_at, owners, ranges
 from anaquel.llm.simhash import MAX_WINDOW, HammingIndex, Votes
 from anaquel.llm.tasks import Columns, annotate, share, spare_name, text_digest, whole_text
-from anaquel.llm.words import Words, folded_words
+from anaquel.llm.words import Words, segmented_words
 from anaquel.operators.joins import lookup
 from anaquel.operators.rows import stack
 from anaquel.scratch import pin, pin_measured, pin_table
@@ -30,8 +32,8 @@ _LEAKS = "leaks array<struct<item_id long, start long, end long, similarity doub
 # Each window size is a quarter above the one before.
 _LADDER = np.unique(np.minimum(1.25 ** np.arange(26), MAX_WINDOW).astype(int))
 
-# The windows of an item that outgrows the ladder begin this many words apart.
-_LONG_ITEM_STRIDE = 32
+# Fingerprints of fewer votes lie close to too many others, so only the threshold may ask for them.
+_SMALL_WINDOW = 9
 
 _SHORT_WORD_BYTES = 4
 _SHINGLES_AT_ONCE = 1 << 19
@@ -42,13 +44,15 @@ class Overlap:
     """What counts as a copy of an item.
 
     A window must lie within ``radius`` bits of one of the item's. The passage there, ``slack``
-    words wider on each side, must hold ``threshold`` of the weight of the item's shingles.
+    words wider on each side, must hold ``threshold`` of the weight of the item's shingles. An
+    item's windows overlap by half and begin at most ``stride`` words apart; 1 indexes them all.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     radius: int = 11
     slack: int = 8
+    stride: int = 32
 
 
 def find_contamination(
@@ -59,8 +63,10 @@ def find_contamination(
     A leak is an item_id, the start and end of the passage in words from 0, and its similarity. Each
     item is listed once, in order of item_id; of equally similar passages, the first is given. Case
     and punctuation do not matter. Shingles are weighted by their IDF over the benchmark, so that a
-    shared preamble does not make one item pass for another. A text with fewer words than a shingle,
-    null included, matches nothing on either side. Repeated items count once.
+    shared preamble does not make one item pass for another. Every verbatim item with a word is
+    found, however short or long; in scripts without spaces, a word is a character. A text without
+    words, null included, matches nothing on either side. Repeated items count once, repeated
+    documents all stay, and an empty table on either side gives no leaks.
 
     The benchmark's (item_id, text) rows are broadcast about ``index_bytes`` of text at a time. If
     that is all of them, the corpus is read once and not shuffled. Each further part takes one more
@@ -94,39 +100,54 @@ class BenchmarkIndex:
         weigh: Callable[[np.ndarray], np.ndarray],
     ):
         self._item_ids, self._overlap = item_ids, overlap
-        words = folded_words(texts)
+        words = segmented_words(texts)
         self._lengths = words.counts
-        n_shingles = np.maximum(words.counts - overlap.shingle_words + 1, 0)
-        items = np.repeat(np.arange(len(texts)), n_shingles)
-        shingles = words.windows(overlap.shingle_words)[ranges(words.offsets[:-1], n_shingles)]
+        shingles, offsets = words.shingles(overlap.shingle_words)
+        items = owners(offsets)
         self._keys, firsts = np.unique(_of_item(shingles, items), return_index=True)
         weights = weigh(shingles[firsts])
         self._shares = weights / np.bincount(items[firsts], weights)[items[firsts]]
 
+        self._short, self._windows = [], []
+        for size in np.intersect1d(words.counts, np.arange(1, overlap.shingle_words + 1)).tolist():
+            short = np.flatnonzero(words.counts == size)
+            prints = words.windows(size)[words.offsets[short]]
+            self._short.append((size, HammingIndex(prints, 0), short))
+
         # The vote of an item's last word can depend on what follows it, so it is left out.
-        votes, n_votes, self._windows = _votes(words), words.counts - 1, []
-        sizes = _LADDER[owner_at(_LADDER, n_votes)] * (n_shingles > 0) * (n_votes > 0)
+        votes, n_votes = _votes(words), (words.counts - 1) * (words.counts > overlap.shingle_words)
+        partial = np.minimum(np.maximum(n_votes // 2, _SMALL_WINDOW), overlap.threshold * n_votes)
+        sizes = np.append(_LADDER, 0)[owner_at(_LADDER, np.array([n_votes, partial]))]
         for size in np.unique(sizes[sizes > 0]).tolist():
-            stride = _LONG_ITEM_STRIDE if size == MAX_WINDOW else 1
-            n_windows = ((n_votes - size) // stride + 1) * (sizes == size)
+            stride, last = max(min(overlap.stride, size // 2), 1), n_votes - size
+            n_windows = (1 - -last // stride) * (sizes == size).any(axis=0)
             items = np.repeat(np.arange(len(texts)), n_windows)
-            places = stride * ranges(np.zeros_like(n_windows), n_windows)
+            places = np.minimum(stride * ranges(np.zeros_like(n_windows), n_windows), last[items])
             prints = votes.fingerprints(size)[words.offsets[items] + places]
             self._windows.append((size, HammingIndex(prints, overlap.radius), items, places))
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the items it contains, each with its first best passage."""
-        words = folded_words(texts)
+        words = segmented_words(texts)
         shingles, candidates = words.windows(self._overlap.shingle_words), self._candidates(words)
         some = bounded_slices(self._lengths[candidates[1]], _SHINGLES_AT_ONCE)
         copies = [self._verified(words, shingles, *candidates[:, chosen]) for chosen in some]
-        copies = np.sort(np.concatenate([np.zeros(0, _MATCH), *copies]))
+        copies = np.sort(np.concatenate([np.zeros(0, _MATCH), *copies, *self._short_copies(words)]))
         best = copies[np.unique(copies["row"] << 32 | copies["item"], return_index=True)[1]]
         fields = {"start": best["start"], "end": best["end"], "similarity": 1 - best["missing"]}
         leaks = pa.record_batch({"item_id": self._item_ids.take(best["item"]), **fields})
         offsets = np.searchsorted(best["row"], np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(offsets, leaks.to_struct_array())
 
+    def _short_copies(self, words: Words) -> Iterator[np.ndarray]:
+        """The copies of the items that are a single shingle."""
+        for size, index, items in self._short:
+            for at, stored in index.search(words.windows(size)):
+                rows = owner_at(words.offsets, at)
+                starts = at - words.offsets[rows]
+                columns = [rows, items[stored], np.zeros(len(at)), starts, starts + size]
+                yield np.rec.fromarrays(columns, dtype=_MATCH)
+
     def _candidates(self, words: Words) -> np.ndarray:
         """Distinct columns of text row, item, and the word at which the item would begin there."""
         votes, found = _votes(words), [np.zeros((3, 0), int)]
@@ -164,7 +185,7 @@ class _Benchmark:
 
     def __init__(self, benchmark: DataFrame, overlap: Overlap, index_bytes: int):
         def shingled(texts: pa.Array) -> Columns:
-            shingles, offsets = folded_words(texts).shingles(overlap.shingle_words)
+            shingles, offsets = segmented_words(texts).shingles(overlap.shingle_words)
             return {"shingles": pa.ListArray.from_arrays(offsets, shingles.view(np.int64))}
 
         distinct = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()

@@ -16,6 +16,8 @@ _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 0 for b in bytes(range
 # Spaces, punctuation, symbols and controls beyond ASCII and the blocks of accented Latin letters.
 _OTHER_SEPARATORS = r"[^\x00-\x7F\xC0-\x{2BF}\pL\pM\pN]"
 
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 _BASE = 0x9E3779B97F4A7C15
 _WORDS_AT_ONCE = 1 << 13
 
@@ -66,6 +68,14 @@ def folded_words(texts: pa.Array) -> Words:
     return ascii_words(texts)
 
 
+def segmented_words(texts: pa.Array) -> Words:
+    """As :func:`folded_words`, but each character of a script without spaces is a word."""
+    # All those scripts take three bytes or more to a character.
+    if (flat_bytes(texts)[0] >= 0xE0).any():
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
+    return folded_words(texts)
+
+
 def code_points(texts: pa.Array, ending: str) -> tuple[np.ndarray, np.ndarray]:
     """The code points and offsets of the texts, each followed by ``ending``."""
     ended = _followed_by(texts, ending)

@@ -53,6 +53,34 @@ def test_copies_with_a_changed_word_are_found_and_fragments_are_not():
     assert not any(leaked_items(items, halves + shuffled))
 
 
+def test_short_items_and_those_without_spaces_are_found():
+    items = ["Who wrote Don Quixote?", "Ulaanbaatar", "谁写了《堂吉诃德》这本书？", "水", "ใครเขียน"]
+    texts = [f"请问{item}谢谢" for item in items] + ["Who wrote Don", "Quixote", "谁写了这本书"]
+    assert leaked_items(items, items + texts) == [[0], [1], [2], [3], [4]] * 2 + [[]] * 3
+
+
+@pytest.mark.parametrize("lengths", [(14, 30), (30, 120), (300, 900)])
+@pytest.mark.parametrize("change", ["cut", "lengthened", "reworded"])
+def test_recall_of_altered_items_against_comparing_shingles(change, lengths):
+    def shingles(text: str) -> set[tuple]:
+        return set(zip(*(text.split()[n:] for n in range(5))))
+
+    random = Random(23)
+    items, texts = [prose(random, random.randint(*lengths)) for _ in range(100)], []
+    for words in map(str.split, items):
+        at, n_lost = random.randrange(len(words)), (len(words) - 4) // 5
+        altered = {
+            "cut": words[at % (n_lost + 1) :][: len(words) - n_lost],
+            "lengthened": [*words[:at], prose(random, 8), *words[at:]],
+            "reworded": [edited(random, " ".join(words), max(n_lost // 5, 1))],
+        }
+        texts.append(" ".join(altered[change]))
+    pairs = enumerate(zip(map(shingles, items), map(shingles, texts)))
+    copies = {(n, n) for n, (own, held) in pairs if len(own & held) / len(own) >= 0.8}
+    found = {(n, item) for n, own in enumerate(leaked_items(items, texts)) for item in own}
+    assert len(copies) > 20 and found <= copies and len(found) >= 0.95 * len(copies)
+
+
 def test_a_preamble_that_all_items_share_weighs_little_in_every_part(spark):
     random = Random(21)
     preamble = prose(random, 60)
@@ -77,7 +105,7 @@ def test_every_verbatim_item_is_found_at_its_place(spark, index_bytes):
         end = n_before + len(item.split())
         expected.append((n, [{"item_id": n, "start": n_before, "end": end, "similarity": 1.0}]))
     expected += [(doc_id, []) for doc_id, _ in rows[: len(AWKWARD_TEXTS)]]
-    listed = [*enumerate(items), (1, items[1]), (7, None), (None, ""), (8, "x")]
+    listed = [*enumerate(items), (1, items[1]), (7, None), (None, ""), (8, "?")]
     benchmark = frame(spark, "item_id long, text string", listed)
     docs = documents(spark, rows + [(None, "clean")] * 2).withColumnRenamed("n", "leaks")
     found = find_contamination(docs, benchmark, Overlap(), index_bytes)
