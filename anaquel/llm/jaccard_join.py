@@ -6,6 +6,9 @@ keep neighbours together, and a text travels only to the pairs of blocks (tiles)
 neighbour. A tile searches the tries of its texts and verifies every candidate exactly, so candidate
 pairs are never shuffled.
 
+Shared boilerplate crowds a subtree with texts that are not alike. An exact filter on their rarest
+shingles takes those out first, or moves them to the few texts that they could be linked to.
+
 A group that fills several blocks is usually made from one template. Its texts that stay so close to
 the template that any two must be linked form a clique, whose links are counted without comparing
 them. Only the group's other texts still meet its blocks in tiles.
@@ -35,9 +38,10 @@ from anaquel.llm.tasks import (
     text_digest,
     whole_text,
 )
+from anaquel.llm.words import folded_words
 from anaquel.operators.graph import connected_components
-from anaquel.operators.joins import lookup
-from anaquel.scratch import pin_table
+from anaquel.operators.joins import keep_matching, lookup
+from anaquel.scratch import pin_measured, pin_table
 
 # A block holds about this much text. Each text counts for at least 1/512 of it.
 BLOCK_BYTES = 2 << 20
@@ -46,6 +50,9 @@ _TEXTS_PER_BLOCK = 512
 # While a group has fewer tiles than there are tasks, its blocks may shrink to this many texts.
 _TEXTS_PER_SMALL_BLOCK = 128
 
+# A subtree with more texts than this is thinned out, and a shingle with more is not rare.
+_CROWD = 128
+
 _NO_CLIQUE = 0
 
 
@@ -59,7 +66,7 @@ def similarity_classes(
     cliques, which send on only one row per text.
     """
     members, texts = _distinct_texts(docs, forest)
-    entries, placed = _neighbourhoods(texts, block_bytes)
+    entries, placed = _neighbourhoods(docs, texts, forest, block_bytes)
     placed = _set_cliques_apart(docs, placed, forest, block_bytes)
     stars = _search(docs, _itineraries(entries, placed), forest, _stars, "a long, b long, n long")
     stars = pin_table(stars.unionByName(_clique_stars(placed)))
@@ -83,7 +90,7 @@ def similar_pairs(
     n**2 / 2 links; :func:`similarity_classes` counts them without listing them.
     """
     members, texts = _distinct_texts(docs, forest)
-    itineraries = _itineraries(*_neighbourhoods(texts, block_bytes))
+    itineraries = _itineraries(*_neighbourhoods(docs, texts, forest, block_bytes))
     pairs = _search(docs, itineraries, forest, _pairs, "a long, b long, similarity double")
     return pairs, lookup(members, texts.select("digest", "text_id"), "digest").drop("digest")
 
@@ -128,16 +135,56 @@ def _each_text_once(rows: pa.Table) -> pa.Table:
     return rows.take(np.unique(rows["text_id"].to_numpy(), return_index=True)[1])
 
 
-def _neighbourhoods(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, DataFrame]:
+def _neighbourhoods(
+    docs: DataFrame, texts: DataFrame, forest: Forest, block_bytes: int
+) -> tuple[DataFrame, DataFrame]:
     """The (text_id, root) of every subtree that texts share, and those texts placed in blocks."""
-    entries = texts.select("text_id", F.explode("roots").alias("root"))
-    shared = entries.groupBy("root").agg(F.min("text_id").alias("lowest"), F.count("*").alias("n"))
-    entries = pin_table(lookup(entries, shared.where("n > 1").drop("n"), "root", "inner"))
+    entries = _shared(texts.select("text_id", F.explode("roots").alias("root")))
+    entries, largest = pin_measured(entries, "coalesce(max(n), 0)", using=pin_table)
+    if largest > _CROWD:
+        crowded, others = (entries.where(f"n {sign} {_CROWD}") for sign in (">", "<="))
+        thinned = _thin_out(docs, texts, crowded.select("text_id", "root"), forest)
+        entries = pin_table(_shared(thinned.union(others.select("text_id", "root"))))
 
     # Near copies mostly have the same lowest neighbour.
     homes = entries.groupBy("text_id").agg(F.min("lowest").alias("home"))
     homes = homes.join(texts.drop("roots"), "text_id").withColumn("clique", F.lit(_NO_CLIQUE))
-    return entries.drop("lowest"), _in_blocks(homes, block_bytes)
+    return entries.select("text_id", "root"), _in_blocks(homes, block_bytes)
+
+
+def _shared(entries: DataFrame) -> DataFrame:
+    """The entries of the roots that several texts have, with their number n and the lowest."""
+    roots = entries.groupBy("root").agg(F.min("text_id").alias("lowest"), F.count("*").alias("n"))
+    return lookup(entries, roots.where("n > 1"), "root", "inner")
+
+
+def _thin_out(docs: DataFrame, texts: DataFrame, crowded: DataFrame, forest: Forest) -> DataFrame:
+    """Entries that bring together the same linked texts as those of the ``crowded`` subtrees.
+
+    With shingles ordered rarest first, two linked texts share one that is among the first few of
+    both. A text whose first few are all rare can meet its partners under those, and leaves.
+    """
+
+    def shingled(some: pa.Array) -> Columns:
+        shingles, offsets = folded_words(some).shingles(forest.shingle_words)
+        return {"shingles": pa.ListArray.from_arrays(offsets, shingles.view(np.int64))}
+
+    crowd = _with_texts(docs, keep_matching(texts.select("text_id", "digest"), crowded, "text_id"))
+    crowd = crowd.select("text_id", "text").repartition(n_partitions(docs), "text_id").distinct()
+    sets = annotate(crowd, shingled, "shingles array<long>")
+    sets = pin_table(sets.select("text_id", F.array_distinct("shingles").alias("shingles")))
+    held = sets.selectExpr("text_id", "size(shingles) AS size", "explode(shingles) AS root")
+    counts = pin_table(held.groupBy("root").count().where("count > 1"))
+    rare = F.expr(f"sort_array(collect_list(IF(count <= {_CROWD}, (count, root), NULL))).root")
+    # Shingles of a text's own come first and lead to no other, so only the rest of the few count.
+    n_first = (F.count("*") - F.ceil(F.col("size") * forest.threshold - 1e-6) + 1).cast("int")
+    firsts = lookup(held, counts, "root", "inner").groupBy("text_id", "size")
+    firsts = pin_table(firsts.agg(rare.alias("rare"), n_first.alias("n_first")))
+    meetings = firsts.where("n_first > 0").selectExpr(
+        "text_id", "explode(slice(rare, 1, n_first)) AS root", "n_first <= size(rare) AS leaves"
+    )
+    staying = keep_matching(crowded, firsts.where("n_first > size(rare)"), "text_id")
+    return staying.union(keep_matching(meetings, meetings.where("leaves"), "root").drop("leaves"))
 
 
 def _in_blocks(homes: DataFrame, block_bytes: int) -> DataFrame:

@@ -86,6 +86,28 @@ def test_close_copies_of_one_template_meet_in_no_tile(spark, monkeypatch):
     assert n_travellers == [0]
 
 
+def test_thinning_out_crowded_subtrees_loses_no_link(spark, linked, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_CROWD", 4)
+    texts, links = linked
+    assert tuples(similarity_classes(documents(spark, enumerate(texts)))) == classes_of(texts, links)
+
+
+def test_pages_with_a_common_footer_travel_only_to_their_copies(spark, monkeypatch):
+    n_visits, search = [], jaccard_join._search
+
+    def watched(docs, itineraries, *rest):
+        n_visits.extend(itineraries.selectExpr("sum(size(blocks))").first())
+        return search(docs, itineraries, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_search", watched)
+    random = Random(21)
+    footer = prose(random, 100)
+    pages = [f"{prose(random, 40)} {footer}" for _ in range(4000)]
+    docs = documents(spark, enumerate(pages + [f"{page} again" for page in pages[:500]]))
+    assert tuples(similarity_classes(docs)) == [(n, n % 4000, n % 4000 < 500) for n in range(4500)]
+    assert n_visits[0] < 4500
+
+
 def test_any_two_texts_near_one_template_are_linked():
     random = Random(20)
     page = prose(random, 104)
