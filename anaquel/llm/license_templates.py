@@ -48,6 +48,12 @@ OTHER_NAMES = (
     Template("bsd", "SPDX-License-Identifier: BSD"),
     Template("gpl", "SPDX-License-Identifier: GPL"),
     Template("apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    *(
+        Template(tag.lower(), f"SPDX-License-Identifier: {tag}")
+        for tag in ("AGPL", "Artistic", "EPL", "GFDL", "ISC", "LGPL", "MPL", "Unlicense", "Zlib")
+    ),
+    Template("lgpl", "GNU Library General Public License"),
+    Template("artistic", "Artistic License 2.0"),
 )
 
 NOTICES = (
@@ -96,6 +102,20 @@ NOTICES = (
         )
         for version in (2, 3)
     ),
+    Template(
+        "artistic",
+        "The intent of this document is to state the conditions under which a Package may be "
+        "copied, such that the Copyright Holder maintains some semblance of artistic control over "
+        "the development of the package",
+        ("artistic control", "Copyright Holder"),
+    ),
+    Template(
+        "apache-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the "
+        'License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, '
+        "either express or implied",
+        ("agreed to in writing", "warranties or conditions"),
+    ),
 )
 
 TEMPLATES = FAMILY_NAMES + OTHER_NAMES + NOTICES

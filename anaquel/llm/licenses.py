@@ -124,7 +124,8 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex | None = None) -> DataFra
 
     A match has a label, the number of its template, its start and end in words from 0, and the
     share of the template's weight that was found. Matches are ordered by start, then template, and
-    may overlap. Words are as :func:`ascii_words` takes them; a null or empty text has none.
+    may overlap. Words are as :func:`ascii_words` takes them; a null or empty text has none. Texts
+    of any length are scanned whole, repeated rows all stay, and no rows give no rows.
     """
     shared = share(docs.sparkSession, index or LicenseIndex())
     return annotate(docs, lambda texts: shared.value.scan(texts), _COLUMNS)
