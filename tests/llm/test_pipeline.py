@@ -54,6 +54,24 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest(spark, tmp_path):
     assert unpacked == {n: dict(enumerate([*plain_ids(text), 1])) for n, text in kept.items()}
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [None, 4, 4]),
+        ("near_duplicates", [1, 3, 4]),
+        ("decontamination", [None, 1, 2, 3, 4, 4]),
+        ("secret_scan", [None, 1, 2, 3, 4, 4]),
+        ("packing", [None, 1, 2, 3, 4, 4]),
+    ],
+)
+def test_each_stage_alone_takes_null_empty_and_repeated_rows(spark, tmp_path, name, kept):
+    rows = [(1, None), (2, ""), (3, " "), *[(4, "the thing", "en")] * 2, (None, "the other", "en")]
+    folder = write_corpus(tmp_path, documents=rows, benchmark=[(1, "no such words"), (2, None)])
+    result = dict(corpus_pipeline.STAGES)[name](spark, read_table(spark, folder, "documents"), folder)
+    result = result.select(F.inline("segments")) if name == "packing" else result
+    assert [doc_id for (doc_id,) in tuples(result, "doc_id")] == kept
+
+
 def test_without_stated_languages_every_text_with_a_letter_stays(spark):
     rows = [{"doc_id": 1, "text": "é"}, {"doc_id": 2, "text": "1"}]
     docs = frame(spark, TABLES["documents"], rows)
