@@ -30,7 +30,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop the documents whose language is unclear, by a model of those that state theirs.
 
     Texts that are null or have no letter go. A null lang is no reason to go. If no document states
-    a language, there is nothing to judge by, and every text with a letter stays.
+    a language, there is nothing to judge by, and every text with a letter stays. Repeated rows
+    stay or go together.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     model = train_language_model(docs)
@@ -49,14 +50,20 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of ``benchmark``. Null and empty texts stay."""
+    """Drop the documents that contain an item of ``benchmark``.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     searched = find_contamination(docs.select(*DOCUMENT_COLUMNS), benchmark)
     return searched.where("size(leaks) = 0").drop("leaks")
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and recount n_chars there. All other rows stay as is."""
+    """Replace secrets by a placeholder and recount n_chars there.
+
+    Every row stays, also a repeated one. Texts without secrets, null and empty ones too, are as is.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS, F.length("text").alias("old_length"))
     redacted = redact_secrets(docs, train_secret_model(bootstrap_findings(docs)))
     n_chars = F.expr("IF(length(text) <=> old_length, n_chars, length(text))")
