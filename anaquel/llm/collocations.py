@@ -27,7 +27,7 @@ _FAN_IN = 256
 
 
 def collocations(counts: DataFrame, n_best: int = 2000, absorbed_percent: int = 50) -> DataFrame:
-    """Each language's ``n_best`` phrases of two words or more: lang, rank, phrase, a, l, r, n, score.
+    """Each language's ``n_best`` phrases of several words: lang, rank, phrase, a, l, r, n, score.
 
     ``counts`` is a result of ``frequent_phrases``; if it has no such phrase, there are no rows. A
     phrase occurs a times among the language's n words. Cut in two, its parts occur l and r times,

@@ -2,7 +2,7 @@
 
 An item is fingerprinted in windows of nearly its own size: the largest step of a ladder that it
 fills, so that a few sizes serve all items. Windows of half that size catch copies that were cut or
-lengthened. Every window of those sizes in every document is looked up in a multi-index of the items'
+lengthened. Every window of those sizes in every document is looked up in a multi-index of the
 fingerprints. Each hit aligns an item with a passage, whose weighted shingles are then compared. A
 verbatim copy has distance 0 and cannot be missed. An item shorter than a shingle is one shingle,
 whose hash is its whole fingerprint.

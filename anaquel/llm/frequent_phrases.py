@@ -84,12 +84,12 @@ class Miner:
     n_buckets: int
 
     def hashed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """For each block and bucket, 32 bits of each phrase's hash, and its count if that is low."""
+        """Per block and bucket, 32 bits of each phrase's hash and its count up to the support."""
         for block in (block for batch in batches for block in batch.to_pylist()):
             yield self._hashed_block(block)
 
     def mined(self, bucket: pa.Table) -> Columns:
-        """Mine one bucket of every shard, and tell each block which of its hashes any shard found."""
+        """Mine one bucket of every shard, and tell each block which of its hashes were found."""
         content, offsets = flat_bytes(bucket["hashes"].combine_chunks())
         hashes, offsets = content.view(np.uint32), offsets // 4
         counts = flat_bytes(bucket["counts"].combine_chunks())[0].view(self._count_type)

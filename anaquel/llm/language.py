@@ -135,6 +135,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     score is the posterior of lang_pred times the share of the text's n-grams that the model has
     seen, so an unknown script scores low. A tie goes to the first language in the alphabet. A text
     that is null or has no letter, and any text under a model without languages, gets ``und`` and 0.
+    Texts of any length are read whole, repeated rows all stay, and no rows give no rows.
     """
     shared, columns = share(docs.sparkSession, model), "lang_pred string, score double"
     return annotate(docs, lambda texts: shared.value.predict(texts), columns)

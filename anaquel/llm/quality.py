@@ -65,7 +65,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add score, the chance that a text is good, to every row, replacing a column so named.
 
-    It depends on the text alone, so repeated texts tie. A null or wordless text scores 0.
+    It depends on the text alone, so repeated texts tie. A null or wordless text scores 0. Texts of
+    any length are read whole, repeated rows all stay, and no rows give no rows.
     """
     return annotate(docs, lambda texts: {"score": model.score(texts)}, "score double")
 

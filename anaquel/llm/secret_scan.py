@@ -123,7 +123,7 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     Each has a start and an exclusive end in code points, a kind and the model's probability. What a
     certain rule finds is always reported, also where kinds overlap; so are the whole value that it
     begins, and a private key from its first line to its last. Other candidates must reach the
-    model's threshold. Texts of any length are scanned whole, and a null or empty one has no secrets.
+    model's threshold. Texts of any length are scanned whole; a null or empty one has no secrets.
     Repeated rows all stay, and no rows give no rows.
     """
     shared = share(docs.sparkSession, model)
@@ -148,7 +148,7 @@ def redact_secrets(
 
 
 def _candidates(texts: pa.Array) -> list[tuple[int, Rule, re.Match, bool]]:
-    """Row, rule and match of each candidate, and whether it is a secret whatever the network says."""
+    """Row, rule and match of each candidate, and whether it counts whatever the network says."""
     found, marks = [], {}
     for rule in (*CERTAIN, PRIVATE_KEY, *POSSIBLE, *WHOLE_VALUES):
         for row, match in rule.find(texts):

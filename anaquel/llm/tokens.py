@@ -55,7 +55,8 @@ class TokenEncoder:
         self._tokenizer.no_padding()
         self.n_ids = self._tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
-        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._special = [token.content for token in added.values()]
         self._merger = None
         if _works_like_gpt2(json.loads(self._tokenizer.to_str())):
             self._merger = Tokenizer(self._tokenizer.model)

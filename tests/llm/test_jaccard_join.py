@@ -89,7 +89,8 @@ def test_close_copies_of_one_template_meet_in_no_tile(spark, monkeypatch):
 def test_thinning_out_crowded_subtrees_loses_no_link(spark, linked, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_CROWD", 4)
     texts, links = linked
-    assert tuples(similarity_classes(documents(spark, enumerate(texts)))) == classes_of(texts, links)
+    found = similarity_classes(documents(spark, enumerate(texts)))
+    assert tuples(found) == classes_of(texts, links)
 
 
 def test_pages_with_a_common_footer_travel_only_to_their_copies(spark, monkeypatch):

@@ -67,7 +67,8 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest(spark, tmp_path):
 def test_each_stage_alone_takes_null_empty_and_repeated_rows(spark, tmp_path, name, kept):
     rows = [(1, None), (2, ""), (3, " "), *[(4, "the thing", "en")] * 2, (None, "the other", "en")]
     folder = write_corpus(tmp_path, documents=rows, benchmark=[(1, "no such words"), (2, None)])
-    result = dict(corpus_pipeline.STAGES)[name](spark, read_table(spark, folder, "documents"), folder)
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, read_table(spark, folder, "documents"), folder)
     result = result.select(F.inline("segments")) if name == "packing" else result
     assert [doc_id for (doc_id,) in tuples(result, "doc_id")] == kept
 

@@ -100,9 +100,11 @@ def test_whole_values_and_private_keys_leave_nothing_behind(spark, model):
 
 def test_recall_from_text_to_spans_in_places_that_training_never_showed(model):
     random, n_whole = Random(11), 0
-    places = ["smtp.pwd='{}'", '"dbPassword": "{}",', "'pass' => '{}',", "--password={} -v", 'SECRET="{}"']
+    places = ["smtp.pwd='{}'", '"dbPassword": "{}",', "'pass' => '{}',"]
+    places += ["--password={} -v", 'SECRET="{}"']
+    alphabet = OPAQUE * 2 + "!#$%&*+-/:<=>?@[]^_|~"
     for place in places * 60:
-        secret = "".join(random.choices(OPAQUE * 2 + "!#$%&*+-/:<=>?@[]^_|~", k=random.randint(12, 24)))
+        secret = "".join(random.choices(alphabet, k=random.randint(12, 24)))
         text = f"{prose(random, 6)}\n{place.format(secret)}\n{prose(random, 6)}"
         n_whole += secret in [span for _, span in found(model, text)]
     assert n_whole >= 0.95 * 300

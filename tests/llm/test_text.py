@@ -35,7 +35,7 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(encoder, texts):
 
 
 def test_a_special_token_in_a_text_gets_its_own_id(encoder):
-    texts = ["a <|endoftext|> b", "", "plain text", "x  <|endoftext|><|endoftext|>\n", "<|endoftext"]
+    texts = ["a <|endoftext|> b", "", "plain", "x  <|endoftext|><|endoftext|>\n", "<|endoftext"]
     assert plain_ids(texts[0]) == [64, 220, 50256, 275]
     assert split(*encoder.encode(pa.array(texts))) == list(map(plain_ids, texts))
 

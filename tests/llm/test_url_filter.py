@@ -15,6 +15,7 @@ from tests.support import bag, frame, tuples
 
 PAGES, RULES = "page_id long, url string", "host string, path string, verdict string"
 
+LONG_HOST, LONG_PATH = "a." * 50_000 + "net", "/b" * 50_000
 ODD_URLS = {
     None: ("", "", None, "allow"),
     "": ("", "", None, "allow"),
@@ -30,7 +31,7 @@ ODD_URLS = {
     "http://example.com/de": ("example.com", "/de", None, "allow"),
     "http://example.com:80/de/": ("example.com:80", "/de/", None, "allow"),
     "x?y://É😀\n..ORG/fr/é\n": ("É😀\n..org", "/fr/é\n", "org/fr/", "allow"),
-    f"ftp://{'a.' * 50_000}net{'/b' * 50_000}": (f"{'a.' * 50_000}net", "/b" * 50_000, "net/", "block"),
+    f"ftp://{LONG_HOST}{LONG_PATH}": (LONG_HOST, LONG_PATH, "net/", "block"),
 }
 
 
