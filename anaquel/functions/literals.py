@@ -41,7 +41,7 @@ def value_text(value: Column, kind: T.DataType, keep_time: bool = True) -> Colum
 
 
 def text_value(text: Column, kind: T.DataType) -> Column:
-    """The value that :func:`value_text` writes as ``text``; null if the text is not of that type."""
+    """The value that :func:`value_text` writes as ``text``; null if it is not of that type."""
     if isinstance(kind, T.BinaryType):
         return F.when(text.startswith("\\x"), F.try_to_binary(F.substr(text, F.lit(3))))
     if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):

@@ -142,7 +142,7 @@ def tuple_values(piece: Column, is_first: Column, default: Column) -> Column:
 
 
 def record_values(piece: Column) -> Column:
-    """The fields of a CSV record, of which only unquoted empty ones are null; null if it is none."""
+    """The fields of a CSV record, null where empty and unquoted; null if it is no record."""
     fields = _all(piece, rf"\G({_CSV_FIELD})(?:,|\r?\n)", 1)
     values = F.transform(fields, lambda field: F.when(field != "", _unquoted(field, '"')))
     return F.when(_is(piece, rf"(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\r?\n"), values)

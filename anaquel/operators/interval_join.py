@@ -1,6 +1,6 @@
 """Totals over the intervals that cover each point, as they were known then, without pairing them.
 
-A key's distinct point times are numbered, and bins hold 1, 2, 4, ... neighbouring times. An interval
+A key's distinct point times are numbered, and bins hold 1, 2, 4, ... of them in a row. An interval
 is the union of at most two bins of each width, and a point lies in one of each. So they meet in
 exactly one bin if the interval covers the point, and a running total within each bin does the rest.
 The work is n log n, even if all of a hot key's intervals overlap.
@@ -33,9 +33,9 @@ def covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> Da
     """For each point's keys and seq: n_covering, and the ``greatest`` value of those intervals.
 
     Points have a time ``at`` and a ``seq`` that is unique within their non-null keys. Intervals
-    have ``start``, ``end``, ``since`` and ``value``. One covers a point with its keys if start <= at
-    < end and since < seq; a null end or since sets no limit. Repeated intervals count each time,
-    and reversed or empty ones cover nothing.
+    have ``start``, ``end``, ``since`` and ``value``. One covers a point with its keys if
+    start <= at < end and since < seq; a null end or since sets no limit. Repeated intervals count
+    each time, and reversed or empty ones cover nothing.
     """
     points = pin_table(points.select(*keys, "at", "seq"))
     sizes = points.groupBy(*keys).agg(F.count_distinct("at").alias("n_times"))
@@ -64,11 +64,8 @@ def covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> Da
     totals = Timeline(binned, bins, ["seq", "is_entry"], n_rows).scan(
         binned, n_covering=sum_before(F.col("n")), greatest=max_before(F.col("value"))
     )
-    return (
-        totals.where("NOT is_entry")
-        .groupBy(*keys, "seq")
-        .agg(F.expr("coalesce(sum(n_covering), 0) AS n_covering"), F.expr("max(greatest) AS greatest"))
-    )
+    over_bins = "coalesce(sum(n_covering), 0) AS n_covering", "max(greatest) AS greatest"
+    return totals.where("NOT is_entry").groupBy(*keys, "seq").agg(*map(F.expr, over_bins))
 
 
 def _ranks(points: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:

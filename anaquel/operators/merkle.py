@@ -1,8 +1,8 @@
 """Finds where two snapshots of a table differ, shuffling only the key ranges that do.
 
 A row's *position* is its key if that is one integer, and otherwise a hash of the key. A node of a
-snapshot's Merkle tree covers the positions that agree above their lowest ``shift`` bits, and holds a
-128-bit digest of its rows that does not depend on their order. Trees are small tables, which can be
+snapshot's Merkle tree covers the positions that agree above their lowest ``shift`` bits, and holds
+a 128-bit digest of its rows that does not depend on their order. Trees are small tables, which can be
 stored with their snapshots; they are then compared from the top, and equal ranges are never read.
 """
 
@@ -44,7 +44,8 @@ def merkle_tree(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     # A hash passes over nulls and the bounds of nested values, so both are spelled out.
     content = [F.lit(rows.schema.simpleString())]
     for field in rows.schema:
-        content += [column_named(field.name).isNull(), _hashable(column_named(field.name), field.dataType)]
+        value = column_named(field.name)
+        content += [value.isNull(), _hashable(value, field.dataType)]
     hashes = (F.xxhash64(F.lit(seed), *content).alias(name) for seed, name in enumerate("ab"))
     hashed = rows.select(F.shiftright(position, shifts[-1]).alias("leaf"), *hashes)
     # Halves are added, not xored, so that a repeated row does not cancel itself.
@@ -56,7 +57,9 @@ def merkle_tree(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return nodes.groupBy("node", "shift").agg(F.expr(f"array({digest}) AS digest"))
 
 
-def differing_ranges(old_tree: DataFrame, new_tree: DataFrame, shifts: Sequence[int]) -> list[Ranges]:
+def differing_ranges(
+    old_tree: DataFrame, new_tree: DataFrame, shifts: Sequence[int]
+) -> list[Ranges]:
     """The differing nodes of each level, down to the last that has few enough to broadcast."""
     both, levels = old_tree.unionByName(new_tree), []
     for shift in shifts:
@@ -97,7 +100,7 @@ def differences(
 ) -> DataFrame:
     """One row per key that differs: the keys, outcome, changed_fields, old_row and new_row.
 
-    The outcome is 'added', 'removed' or 'changed'. Only the last has changed_fields, in table order.
+    The outcome is 'added', 'removed' or 'changed'. The last has changed_fields, in table order.
     Nulls are equal, also in keys, and a column that one snapshot lacks is null there. A key that is
     repeated within a differing range has the outcome 'repeated' and no rows. ``trees`` are those of
     the two snapshots, where they are at hand.
@@ -114,7 +117,8 @@ def differences(
         reduce(DataFrame.union, sides)
         .groupBy(key.alias("key"))
         .agg(
-            *(F.expr(f"first(IF(side = '{s}', row, NULL), true) AS {s}_row") for s in ("old", "new")),
+            F.expr("first(IF(side = 'old', row, NULL), true) AS old_row"),
+            F.expr("first(IF(side = 'new', row, NULL), true) AS new_row"),
             F.expr("greatest(count_if(side = 'old'), count_if(side = 'new')) > 1 AS is_repeated"),
         )
     )
@@ -160,7 +164,7 @@ def _inside(rows: DataFrame, position: Column, levels: Sequence[Ranges]) -> Data
 
 
 def _hashable(value: Column, kind: T.DataType) -> Column:
-    """A plain value as it is, and a nested one as JSON that loses nothing, with maps in key order."""
+    """A plain value as it is, and a nested one as lossless JSON, with maps in key order."""
     if not isinstance(kind, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
         return value
     exact = "yyyy-MM-dd HH:mm:ss.SSSSSS"

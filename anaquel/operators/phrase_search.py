@@ -12,14 +12,15 @@ from anaquel.scratch import pin_table
 
 _NEVER = 2**31 - 1
 
-# Each lexeme of a search, with its distances from the search's first lexeme and its family positions.
+# Each lexeme of a search, with its distances from the first one and its family positions.
 _PAIRED = """zip_with(offsets, filter(vector, entry -> array_contains(terms, entry.lexeme)),
     (own, entry) -> struct(own AS offsets, entry.positions AS positions))"""
 
 # The family positions at which the phrase begins.
 _STARTS = """aggregate(paired, transform(paired[0].positions, at -> at - paired[0].offsets[0]),
     (starts, term) -> aggregate(term.offsets, starts, (left, shift) ->
-        IF(size(left) = 0, left, array_intersect(left, transform(term.positions, at -> at - shift)))))"""
+        IF(size(left) = 0, left,
+           array_intersect(left, transform(term.positions, at -> at - shift)))))"""
 
 # One sweep: a stretch that begins after a use of a lexeme has to reach that lexeme's next use.
 _USES = f"""sort_array(flatten(transform(paired.positions, own ->

@@ -65,7 +65,7 @@ def entries(changes: DataFrame, table_name: str, key: str) -> DataFrame:
         F.when((F.col("op") != "INSERT") & ~is_inferred, json(old)).alias("old_values"),
         F.when(~is_delete.eqNullSafe(True), json(new)).alias("new_values"),
         F.coalesce(acting_user(), F.current_user()).alias("actor"),
-        F.coalesce(F.col("changed_at").cast("timestamp_ntz"), F.localtimestamp()).alias("changed_at"),
+        F.expr("coalesce(CAST(changed_at AS timestamp_ntz), localtimestamp()) AS changed_at"),
         is_inferred.alias("old_is_inferred"),
     )
     return logged.withColumn("fault", F.expr(_FAULT))

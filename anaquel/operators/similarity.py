@@ -111,7 +111,8 @@ def suggest_members(catalog: DataFrame, members: DataFrame, threshold: float) ->
         [asked, stored],
     )
     pairs = similar_sets(asked, stored, threshold, ["table_name"])
-    pairs = lookup(pairs, stored.drop("table_name", "grams").withColumnRenamed("id", "right_id"), "right_id")
+    suggestions = stored.drop("table_name", "grams").withColumnRenamed("id", "right_id")
+    pairs = lookup(pairs, suggestions, "right_id")
     n_candidates = F.expr("sum(n_members) AS n_candidates")
     best = first_per_key(pairs, "left_id", ["-similarity", "suggested_id"], n_candidates)
     answers = asked.join(best, asked.id == best.left_id)

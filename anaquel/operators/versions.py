@@ -129,8 +129,8 @@ def backdated_conflicts(history: DataFrame, changes: DataFrame, grace: timedelta
     point, closer = ("valid_from AS at", "seq"), "IF(closes_at IS NULL, closed_by, seq)"
     points = stack(_in_lanes(asking, until, *point) for until in (None, closer))
     version = "valid_from AS start", "struct(valid_from, seq, ~owner_id AS not_owner) AS value"
-    closed = versions.where("valid_to IS NOT NULL")
-    closed = _in_lanes(closed, None, *version, "valid_to AS end", "coalesce(closed_by, seq) AS since")
+    ending = "valid_to AS end", "coalesce(closed_by, seq) AS since"
+    closed = _in_lanes(versions.where("valid_to IS NOT NULL"), None, *version, *ending)
     still_open = versions.where("valid_to IS NULL OR closed_by IS NOT NULL")
     still_open = _in_lanes(still_open, "closed_by", *version, "seq AS since")
     covered = covering(points, stack([closed, still_open]), [KEY, "lane"])

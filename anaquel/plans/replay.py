@@ -32,7 +32,7 @@ def hierarchy_trigger_replay(
     with search vectors), item_master, and four records: replay_audit with all that happened
     directly or by cascade, refused_changes, annulled_items, and unlinked_members, whose parent has
     been missing from the start. A change that was judged before is skipped. One that comes after a
-    higher seq was applied can no longer take its turn and is refused as 'too_late'. Returns the log.
+    higher seq was applied has missed its turn and is refused as 'too_late'. Returns the log.
     """
     tables = Tables(spark, data_dir, changes_dir)
     store = tables.output(out_dir)
@@ -153,7 +153,8 @@ def _delivery_steps(previous: Tables, changes: DataFrame, store: Store) -> list[
         is_past = (changes.seq <= F.lit(last_seq)).eqNullSafe(True)
         past, changes = changes.where(is_past), changes.where(~is_past)
         if not past.isEmpty():
-            late = [drop_matching(past.distinct(), judged, "seq").withColumn("reason", F.lit("too_late"))]
+            missed = drop_matching(past.distinct(), judged, "seq")
+            late = [missed.withColumn("reason", F.lit("too_late"))]
     unlinked = previous.stored(UNLINKED) if UNLINKED in previous else None
     outcome = rules.replay(members, changes, unlinked)
 

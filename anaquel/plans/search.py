@@ -71,7 +71,7 @@ def family_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def family_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where each request description stands in a family as a phrase, and how close its terms do.
+    """Find each request description as a phrase in the families, and how close its terms stand.
 
     Reads the postings that inverted_index published, unless the families have changed since.
     """

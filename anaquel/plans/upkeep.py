@@ -99,9 +99,9 @@ def monthly_change_runs(
 ) -> DataFrame:
     """Apply both feeds one calendar month at a time, each month as apply_delivery does.
 
-    Each run also adds its counts to run_counts, which is returned. A later call, also in place, runs
-    only the months that are new. If an earlier month's rows have changed, the job's tables go back
-    to what they were before it, and the feeds must then hold all months from that one on.
+    Each run also adds its counts to run_counts, which is returned. A later call, also in place,
+    runs only the months that are new. If an earlier month's rows have changed, the job's tables go
+    back to what they were before it, and the feeds must then hold all months from that one on.
     """
     tables = Tables(spark, data_dir, changes_dir)
     store, month = tables.output(out_dir), F.expr("trunc(date(changed_at), 'month')")
@@ -131,7 +131,8 @@ def monthly_change_runs(
 
 def _month_digests(feeds: Mapping[str, DataFrame]) -> dict[str, int]:
     """For each month with changes, a number that depends on all of them but not on their copies."""
-    hashed = stack(rows.selectExpr("string(month)", "xxhash64(*) AS hash") for rows in feeds.values())
+    columns = "string(month) AS month", "xxhash64(*) AS hash"
+    hashed = stack(rows.selectExpr(*columns) for rows in feeds.values())
     return dict(hashed.distinct().groupBy("month").agg(F.bit_xor("hash")).collect())
 
 
@@ -178,19 +179,23 @@ def _watched(tables: Tables) -> dict[str, DataFrame]:
 
 
 def _differences(
-    before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], delivery: Mapping[str, DataFrame]
+    before: Mapping[str, DataFrame],
+    after: Mapping[str, DataFrame],
+    delivery: Mapping[str, DataFrame],
 ) -> DataFrame:
     """The counts of a run. Only rows under the delivery's own keys can differ, and are compared."""
     changes, location = delivery["hierarchy_changes"], versions.KEY
     ids = "explode(array(old_id, new_id))"
-    keys = {level.table: level.only(changes).selectExpr(f"{ids} AS {level.key}") for level in LEVELS}
+    keys = {level.table: level.only(changes).selectExpr(ids).toDF(level.key) for level in LEVELS}
     keys["audit_log"] = changes.selectExpr("seq AS audit_id")
     keys["location_history"] = delivery["location_changes"].select(location)
     touched = (
         {name: keep_matching(tables[name], wanted, wanted.columns) for name, wanted in keys.items()}
         for tables in (before, after)
     )
-    sizes = stack(after[name].selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows") for name in keys)
+    sizes = stack(
+        after[name].selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows") for name in keys
+    )
     return sizes.join(row_differences(*touched).drop("n_rows"), "table_name")
 
 

@@ -23,7 +23,7 @@ def read_blocks(spark: SparkSession, folder: str, block_bytes: int) -> tuple[Dat
     """The (file_name, place, text, is_last) blocks of a folder's files, and the highest place.
 
     In order of place, a file's blocks are its bytes, ending in a line feed. Each ends after a line
-    feed or a comma, at the first that makes it ``block_bytes`` long or at the end of a task's split.
+    feed or a comma, at the first that makes it ``block_bytes`` long or at the end of a split.
     """
     blocks = pin_table(_cut(spark, folder, "\n", block_bytes, _LONGEST_LINE * block_bytes))
     files, last_place, n_incomplete = _files(blocks)

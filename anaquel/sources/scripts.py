@@ -169,7 +169,7 @@ def _numbered(parts: DataFrame) -> DataFrame:
 def _statements(
     places: DataFrame, schemas: Mapping[str, StructType], aliases: Mapping[str, str]
 ) -> DataFrame:
-    """What each statement loads where, how many records precede it, and any ``reason`` against it."""
+    """What each statement loads, how many records precede it, and any ``reason`` against it."""
     first, second = (f"max(get(opening, int(greatest({n} - n_earlier, -1))))" for n in (0, 1))
     statements = places.groupBy(*_STATEMENT).agg(
         F.expr(f"concat_ws('', {first}, {second}) AS start"),
@@ -211,7 +211,9 @@ def _statements(
     return pin_table(counted.fillna(0, ["n_in_file", "n_in_table"]))
 
 
-def _records(parts: DataFrame, statements: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
+def _records(
+    parts: DataFrame, statements: DataFrame, schemas: Mapping[str, StructType]
+) -> DataFrame:
     """The tuples and records of the sound statements, each with any ``reason`` against it."""
     loading = statements.where("reason IS NULL AND n_records > 0").drop("start", "reason")
     pieces = (

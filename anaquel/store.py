@@ -166,9 +166,9 @@ class Store:
         self._reveal(outputs, progress)
 
     def revert(self, names: Sequence[str], version: int, progress: Mapping | None = None) -> None:
-        """Publish some outputs again as an earlier version had them, or not at all if it had none."""
+        """Publish some outputs again as an earlier version had them; those that it lacked go."""
         earlier = self._manifest_of(version)["outputs"]
-        others = {name: entry for name, entry in self._manifest["outputs"].items() if name not in names}
+        others = {name: self._manifest["outputs"][name] for name in self.names if name not in names}
         self._reveal(others | {name: earlier[name] for name in names if name in earlier}, progress)
 
     def _manifest_of(self, version: int) -> dict:

@@ -97,14 +97,15 @@ def stream_closed_sessions(
 ) -> DataFrame:
     """Stream the hierarchy's changes into sessions that a watermark closes, and account for all.
 
-    Returns the true sessions with n_closed, their changes that lie in a closed session, and a state:
-    'closed' if that is all of them, 'open' while the watermark has not passed, and otherwise 'late'.
+    Returns the true sessions with n_closed, their changes that a closed session holds, and a state:
+    'closed' if that is all of them, 'open' until the watermark has passed, and otherwise 'late'.
     """
     tables = Tables(spark, data_dir)
     changes, store = tables["hierarchy_changes"], tables.output(out_dir)
     gap, delay = timedelta(minutes=gap_minutes), timedelta(hours=delay_hours)
     _Feed(changes, "seq", n_batches).run(sessions.start_closed_sessions, gap, delay, store=store)
-    closed = store.read("closed_sessions").selectExpr("actor", "session_start", "n_changes AS n_closed")
+    closed = store.read("closed_sessions")
+    closed = closed.selectExpr("actor", "session_start", "n_changes AS n_closed")
     merged = merge_sessions(stack([as_sessions(changes).distinct(), closed]), gap).fillna(0)
     (latest,) = changes.selectExpr("string(max(changed_at))").first()
     is_open = F.lit(latest).cast("timestamp_ntz") - F.col("session_end") < F.lit(gap + delay)

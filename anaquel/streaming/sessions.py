@@ -21,10 +21,13 @@ from anaquel.streaming.runner import publish_batches
 _MERGE_FIRST = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 # A watermark needs a time with a zone. Counting from the epoch keeps clock changes out of it.
-_EVENT_TIME = "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', session_start))"
+_EVENT_TIME = """timestamp_micros(
+    timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', session_start))"""
 
 
-def start_edit_sessions(changes: DataFrame, gap: timedelta, store: Store, **trigger) -> StreamingQuery:
+def start_edit_sessions(
+    changes: DataFrame, gap: timedelta, store: Store, **trigger
+) -> StreamingQuery:
     """Keep edit_sessions equal to the sessions of all changes so far, however late they come.
 
     session_seqs remembers what was counted. A batch merges with the stored sessions of its own
@@ -43,10 +46,12 @@ def start_edit_sessions(changes: DataFrame, gap: timedelta, store: Store, **trig
         stored = stored.where(stored.session_end >= earliest - gap)
         stored = stored.where(stored.session_start <= latest + gap)
         stored = lookup(stored, arrived.select("actor").distinct(), "actor", "left_semi")
-        merged = pin_table(merge_sessions(stack([stored, arrived.withColumn("n_new", F.lit(1))]), gap))
+        marked = stack([stored, arrived.withColumn("n_new", F.lit(1))])
+        merged = pin_table(merge_sessions(marked, gap))
+        altered = merged.where("n_new > 0").drop("n_new")
         absorbed = stored.join(merged, "first_seq", "left_anti")
         return {
-            "edit_sessions": Upsert(merged.where("n_new > 0").drop("n_new"), ["first_seq"], absorbed),
+            "edit_sessions": Upsert(altered, ["first_seq"], cleared=absorbed),
             "session_seqs": Append(arrived.selectExpr("first_seq AS seq")),
         }
 

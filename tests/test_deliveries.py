@@ -63,7 +63,8 @@ def delivered(spark, tmp_path_factory):
         patch.setattr(replay, "_delivery_steps", stop_at_the_second)
         replay.hierarchy_delivery_runs(spark, folder, out_dir, period="month")
     first_log = bag(Store(spark, out_dir).read(replay.LOG))
-    return out_dir, replay.hierarchy_delivery_runs(spark, folder, out_dir, period="month"), first_log
+    result = replay.hierarchy_delivery_runs(spark, folder, out_dir, period="month")
+    return out_dir, result, first_log
 
 
 def test_deliveries_equal_one_replay_and_the_log_only_grows(spark, delivered):
@@ -74,7 +75,8 @@ def test_deliveries_equal_one_replay_and_the_log_only_grows(spark, delivered):
     assert tuples(store.read(replay.REFUSED), "seq", "reason") == database.refused
 
     log = dicts(store.read(replay.LOG).orderBy("audit_id"))
-    sides = [[r[s] and [*json.loads(r[s]).values()] for s in ("old_values", "new_values")] for r in log]
+    texts = [(row["old_values"], row["new_values"]) for row in log]
+    sides = [[text and [*json.loads(text).values()] for text in both] for both in texts]
     logged = [(r["seq"], r["table_name"], *both, r["cascaded"]) for r, both in zip(log, sides)]
     assert bag(logged) == bag(database.log)
     assert [r["audit_id"] for r in log] == list(range(1, len(log) + 1))
@@ -129,7 +131,8 @@ def test_a_restore_equals_replaying_up_to_the_cut_and_can_be_undone(spark, deliv
             expected.append((level.table, record, outcome))
     assert len({outcome for *_, outcome in expected}) == 4
     assert tuples(outcomes, "table_name", "record_id", "outcome") == sorted(expected)
-    assert bag(Store(spark, delivered[0]).read(replay.LOG)) < bag(Store(spark, out_dir).read(replay.LOG))
+    old_log, new_log = (Store(spark, folder).read(replay.LOG) for folder in (delivered[0], out_dir))
+    assert bag(old_log) < bag(new_log)
 
     replay.restore_hierarchy(spark, out_dir, out_dir, moment=str(day(200)))
     assert_holds(Store(spark, out_dir), final)

@@ -28,17 +28,19 @@ def test_phrases_and_spans_equal_sliding_over_the_words(spark, tmp_path):
     expected = set()
     for wanted in asked:
         placed = [(n, word) for n, word in enumerate(wanted) if word != STOP]
-        terms = {word for _, word in placed}
+        placed = [(n - placed[0][0], word) for n, word in placed]
+        terms, text = {word for _, word in placed}, " ".join(wanted)
         for family, name in enumerate(names):
             if terms and terms <= set(name):
                 at, places = dict(enumerate(name, start=1)), range(len(name))
-                starts = [p for p in at if all(at.get(p + n - placed[0][0]) == w for n, w in placed)]
+                starts = [p for p in at if all(at.get(p + n) == w for n, w in placed)]
                 span = next(n for n in at if any(terms <= set(name[p : p + n]) for p in places))
-                expected.add((" ".join(wanted), family, len(starts), min(starts, default=None), span))
-    assert tuples(search.family_phrase_search(spark, folder_of(tmp_path, names, asked))) == sorted(expected)
+                expected.add((text, family, len(starts), min(starts, default=None), span))
+    found = search.family_phrase_search(spark, folder_of(tmp_path, names, asked))
+    assert tuples(found) == sorted(expected)
 
 
-def test_published_postings_are_read_until_the_families_change(spark, tmp_path, out_dir, monkeypatch):
+def test_postings_are_reused_until_the_families_change(spark, tmp_path, out_dir, monkeypatch):
     asked = [["silla con madera"], ["la silla madera"]]
     search.inverted_index(spark, folder_of(tmp_path, [["0007 SILLAS DE MADERA"]], asked), out_dir)
     with monkeypatch.context() as patch:
@@ -78,5 +80,6 @@ def test_the_best_equal_exhaustive_scoring_although_few_are_scored(spark, tmp_pa
         return scored(*tables)
 
     monkeypatch.setattr(ranking, "_scored", counted)
-    assert tuples(search.family_ranked_search(spark, folder_of(tmp_path, names, asked), 3)) == expected
+    found = search.family_ranked_search(spark, folder_of(tmp_path, names, asked), k=3)
+    assert tuples(found) == expected
     assert n_scored[0] < n_matching / 5

@@ -18,7 +18,8 @@ def test_totals_equal_pairing_on_open_reversed_and_repeated_intervals(spark, sma
         values = [
             value
             for own, start, end, since, value in intervals
-            if own == key and start <= at and (end is None or at < end) and (since is None or since < seq)
+            if own == key and start <= at and (end is None or at < end)
+            if since is None or since < seq
         ]
         expected.append((key, seq, len(values), max(values, default=None)))
     found = interval_join.covering(

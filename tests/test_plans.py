@@ -35,13 +35,16 @@ def plan_of(spark, messy_dir, capsys, monkeypatch):
         "ambiguous_prefixes",
         "asset_migration",
         "asset_rollup",
+        "audit_any_table",
         "audit_chain_breaks",
         "audit_log",
+        "backdated_change_conflicts",
         "cascade_deactivate",
         "catalog_edition_diff",
         "catalog_migration",
         "catalog_rollout",
         "deactivation_impact",
+        "edit_sessions",
         "family_search",
         "item_history_view",
         "location_as_of",
@@ -52,6 +55,7 @@ def plan_of(spark, messy_dir, capsys, monkeypatch):
         "scd2_apply",
         "source_row_numbers",
         "suggest_codes",
+        "suggest_parents",
         "surrogate_keys",
     ],
 )

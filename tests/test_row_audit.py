@@ -52,7 +52,8 @@ def test_late_deliveries_and_a_new_column_equal_a_row_by_row_diff(
 
 def test_both_rows_may_be_given_and_hold_any_type(spark):
     row = "struct<id long, seq double, times array<timestamp_ntz>, tags map<string, int>>"
-    columns = f"seq long, op string, actor string, changed_at timestamp_ntz, old_row {row}, new_row {row}"
+    stamp = "seq long, op string, actor string, changed_at timestamp_ntz"
+    columns = f"{stamp}, old_row {row}, new_row {row}"
     times = [datetime(2025, 9, 7, 0, 30), datetime(2025, 1, 1, 0, 0, 0, 120)]
     old = {"id": 1, "seq": 1e300, "times": times[:1], "tags": [("a", 1)]}
     new = {**old, "id": 2, "times": times}
@@ -69,7 +70,8 @@ def test_both_rows_may_be_given_and_hold_any_type(spark):
 
 
 def test_faulty_changes_are_kept_aside_once(spark, tmp_path, out_dir):
-    rows = [(1, "INSERT", "7"), (2, "MERGE", "7"), (3, None, "7"), (4, "DELETE", "x"), (None, "INSERT", "7")]
+    rows = [(1, "INSERT", "7"), (2, "MERGE", "7"), (3, None, "7"), (4, "DELETE", "x")]
+    rows.append((None, "INSERT", "7"))
     frame(spark, "seq long, op string, id string", rows).write.parquet(f"{tmp_path}/feed.parquet")
     for _ in range(2):
         log = audit_table(spark, str(tmp_path), out_dir, table="t", key="id", changes="feed")

@@ -82,7 +82,8 @@ def test_a_statement_on_one_line_is_read_in_small_blocks(spark, tmp_path):
     line = "INSERT INTO t (id) VALUES " + ",".join(f"({n})" for n in range(50_000)) + ";"
     (tmp_path / "dump.sql").write_text(line)
     with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
-        blocks = [text for _, text in tuples(read_blocks(spark, str(tmp_path), 1000)[0], "place", "text")]
+        rows, _ = read_blocks(spark, str(tmp_path), 1000)
+    blocks = [text for _, text in tuples(rows, "place", "text")]
     assert "".join(blocks) == f"{line}\n" and max(map(len, blocks)) < 1020
 
 
@@ -95,7 +96,8 @@ def test_a_faulty_script_loads_nothing_and_harms_no_other(spark, tmp_path, monke
         "",
     ]
     found = read(spark, tmp_path, [*sound, *FAULTY], block_bytes=100)
-    assert [reason for _, reason in tuples(found.rejected, "file_name", "reason")] == [*FAULTY.values()]
+    reasons = [reason for _, reason in tuples(found.rejected, "file_name", "reason")]
+    assert reasons == list(FAULTY.values())
     assert tuples(found.table("t")) == [
         (-7, None, ""),
         (1, None, None),

@@ -32,7 +32,8 @@ def test_suggestions_equal_comparing_every_name(spark, request, tables):
         column = level.columns["name"]
         stored = {row[level.key]: row[column] for row in read_table(folder, level.table)}
         grams = {member: plain_trigrams(name) for member, name in stored.items()}
-        for name, n_rows in Counter(row[column] for row in read_table(folder, "catalog_rows")).items():
+        names = Counter(row[column] for row in read_table(folder, "catalog_rows"))
+        for name, n_rows in names.items():
             if name is not None and name not in stored.values():
                 own = plain_trigrams(name)
                 near = {m: score for m in stored if (score := jaccard(own, grams[m])) >= 0.6}

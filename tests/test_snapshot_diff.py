@@ -18,16 +18,19 @@ COLUMNS = "id long, part string, a int, b int"
 @pytest.mark.parametrize("keys", [["id"], ["id", "part"]])
 def test_differences_equal_a_full_comparison(spark, keys):
     random, ids = Random(1), [None, -(2**63), 2**63 - 1, *range(-50_000, 50_000, 100)]
-    old = {n: (n, None, random.choice([None, 1]), random.choice([None, 1])) for n in ids}
-    # Swapping a null with a value is the change that a plain hash of the row would miss.
-    new = {n: (n, None, b, a) if random.random() < 0.3 else (n, None, a, b) for n, _, a, b in old.values()}
-    new |= {n: (n, None, 7, old[n][3]) for n in ids[:3]}
-    old, new = ({n: rows[n] for n in ids if n in ids[:3] or random.random() < 0.98} for rows in (old, new))
-    expected = [(n, "added", []) for n in new.keys() - old] + [(n, "removed", []) for n in old.keys() - new]
-    for n in old.keys() & new:
-        if fields := [name for name, *both in zip("ab", old[n][2:], new[n][2:]) if len({*both}) > 1]:
+    old, new, expected = [], [], []
+    for n in ids:
+        a, b = random.choice([None, 1]), random.choice([None, 1])
+        edit = "set" if n in ids[:3] else random.choice(["added", "removed", *["swap", None] * 9])
+        # Swapping a null with a value is the change that a plain hash of the row would miss.
+        after = {"set": (7, b), "swap": (b, a)}.get(edit, (a, b))
+        old += [(n, None, a, b)] * (edit != "added")
+        new += [(n, None, *after)] * (edit != "removed")
+        if fields := [name for name, was, now in zip("ab", (a, b), after) if was != now]:
             expected.append((n, "changed", fields))
-    found = merkle.differences(*(frame(spark, COLUMNS, rows.values()) for rows in (old, new)), keys)
+        elif edit in ("added", "removed"):
+            expected.append((n, edit, []))
+    found = merkle.differences(frame(spark, COLUMNS, old), frame(spark, COLUMNS, new), keys)
     assert bag(found.select("id", "outcome", "changed_fields")) == bag(expected)
 
 

@@ -26,6 +26,8 @@ from tests.support import (
     write_tables,
 )
 
+GAP = timedelta(minutes=30)
+
 
 @pytest.fixture
 def deliver(spark, tmp_path, out_dir, monkeypatch):
@@ -201,7 +203,7 @@ def test_late_changes_extend_and_join_sessions_and_copies_count_once(deliver):
         [edit(1, 30), edit(5, 0), edit(10, 30, actor="app")],
         [edit(2, 170), edit(1, 30)],
     ]
-    store = deliver("hierarchy_changes", batches, sessions.start_edit_sessions, timedelta(minutes=30))
+    store = deliver("hierarchy_changes", batches, sessions.start_edit_sessions, GAP)
     assert tuples(store.read("edit_sessions"), "actor", "first_seq", "last_seq", "n_deletes") == [
         ("42", 1, 6, 3),
         ("42", 2, 7, 2),
@@ -215,14 +217,14 @@ def test_sessions_of_a_busy_user_do_not_depend_on_the_cut(deliver, tmp_path, sma
     feed = [edit(seq, 10 * random.randrange(300), random.choice("aaab")) for seq in range(150)]
     folder = write_tables(tmp_path / "data", hierarchy_changes=feed + feed[:40])
     batches = scattered(folder, "hierarchy_changes")
-    store = deliver("hierarchy_changes", batches, sessions.start_edit_sessions, timedelta(minutes=30))
+    store = deliver("hierarchy_changes", batches, sessions.start_edit_sessions, GAP)
     assert_equals_spec(store.read("edit_sessions"), "edit_sessions", folder)
 
 
 def test_the_watermark_closes_each_session_once_across_restarts(deliver):
     batches = [[edit(1, 0), edit(3, 60)], [edit(2, 30), edit(3, 60), edit(4, 500)], [edit(5, 900)]]
-    gap, delay = timedelta(minutes=30), timedelta(hours=1)
-    store = deliver("hierarchy_changes", batches, sessions.start_closed_sessions, gap, delay)
+    delay = timedelta(hours=1)
+    store = deliver("hierarchy_changes", batches, sessions.start_closed_sessions, GAP, delay)
     closed = tuples(store.read("closed_sessions"), "first_seq", "last_seq", "n_changes")
     assert closed == [(1, 3, 3), (4, 4, 1)]
 
