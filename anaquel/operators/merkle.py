@@ -2,8 +2,8 @@
 
 A row's *position* is its key if that is one integer, and otherwise a hash of the key. A node of a
 snapshot's Merkle tree covers the positions that agree above their lowest ``shift`` bits, and holds
-a 128-bit digest of its rows that does not depend on their order. Trees are small tables, which can be
-stored with their snapshots; they are then compared from the top, and equal ranges are never read.
+a 128-bit digest of its rows that does not depend on their order. Trees are small tables, which can
+be stored with their snapshots. They are then compared from the top; equal ranges are never read.
 """
 
 from __future__ import annotations

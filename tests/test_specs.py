@@ -42,5 +42,8 @@ def test_job_returns_what_its_sql_does(runs, name):
     if name == "family_ranked_search":
         # Two engines' sums of logarithms differ in the last bits.
         rows = sorted(rows.elements())
-        expected_rows = [pytest.approx(row, rel=1e-12) for row in sorted(expected_rows.elements())]
+        expected_rows = [
+            (*row, pytest.approx(score, rel=1e-12))
+            for *row, score in sorted(expected_rows.elements())
+        ]
     assert (columns, rows) == (expected.columns, expected_rows)
