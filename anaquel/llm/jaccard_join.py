@@ -40,7 +40,7 @@ from anaquel.llm.tasks import (
 )
 from anaquel.llm.words import folded_words
 from anaquel.operators.graph import connected_components
-from anaquel.operators.joins import keep_matching, lookup
+from anaquel.operators.joins import drop_matching, keep_matching, lookup
 from anaquel.scratch import pin_measured, pin_table
 
 # A block holds about this much text. Each text counts for at least 1/512 of it.
@@ -50,7 +50,7 @@ _TEXTS_PER_BLOCK = 512
 # While a group has fewer tiles than there are tasks, its blocks may shrink to this many texts.
 _TEXTS_PER_SMALL_BLOCK = 128
 
-# A subtree with more texts than this is thinned out, and a shingle with more is not rare.
+# More texts than this in a subtree are a crowd, and a shingle with more is not rare.
 _CROWD = 128
 
 _NO_CLIQUE = 0
@@ -139,12 +139,12 @@ def _neighbourhoods(
     docs: DataFrame, texts: DataFrame, forest: Forest, block_bytes: int
 ) -> tuple[DataFrame, DataFrame]:
     """The (text_id, root) of every subtree that texts share, and those texts placed in blocks."""
-    entries = _shared(texts.select("text_id", F.explode("roots").alias("root")))
-    entries, largest = pin_measured(entries, "coalesce(max(n), 0)", using=pin_table)
-    if largest > _CROWD:
-        crowded, others = (entries.where(f"n {sign} {_CROWD}") for sign in (">", "<="))
-        thinned = _thin_out(docs, texts, crowded.select("text_id", "root"), forest)
-        entries = pin_table(_shared(thinned.union(others.select("text_id", "root"))))
+    entries = pin_table(_shared(texts.select("text_id", F.explode("roots").alias("root"))))
+    roots, n_roots = pin_measured(_boilerplate(entries, forest), "count(*)", using=pin_table)
+    if n_roots:
+        entries = entries.select("text_id", "root")
+        thinned = _thin_out(docs, texts, keep_matching(entries, roots, "root"), forest)
+        entries = pin_table(_shared(thinned.union(drop_matching(entries, roots, "root"))))
 
     # Near copies mostly have the same lowest neighbour.
     homes = entries.groupBy("text_id").agg(F.min("lowest").alias("home"))
@@ -158,6 +158,19 @@ def _shared(entries: DataFrame) -> DataFrame:
     return lookup(entries, roots.where("n > 1"), "root", "inner")
 
 
+def _boilerplate(entries: DataFrame, forest: Forest) -> DataFrame:
+    """The roots that are worth thinning out, which decides only the work and never a link.
+
+    Near copies stand in crowds in most trees and would all stay. A text with enough words of its
+    own to leave stands in few.
+    """
+    crowded = entries.where(F.col("n") > _CROWD)
+    few = forest.n_trees * forest.threshold**forest.shortest_prefix
+    strangers = crowded.groupBy("text_id").agg(F.collect_list("root").alias("roots"))
+    visited = strangers.where(F.size("roots") <= few).select(F.explode("roots").alias("root"))
+    return visited.groupBy("root").count().where(F.col("count") > _CROWD).select("root")
+
+
 def _thin_out(docs: DataFrame, texts: DataFrame, crowded: DataFrame, forest: Forest) -> DataFrame:
     """Entries that bring together the same linked texts as those of the ``crowded`` subtrees.
 

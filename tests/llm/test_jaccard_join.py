@@ -80,6 +80,7 @@ def test_close_copies_of_one_template_meet_in_no_tile(spark, monkeypatch):
         return search(docs, itineraries, *rest)
 
     monkeypatch.setattr(jaccard_join, "_search", watched)
+    monkeypatch.delattr(jaccard_join, "_thin_out")
     page = prose(Random(19), 100)
     docs = documents(spark, [(n, f"{page} number {n}") for n in range(3000)])
     assert tuples(similarity_classes(docs)) == [(n, 0, 2999) for n in range(3000)]
