@@ -23,6 +23,9 @@ from anaquel.session import side_by_side
 ROWS_PER_STATEMENT = 1_000
 ROWS_PER_COPY = 100_000
 
+# The table's number and name, the task's number, the job's id, and the file's number in its task.
+_FILE_NAME = r"^(\d+)_.*-(\d+)-[0-9a-f-]{36}-c(\d+)\.txt$"
+
 # Run after the families are loaded. It gives the same result as classification in Spark.
 CLASSIFY_ITEMS = f"""\
 UPDATE item SET family_id = {SENTINEL_ID} WHERE item_code IS NOT NULL;
@@ -42,12 +45,13 @@ class Script:
     rows_per_file: int = 0
     ending: str | None = None
 
-    def write(self, folder: str) -> None:
-        """Write files that hold only whole statements and whose names sort in run order."""
-        writer = self.rows.select(self.line).write.option("maxRecordsPerFile", self.rows_per_file)
-        writer.text(folder, lineSep="\n")
+    def write(self, folder: str, stem: str = "part", mode: str = "error") -> None:
+        """Write files of whole statements. Names begin with ``stem`` and sort in run order."""
+        options = {"maxRecordsPerFile": self.rows_per_file, "mapreduce.output.basename": stem}
+        self.rows.select(self.line).write.mode(mode).options(**options).text(folder, lineSep="\n")
         if self.ending:
-            Folder(self.rows.sparkSession, folder).create_text("part-last.txt", f"{self.ending}\n")
+            target = Folder(self.rows.sparkSession, folder)
+            target.create_text(f"{stem}-last.txt", f"{self.ending}\n")
 
 
 def insert_script(
@@ -108,17 +112,14 @@ def hierarchy_scripts(
 
 
 def write_in_order(scripts: Mapping[str, Script], folder: str) -> None:
-    """Write several scripts to one folder, as ``.sql`` files whose names sort in run order."""
-    spark = next(iter(scripts.values())).rows.sparkSession
-    target = Folder(spark, folder)
-    numbered = {f"{n:02d}_{name}": scripts[name] for n, name in enumerate(scripts, start=1)}
-
-    def write(name: str) -> None:
-        numbered[name].write(target.path(f"_parts/{name}"))
-        for n, part in enumerate(target.names(f"_parts/{name}"), start=1):
-            target.move(f"_parts/{name}/{part}", f"{name}_{n:09d}.sql")
+    """Write several scripts to one new folder, as files whose names sort in run order.
 
-    side_by_side(spark, write, numbered)
+    Tasks give the files their final names, since renaming is copying on an object store. Tables
+    take turns, because two writes to one folder would share its staging area.
+    """
+    width = max(len(str(len(scripts))), 2)
+    for n, (name, script) in enumerate(scripts.items(), start=1):
+        script.write(folder, f"{n:0{width}d}_{name}", "append" if n > 1 else "error")
 
 
 def copy_script(
@@ -173,13 +174,12 @@ def read_entries(spark: SparkSession, folder: str, inserts: bool = False) -> Dat
     """
     quote, n_opening, n_closing = ("'", 2, 1) if inserts else ('"', 3, 2)
     line = f"((?:[^{quote}\\n]++|{quote}[^{quote}]*+{quote})*+)\\n"
-    table_no, file_no = (
-        F.regexp_extract("_metadata.file_name", r"^(\d+)_.*_(\d+)\.sql$", part).cast("int")
-        for part in (1, 2)
+    table_no, task_no, file_no = (
+        F.regexp_extract("_metadata.file_name", _FILE_NAME, part).cast("long") for part in (1, 2, 3)
     )
     files = spark.read.text(folder, wholetext=True).select(
-        table_no.alias("table_no"),
-        (table_no.cast("long") * 10**9 + file_no).alias("script_no"),
+        table_no.cast("int").alias("table_no"),
+        (table_no * 10**14 + task_no * 10**7 + file_no).alias("script_no"),
         F.col("value").startswith("BEGIN;\nSELECT").cast("int").alias("n_resets"),
         F.regexp_extract_all("value", F.lit(line)).alias("lines"),
     )
