@@ -72,10 +72,13 @@ def extend_history(
     return merged.select(*history.columns)
 
 
-def revise_history(history: DataFrame, changes: DataFrame, key: str = KEY) -> DataFrame:
+def revise_history(
+    history: DataFrame, changes: DataFrame, key: str = KEY, only_touched: bool = False
+) -> DataFrame:
     """As :func:`extend_history`, for changes that may precede some that were applied before.
 
-    The result keeps closes_at and closed_by, by which the next late change finds its place.
+    The result keeps closes_at and closed_by, by which the next late change finds its place. With
+    ``only_touched`` it has just the new versions and those whose end the changes can move.
     """
     opened = drop_matching(opened_versions(changes), history, "seq").distinct()
     earliest = opened_versions(changes).groupBy(key).agg(F.min("seq").alias("_earliest"))
@@ -84,8 +87,9 @@ def revise_history(history: DataFrame, changes: DataFrame, key: str = KEY) -> Da
     is_exposed = "_earliest IS NOT NULL AND (valid_to IS NULL OR closed_by > _earliest) IS TRUE"
     exposed = marked.where(is_exposed).drop("_earliest", "valid_to", "closed_by")
     unsettled, n_rows = pin_measured(stack([exposed, opened]), "count(*)")
+    touched = _closed(unsettled, Timeline(unsettled, key, "seq", n_rows))
     settled = marked.where(f"NOT ({is_exposed})").drop("_earliest")
-    return stack([settled, _closed(unsettled, Timeline(unsettled, key, "seq", n_rows))])
+    return touched if only_touched else stack([settled, touched])
 
 
 def versions_to_revise(history: DataFrame, changes: DataFrame, key: str = KEY) -> DataFrame:

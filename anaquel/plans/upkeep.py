@@ -20,7 +20,7 @@ from anaquel.scratch import pin_table, short_lived_tables
 from anaquel.session import side_by_side
 from anaquel.sources import catalog_csv
 from anaquel.sources.tables import FEEDS, Tables
-from anaquel.store import Append, Output, Store
+from anaquel.store import Append, Output, Store, Upsert
 
 _RUN_COUNTS = """run_month date, table_name string,
     n_rows long, n_added long, n_removed long, n_changed long"""
@@ -85,7 +85,8 @@ def apply_delivery(
 
     Publishes together the three levels (families with current search vectors), change_audit,
     location_history, and member_seqs, the last change of each id. Returns how many rows of each
-    table were added, removed and changed.
+    table were added, removed and changed. The history gets a version_id, under which later
+    deliveries in place write only the versions that they touch.
     """
     tables = Tables(spark, data_dir, changes_dir)
     store, before = tables.output(out_dir), _watched(tables)
@@ -144,10 +145,7 @@ def _delivery_steps(
         logged = previous.stored("change_audit").selectExpr("audit_id AS seq")
         changes = changes.join(logged, "seq", "left_anti")
 
-    def locations() -> dict[str, DataFrame]:
-        history = previous.stored("location_history")
-        return {"location_history": versions.revise_history(history, delivery["location_changes"])}
-
+    locations = partial(_changed_history, previous, delivery["location_changes"], store)
     parts = [partial(_changed_hierarchy, previous, changes), locations]
     hierarchy, history = side_by_side(store.spark, lambda part: part(), parts)
     log = audit.audit_rows(changes.distinct()).withColumnRenamed("seq", "audit_id")
@@ -155,6 +153,19 @@ def _delivery_steps(
     return [copies, additions | hierarchy | history]
 
 
+def _changed_history(previous: Tables, changes: DataFrame, store: Store) -> dict[str, Output]:
+    """The touched versions, or the whole history if ``store`` does not yet hold it with ids."""
+    history = previous.stored("location_history")
+    is_held = "version_id" in history.columns and not previous.copies_for(store, "location_history")
+    if is_held and history.where("version_id IS NULL").isEmpty():
+        touched = versions.revise_history(history, changes, only_touched=True)
+        touched = touched.withColumn("version_id", F.expr("coalesce(version_id, 'seq ' || seq)"))
+        return {"location_history": Upsert(touched, ["version_id"])}
+    ids = F.expr("'row ' || monotonically_increasing_id()")
+    whole = versions.revise_history(history, changes).withColumn("version_id", ids)
+    return {"location_history": whole}
+
+
 def _changed_hierarchy(previous: Tables, changes: DataFrame) -> dict[str, DataFrame]:
     """The levels and member_seqs after those changes that are newer than their id's last one."""
     touches = feed.last_touches(changes)

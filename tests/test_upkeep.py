@@ -144,5 +144,20 @@ def test_a_rerun_in_place_runs_only_from_the_first_new_or_changed_month(spark, t
     assert counts_after(5, 6, 40) == [(1, 2, 2), (2, 3, 1)]
 
 
+def test_a_later_delivery_writes_only_the_versions_that_it_touches(spark, tmp_path, out_dir):
+    def move(seq: int, on: int) -> dict:
+        times = {"changed_at": day(on), "modified_at": day(on)}
+        return {"seq": seq, "op": "UPDATE", "location_id": 1, **times}
+
+    stored = [{"location_id": n, "valid_from": day(0)} for n in range(1, 501)]
+    moves = [*(move(seq, on=5) for seq in range(200)), move(200, on=40)]
+    folder = write_tables(tmp_path, location_history=stored, location_changes=moves)
+    counts = upkeep.monthly_change_runs(spark, folder, out_dir)
+    counts = counts.where("table_name = 'location_history'")
+    assert tuples(counts, "n_rows", "n_added", "n_changed") == [(700, 200, 1), (701, 1, 1)]
+    written = spark.read.parquet(Store(spark, out_dir).paths("location_history")[-1])
+    assert tuples(written, "seq", "valid_to") == [(199, day(40)), (200, None)]
+
+
 def test_without_changes_there_are_no_runs(spark, empty_dir):
     assert upkeep.monthly_change_runs(spark, empty_dir).isEmpty()
