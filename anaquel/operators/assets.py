@@ -191,6 +191,18 @@ def turned_away(arrivals: DataFrame, register: DataFrame) -> DataFrame:
     return lookup(arrivals, contested, UNIQUE_KEY, "inner").where("asset_id <> holder_asset_id")
 
 
+def highest_serials(assets: DataFrame) -> DataFrame:
+    """Per family_id, the highest_serial among the assets that must be unique."""
+    bound = assets.where(MUST_BE_UNIQUE)
+    return bound.groupBy("family_id").agg(F.max("serial_no").alias("highest_serial"))
+
+
+def possibly_held(arrivals: DataFrame, highest: DataFrame) -> DataFrame:
+    """The arriving keys that a register with these :func:`highest_serials` could hold already."""
+    marked = lookup(arrivals.where(MUST_BE_UNIQUE), highest, "family_id", "inner")
+    return marked.where("serial_no <= highest_serial").select(*UNIQUE_KEY)
+
+
 def reconcile(assets: DataFrame, items: DataFrame) -> DataFrame:
     """Per item, how many assets the migration keeps, removes and backfills."""
     entries = (

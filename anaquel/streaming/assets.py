@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from anaquel.operators.assets import UNIQUE_KEY, turned_away, with_family
+from anaquel.operators.assets import (
+    UNIQUE_KEY,
+    highest_serials,
+    possibly_held,
+    turned_away,
+    with_family,
+)
 from anaquel.operators.joins import keep_matching
 from anaquel.scratch import pin_table
-from anaquel.store import Append, Output, Store
+from anaquel.store import Append, Output, Store, Upsert
 from anaquel.streaming.runner import publish_batches
 
 
@@ -18,16 +25,31 @@ def start_asset_register(
     """Append arriving assets to asset_register, or to rejected_assets if their serial is held.
 
     The register itself is the memory of which keys are held. Within a batch the lowest id wins.
+    highest_serials keeps each family's highest serial so far. A serial above that is not looked up,
+    so newly issued ones cost no read of the register, however many arrive.
     """
 
     def outputs_of(batch: DataFrame) -> dict[str, Output]:
         arrivals = pin_table(with_family(batch, keep_matching(items, batch, "item_id")))
-        rivals = arrivals.limit(0)
+        rivals, highest = arrivals.limit(0), highest_serials(arrivals)
         if "asset_register" in store:
-            rivals = store.read("asset_register", matching=arrivals.select(*UNIQUE_KEY))
+            earlier = _highest_so_far(store, arrivals)
+            rivals = store.read("asset_register", matching=possibly_held(arrivals, earlier))
+            highest = highest.union(earlier).groupBy("family_id")
+            highest = highest.agg(F.max("highest_serial").alias("highest_serial"))
         rejected = pin_table(turned_away(arrivals, rivals))
         accepted = arrivals.join(rejected, "asset_id", "left_anti")
-        registered = Append(accepted, found_by=UNIQUE_KEY)
-        return {"asset_register": registered, "rejected_assets": Append(rejected)}
+        return {
+            "asset_register": Append(accepted, found_by=UNIQUE_KEY),
+            "rejected_assets": Append(rejected),
+            "highest_serials": Upsert(highest, ["family_id"]),
+        }
 
     return publish_batches(assets, store, "asset_register", outputs_of, trigger)
+
+
+def _highest_so_far(store: Store, arrivals: DataFrame) -> DataFrame:
+    """The highest serials of the arriving families, or of all if the register came without them."""
+    if "highest_serials" in store:
+        return pin_table(store.read("highest_serials", matching=arrivals.select("family_id")))
+    return pin_table(highest_serials(store.read("asset_register")))

@@ -6,8 +6,11 @@ from unittest.mock import Mock
 import pytest
 
 from anaquel.operators import class_model, key_changes, resolution, search
+from anaquel.schemas import TABLES
 from anaquel.session import with_settings
+from anaquel.sources.landing import watch_table
 from anaquel.store import Append, Store, Upsert
+from anaquel.streaming.assets import start_asset_register
 from tests.support import change, frame, table, tuples
 
 
@@ -102,3 +105,31 @@ def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, out_dir, n_keys, mos
         found = store.read("t", matching=keys)
         assert n_rows_scanned(found) <= most_scanned
     assert tuples(found) == [(n, 9 if n == 1 else 0) for n in range(n_keys)]
+
+
+def test_newly_issued_serials_cost_no_read_of_the_register(spark, tmp_path, out_dir, monkeypatch):
+    sought, read, landing = [], Store.read, str(tmp_path / "landing")
+    items = table(spark, "item_master", [{"item_id": n, "family_id": n} for n in range(10)])
+
+    def watched(store, name, matching=None):
+        if name == "asset_register":
+            sought.append(matching.toArrow())
+        return read(store, name, matching)
+
+    def deliver(ids: range, serial: str) -> None:
+        values = "id", "id % 10", "bigint(NULL)", serial, "1L", "'R'"
+        rows = spark.range(ids.start, ids.stop).selectExpr(*values).toDF(*TABLES["assets"].names)
+        rows.write.parquet(landing, mode="append")
+        stream, store = watch_table(spark, landing, TABLES["assets"]), Store(spark, out_dir)
+        start_asset_register(stream, items, store, availableNow=True).awaitTermination()
+
+    monkeypatch.setattr(Store, "read", watched)
+    deliver(range(500_000), "id")
+    deliver(range(500_000, 505_002), "IF(id < 500002, id - 10, id)")
+    store = Store(spark, out_dir)
+    rejected = tuples(store.read("rejected_assets"), "asset_id", "holder_asset_id")
+    assert rejected == [(500_000, 499_990), (500_001, 499_991)]
+    assert list(map(len, sought)) == [2]
+    with with_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rivals = read(store, "asset_register", spark.createDataFrame(*sought))
+        assert n_rows_scanned(rivals) < 50_000
