@@ -1,4 +1,4 @@
-"""Names and standard notices of common public licences, as their stewards word them."""
+"""Names, notices and passages of common public licences, as their stewards word them."""
 
 from __future__ import annotations
 
@@ -10,12 +10,14 @@ class Template:
     """Wording that stands for a licence.
 
     With ``key_phrases``, a passage may depart a little from the text but must contain each phrase.
-    Without, all its words must stand consecutively.
+    Without, all its words must stand consecutively. ``cites`` are the labels of other licences that
+    the text only refers to, and which do not count where they are named within it.
     """
 
     label: str
     text: str
     key_phrases: tuple[str, ...] = ()
+    cites: tuple[str, ...] = ()
 
 
 FAMILY_NAMES = (
@@ -118,4 +120,102 @@ NOTICES = (
     ),
 )
 
-TEMPLATES = FAMILY_NAMES + OTHER_NAMES + NOTICES
+# Passages by which the full text of a licence is told from its relatives and other versions.
+PASSAGES = (
+    Template(
+        "gpl-2.0",
+        "This General Public License applies to most of the Free Software Foundation's software "
+        "and to any other program whose authors commit to using it. (Some other Free Software "
+        "Foundation software is covered by the GNU Lesser General Public License instead.) You can "
+        "apply it to your programs, too.",
+        ("applies to most of", "commit to using it"),
+        cites=("lgpl",),
+    ),
+    Template(
+        "gpl-3.0",
+        "Use with the GNU Affero General Public License. Notwithstanding any other provision of "
+        "this License, you have permission to link or combine any covered work with a work "
+        "licensed under version 3 of the GNU Affero General Public License into a single combined "
+        "work, and to convey the resulting work. The terms of this License will continue to apply "
+        "to the part which is the covered work, but the special requirements of the GNU Affero "
+        "General Public License, section 13, concerning interaction through a network will apply "
+        "to the combination as such.",
+        ("version 3 of the GNU Affero", "interaction through a network"),
+        cites=("agpl",),
+    ),
+    Template(
+        "gpl",
+        "If your program is a subroutine library, you may consider it more useful to permit "
+        "linking proprietary applications with the library. If this is what you want to do, use "
+        "the GNU Lesser General Public License instead of this License.",
+        ("subroutine library", "instead of this License"),
+        cites=("lgpl",),
+    ),
+    Template(
+        "agpl-3.0",
+        "The GNU Affero General Public License is a free, copyleft license for software and other "
+        "kinds of works, specifically designed to ensure cooperation with the community in the "
+        "case of network server software.",
+        ("Affero", "network server software"),
+    ),
+    Template(
+        "lgpl-2.0",
+        "This license, the Library General Public License, applies to some specially designated "
+        "Free Software Foundation software, and to any other libraries whose authors decide to use "
+        "it. You can use it for your libraries, too.",
+        ("Library General Public License", "specially designated"),
+    ),
+    Template(
+        "lgpl-2.1",
+        "This license, the Lesser General Public License, applies to some specially designated "
+        "software packages--typically libraries--of the Free Software Foundation and other authors "
+        "who decide to use it.",
+        ("Lesser General Public License", "specially designated"),
+    ),
+    Template(
+        "lgpl-3.0",
+        "This version of the GNU Lesser General Public License incorporates the terms and "
+        "conditions of version 3 of the GNU General Public License, supplemented by the additional "
+        "permissions listed below.",
+        ("Lesser General Public License", "version 3"),
+    ),
+    Template(
+        "gfdl",
+        "The purpose of this License is to make a manual, textbook, or other functional and useful "
+        'document "free" in the sense of freedom: to assure everyone the effective freedom to copy '
+        "and redistribute it, with or without modifying it, either commercially or noncommercially",
+        ("manual, textbook", "freedom to copy and redistribute"),
+    ),
+    Template(
+        "mpl-1.1",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the "
+        '"License"); you may not use this file except in compliance with the License.',
+        ("Mozilla Public License Version 1.1",),
+    ),
+    Template(
+        "mpl-2.0",
+        '"Secondary License" means either the GNU General Public License, Version 2.0, the GNU '
+        "Lesser General Public License, Version 2.1, the GNU Affero General Public License, "
+        "Version 3.0, or any later versions of those licenses.",
+        ("Secondary License means", "Affero"),
+        cites=("gpl-2.0", "lgpl", "agpl"),
+    ),
+    Template(
+        "apache-2.0",
+        "Subject to the terms and conditions of this License, each Contributor hereby grants to "
+        "You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright "
+        "license to reproduce, prepare Derivative Works of, publicly display, publicly perform, "
+        "sublicense, and distribute the Work and such Derivative Works in Source or Object form.",
+        ("irrevocable copyright license", "Source or Object form"),
+    ),
+    Template(
+        "cc0",
+        "To the greatest extent permitted by, but not in contravention of, applicable law, "
+        "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, "
+        "abandons, and surrenders all of Affirmer's Copyright and Related Rights",
+        ("Affirmer hereby", "unconditionally waives"),
+    ),
+)
+
+NAMES = FAMILY_NAMES + OTHER_NAMES
+TEMPLATES = NAMES + NOTICES + PASSAGES

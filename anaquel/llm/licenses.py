@@ -78,6 +78,11 @@ class LicenseIndex:
         self, templates: Sequence[Template] = TEMPLATES, min_score: float = 0.8, slack: int = 4
     ):
         self._labels = pa.array([template.label for template in templates])
+        self._cited = {
+            number: np.array([other.label in template.cites for other in templates])
+            for number, template in enumerate(templates)
+            if template.cites
+        }
         texts = [_hashes(template.text) for template in templates]
         vocabulary, n_templates = distinct_counts(np.concatenate(list(map(np.unique, texts))))
         idf = np.log(1 + len(templates) / n_templates)
@@ -96,6 +101,7 @@ class LicenseIndex:
     def scan(self, texts: pa.Array) -> Columns:
         words = ascii_words(texts)
         found = np.sort(np.concatenate([np.zeros(0, _MATCH), *self._matches(words)]))
+        found = found[~self._are_citations(found, words)]
         fields = {name: found[name] for name in ("template", "start", "end", "score")}
         matches = pa.record_batch({"label": self._labels.take(found["template"]), **fields})
         offsets = np.searchsorted(found["row"], np.arange(len(texts) + 1))
@@ -118,6 +124,16 @@ class LicenseIndex:
             found["template"] = number
             yield pattern.one_per_passage(found)
 
+    def _are_citations(self, found: np.ndarray, words: Words) -> np.ndarray:
+        """Which of the sorted matches begin within a passage that only refers to their licence."""
+        starts, ends = (words.offsets[found["row"]] + found[edge] for edge in ("start", "end"))
+        citations = np.zeros(len(found), bool)
+        for number, cited in self._cited.items():
+            citing = found["template"] == number
+            n_begun, n_ended = (at[citing].searchsorted(starts, "right") for at in (starts, ends))
+            citations |= cited[found["template"]] & (n_begun > n_ended)
+        return citations
+
 
 def scan_licenses(docs: DataFrame, index: LicenseIndex | None = None) -> DataFrame:
     """Add n_words and matches to every row, replacing columns so named. Nothing is shuffled.
@@ -125,7 +141,8 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex | None = None) -> DataFra
     A match has a label, the number of its template, its start and end in words from 0, and the
     share of the template's weight that was found. Matches are ordered by start, then template, and
     may overlap. Words are as :func:`ascii_words` takes them; a null or empty text has none. Texts
-    of any length are scanned whole, repeated rows all stay, and no rows give no rows.
+    of any length are scanned whole, repeated rows all stay, and no rows give no rows. A name that
+    another licence's own wording cites is no match.
     """
     shared = share(docs.sparkSession, index or LicenseIndex())
     return annotate(docs, lambda texts: shared.value.scan(texts), _COLUMNS)

@@ -1,16 +1,19 @@
 import re
+from collections import Counter
+from math import log
 from random import Random
 
 import pyarrow as pa
 import pytest
 
 from anaquel.llm import reports
-from anaquel.llm.license_templates import FAMILY_NAMES, NOTICES, TEMPLATES
+from anaquel.llm.license_templates import FAMILY_NAMES, NOTICES, PASSAGES, TEMPLATES
 from anaquel.llm.licenses import LicenseIndex, scan_licenses
 from tests.llm.support import AWKWARD_TEXTS, documents, prose, write_corpus
 from tests.support import tuples
 
 MIT = NOTICES[0].text
+MPL = next(passage.text for passage in PASSAGES if passage.label == "mpl-2.0")
 
 
 def labels(*texts: str) -> list[list[str]]:
@@ -42,6 +45,45 @@ def test_words_must_stand_in_their_order_and_in_one_text():
     assert labels(shuffled, "the MIT", "License", "MIT own License") == [[], [], [], []]
 
 
+def test_a_licence_that_another_only_cites_counts_elsewhere_but_not_there():
+    lesser = "GNU Lesser General Public License"
+    found = labels(MPL, lesser, f"{lesser} {MPL} {lesser}")
+    assert found == [["mpl-2.0", "gpl"], ["lgpl"], ["lgpl", "mpl-2.0", "gpl", "lgpl"]]
+
+
+def test_the_rare_word_index_finds_what_trying_every_place_does():
+    def words_of(text: str) -> list[str]:
+        return re.findall("[a-z0-9]+", text.lower())
+
+    n_holders = Counter(word for template in TEMPLATES for word in set(words_of(template.text)))
+
+    def stands_at(start: int, words: list[str], own: list[str], phrases: list[str]) -> bool:
+        def around(first: int, length: int) -> list[str]:
+            return words[max(first - 4, 0) : max(first + length + 4, 0)]
+
+        weights = [log(1 + len(TEMPLATES) / n_holders[word]) for word in own]
+        held = sum(weights[i] for i, word in enumerate(own) if word in around(start + i, 1))
+        passage = " ".join(["", *around(start, len(own)), ""])
+        return held >= 0.8 * sum(weights) and all(f" {phrase} " in passage for phrase in phrases)
+
+    random, index, verdicts = Random(8), LicenseIndex(), []
+    for template in NOTICES + PASSAGES:
+        own, number = words_of(template.text), TEMPLATES.index(template)
+        phrases = [" ".join(words_of(phrase)) for phrase in template.key_phrases]
+        for loss in (0.05, 0.1, 0.15, 0.2, 0.3):
+            words = ["xx"] * 6 + ["xx" if random.random() < loss else word for word in own]
+            (matches,) = index.scan(pa.array([" ".join(words)]))["matches"].to_pylist()
+            verdicts.append(any(stands_at(at, words, own, phrases) for at in range(len(words))))
+            assert any(match["template"] == number for match in matches) == verdicts[-1]
+    assert 20 < sum(verdicts) < len(verdicts) - 20
+
+
+def test_a_quoted_licence_scores_above_a_mention(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=enumerate(["the MIT License", f"CC BY. {MIT}"]))
+    found = tuples(reports.license_mentions(spark, folder), "labels", "quoted_labels", "score")
+    assert found == [("cc-by,mit", "mit", 1.0), ("mit", "", 0.5)]
+
+
 def test_matches_carry_their_place_and_replace_a_column_of_their_name(spark):
     docs = documents(spark, [(1, "Under CC BY-SA 4.0")] * 2).withColumnRenamed("n", "matches")
     found = [
@@ -68,7 +110,8 @@ def test_the_report_equals_a_word_by_word_search(spark, tmp_path):
         }
         ends = min(places, default=None), max(places, default=None)
         found = ",".join(sorted(set(places.values())))
-        expected.append((doc_id, len(words), len(places), *ends, found, found, float(bool(places))))
+        score = 0.5 if places else 0.0
+        expected.append((doc_id, len(words), len(places), *ends, found, found, score, ""))
     folder = write_corpus(tmp_path, documents=enumerate(texts))
     assert tuples(reports.license_mentions(spark, folder)) == expected
 
