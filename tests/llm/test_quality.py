@@ -57,3 +57,30 @@ def test_nothing_is_learned_from_held_out_labels(spark, tmp_path, n_documents):
     folder = write_corpus(tmp_path, documents=[(n, "words") for n, _ in labels], labels=labels)
     expected = [(n, held, 0.5, 0) for n, held in enumerate(held_out)]
     assert tuples(reports.quality_scores(spark, folder)) == expected
+
+
+@pytest.mark.parametrize("lean, is_negative", [(-0.5, False), (3.0, True)])
+def test_training_descends_the_risk_and_backs_off_where_it_turns_negative(
+    monkeypatch, lean, is_negative
+):
+    random, prior, gradients = np.random.default_rng(5), 0.8, []
+    positive, mixture = random.normal(2, 1, (50, 2)), random.normal(0, 1, (70, 2))
+    weights = np.array([0.1, lean, lean])
+
+    def recorded(gradient, _) -> np.ndarray:
+        gradients.append(gradient(weights))
+        return weights
+
+    def loss(at: np.ndarray, rows: np.ndarray, label: int) -> float:
+        margins = at[0] + (rows - mixture.mean(axis=0)) @ at[1:]
+        return np.log1p(np.exp(-label * margins)).mean()
+
+    def objective(at: np.ndarray) -> float:
+        on_bad = loss(at, mixture, -1) - prior * loss(at, positive, -1)
+        assert (on_bad < 0) == is_negative
+        return -on_bad if is_negative else on_bad + prior * loss(at, positive, 1)
+
+    monkeypatch.setattr("anaquel.llm.quality._descend", recorded)
+    fit(positive, mixture, prior)
+    rises = [objective(weights + step) - objective(weights - step) for step in 1e-5 * np.eye(3)]
+    assert gradients[0] == pytest.approx(np.array(rises) / 2e-5, abs=1e-5)
