@@ -142,9 +142,9 @@ def _neighbourhoods(
     entries = pin_table(_shared(texts.select("text_id", F.explode("roots").alias("root"))))
     roots, n_roots = pin_measured(_boilerplate(entries, forest), "count(*)", using=pin_table)
     if n_roots:
-        entries = entries.select("text_id", "root")
-        thinned = _thin_out(docs, texts, keep_matching(entries, roots, "root"), forest)
-        entries = pin_table(_shared(thinned.union(drop_matching(entries, roots, "root"))))
+        crowded = keep_matching(entries.select("text_id", "root"), roots, "root")
+        thinned = _shared(_thin_out(docs, texts, crowded, forest))
+        entries = pin_table(thinned.unionByName(drop_matching(entries, roots, "root")))
 
     # Near copies mostly have the same lowest neighbour.
     homes = entries.groupBy("text_id").agg(F.min("lowest").alias("home"))
@@ -176,6 +176,7 @@ def _thin_out(docs: DataFrame, texts: DataFrame, crowded: DataFrame, forest: For
 
     With shingles ordered rarest first, two linked texts share one that is among the first few of
     both. A text whose first few are all rare can meet its partners under those, and leaves.
+    Common shingles are only counted, so boilerplate makes no joined row.
     """
 
     def shingled(some: pa.Array) -> Columns:
@@ -187,16 +188,19 @@ def _thin_out(docs: DataFrame, texts: DataFrame, crowded: DataFrame, forest: For
     sets = annotate(crowd, shingled, "shingles array<long>")
     sets = pin_table(sets.select("text_id", F.array_distinct("shingles").alias("shingles")))
     held = sets.selectExpr("text_id", "size(shingles) AS size", "explode(shingles) AS root")
-    counts = pin_table(held.groupBy("root").count().where("count > 1"))
-    rare = F.expr(f"sort_array(collect_list(IF(count <= {_CROWD}, (count, root), NULL))).root")
+    counts = held.groupBy("root").agg(F.count("*"), F.min("text_id"), F.min("size"))
+    counts = pin_table(counts.toDF("root", "count", "text_id", "size").where(f"count <= {_CROWD}"))
+    shared = lookup(held, counts.where("count > 1").select("root", "count"), "root", "inner")
+    rare = F.expr("sort_array(collect_list(IF(count > 1, (count, root), NULL))).root")
     # Shingles of a text's own come first and lead to no other, so only the rest of the few count.
-    n_first = (F.count("*") - F.ceil(F.col("size") * forest.threshold - 1e-6) + 1).cast("int")
-    firsts = lookup(held, counts, "root", "inner").groupBy("text_id", "size")
+    n_few = F.col("size") - F.ceil(F.col("size") * forest.threshold - 1e-6) + 1
+    n_first = (n_few - F.count_if(F.col("count") == 1)).cast("int")
+    firsts = shared.unionByName(counts.where("count = 1")).groupBy("text_id", "size")
     firsts = pin_table(firsts.agg(rare.alias("rare"), n_first.alias("n_first")))
     meetings = firsts.where("n_first > 0").selectExpr(
         "text_id", "explode(slice(rare, 1, n_first)) AS root", "n_first <= size(rare) AS leaves"
     )
-    staying = keep_matching(crowded, firsts.where("n_first > size(rare)"), "text_id")
+    staying = drop_matching(crowded, firsts.where("n_first <= size(rare)"), "text_id")
     return staying.union(keep_matching(meetings, meetings.where("leaves"), "root").drop("leaves"))
 
 

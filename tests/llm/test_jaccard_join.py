@@ -110,6 +110,26 @@ def test_pages_with_a_common_footer_travel_only_to_their_copies(spark, monkeypat
     assert n_visits[0] < 4500
 
 
+def test_texts_that_are_nothing_but_boilerplate_keep_their_links(spark, monkeypatch):
+    n_joined, lookup = [], jaccard_join.lookup
+
+    def watched(rows, table, *rest):
+        joined = lookup(rows, table, *rest)
+        if "count" in table.columns:
+            n_joined.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(jaccard_join, "lookup", watched)
+    monkeypatch.setattr(jaccard_join, "_CROWD", 4)
+    random = Random(22)
+    footer = prose(random, 100)
+    texts = [f"{prose(random, 40)} {footer}" for _ in range(150)]
+    texts += [footer, footer.split(" ", 3)[3], f"{texts[0]} again"]
+    found = similarity_classes(documents(spark, enumerate(texts)))
+    assert tuples(found) == classes_of(texts, links_of(texts))
+    assert 0 < n_joined[0] < 2 * len(texts)
+
+
 def test_any_two_texts_near_one_template_are_linked():
     random = Random(20)
     page = prose(random, 104)
