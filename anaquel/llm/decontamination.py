@@ -2,10 +2,14 @@
 
 An item is fingerprinted in windows of nearly its own size: the largest step of a ladder that it
 fills, so that a few sizes serve all items. Windows of half that size catch copies that were cut or
-lengthened. Every window of those sizes in every document is looked up in a multi-index of the
+lengthened. The documents' windows of those sizes are looked up in a multi-index of the
 fingerprints. Each hit aligns an item with a passage, whose weighted shingles are then compared. A
 verbatim copy has distance 0 and cannot be missed. An item shorter than a shingle is one shingle,
 whose hash is its whole fingerprint.
+
+No hit can pass that comparison if too few of the benchmark's shingles stand around its window. Such
+windows are not looked up. That changes no result, and keeps the cost of clean text from growing
+with the benchmark.
 """
 
 from __future__ import annotations
@@ -37,6 +41,7 @@ _SMALL_WINDOW = 9
 
 _SHORT_WORD_BYTES = 4
 _SHINGLES_AT_ONCE = 1 << 19
+_MAX_FILTER_BITS = 24
 
 
 @dataclass(frozen=True)
@@ -56,7 +61,7 @@ class Overlap:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), index_bytes: int = 1 << 20
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), index_bytes: int = 12 << 20
 ) -> DataFrame:
     """Add leaks to every row, replacing a column so named.
 
@@ -107,6 +112,8 @@ class BenchmarkIndex:
         self._keys, firsts = np.unique(_of_item(shingles, items), return_index=True)
         weights = weigh(shingles[firsts])
         self._shares = weights / np.bincount(items[firsts], weights)[items[firsts]]
+        self._known, heaviest = _KnownShingles(shingles), np.zeros(len(texts))
+        np.maximum.at(heaviest, items[firsts], self._shares)
 
         self._short, self._windows = [], []
         for size in np.intersect1d(words.counts, np.arange(1, overlap.shingle_words + 1)).tolist():
@@ -123,13 +130,17 @@ class BenchmarkIndex:
             n_windows = (1 - -last // stride) * (sizes == size).any(axis=0)
             items = np.repeat(np.arange(len(texts)), n_windows)
             places = np.minimum(stride * ranges(np.zeros_like(n_windows), n_windows), last[items])
-            prints = votes.fingerprints(size)[words.offsets[items] + places]
-            self._windows.append((size, HammingIndex(prints, overlap.radius), items, places))
+            prints = votes.fingerprints(size, words.offsets[items] + places)
+            n_needed = max(int(overlap.threshold / heaviest[items].max()), 1)
+            reach = int(words.counts[items].max()) + overlap.slack
+            index = HammingIndex(prints, overlap.radius)
+            self._windows.append((size, index, items, places, n_needed, reach))
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the items it contains, each with its first best passage."""
         words = segmented_words(texts)
-        shingles, candidates = words.windows(self._overlap.shingle_words), self._candidates(words)
+        shingles = words.windows(self._overlap.shingle_words)
+        candidates = self._candidates(words, self._known.places(shingles))
         some = bounded_slices(self._lengths[candidates[1]], _SHINGLES_AT_ONCE)
         copies = [self._verified(words, shingles, *candidates[:, chosen]) for chosen in some]
         copies = np.sort(np.concatenate([np.zeros(0, _MATCH), *copies, *self._short_copies(words)]))
@@ -148,11 +159,13 @@ class BenchmarkIndex:
                 columns = [rows, items[stored], np.zeros(len(at)), starts, starts + size]
                 yield np.rec.fromarrays(columns, dtype=_MATCH)
 
-    def _candidates(self, words: Words) -> np.ndarray:
+    def _candidates(self, words: Words, known: np.ndarray) -> np.ndarray:
         """Distinct columns of text row, item, and the word at which the item would begin there."""
         votes, found = _votes(words), [np.zeros((3, 0), int)]
-        for size, index, items, places in self._windows:
-            for at, window in index.search(votes.fingerprints(size)):
+        for size, index, items, places, n_needed, reach in self._windows:
+            sought = _surrounded(known, n_needed, reach, len(words.hashes) - size + 1)
+            for given, window in index.search(votes.fingerprints(size, sought)):
+                at = sought[given]
                 rows = owner_at(words.offsets, at)
                 starts = at - words.offsets[rows] - places[window]
                 inside = at + size <= words.offsets[rows + 1]
@@ -180,6 +193,23 @@ class BenchmarkIndex:
         return np.rec.fromarrays([*columns, places[first], places[last] + size], dtype=_MATCH)
 
 
+class _KnownShingles:
+    """A set of shingles, behind a table of their low bits that turns most others away."""
+
+    def __init__(self, shingles: np.ndarray):
+        self._shingles = np.sort(shingles)
+        self._occupied = np.zeros(1 << min(len(shingles).bit_length() + 4, _MAX_FILTER_BITS), bool)
+        self._occupied[self._slots(shingles)] = True
+
+    def places(self, shingles: np.ndarray) -> np.ndarray:
+        """The ascending positions of the given shingles that are in the set."""
+        likely = np.flatnonzero(self._occupied[self._slots(shingles)])
+        return likely[find(self._shingles, shingles[likely]) >= 0]
+
+    def _slots(self, shingles: np.ndarray) -> np.ndarray:
+        return shingles.view(np.int64) & (len(self._occupied) - 1)
+
+
 class _Benchmark:
     """A benchmark of any size, dealt into parts that can be indexed one at a time."""
 
@@ -221,5 +251,13 @@ def _votes(words: Words) -> Votes:
     return Votes(np.where(words.lengths <= _SHORT_WORD_BYTES, words.windows(2), words.hashes))
 
 
+def _surrounded(places: np.ndarray, n_needed: int, reach: int, end: int) -> np.ndarray:
+    """The positions below ``end`` that have ``n_needed`` of the ascending places within reach."""
+    firsts = np.maximum(places[n_needed - 1 :] - reach, 0)
+    ends = np.minimum(places[: len(firsts)] + reach + 1, end)
+    firsts[1:] = np.maximum(firsts[1:], ends[:-1])
+    return ranges(firsts, np.maximum(ends - firsts, 0))
+
+
 def _of_item(shingles: np.ndarray, items: np.ndarray) -> np.ndarray:
     return shingles ^ mix(items.astype(np.uint64))

@@ -18,6 +18,7 @@ _EACH_BYTE = 0x0101010101010101
 
 _N_BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _PAIRS_AT_ONCE = 1 << 18
+_MAX_LISTINGS = 1 << 18
 
 
 class Votes:
@@ -28,14 +29,16 @@ class Votes:
         for bit, totals in enumerate(self._totals):
             np.cumsum(hashes >> np.uint64(bit) & np.uint64(_EACH_BYTE), out=totals[1:])
 
-    def fingerprints(self, size: int) -> np.ndarray:
-        """For each run of ``size`` hashes, the bits that more than half of them have."""
+    def fingerprints(self, size: int, starts: np.ndarray | None = None) -> np.ndarray:
+        """For each run of ``size`` hashes, or those at ``starts``, the bits that most have."""
+        if starts is None:
+            starts = np.arange(self._totals.shape[1] - size)
         # Running counts overflow into each other, but their differences come out right. The head
         # start makes a byte reach 128 exactly when its count is a majority.
         head_start, top_bits = np.uint64((127 - size // 2) * _EACH_BYTE), np.uint64(_EACH_BYTE << 7)
-        prints = np.zeros(max(self._totals.shape[1] - size, 0), np.uint64)
+        prints = np.zeros(len(starts), np.uint64)
         for totals in self._totals:
-            counts = totals[size:] - totals[:-size]
+            counts = totals[size:][starts] - totals[starts]
             counts += head_start
             counts &= top_bits
             prints >>= np.uint64(1)
@@ -47,13 +50,17 @@ class HammingIndex:
     """Finds all stored fingerprints that differ from a given one in at most ``radius`` bits.
 
     Such a pair differs in at most radius // 4 bits of one of its four 16-bit blocks. Each block
-    has a table that lists a fingerprint under every value that close to its own.
+    has a table that lists a fingerprint under every value that close to its own. If that would be
+    too many listings, it is listed once, and all those values are looked up instead.
     """
 
     def __init__(self, prints: np.ndarray, radius: int):
         self._prints, self._radius, self._tables = prints, radius, []
         flips = np.arange(_BLOCK_VALUES).astype(np.uint16)
         flips = flips[np.bitwise_count(flips) <= radius // _N_BLOCKS]
+        self._probes = flips[:1]
+        if len(prints) * len(flips) > _MAX_LISTINGS:
+            flips, self._probes = self._probes, flips
         for block in _blocks(prints):
             keys = (block[:, None] ^ flips).ravel()
             counts = np.bincount(keys, minlength=_BLOCK_VALUES)
@@ -63,9 +70,16 @@ class HammingIndex:
 
     def search(self, prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions of (given, stored) pairs, in parts. A pair can come up once for each block."""
+        step = _PAIRS_AT_ONCE // len(self._probes)
+        for first in range(0, len(prints), step):
+            for given, stored in self._pairs(prints[first : first + step]):
+                yield first + given, stored
+
+    def _pairs(self, prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for block, (occupied, offsets, listed) in zip(_blocks(prints), self._tables):
-            hits = np.flatnonzero(occupied.take(block))
-            values = block[hits].astype(np.intp)
+            probes = (block[:, None] ^ self._probes).ravel()
+            hits = np.flatnonzero(occupied.take(probes))
+            values, hits = probes[hits].astype(np.intp), hits // len(self._probes)
             firsts = offsets[values]
             counts = offsets[values + 1] - firsts
             for some in bounded_slices(counts, _PAIRS_AT_ONCE):

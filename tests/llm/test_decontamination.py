@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from anaquel.llm import reports
+from anaquel.llm import decontamination, reports, simhash
 from anaquel.llm.decontamination import BenchmarkIndex, Overlap, find_contamination
 from anaquel.llm.simhash import HammingIndex, Votes
 from tests.llm.support import AWKWARD_TEXTS, documents, edited, prose, write_corpus
@@ -28,8 +28,10 @@ def test_sliding_fingerprints_equal_a_vote_in_each_window(size):
     assert Votes(hashes[: size - 1]).fingerprints(size).tolist() == []
 
 
+@pytest.mark.parametrize("listings", [1 << 18, 0])
 @pytest.mark.parametrize("radius", [0, 3, 6, 11])
-def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
+def test_the_index_finds_exactly_the_fingerprints_within_its_radius(monkeypatch, radius, listings):
+    monkeypatch.setattr(simhash, "_MAX_LISTINGS", listings)
     random = Random(19)
     stored = [random.getrandbits(64) for _ in range(50)] * 2
     flips = [sum(1 << bit for bit in random.sample(range(64), n % 15)) for n in range(3000)]
@@ -81,6 +83,37 @@ def test_recall_of_altered_items_against_comparing_shingles(change, lengths):
     assert len(copies) > 20 and found <= copies and len(found) >= 0.95 * len(copies)
 
 
+@pytest.mark.parametrize("n_needed, reach", [(1, 0), (1, 7), (3, 5), (6, 20), (41, 500)])
+def test_windows_are_sought_wherever_enough_known_shingles_are_near(n_needed, reach):
+    places = np.array(sorted(Random(24).sample(range(300), 40)))
+    expected = [at for at in range(290) if (abs(places - at) <= reach).sum() >= n_needed]
+    assert decontamination._surrounded(places, n_needed, reach, 290).tolist() == expected
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
+def test_looking_up_every_window_finds_nothing_more(monkeypatch, threshold):
+    random = Random(25)
+    items, texts = [prose(random, random.choice([6, 9, 20, 70, 400])) for _ in range(60)], []
+    for item in items * 3:
+        copy = edited(random, item, random.randrange(3))[random.choice([0, 0, 15]) :]
+        texts.append(f"{prose(random, random.choice([0, 900]))} {copy}")
+    ids, overlap = pa.array(range(len(items))), Overlap(threshold)
+    index = BenchmarkIndex(ids, pa.array(items), overlap, lambda shingles: 1.0 + shingles % 3)
+    found = index.leaks(pa.array(texts)).to_pylist()
+    monkeypatch.setattr(decontamination, "_surrounded", lambda *given: np.arange(given[-1]))
+    assert any(found) and found == index.leaks(pa.array(texts)).to_pylist()
+
+
+def test_twenty_thousand_items_take_one_scan(spark, tmp_path):
+    random = Random(26)
+    items = [prose(random, random.randint(20, 80)) for _ in range(20_000)]
+    texts = [f"{prose(random, 50)} {item}" for item in items[:30]] + [prose(random, 5000)]
+    folder = write_corpus(tmp_path, benchmark=enumerate(items), documents=enumerate(texts))
+    found = reports.benchmark_leaks(spark, folder).select("doc_id", "leaks.item_id")
+    assert tuples(found) == [(n, [n]) for n in range(30)] + [(30, [])]
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def test_a_preamble_that_all_items_share_weighs_little_in_every_part(spark):
     random = Random(21)
     preamble = prose(random, 60)
