@@ -2,17 +2,17 @@
 
 After Cao and Wang, "Efficient Top-K Query Calculation in Distributed Networks" (2004). The
 dimensions are dealt into ``n_lists`` groups. Each ranks the candidates by a partial score, and a
-score is the sum of its partial scores.
+score is the sum of its partial scores. A list is read in cells of similar candidates, and each cell
+has an upper bound that is known without reading it.
 
 1. The heads of all local lists are gathered. The k-th best of their scores is a safe cutoff.
    Partial scores can be negative, so heads are completed rather than assumed to gain.
-2. The cutoff goes to every block. A candidate that reaches it must reach ``cutoff / n_lists`` in
-   some list, so the entries above that uniform threshold are sufficient.
-3. Their remaining partial scores are looked up, and those that reach the cutoff are ranked.
+2. The cutoff is broadcast. A candidate that reaches it must reach ``cutoff / n_lists`` in some
+   list, so the entries above that uniform threshold are sufficient, and lower cells are not read.
+3. While an entry can still reach the cutoff, its remaining partial scores are looked up.
 
-A task holds one block of queries and all lists of one block of candidates. Entries are therefore
-completed where they lie. Phase 1 shuffles at most k rows per query and task, and phase 3 only the
-few that reach the cutoff.
+Queries are broadcast in batches of bounded size, and candidates stay where they lie. Phase 1
+shuffles at most k rows per query and task, and phase 3 only the few that reach the cutoff.
 """
 
 from __future__ import annotations
@@ -21,18 +21,23 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.linalg import norm
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from anaquel.llm.tasks import n_partitions
+from anaquel.llm.tasks import Columns, map_batches, share
+from anaquel.operators.rows import stack
 from anaquel.scratch import pin_measured, pin_table
 
-_HITS = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
+_HITS = "query_id long, vec_id long, score long"
 _LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1
 
-# So many queries' lists are held at a time.
-_QUERIES_AT_ONCE = 64
+_COMPONENTS_PER_BROADCAST = 4 << 20
+_QUERIES_AT_ONCE = 512
+_CANDIDATES_PER_CELL = 64
+
+# Bounds are floats. They get this share of the largest possible score as leeway for rounding.
+_LEEWAY = 1e-9
 
 
 def top_k_search(
@@ -40,7 +45,7 @@ def top_k_search(
     candidates: DataFrame,
     k: int,
     n_lists: int = 2,
-    queries_per_block: int = 2048,
+    queries_per_block: int = 65_536,
     candidates_per_block: int = 4096,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer: query_id, rank from 1, vec_id, score.
@@ -52,38 +57,52 @@ def top_k_search(
     """
     if min(k, n_lists) < 1:
         raise ValueError("k and n_lists must be at least 1")
-    queries, n_rows = _in_blocks(queries, queries_per_block, "row")
-    candidates, n_columns = _in_blocks(candidates, candidates_per_block, "column")
-    n_tasks = min(n_rows * n_columns, n_partitions(queries))
-
-    def in_every_tile(asking: DataFrame, phase: Callable[[_Tile], Iterator]) -> DataFrame:
-        def dealt(rows: DataFrame, name: str, n_blocks: int):
-            copies = rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-            return copies.repartition(n_tasks, "row", "column").groupBy("row", "column")
-
-        def run(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
-            both = len(some_queries) and len(some_candidates)
-            hits = phase(_Tile(some_queries, some_candidates, n_lists)) if both else []
-            return pa.Table.from_batches(hits, _HITS)
-
-        tiles = dealt(asking, "column", n_columns).cogroup(dealt(candidates, "row", n_rows))
-        return _ranked(tiles.applyInArrow(run, from_arrow_schema(_HITS)))
-
-    # Blocks are random samples, so a few heads of each give nearly the true k-th score.
-    depth = min(k, -(-2 * k // n_columns))
-    heads = in_every_tile(queries, lambda tile: tile.heads(depth))
-    cutoffs = heads.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS cutoff")
-    hits = in_every_tile(queries.join(cutoffs, "vec_id", "left"), lambda tile: tile.above_cutoff(k))
-    return hits.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def _in_blocks(rows: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
+    queries, n_queries, width = _distinct_vectors(queries)
+    candidates, n_candidates, _ = _distinct_vectors(candidates)
+    n_batches = _n_blocks(n_queries, min(queries_per_block, _COMPONENTS_PER_BROADCAST // width + 1))
+    # Blocks are random samples, so a few heads of each come close to the true k-th score.
+    depth = min(k, -(-2 * k // _n_blocks(n_candidates, candidates_per_block)))
+
+    def answered(batch: pa.Table) -> DataFrame:
+        ids = batch["vec_id"].to_numpy()
+        asked = share(candidates.sparkSession, (ids, _matrix(batch["vector"].combine_chunks())))
+
+        def in_every_block(phase: Callable[[_Block], Iterator[Columns]]) -> DataFrame:
+            def run(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+                for part in parts:
+                    n_blocks = _n_blocks(len(part), candidates_per_block)
+                    for rows in np.array_split(part["vec_id"].to_numpy().argsort(), n_blocks):
+                        yield from phase(_Block(*asked.value, part.take(rows), n_lists))
+
+            return _ranked(map_batches(candidates, run, _HITS))
+
+        heads = in_every_block(lambda block: block.heads(depth))
+        last = heads.where(F.col("rank") == k).toArrow()
+        limits = np.tile([[_LOWEST], [_HIGHEST]], len(ids))
+        places = ids.searchsorted(last["query_id"].to_numpy())
+        limits[:, places] = last["score"].to_numpy(), last["vec_id"].to_numpy()
+        cutoffs = share(candidates.sparkSession, limits)
+        hits = in_every_block(lambda block: block.above_cutoff(*cutoffs.value, k))
+        hits = pin_table(hits.where(F.col("rank") <= k))
+        asked.destroy()
+        cutoffs.destroy()
+        return hits.select("query_id", "rank", "vec_id", "score")
+
+    batch_no = F.pmod(F.hash("vec_id"), F.lit(n_batches))
+    batches = (queries.where(batch_no == n).toArrow().sort_by("vec_id") for n in range(n_batches))
+    return stack([answered(batch) for batch in batches])
+
+
+def _distinct_vectors(rows: DataFrame) -> tuple[DataFrame, int, int]:
+    """The usable rows, one per id, with their number and their greatest length (at least 1)."""
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     valid = typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     once = valid.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    pinned, n_rows = pin_measured(once, "count(*)", using=pin_table)
-    n_blocks = max(-(-n_rows // size), 1)
-    return pinned.withColumn(name, F.pmod(F.hash("vec_id"), F.lit(n_blocks))), n_blocks
+    return pin_measured(once, "count(*)", "greatest(max(size(vector)), 1)", using=pin_table)
+
+
+def _n_blocks(n_rows: int, size: int) -> int:
+    return max(-(-n_rows // size), 1)
 
 
 def _ranked(hits: DataFrame) -> DataFrame:
@@ -91,53 +110,119 @@ def _ranked(hits: DataFrame) -> DataFrame:
     return hits.withColumn("rank", F.row_number().over(best_first))
 
 
-class _Tile:
-    """One block of queries against one block of candidates."""
-
-    def __init__(self, queries: pa.Table, candidates: pa.Table, n_lists: int):
-        self._queries, self._n_lists = queries, n_lists
-        self._query_ids, self._ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-        self._left, self._right = _exact_factors(queries["vector"], candidates["vector"])
-
-    def heads(self, depth: int) -> Iterator[pa.RecordBatch]:
-        """Phase 1: per query, the ``depth`` best among the candidates that head some list."""
-        # One more, as a query's own row usually heads them all.
-        first = max(len(self._ids) - depth - 1, 0)
-        for rows, lists in self._lists():
-            seen = np.zeros(lists.shape[1:], bool)
-            for heads in lists.argpartition(first, axis=2)[:, :, first:]:
-                np.put_along_axis(seen, heads, True, axis=1)
-            yield self._resolved(rows, lists, seen, np.full(len(rows), _LOWEST), depth)
-
-    def above_cutoff(self, k: int) -> Iterator[pa.RecordBatch]:
-        """Phases 2 and 3: per query, the ``k`` best that reach its cutoff, if it has one."""
-        cutoffs = self._queries["cutoff"].fill_null(_LOWEST).to_numpy()
-        for rows, lists in self._lists():
-            own = cutoffs[rows, None]
-            seen = (lists >= own // self._n_lists).any(axis=0) | (own == _LOWEST)
-            yield self._resolved(rows, lists, seen, cutoffs[rows], k)
-
-    def _lists(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Some queries at a time, with their partial scores by list, query and candidate."""
-        rights = [part.T.copy() for part in np.array_split(self._right, self._n_lists, axis=1)]
-        for first in range(0, len(self._left), _QUERIES_AT_ONCE):
-            rows = np.arange(first, min(first + _QUERIES_AT_ONCE, len(self._left)))
-            lefts = np.array_split(self._left[rows], self._n_lists, axis=1)
-            yield rows, np.stack([left @ right for left, right in zip(lefts, rights)])
-
-    def _resolved(self, rows, lists, seen, cutoffs, limit: int) -> pa.RecordBatch:
-        query, found = np.nonzero(seen)
-        scores = _as_int64(lists[:, query, found].sum(axis=0))
-        query_ids, ids = self._query_ids[rows][query], self._ids[found]
-        kept = np.flatnonzero((scores >= cutoffs[query]) & (ids != query_ids))
-        kept = kept[np.lexsort([ids[kept], ~scores[kept], query[kept]])]
-        kept = kept[np.arange(len(kept)) - np.searchsorted(query[kept], query[kept]) < limit]
-        return pa.record_batch([query_ids[kept], ids[kept], scores[kept]], schema=_HITS)
-
-
-def _exact_factors(*sides: pa.ChunkedArray) -> list[np.ndarray]:
-    """Both sides as matrices of one width, in the fastest type that keeps their products exact."""
-    matrices = [_matrix(side.combine_chunks()) for side in sides]
+class _List:
+    """The partial scores of some dimensions. Each cell of candidates lies within a ball."""
+
+    def __init__(self, queries: np.ndarray, candidates: np.ndarray, cells: list[np.ndarray]):
+        self._queries, self._cells = queries, [candidates[cell] for cell in cells]
+        points = [cell.astype(float) for cell in self._cells]
+        self._centres = np.array([own.mean(axis=0) for own in points])
+        self._radii = np.array([norm(own - own.mean(axis=0), axis=1).max() for own in points])
+        self._longest = np.array([norm(own, axis=1).max() for own in points])
+
+    def read(self, rows: np.ndarray, cell: int) -> np.ndarray:
+        """The exact partial scores of some queries with each candidate of a cell."""
+        return self._queries[rows] @ self._cells[cell].T
+
+    def means(self, rows: np.ndarray) -> np.ndarray:
+        """By query and cell, the average partial score."""
+        return self._queries[rows].astype(float) @ self._centres.T
+
+    def bounds(self, rows: np.ndarray) -> np.ndarray:
+        """By query and cell, a partial score that no candidate exceeds."""
+        lengths = norm(self._queries[rows].astype(float), axis=1, keepdims=True)
+        return np.minimum(self.means(rows) + lengths * self._radii, lengths * self._longest)
+
+
+class _Block:
+    """A batch of queries against all lists of some candidates, which come in order of vec_id."""
+
+    def __init__(
+        self, query_ids: np.ndarray, queries: np.ndarray, candidates: pa.RecordBatch, n_lists: int
+    ):
+        left, right = _exact_factors(queries, _matrix(candidates["vector"]))
+        points, ids = right.astype(float), candidates["vec_id"].to_numpy()
+        cells = _cells(points)
+        self._query_ids, self._ids, self._dtype = query_ids, [ids[own] for own in cells], left.dtype
+        self._leeway = _LEEWAY * norm(left.astype(float), axis=1) * norm(points, axis=1).max()
+        parts = zip(*(np.array_split(side, n_lists, axis=1) for side in (left, right)))
+        self._lists = [_List(*sides, cells) for sides in parts]
+
+    def heads(self, depth: int) -> Iterator[Columns]:
+        """Phase 1: per query, the ``depth`` best candidates of the cells that head some list."""
+        for rows in self._some_queries():
+            leading, hits = np.array([own.means(rows).argmax(axis=1) for own in self._lists]), []
+            for cell in np.unique(leading):
+                asking = rows[(leading == cell).any(axis=0)]
+                scores = sum(own.read(asking, cell) for own in self._lists)
+                # One more, as a query's own row usually heads them all.
+                best = np.argsort(-scores, axis=1, kind="stable")[:, : depth + 1]
+                chosen = np.zeros(scores.shape, bool)
+                np.put_along_axis(chosen, best, True, axis=1)
+                hits.append(self._hits(asking, cell, scores, chosen))
+            yield _best(hits, depth)
+
+    def above_cutoff(self, cutoffs: np.ndarray, last_ids: np.ndarray, k: int) -> Iterator[Columns]:
+        """Phases 2 and 3: per query, the ``k`` best that rank no lower than its last head."""
+        floors = np.where(cutoffs == _LOWEST, -np.inf, cutoffs - self._leeway)
+        for rows in self._some_queries():
+            bounds, hits = np.array([own.bounds(rows) for own in self._lists]), []
+            for cell, hopeful in enumerate(bounds.sum(axis=0).T >= floors[rows]):
+                asking = rows[hopeful]
+                found = self._resolved(asking, cell, bounds[:, hopeful, cell], floors[asking])
+                query_ids, ids, scores = found
+                own = self._query_ids.searchsorted(query_ids)
+                wins_tie = (scores == cutoffs[own]) & (ids <= last_ids[own])
+                hits.append(found[:, (scores > cutoffs[own]) | wins_tie])
+            yield _best(hits, k)
+
+    def _resolved(self, rows, cell: int, bounds: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """The hits in one cell that reach the queries' floors, given its bound in each list."""
+        scores = np.zeros((len(rows), len(self._ids[cell])), self._dtype)
+        collected, hopeful = np.zeros(scores.shape, bool), np.ones(len(rows), bool)
+        thresholds, unread = floors / len(self._lists), bounds.sum(axis=0)
+        reaches_threshold = bounds >= thresholds
+        for due in (reaches_threshold, ~reaches_threshold):
+            for own, bound, asking in zip(self._lists, bounds, due):
+                if len(at := np.flatnonzero(asking & hopeful)):
+                    partial = own.read(rows[at], cell)
+                    collected[at] |= partial >= thresholds[at, None]
+                    scores[at] += partial
+                    unread[at] -= bound[at]
+                    hopeful[at] = scores[at].max(axis=1) + unread[at] >= floors[at]
+            hopeful &= collected.any(axis=1)
+        chosen = collected[hopeful] & (scores[hopeful] >= floors[hopeful, None])
+        return self._hits(rows[hopeful], cell, scores[hopeful], chosen)
+
+    def _some_queries(self) -> Iterator[np.ndarray]:
+        rows = np.arange(len(self._query_ids))
+        return (rows[first:][:_QUERIES_AT_ONCE] for first in rows[::_QUERIES_AT_ONCE])
+
+    def _hits(self, rows, cell: int, scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        query, found = np.nonzero(chosen)
+        query_ids, ids = self._query_ids[rows[query]], self._ids[cell][found]
+        return np.array([query_ids, ids, _as_int64(scores[chosen])])[:, query_ids != ids]
+
+
+def _best(hits: list[np.ndarray], limit: int) -> Columns:
+    query_ids, ids, scores = np.hstack(hits)
+    order = np.lexsort([ids, ~scores, query_ids])
+    kept = order[np.arange(len(order)) - query_ids[order].searchsorted(query_ids[order]) < limit]
+    return {"query_id": query_ids[kept], "vec_id": ids[kept], "score": scores[kept]}
+
+
+def _cells(points: np.ndarray) -> list[np.ndarray]:
+    """The rows of each cell after two steps of k-means. Any grouping would give the same hits."""
+    centres = points[::_CANDIDATES_PER_CELL]
+    for _ in range(2):
+        nearest = (2 * points @ centres.T - (centres**2).sum(axis=1)).argmax(axis=1)
+        cells = [np.flatnonzero(nearest == centre) for centre in np.unique(nearest)]
+        centres = np.array([points[cell].mean(axis=0) for cell in cells])
+    return cells
+
+
+def _exact_factors(*matrices: np.ndarray) -> list[np.ndarray]:
+    """Both sides in one width, and in the fastest type that keeps their products exact."""
     width = bound = min(matrix.shape[1] for matrix in matrices)
     for matrix in matrices:
         bound *= max(int(matrix.max(initial=0)), -int(matrix.min(initial=0)))
@@ -147,8 +232,8 @@ def _exact_factors(*sides: pa.ChunkedArray) -> list[np.ndarray]:
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max()), np.int64)
-    matrix[np.arange(lengths.max()) < lengths[:, None]] = vectors.flatten().to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=0)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     return matrix
 
 

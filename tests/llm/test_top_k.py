@@ -1,9 +1,11 @@
 from random import Random
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from anaquel.llm import reports
+from anaquel.llm import reports, top_k
 from anaquel.llm.top_k import top_k_search
 from anaquel.specs import spec
 from tests.llm.support import write_corpus
@@ -36,6 +38,42 @@ def test_search_across_blocks_equals_brute_force(spark, lowest, highest, n_lists
     assert tuples(hits) == brute_force(queries, rows, k)
 
 
+@pytest.mark.parametrize("spread, most_passes", [(0, 0.3), (8, 0.5), (1000, 1.2)])
+def test_the_threshold_saves_products_on_clustered_vectors(monkeypatch, spread, most_passes):
+    n_products = []
+
+    def counted(method):
+        def run(*arguments):
+            scores = method(*arguments)
+            n_products.append(scores.size)
+            return scores
+
+        return run
+
+    for name in ("read", "means"):
+        monkeypatch.setattr(top_k._List, name, counted(getattr(top_k._List, name)))
+    random, ids, k = np.random.default_rng(3), np.arange(4000), 5
+    centres = random.integers(-40, 41, (16, 32))
+    points = centres[random.integers(16, size=4000)]
+    points += random.integers(-spread, spread + 1, points.shape)
+    candidates = pa.record_batch({"vec_id": ids, "vector": points.tolist()})
+    block = top_k._Block(ids[::20], points[::20], candidates, n_lists=2)
+    (heads,) = block.heads(k)
+    assert len(heads["score"]) == 200 * k
+    (hits,) = block.above_cutoff(heads["score"][k - 1 :: k], heads["vec_id"][k - 1 :: k], k)
+
+    scores = np.where(ids[::20, None] == ids, -np.inf, points[::20] @ points.T)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+    assert hits["vec_id"].tolist() == best.ravel().tolist()
+    assert hits["score"].tolist() == np.take_along_axis(scores, best, axis=1).ravel().tolist()
+    assert sum(n_products) < most_passes * 2 * scores.size
+
+
+@pytest.mark.parametrize("rows, hits", [([], []), ([(2, [])], [(1, 1, 2, 0)])])
+def test_no_candidates_give_no_hits_and_an_empty_vector_scores_zero(spark, rows, hits):
+    assert tuples(top_k_search(vectors(spark, [(1, [3])]), vectors(spark, rows), k=1)) == hits
+
+
 def test_odd_rows_have_their_stated_outcome(spark):
     rows = [(1, [1, 2]), (1, [1, 2]), (2, [5]), (2, [9, 9]), (3, []), (4, None), (5, [1, None])]
     rows += [(None, [7, 7]), (6, [2**62, 2**62]), (7, [-(2**62), -(2**62), 1])]
