@@ -32,7 +32,9 @@ def read_blocks(spark: SparkSession, folder: str, block_bytes: int) -> tuple[Dat
         again = lookup(_cut(spark, folder, ",", block_bytes), complete, "file_name", "left_anti")
         blocks = lookup(blocks, complete, "file_name", "left_semi").union(pin_table(again))
         files, last_place, _ = _files(blocks)
-    ended = "concat(substring(content, 1, length(content) - 1), X'0A')"
+    # The last separator gives way to a line feed, unless it is a comma of the file's own.
+    n_kept = "length(content) - int(is_padded OR endswith(content, X'0A'))"
+    ended = f"concat(substring(content, 1, {n_kept}), X'0A')"
     blocks = lookup(blocks.where("size > 0"), files, "file_name").selectExpr(
         "file_name",
         "place",
@@ -46,6 +48,7 @@ def _files(blocks: DataFrame) -> tuple[DataFrame, int | None, int]:
     files = blocks.groupBy("file_name").agg(
         F.expr("max(place) AS last_place"),
         F.expr(f"coalesce(sum(size) + {_BYTE_ORDER_MARK} >= max(file_size), true) AS is_complete"),
+        F.expr(f"max(file_size) - sum(size) NOT IN (0, {_BYTE_ORDER_MARK}) AS is_padded"),
     )
     return pin_measured(files, "max(last_place)", "count_if(NOT is_complete)", using=pin_table)
 
