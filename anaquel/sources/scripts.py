@@ -65,7 +65,7 @@ class Scripts:
         """The typed rows of a table. A column that a statement does not list is null."""
         rows = self.records.where(F.col("table_name") == name)
         schema = self.schemas[name]
-        return rows.select(*(value for _, value in _typed(schema))).toDF(*schema.names)
+        return rows.select(*(value for _, value in typed_fields(schema))).toDF(*schema.names)
 
     def loaded_tables(self) -> dict[str, DataFrame]:
         """The declared tables that got any rows."""
@@ -229,7 +229,8 @@ def _records(
     reason = F.when(F.isnull("field_values"), "malformed_row")
     reason = reason.when(F.size("field_values") != F.col("n_fields"), "wrong_field_count")
     for name, schema in schemas.items():
-        lost = F.array(*(text.isNotNull() & value.isNull() for text, value in _typed(schema)))
+        fields = typed_fields(schema)
+        lost = F.array(*(text.isNotNull() & value.isNull() for text, value in fields))
         reason = reason.when((F.col("table_name") == name) & F.array_max(lost), "wrong_type")
     return pieces.withColumn("field_values", values).select(
         *_STATEMENT,
@@ -241,7 +242,7 @@ def _records(
     )
 
 
-def _typed(schema: StructType) -> list[tuple[Column, Column]]:
+def typed_fields(schema: StructType) -> list[tuple[Column, Column]]:
     """For each declared column, its text in a record and the value that this stands for."""
     texts = (F.get("field_values", F.col("positions")[n]) for n in range(len(schema)))
     return [(text, text_value(text, field.dataType)) for text, field in zip(texts, schema)]
