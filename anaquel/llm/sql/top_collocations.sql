@@ -26,8 +26,9 @@ WITH pieces AS (
     SELECT c.lang, c.phrase, a, one.f AS l, other.f AS r,
            CAST(1000000::HUGEINT * a * a // (one.f::HUGEINT * other.f) AS BIGINT) AS score
     FROM cuts c
-    JOIN counts one ON one.lang = c.lang AND one.phrase = first_part
-    JOIN counts other ON other.lang = c.lang AND other.phrase = rest
+    -- Both parts always exist. Inner joins could be reordered to pair all phrases of a language.
+    LEFT JOIN counts one ON one.lang = c.lang AND one.phrase = first_part
+    LEFT JOIN counts other ON other.lang = c.lang AND other.phrase = rest
     QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
 ), standing_alone AS (
     SELECT * FROM scored s
