@@ -34,7 +34,8 @@ _CONTEXT_BEFORE, _CONTEXT_AFTER = 32, 12
 _STRETCH = 256
 
 _PARTS = ("before", "candidate", "after")
-_SECRETS = "secrets array<struct<start long, end long, kind string, probability double>>"
+_SECRETS = """secrets array<
+    struct<start long, end long, kind string, probability double, match_start long>>"""
 
 
 class Span(NamedTuple):
@@ -42,6 +43,7 @@ class Span(NamedTuple):
     end: int
     kind: str
     probability: float
+    match_start: int
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,8 @@ class SecretModel:
         chances = self.probabilities([_example(rule, match) for _, rule, match, _ in candidates])
         for (row, rule, match, is_certain), chance in zip(candidates, chances):
             if is_certain or chance >= self.threshold:
-                found[row].append(Span(*match.span(rule.group), rule.kind, round(chance, 4)))
+                start, end = match.span(rule.group)
+                found[row].append(Span(start, end, rule.kind, round(chance, 4), match.start()))
         return [sorted(spans, key=lambda span: span.start) for spans in found]
 
 
@@ -125,6 +128,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     begins, and a private key from its first line to its last. Other candidates must reach the
     model's threshold. Texts of any length are scanned whole; a null or empty one has no secrets.
     Repeated rows all stay, and no rows give no rows.
+
+    match_start is where the rule's whole match begins: for an assigned value, at its name.
     """
     shared = share(docs.sparkSession, model)
     return annotate(docs, lambda texts: {"secrets": shared.value.spans(texts)}, _SECRETS)

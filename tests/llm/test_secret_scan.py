@@ -124,7 +124,7 @@ def test_the_report_equals_plain_pattern_matching(spark, tmp_path):
     expected = []
     for doc_id, text in enumerate(texts):
         spans = sorted(
-            (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, pattern, group, least) in enumerate(rules)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -139,5 +139,12 @@ def test_the_report_equals_plain_pattern_matching(spark, tmp_path):
         assert ",".join(re.findall(r"(?:assign|access|hex):\d+:\d+", spans)) == certain
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    corpus = write_corpus(tmp_path, documents=[(1, f'😀 token = "{"ab12" * 6}"')])
+    spans = "assign:2:35,hex:11:35"
+    report = tuples(reports.secret_spans(spark, corpus), "spans", "base_sha256")
+    assert report == [(spans, sha256(spans.encode()).hexdigest())]
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert reports.secret_spans(spark, write_corpus(tmp_path)).isEmpty()
