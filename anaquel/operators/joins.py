@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
 
+_SIEVE_WORDS = 1 << 19
+
 
 def key_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -50,3 +52,19 @@ def update_from(rows: DataFrame, source: DataFrame, on: Keys) -> DataFrame:
     matched = lookup(rows, source.select(*keys, F.struct(*columns).alias("_source")), keys)
     updates = {name: F.expr(f"IF(_source IS NULL, `{name}`, _source.`{name}`)") for name in columns}
     return matched.withColumns(updates).drop("_source")
+
+
+def sieve(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
+    """Drop, without shuffling them, nearly all rows whose key does not occur in ``others``.
+
+    No row whose key does occur is lost. The keys are broadcast as a Bloom filter of bounded size,
+    so from some millions of them on it lets more and more of the other rows through.
+    """
+    # As text, a key hashes alike whichever integer type holds it.
+    hashed = f"xxhash64({', '.join(f'string(`{key}`)' for key in key_list(on))})"
+    word = f"_hash & {_SIEVE_WORDS - 1}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))" for n in range(40, 64, 6))
+    words = others.selectExpr(f"{hashed} AS _hash").groupBy(F.expr(word).alias("_word"))
+    words = F.broadcast(words.agg(F.expr(f"bit_or({bits}) AS _bits")))
+    is_set = F.expr(f"({word}) = _word AND (({bits}) | _bits) = _bits")
+    return rows.withColumn("_hash", F.expr(hashed)).join(words, is_set, "left_semi").drop("_hash")

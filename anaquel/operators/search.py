@@ -24,6 +24,13 @@ def with_search_vectors(families: DataFrame) -> DataFrame:
     return families.withColumn(VECTOR, search_vector(family_text()))
 
 
+def with_missing_vectors(families: DataFrame) -> DataFrame:
+    """Set search_vector in the rows that have none."""
+    if VECTOR not in families.columns:
+        return with_search_vectors(families)
+    return families.withColumn(VECTOR, F.coalesce(VECTOR, search_vector(family_text())))
+
+
 def with_current_vectors(families: DataFrame, indexed: DataFrame) -> DataFrame:
     """Set search_vector, taking it from ``indexed`` where that has one for the same id and text."""
     if VECTOR not in indexed.columns:

@@ -24,6 +24,7 @@ KEY = "location_id"
 TRACKED = tuple(LOCATION.names)
 
 _VALID_FROM = "coalesce(modified_at, changed_at) AS valid_from"
+_IS_EXPOSED = "_earliest IS NOT NULL AND (valid_to IS NULL OR closed_by > _earliest) IS TRUE"
 _CURRENT_COLUMNS = ("location_code", "location_name", "site_id", "owner_id", "status")
 
 
@@ -73,25 +74,41 @@ def extend_history(
 
 
 def revise_history(
-    history: DataFrame, changes: DataFrame, key: str = KEY, only_touched: bool = False
+    history: DataFrame,
+    changes: DataFrame,
+    key: str = KEY,
+    only_touched: bool = False,
+    applied: DataFrame | None = None,
 ) -> DataFrame:
     """As :func:`extend_history`, for changes that may precede some that were applied before.
 
     The result keeps closes_at and closed_by, by which the next late change finds its place. With
-    ``only_touched`` it has just the new versions and those whose end the changes can move.
+    ``only_touched`` it has just the new versions and those whose end the changes can move. The
+    :func:`exposed_versions` then do for a history, if ``applied`` lists the seqs that it holds.
     """
-    opened = drop_matching(opened_versions(changes), history, "seq").distinct()
-    earliest = opened_versions(changes).groupBy(key).agg(F.min("seq").alias("_earliest"))
-    history = with_defaults(history, closed_by=F.lit(None).cast("long"))
-    marked = lookup(history, earliest, key)
-    is_exposed = "_earliest IS NOT NULL AND (valid_to IS NULL OR closed_by > _earliest) IS TRUE"
-    exposed = marked.where(is_exposed).drop("_earliest", "valid_to", "closed_by")
+    applied = history if applied is None else applied
+    opened = drop_matching(opened_versions(changes), applied, "seq").distinct()
+    marked = _with_earliest_change(history, changes, key)
+    exposed = marked.where(_IS_EXPOSED).drop("_earliest", "valid_to", "closed_by")
     unsettled, n_rows = pin_measured(stack([exposed, opened]), "count(*)")
     touched = _closed(unsettled, Timeline(unsettled, key, "seq", n_rows))
-    settled = marked.where(f"NOT ({is_exposed})").drop("_earliest")
+    settled = marked.where(f"NOT ({_IS_EXPOSED})").drop("_earliest")
     return touched if only_touched else stack([settled, touched])
 
 
+def exposed_versions(history: DataFrame, changes: DataFrame, key: str = KEY) -> DataFrame:
+    """The versions whose end the changes can move. Those closed earlier are never shuffled."""
+    (lowest,) = opened_versions(changes).agg(F.min("seq")).first()
+    is_recent = F.col("valid_to").isNull() | (F.col("closed_by") > F.lit(lowest))
+    marked = _with_earliest_change(history, changes, key)
+    return marked.where(is_recent).where(_IS_EXPOSED).drop("_earliest")
+
+
+def _with_earliest_change(history: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    earliest = opened_versions(changes).groupBy(key).agg(F.min("seq").alias("_earliest"))
+    return lookup(with_defaults(history, closed_by=F.lit(None).cast("long")), earliest, key)
+
+
 def versions_to_revise(history: DataFrame, changes: DataFrame, key: str = KEY) -> DataFrame:
     """The opened versions whose ends must be worked out (again) when changes arrive in any order.
 

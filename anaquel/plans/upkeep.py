@@ -13,10 +13,11 @@ from anaquel.hierarchy import FAMILY, LEVELS, as_members
 from anaquel.operators import audit, editions, feed, versions
 from anaquel.operators.classification import classify
 from anaquel.operators.constraints import require_sound_hierarchy
-from anaquel.operators.joins import keep_matching, lookup
+from anaquel.operators.joins import drop_matching, keep_matching, lookup, sieve
 from anaquel.operators.rows import row_differences, stack
+from anaquel.operators.search import with_missing_vectors
 from anaquel.operators.snapshots import as_snapshots
-from anaquel.scratch import pin_table, short_lived_tables
+from anaquel.scratch import pin, pin_table, short_lived_tables
 from anaquel.session import side_by_side
 from anaquel.sources import catalog_csv
 from anaquel.sources.tables import FEEDS, Tables
@@ -90,8 +91,9 @@ def apply_delivery(
     """
     tables = Tables(spark, data_dir, changes_dir)
     store, before = tables.output(out_dir), _watched(tables)
-    store.publish(*_delivery_steps(tables, tables, store))
-    return _differences(before, _watched(Tables.of(store)), tables)
+    steps, replaced = _delivery_steps(tables, tables, store)
+    store.publish(*steps)
+    return _differences(before, tables, replaced, store)
 
 
 @short_lived_tables()
@@ -124,8 +126,9 @@ def monthly_change_runs(
         delivery = {name: rows.where(rows.month == day) for name, rows in feeds.items()}
         runs = runs | {day: {"digest": digests[day], "version_before": store.version}}
         with short_lived_tables():
-            counts = partial(_run_counts, date.fromisoformat(day), _watched(previous), delivery)
-            steps = _delivery_steps(previous, delivery, store)
+            before = _watched(previous)
+            steps, replaced = _delivery_steps(previous, delivery, store)
+            counts = partial(_run_counts, date.fromisoformat(day), before, delivery, replaced)
             store.publish(*steps, counts, progress={"monthly_runs": runs})
     return store.read("run_counts")
 
@@ -139,7 +142,8 @@ def _month_digests(feeds: Mapping[str, DataFrame]) -> dict[str, int]:
 
 def _delivery_steps(
     previous: Tables, delivery: Mapping[str, DataFrame], store: Store
-) -> list[dict[str, Output]]:
+) -> tuple[list[dict[str, Output]], DataFrame | None]:
+    """What to publish, and the location versions that this replaces unless it rewrites all."""
     changes = delivery["hierarchy_changes"]
     if "change_audit" in previous:
         logged = previous.stored("change_audit").selectExpr("audit_id AS seq")
@@ -147,23 +151,29 @@ def _delivery_steps(
 
     locations = partial(_changed_history, previous, delivery["location_changes"], store)
     parts = [partial(_changed_hierarchy, previous, changes), locations]
-    hierarchy, history = side_by_side(store.spark, lambda part: part(), parts)
+    hierarchy, (history, replaced) = side_by_side(store.spark, lambda part: part(), parts)
     log = audit.audit_rows(changes.distinct()).withColumnRenamed("seq", "audit_id")
     copies, additions = previous.extended(store, change_audit=log)
-    return [copies, additions | hierarchy | history]
-
-
-def _changed_history(previous: Tables, changes: DataFrame, store: Store) -> dict[str, Output]:
-    """The touched versions, or the whole history if ``store`` does not yet hold it with ids."""
-    history = previous.stored("location_history")
-    is_held = "version_id" in history.columns and not previous.copies_for(store, "location_history")
-    if is_held and history.where("version_id IS NULL").isEmpty():
-        touched = versions.revise_history(history, changes, only_touched=True)
+    return [copies, additions | hierarchy | {"location_history": history}], replaced
+
+
+def _changed_history(
+    previous: Tables, changes: DataFrame, store: Store
+) -> tuple[Output, DataFrame | None]:
+    """The touched versions and the ones they replace, or all if ``store`` lacks them with ids."""
+    name = "location_history"
+    history = previous.stored(name)
+    is_held = "version_id" in history.columns and not previous.copies_for(store, name)
+    if is_held and store.revisions(name).where("version_id IS NULL").isEmpty():
+        exposed = versions.exposed_versions(history, changes).select("version_id")
+        applied = sieve(store.revisions(name).select("seq"), changes, "seq")
+        exposed, applied = side_by_side(store.spark, pin_table, [exposed, applied])
+        replaced = pin(store.read(name, matching=exposed))
+        touched = versions.revise_history(replaced, changes, only_touched=True, applied=applied)
         touched = touched.withColumn("version_id", F.expr("coalesce(version_id, 'seq ' || seq)"))
-        return {"location_history": Upsert(touched, ["version_id"])}
+        return Upsert(touched, ["version_id"]), replaced
     ids = F.expr("'row ' || monotonically_increasing_id()")
-    whole = versions.revise_history(history, changes).withColumn("version_id", ids)
-    return {"location_history": whole}
+    return versions.revise_history(history, changes).withColumn("version_id", ids), None
 
 
 def _changed_hierarchy(previous: Tables, changes: DataFrame) -> dict[str, DataFrame]:
@@ -173,14 +183,27 @@ def _changed_hierarchy(previous: Tables, changes: DataFrame) -> dict[str, DataFr
     seqs = seqs.select(*feed.MEMBER_KEY, "last_seq")
     touches = lookup(touches, seqs.withColumnRenamed("last_seq", "known_seq"), feed.MEMBER_KEY)
     touches = pin_table(touches.where("known_seq IS NULL OR known_seq < last_seq"))
-    members = feed.apply_touches(as_members(previous), touches)
+    # Members that no change names pass straight from the old tables to the new.
+    ids = pin_table(_named_ids(changes).distinct())
+    named, others = {}, {}
+    for level in LEVELS:
+        stored, own = previous.stored(level.table), level.only(ids).select("id").toDF(level.key)
+        named[level.table] = keep_matching(stored, own, level.key)
+        others[level.table] = drop_matching(stored, own, level.key)
+    others[FAMILY.table] = with_missing_vectors(others[FAMILY.table])
+    members = feed.apply_touches(as_members(named), touches)
+    changed = as_snapshots(members, named.get, changes, indexed=True)
     untouched = seqs.join(touches, feed.MEMBER_KEY, "left_anti")
     return {
-        **as_snapshots(members, previous.stored, changes, indexed=True),
+        **{name: stack([rows, others[name]]) for name, rows in changed.items()},
         "member_seqs": stack([untouched, touches.select(*seqs.columns)]),
     }
 
 
+def _named_ids(changes: DataFrame) -> DataFrame:
+    return changes.selectExpr("table_name", "explode(array(old_id, new_id)) AS id")
+
+
 def _watched(tables: Tables) -> dict[str, DataFrame]:
     """The tables whose rows are counted, each with the column that identifies a row first."""
     levels = {level.table: tables[level.table] for level in LEVELS}
@@ -191,27 +214,41 @@ def _watched(tables: Tables) -> dict[str, DataFrame]:
 
 def _differences(
     before: Mapping[str, DataFrame],
-    after: Mapping[str, DataFrame],
     delivery: Mapping[str, DataFrame],
+    replaced: DataFrame | None,
+    written: Store,
 ) -> DataFrame:
-    """The counts of a run. Only rows under the delivery's own keys can differ, and are compared."""
-    changes, location = delivery["hierarchy_changes"], versions.KEY
-    ids = "explode(array(old_id, new_id))"
-    keys = {level.table: level.only(changes).selectExpr(ids).toDF(level.key) for level in LEVELS}
+    """The counts of a run. Only rows under the delivery's own keys can differ, and are compared.
+
+    If the run ``replaced`` some location versions, just those are compared with the ones it wrote.
+    """
+    changes, history = delivery["hierarchy_changes"], "location_history"
+    after, ids = _watched(Tables.of(written)), _named_ids(changes)
+    keys = {level.table: level.only(ids).select("id").toDF(level.key) for level in LEVELS}
     keys["audit_log"] = changes.selectExpr("seq AS audit_id")
-    keys["location_history"] = delivery["location_changes"].select(location)
-    touched = (
-        {name: keep_matching(tables[name], wanted, wanted.columns) for name, wanted in keys.items()}
-        for tables in (before, after)
-    )
+    keys[history] = delivery["location_changes"].select(versions.KEY)
+
+    def under(wanted: DataFrame, rows: DataFrame) -> DataFrame:
+        return keep_matching(sieve(rows, wanted, wanted.columns), wanted, wanted.columns)
+
+    old, new = ({name: under(keys[name], side[name]) for name in keys} for side in (before, after))
+    if replaced is not None:
+        revisions, schema = written.revisions(history), after[history].schema
+        old[history], new[history] = replaced.to(schema), revisions.where("_is_new").to(schema)
+        # Versions are replaced but never removed.
+        after[history] = revisions.select("version_id").distinct()
     sizes = stack(
         after[name].selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows") for name in keys
     )
-    return sizes.join(row_differences(*touched).drop("n_rows"), "table_name")
+    return sizes.join(row_differences(old, new).drop("n_rows"), "table_name")
 
 
 def _run_counts(
-    month: date, before: Mapping[str, DataFrame], delivery: Mapping[str, DataFrame], written: Store
+    month: date,
+    before: Mapping[str, DataFrame],
+    delivery: Mapping[str, DataFrame],
+    replaced: DataFrame | None,
+    written: Store,
 ) -> dict[str, Output]:
-    counts = _differences(before, _watched(Tables.of(written)), delivery)
+    counts = _differences(before, delivery, replaced, written)
     return {"run_counts": Append(counts.select(F.lit(month).alias("run_month"), "*"))}

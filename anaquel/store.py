@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from anaquel.buckets import BUCKET, clustered, in_buckets_of
 from anaquel.filesystem import Folder
-from anaquel.operators.joins import keep_matching
+from anaquel.operators.joins import keep_matching, sieve
 from anaquel.session import side_by_side
 
 # This many additions of one generation are rewritten as a single folder of the next, so a table
@@ -146,6 +146,17 @@ class Store:
             rows = rows.where("_cleared IS NULL").drop("_version", "_cleared")
         return rows
 
+    def revisions(self, name: str) -> DataFrame:
+        """A table's rows with the replaced ones that are still stored, read without a shuffle.
+
+        _is_new marks the rows of the last upsert.
+        """
+        schema, paths = _schema(self._manifest["outputs"][name]), self.paths(name)
+        schema.add("_version", "long").add("_cleared", "boolean")
+        rows = self.spark.read.schema(schema).parquet(*paths).where("_cleared IS NULL")
+        is_new = F.col("_version").eqNullSafe(int(_PART.fullmatch(paths[-1])[1]))
+        return rows.withColumn("_is_new", is_new).drop("_version", "_cleared")
+
     def publish(self, *steps: Step, progress: Mapping | None = None) -> None:
         """Write the steps in order, the outputs of each side by side, then reveal them at once.
 
@@ -234,8 +245,11 @@ class Store:
 
         def scan(paths: list[str]) -> DataFrame:
             found = self.spark.read.schema(schema).parquet(*paths)
-            found = found.where(is_near).drop(BUCKET) if is_near else found
-            return found if matching is None else keep_matching(found, matching, matching.columns)
+            if matching is None:
+                return found
+            on = matching.columns
+            found = found.where(is_near).drop(BUCKET) if is_near else sieve(found, matching, on)
+            return keep_matching(found, matching, on)
 
         paths = [self.folder.path(part) for part, _ in parts]
         if not key or len(paths) == 1:

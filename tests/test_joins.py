@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from anaquel.operators.joins import drop_matching, keep_matching, lookup, update_from
+from anaquel.operators.joins import drop_matching, keep_matching, lookup, sieve, update_from
 from anaquel.operators.rows import update_where, with_defaults
 from anaquel.session import with_settings
 from tests.support import frame, tuples
@@ -32,6 +32,13 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark):
         assert largest_task(lookup(keep_matching(rows, counts, "key"), counts, "key")) < 20_000
 
 
+def test_a_sieve_keeps_every_match_and_little_else(spark):
+    wanted = spark.range(0, 200_000, 10).selectExpr("int(id) AS id")
+    passed = sieve(spark.range(200_000), wanted, "id")
+    ((n_wanted, n_others),) = tuples(passed.selectExpr(*(f"count_if(id % 10 {c} 0)" for c in "=>")))
+    assert n_wanted == 20_000 and n_others < 100
+
+
 def test_null_keys_match_nothing(spark):
     rows = frame(spark, "key int", [(None,), (0,), (1,), (1,)])
     others = frame(spark, "key int, value string", [(None, "x"), (1, "y")])

@@ -159,5 +159,21 @@ def test_a_later_delivery_writes_only_the_versions_that_it_touches(spark, tmp_pa
     assert tuples(written, "seq", "valid_to") == [(199, day(40)), (200, None)]
 
 
+def test_a_later_delivery_leaves_settled_versions_out_of_its_work(spark, tmp_path, monkeypatch):
+    n_compared, compare = [], upkeep.row_differences
+
+    def counted(*sides):
+        n_compared.append([side["location_history"].count() for side in sides])
+        return compare(*sides)
+
+    monkeypatch.setattr(upkeep, "row_differences", counted)
+    move = {"op": "UPDATE", "location_id": 1, "modified_at": day(1)}
+    moves = [{**move, "seq": n, "changed_at": day(40 if n == 197 else 5)} for n in range(200)]
+    counts = upkeep.monthly_change_runs(spark, write_tables(tmp_path, location_changes=moves))
+    counts = counts.where("table_name = 'location_history'")
+    assert tuples(counts, "n_rows", "n_added", "n_changed") == [(199, 199, 0), (200, 1, 0)]
+    assert n_compared[-1] == [3, 4]
+
+
 def test_without_changes_there_are_no_runs(spark, empty_dir):
     assert upkeep.monthly_change_runs(spark, empty_dir).isEmpty()
