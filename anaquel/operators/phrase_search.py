@@ -55,7 +55,9 @@ def search_phrases(searches: DataFrame, text: str, postings: DataFrame) -> DataF
     vector = F.expr("sort_array(collect_list(struct(lexeme, positions))) AS vector")
     families = pin_table(needed.groupBy("family_id").agg(vector))
     pairs = holders_of_all_terms(asked, families.withColumn("held", F.col("vector.lexeme")))
-    paired = lookup(pairs, asked, "no", "inner").withColumn("paired", F.expr(_PAIRED))
+    # Vectors are joined last, so that each is shuffled once and not with each of its pairs.
+    paired = lookup(lookup(pairs, asked, "no", "inner"), families, "family_id", "inner")
+    paired = paired.withColumn("paired", F.expr(_PAIRED))
     return paired.withColumn("starts", F.expr(_STARTS)).selectExpr(
         text,
         "family_id",

@@ -14,6 +14,9 @@ from anaquel.scratch import pin, pin_measured, pin_table
 
 VECTOR = "search_vector"
 
+# The 64-bit words of a Bloom filter of the terms with which a branch of searches goes on.
+_NEXT_TERMS = ("next_a", "next_b", "next_c")
+
 
 def family_text() -> Column:
     return F.concat_ws(" ", "family_code", "family_name")
@@ -101,11 +104,16 @@ def distinct_searches(searches: DataFrame, text: str) -> DataFrame:
 
 
 def holders_of_all_terms(asked: DataFrame, families: DataFrame) -> DataFrame:
-    """Each row of ``families`` with the ``no`` of every search whose terms it has all ``held``."""
+    """Each family_id with the ``no`` of every search whose terms it has all ``held``.
+
+    Pairs are bare ids, because a family with many terms is also the one that many searches find.
+    """
     documents = pin_table(families.groupBy("held").agg(F.expr("min(family_id) AS document")))
+    members = lookup(families, documents, "held", "inner").select("document", "family_id")
     ordered = pin(_rarest_first(asked, documents))
-    arrivals = _arrivals(ordered.select("wanted").distinct(), documents).select("wanted", "held")
-    return fan_out(arrivals.join(ordered, "wanted"), "no").join(families, "held").drop("wanted")
+    arrivals = _arrivals(ordered.select("wanted").distinct(), documents)
+    found = arrivals.join(ordered, "wanted").select("no", "document")
+    return fan_out(found, "no").join(members, "document").drop("document")
 
 
 def _rarest_first(asked: DataFrame, documents: DataFrame) -> DataFrame:
@@ -125,28 +133,40 @@ def _arrivals(searches: DataFrame, documents: DataFrame) -> DataFrame:
 
     The searches form a trie of their terms, and each pass takes the documents one fork further
     down every branch whose terms they hold. Only those that reach the end of a search are ever
-    paired with it.
+    paired with it. A document takes along just the terms that may lead on from where it is.
     """
     root = F.expr("CAST(array() AS array<string>)")
-    searches, visits = searches.withColumn("run", root), documents.withColumn("run", root)
+    searches = searches.withColumn("run", root)
+    visits = documents.select("document", root.alias("run"), F.col("held").alias("ahead"))
+    next_terms = [
+        F.expr(f"bit_or(IF(run = wanted, 0, {_bit(word, 'get(wanted, size(run))')})) AS {word}")
+        for word in _NEXT_TERMS
+    ]
+    may_lead_on = " AND ".join(f"({word} & {_bit(word, 'each')}) <> 0" for word in _NEXT_TERMS)
+    ahead = F.expr(f"IF(goes_on, filter(held, each -> {may_lead_on}), NULL)")
     arrivals, n_going_on = [], 1
     while n_going_on:
         searches = pin(_one_fork_deeper(searches))
         branches = searches.groupBy("fork", "term", "run").agg(
-            F.expr("bool_or(run = wanted) AS ends"), F.expr("bool_or(run <> wanted) AS goes_on")
+            F.expr("bool_or(run = wanted) AS ends"),
+            F.expr("bool_or(run <> wanted) AS goes_on"),
+            *next_terms,
         )
-        steps = visits.selectExpr("document", "xxhash64(run) AS fork", "held")
-        steps = steps.selectExpr("document", "fork", "explode(held) AS term")
+        steps = visits.selectExpr("document", "xxhash64(run) AS fork", "ahead")
+        steps = steps.selectExpr("document", "fork", "explode(ahead) AS term")
         taken = lookup(steps, branches, ["fork", "term"], "inner").drop("fork", "term")
         taken = lookup(taken, documents, "document", "inner")
-        visits, n_going_on = pin_measured(
-            taken.where("size(array_except(run, held)) = 0"), "count_if(goes_on)"
-        )
+        taken = taken.where("size(array_except(run, held)) = 0").withColumn("ahead", ahead)
+        visits, n_going_on = pin_measured(taken.drop("held", *_NEXT_TERMS), "count_if(goes_on)")
         arrivals.append(visits.where("ends"))
         searches, visits = searches.where("run <> wanted"), visits.where("goes_on")
     return stack(arrivals).withColumnRenamed("run", "wanted")
 
 
+def _bit(word: str, term: str) -> str:
+    return f"shiftleft(1L, hash('{word}', {term}) & 63)"
+
+
 def _one_fork_deeper(searches: DataFrame) -> DataFrame:
     """Give each search the fork it stands at, its next term, and the run up to the next fork."""
     placed = searches.selectExpr("wanted", "xxhash64(run) AS fork", "wanted[size(run)] AS term")

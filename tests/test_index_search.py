@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from anaquel.operators import ranking
+from anaquel.operators import search as trie
 from anaquel.plans import search
 from anaquel.store import Store
 from tests.support import table, tuples, write_tables
@@ -40,6 +41,21 @@ def test_phrases_and_spans_equal_sliding_over_the_words(spark, tmp_path):
     assert tuples(found) == sorted(expected)
 
 
+def test_a_long_name_is_not_copied_for_each_search_that_finds_it(spark, tmp_path, monkeypatch):
+    words, n_chars, pin_measured = [f"w{n}" for n in range(400)], [], trie.pin_measured
+
+    def measured(rows, *measures):
+        pinned = pin_measured(rows, *measures)
+        n_chars.append(len(str(tuples(pinned[0]))))
+        return pinned
+
+    monkeypatch.setattr(trie, "pin_measured", measured)
+    asked = [[words[n], words[n + step]] for n in range(300) for step in (1, 2)]
+    found = search.family_phrase_search(spark, folder_of(tmp_path, [words], asked))
+    assert tuples(found, "n_phrases", "min_span") == [(0, 3)] * 300 + [(1, 2)] * 300
+    assert sum(n_chars) < 200 * len(asked)
+
+
 def test_postings_are_reused_until_the_families_change(spark, tmp_path, out_dir, monkeypatch):
     asked = [["silla con madera"], ["la silla madera"]]
     search.inverted_index(spark, folder_of(tmp_path, [["0007 SILLAS DE MADERA"]], asked), out_dir)
