@@ -6,12 +6,15 @@ the one whose item is used most stays, and of those the oldest.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anaquel.hierarchy import SENTINEL_ID
 from anaquel.operators.joins import lookup, update_from
 from anaquel.operators.numbering import number_rows
+from anaquel.operators.portions import join_in_portions, reduce_in_portions
 from anaquel.operators.rows import first_per_key, spread, stack, with_defaults
 from anaquel.operators.timeline import Timeline, min_before, sum_before
 from anaquel.scratch import pin_measured, pin_table
@@ -55,7 +58,11 @@ def with_asset_counts(items: DataFrame, assets: DataFrame) -> DataFrame:
 def with_family(rows: DataFrame, items: DataFrame) -> DataFrame:
     """Give rows their item's family, even a null one; without a known item, the sentinel."""
     rows = with_defaults(rows, family_id=F.lit(SENTINEL_ID).cast("long"))
-    return update_from(rows, items.select("item_id", "family_id"), "item_id")
+    families = items.select("item_id", "family_id")
+    # Only rows of the register itself can be very many for one item.
+    if "asset_id" in rows.columns:
+        return join_in_portions(rows, families, "item_id", update_from)
+    return update_from(rows, families, "item_id")
 
 
 def with_priority(assets: DataFrame, items: DataFrame) -> DataFrame:
@@ -157,22 +164,30 @@ def rank(assets: DataFrame, items: DataFrame) -> DataFrame:
 def serial_clashes(assets: DataFrame) -> DataFrame:
     """The keys that several assets with a family_id share although they must be unique.
 
-    n_left is how many of them the migration keeps.
+    n_left is how many of them the migration keeps. The assets are read more than once.
     """
     return _shared_keys(assets.where(MUST_BE_UNIQUE))
 
 
 def _shared_keys(assets: DataFrame, *more: Column) -> DataFrame:
-    return (
-        assets.groupBy(*UNIQUE_KEY)
-        .agg(
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*UNIQUE_KEY, "_run").agg(
             F.expr("count(*) AS n_assets"),
             F.expr("min(asset_id) AS first_asset_id"),
             F.expr(f"count(*) - greatest(count_if({COMPETES}) - 1, 0) AS n_left"),
             *more,
         )
-        .where("n_assets > 1")
-    )
+
+    return _by_serial(assets, counted).where("n_assets > 1")
+
+
+def _by_serial(assets: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that groups by serial and by _run, a range of neighbouring serials.
+
+    A family's run stays in one task, because its similar rows compress well side by side.
+    """
+    in_runs = assets.withColumn("_run", F.shiftright("serial_no", 8))
+    return reduce_in_portions(in_runs, ["family_id", "_run"], reduce).drop("_run")
 
 
 def turned_away(arrivals: DataFrame, register: DataFrame) -> DataFrame:

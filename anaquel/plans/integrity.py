@@ -8,6 +8,7 @@ from anaquel.operators import constraints
 from anaquel.operators.assets import serial_clashes, with_family
 from anaquel.operators.numbering import key_range
 from anaquel.operators.rows import stack
+from anaquel.scratch import pin_table, short_lived_tables
 from anaquel.sources.tables import Tables
 
 PRIMARY_KEYS = {
@@ -77,6 +78,7 @@ def check_foreign_key(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store.read("broken_links")
 
 
+@short_lived_tables()
 def check_partial_unique(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -86,6 +88,6 @@ def check_partial_unique(
     """
     tables = Tables(spark, data_dir)
     store = tables.output(out_dir)
-    placed = with_family(tables["assets"], tables["item_master"])
+    placed = pin_table(with_family(tables["assets"], tables["item_master"]))
     store.publish({"serial_clashes": serial_clashes(placed)})
     return store.read("serial_clashes")
