@@ -83,7 +83,8 @@ def with_priority(assets: DataFrame, items: DataFrame) -> DataFrame:
         .where("item_frequency > 0")
     )
     family = F.expr(f"IF(known, family_id, {SENTINEL_ID})")
-    return lookup(assets, per_item, "item_id").withColumn("family_id", family).drop("known")
+    placed = join_in_portions(assets, per_item, "item_id")
+    return placed.withColumn("family_id", family).drop("known")
 
 
 def backfill_specific_item(assets: DataFrame) -> DataFrame:
