@@ -7,8 +7,9 @@ the one whose item is used most stays, and of those the oldest.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anaquel.hierarchy import SENTINEL_ID
@@ -37,7 +38,9 @@ _PRIORITY = ["-item_frequency", "asset_id"]
 # in a hash table, but would sort all rows to find the least of a pair.
 _PRIORITY_AS_NUMBER = f"asset_id - CAST(coalesce(item_frequency, 0) AS decimal(15)) * {1 << 64}BD"
 
-_REMAINS = f"n_left > 1 AND {MUST_BE_UNIQUE}"
+# A clash outlasts the move only through an asset that does not compete: an annulled one, or one
+# without an item, which is always in the sentinel family.
+_MAY_REMAIN = f"{MUST_BE_UNIQUE} AND (status = 'A' OR family_id = {SENTINEL_ID})"
 
 
 def counts_per_item(assets: DataFrame) -> DataFrame:
@@ -93,30 +96,29 @@ def backfill_specific_item(assets: DataFrame) -> DataFrame:
 
 
 class Migration:
-    """The move of a register, worked out with one join and one aggregate for all its results."""
+    """The move of a register, which is joined to its items once for all results."""
 
     def __init__(self, assets: DataFrame, items: DataFrame):
         self._columns = list(dict.fromkeys([*MIGRATED_COLUMNS, *assets.columns]))
         self.placed = pin_table(with_priority(spread(assets.drop("family_id"), "asset_id"), items))
-        contenders = self.placed.where(f"({COMPETES}) OR ({MUST_BE_UNIQUE})")
-        holder = F.expr(f"min_by(asset_id, {_PRIORITY_AS_NUMBER}) AS holder_asset_id")
-        self._contests, self.n_remaining = pin_measured(
-            _shared_keys(contenders, holder), f"count_if({_REMAINS})", using=pin_table
-        )
 
     def migrated(self) -> DataFrame:
         """The register after the move: with families, without the losers of clashes, backfilled."""
-        # As one value, serials are equal although parts of them are null.
-        serial = f"struct({', '.join(SERIAL_KEY)})"
-        winners = self._contests.where("status = 'R'")
-        winners = winners.selectExpr(f"{serial} AS _serial", "holder_asset_id AS _kept")
-        rows = lookup(self.placed.withColumn("_serial", F.expr(serial)), winners, "_serial")
-        kept = rows.where(f"NOT ({COMPETES}) OR _kept IS NULL OR _kept = asset_id")
-        return backfill_specific_item(kept).select(*self._columns)
+        return backfill_specific_item(_without_losers(self.placed)).select(*self._columns)
 
     def remaining_clashes(self) -> DataFrame:
         """The :func:`serial_clashes` that the move leaves, each with its holder_asset_id."""
-        return self._contests.where(_REMAINS)
+        return self._remaining[0]
+
+    @property
+    def n_remaining(self) -> int:
+        return self._remaining[1]
+
+    @cached_property
+    def _remaining(self) -> tuple[DataFrame, int]:
+        holder = F.expr(f"min_by(asset_id, {_PRIORITY_AS_NUMBER}) AS holder_asset_id")
+        clashes = _shared_keys(self.placed.where(_MAY_REMAIN), holder).where("n_left > 1")
+        return pin_measured(clashes, "count(*)", using=pin_table)
 
     def reissued_serials(self) -> DataFrame:
         """A new_serial_no for each asset that would go on clashing with the holder of its serial.
@@ -140,6 +142,16 @@ class Migration:
         )
 
 
+def _without_losers(placed: DataFrame) -> DataFrame:
+    def winners(rows: DataFrame) -> DataFrame:
+        priority = F.desc("item_frequency"), F.asc_nulls_last("asset_id")
+        rivals = Window.partitionBy(*SERIAL_KEY, "_run").orderBy(*priority)
+        # Spark applies a limit on rank before the shuffle too, so a hot serial fills no task.
+        return rows.withColumn("_rank", F.rank().over(rivals)).where("_rank = 1").drop("_rank")
+
+    return stack([_by_serial(placed.where(COMPETES), winners), placed.where(f"NOT ({COMPETES})")])
+
+
 def rank(assets: DataFrame, items: DataFrame) -> DataFrame:
     """Every asset with priority_rank and kept_asset_id, both null unless it competes.
 

@@ -63,3 +63,9 @@ def test_clashes_are_found_without_a_task_that_holds_the_hot_item(spark, folder,
 def test_priorities_are_joined_in_tasks_of_bounded_size(spark, folder, register):
     assert largest_task(assets.with_priority(*register).where("item_id <> 7")) < 2_000
     assert_equals_its_sql(spark, folder, "asset_migration")
+
+
+def test_losers_are_dropped_without_joining_the_register_again(register):
+    plan = plan_of(assets.Migration(*register).migrated())
+    assert "Join" not in plan
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
