@@ -6,7 +6,7 @@ the one whose item is used most stays, and of those the oldest.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -73,21 +73,33 @@ def with_priority(assets: DataFrame, items: DataFrame) -> DataFrame:
 
     The two are put together per item first, so that the register itself is joined only once.
     """
+    return _with_families(assets, {"family_id": items})
+
+
+def _with_families(assets: DataFrame, variants: Mapping[str, DataFrame]) -> DataFrame:
+    """Add item_frequency and, under each name, the family in that variant of the items."""
     uses = assets.select("item_id", F.lit(1).alias("uses"))
-    known = items.select("item_id", "family_id", F.lit(True).alias("known"))
+    known = [
+        items.selectExpr("item_id", f"family_id AS {name}", f"true AS _has_{name}")
+        for name, items in variants.items()
+    ]
+    facts = (F.max(name).alias(name) for items in known for name in items.columns[1:])
     per_item = (
-        stack([uses, known])
+        stack([uses, *known])
         .groupBy("item_id")
-        .agg(
-            F.expr("count(uses) AS item_frequency"),
-            F.expr("max(family_id) AS family_id"),
-            F.expr("max(known) AS known"),
-        )
+        .agg(F.expr("count(uses) AS item_frequency"), *facts)
         .where("item_frequency > 0")
     )
-    family = F.expr(f"IF(known, family_id, {SENTINEL_ID})")
+    families = {name: F.expr(f"IF(_has_{name}, {name}, {SENTINEL_ID})") for name in variants}
     placed = join_in_portions(assets, per_item, "item_id")
-    return placed.withColumn("family_id", family).drop("known")
+    return placed.withColumns(families).drop(*(f"_has_{name}" for name in variants))
+
+
+def place(assets: DataFrame, *variants: DataFrame) -> list[DataFrame]:
+    """The register :func:`with_priority` under each variant of the items, from one pinned join."""
+    named = {f"_family_{n}": items for n, items in enumerate(variants)}
+    placed = pin_table(_with_families(spread(assets.drop("family_id"), "asset_id"), named))
+    return [placed.withColumnRenamed(name, "family_id").drop(*named) for name in named]
 
 
 def backfill_specific_item(assets: DataFrame) -> DataFrame:
@@ -96,11 +108,14 @@ def backfill_specific_item(assets: DataFrame) -> DataFrame:
 
 
 class Migration:
-    """The move of a register, which is joined to its items once for all results."""
+    """The move of a register, which is joined to its items once for all results.
+
+    Several moves of one register can share that join, each taking its part of :func:`place`.
+    """
 
-    def __init__(self, assets: DataFrame, items: DataFrame):
+    def __init__(self, assets: DataFrame, items: DataFrame, placed: DataFrame | None = None):
         self._columns = list(dict.fromkeys([*MIGRATED_COLUMNS, *assets.columns]))
-        self.placed = pin_table(with_priority(spread(assets.drop("family_id"), "asset_id"), items))
+        self.placed = place(assets, items)[0] if placed is None else placed
 
     def migrated(self) -> DataFrame:
         """The register after the move: with families, without the losers of clashes, backfilled."""

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from anaquel.operators.portions import reduce_in_portions
 from anaquel.operators.rows import column_named
 from anaquel.scratch import pin_measured, pin_table
 from anaquel.session import side_by_side
@@ -106,22 +107,23 @@ def differences(
     the two snapshots, where they are at hand.
     """
     empty = new.limit(0).unionByName(old.limit(0), allowMissingColumns=True)
+    position = _layout(empty, keys)[0].alias("position")
     sides = [
         empty.unionByName(rows, allowMissingColumns=True).select(
-            F.struct("*").alias("row"), F.lit(side).alias("side")
+            position, F.struct("*").alias("row"), F.lit(is_new).alias("is_new")
         )
-        for side, rows in zip(("old", "new"), suspect_rows(old, new, keys, trees))
+        for is_new, rows in zip((False, True), suspect_rows(old, new, keys, trees))
     ]
     key = F.struct(*(F.col("row")[name].alias(name) for name in keys))
-    paired = (
-        reduce(DataFrame.union, sides)
-        .groupBy(key.alias("key"))
-        .agg(
-            F.expr("first(IF(side = 'old', row, NULL), true) AS old_row"),
-            F.expr("first(IF(side = 'new', row, NULL), true) AS new_row"),
-            F.expr("greatest(count_if(side = 'old'), count_if(side = 'new')) > 1 AS is_repeated"),
+
+    def by_key(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("position", key.alias("key")).agg(
+            F.expr("first(IF(is_new, NULL, row), true) AS old_row"),
+            F.expr("first(IF(is_new, row, NULL), true) AS new_row"),
+            F.expr("greatest(count_if(is_new), count_if(NOT is_new)) > 1 AS is_repeated"),
         )
-    )
+
+    paired = reduce_in_portions(reduce(DataFrame.union, sides), ["position"], by_key)
 
     def if_changed(field: T.StructField) -> Column:
         before, after = (F.col(row)[field.name] for row in ("old_row", "new_row"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from anaquel.operators import merkle
-from anaquel.operators.assets import Migration
+from anaquel.operators.assets import Migration, place
 from anaquel.operators.classification import classify
 from anaquel.scratch import short_lived_tables
 from anaquel.session import side_by_side
@@ -58,14 +58,16 @@ def asset_snapshot_diff(
         "assets_as_classified": items,
         "assets_reclassified": classify(items, tables["item_family"]),
     }
+    assets = tables.stored("assets")
+    placed = dict(zip(variants, place(assets, *variants.values())))
 
-    def migrated(items: DataFrame) -> DataFrame:
-        return Migration(tables.stored("assets"), items).migrated()
+    def migrated(name: str) -> DataFrame:
+        return Migration(assets, variants[name], placed[name]).migrated()
 
     def compared(written: Store) -> dict[str, DataFrame]:
         return {"asset_differences": merkle.differences(*map(written.read, variants), ["asset_id"])}
 
-    store.publish(dict(zip(variants, side_by_side(spark, migrated, variants.values()))), compared)
+    store.publish(dict(zip(variants, side_by_side(spark, migrated, variants))), compared)
     return store.read("asset_differences").selectExpr(
         "asset_id",
         "outcome",

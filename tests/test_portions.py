@@ -1,12 +1,13 @@
 """The asset jobs on a register that is many tasks large and has a hot item and a hot serial."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from anaquel.cli import jobs
-from anaquel.operators import assets
+from anaquel.operators import assets, merkle
 from anaquel.session import with_settings
 from anaquel.sources.tables import Tables
 from anaquel.specs import spec
@@ -69,3 +70,14 @@ def test_losers_are_dropped_without_joining_the_register_again(register):
     plan = plan_of(assets.Migration(*register).migrated())
     assert "Join" not in plan
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
+
+
+def test_two_snapshots_share_one_join_and_are_compared_in_portions(spark, folder, monkeypatch):
+    join = Mock(wraps=assets.join_in_portions)
+    monkeypatch.setattr(assets, "join_in_portions", join)
+    assert jobs()["asset_snapshot_diff"](spark, folder).isEmpty()
+    assert join.call_count == 1
+    old, new = (spark.range(9_000).withColumn("value", F.lit(n)) for n in (0, 1))
+    found = merkle.differences(old, new.union(new.selectExpr("0L", "value")), ["id"])
+    assert tuples(found.groupBy("outcome").count()) == [("changed", 8_999), ("repeated", 1)]
+    assert largest_task(found) < 1_000
