@@ -141,7 +141,7 @@ class Migration:
         They count on, in order of asset_id, from the highest serial that the family has ever had.
         """
         holders = self.remaining_clashes().select(*UNIQUE_KEY, "holder_asset_id")
-        kept = self.migrated().select("asset_id", *UNIQUE_KEY)
+        kept = _without_losers(self.placed.where(_MAY_REMAIN)).select("asset_id", *UNIQUE_KEY)
         others = lookup(kept, holders, UNIQUE_KEY, "inner").where("asset_id <> holder_asset_id")
         others = number_rows(others, ["family_id", "asset_id"], "place")
         serials = stack([self.placed.select("family_id", "serial_no"), others]).groupBy("family_id")

@@ -48,7 +48,7 @@ def reissue_serials(spark: SparkSession, data_dir: str, out_dir: str | None = No
     migration = register.Migration(tables.stored("assets"), tables["item_master"])
     reissued = pin_table(migration.reissued_serials())
     fresh = reissued.selectExpr("asset_id", "new_serial_no AS serial_no")
-    assets = update_from(migration.migrated(), fresh, "asset_id")
+    assets = pin_table(update_from(migration.migrated(), fresh, "asset_id"))
     if clash := register.serial_clashes(assets).first():
         raise IntegrityError(f"serials still clash: {clash}")
     store.publish({"assets": assets, "reissued_serials": reissued})

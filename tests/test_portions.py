@@ -81,3 +81,12 @@ def test_two_snapshots_share_one_join_and_are_compared_in_portions(spark, folder
     found = merkle.differences(old, new.union(new.selectExpr("0L", "value")), ["id"])
     assert tuples(found.groupBy("outcome").count()) == [("changed", 8_999), ("repeated", 1)]
     assert largest_task(found) < 1_000
+
+
+def test_reissuing_migrates_the_register_once(spark, folder, monkeypatch):
+    check, migrated = Mock(wraps=assets.serial_clashes), Mock(wraps=assets.Migration.migrated)
+    monkeypatch.setattr(assets, "serial_clashes", check)
+    monkeypatch.setattr(assets.Migration, "migrated", lambda self: migrated(self))
+    assert_equals_its_sql(spark, folder, "reissue_serials")
+    assert migrated.call_count == 1
+    assert "Exchange" not in plan_of(*check.call_args.args)
