@@ -248,18 +248,18 @@ def possibly_held(arrivals: DataFrame, highest: DataFrame) -> DataFrame:
 
 def reconcile(assets: DataFrame, items: DataFrame) -> DataFrame:
     """Per item, how many assets the migration keeps, removes and backfills."""
-    entries = (
-        with_priority(assets, items)
-        .where(COMPETES)
-        .groupBy(*SERIAL_KEY, "item_id", "item_frequency")
-        .agg(
+
+    def winning_entries(rows: DataFrame) -> DataFrame:
+        entries = rows.groupBy(*SERIAL_KEY, "_run", "item_id", "item_frequency").agg(
             F.expr("count(*) AS n_entered"),
             F.expr("min(asset_id) AS asset_id"),
             F.expr("min_by(specific_item_id IS NULL, asset_id) AS is_blank"),
         )
-    )
+        return first_per_key(entries, [*SERIAL_KEY, "_run"], _PRIORITY)
+
+    competing = pin_table(with_priority(assets, items).where(COMPETES))
     wins = (
-        first_per_key(entries, SERIAL_KEY, _PRIORITY)
+        _by_serial(competing, winning_entries)
         .groupBy("item_id")
         .agg(
             F.expr("count(*) AS n_won"),

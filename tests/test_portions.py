@@ -90,3 +90,10 @@ def test_reissuing_migrates_the_register_once(spark, folder, monkeypatch):
     assert_equals_its_sql(spark, folder, "reissue_serials")
     assert migrated.call_count == 1
     assert "Exchange" not in plan_of(*check.call_args.args)
+
+
+def test_the_accounts_are_drawn_up_in_tasks_of_bounded_size(spark, folder, monkeypatch):
+    choose = Mock(wraps=assets.first_per_key)
+    monkeypatch.setattr(assets, "first_per_key", choose)
+    assert_equals_its_sql(spark, folder, "migration_reconciliation")
+    assert max(largest_task(call.args[0]) for call in choose.call_args_list) < 1_000
