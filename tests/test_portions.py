@@ -97,3 +97,13 @@ def test_the_accounts_are_drawn_up_in_tasks_of_bounded_size(spark, folder, monke
     monkeypatch.setattr(assets, "first_per_key", choose)
     assert_equals_its_sql(spark, folder, "migration_reconciliation")
     assert max(largest_task(call.args[0]) for call in choose.call_args_list) < 1_000
+
+
+def test_remaining_clashes_are_sought_only_where_they_can_be(spark, folder, register, monkeypatch):
+    count = Mock(wraps=assets._shared_keys)
+    monkeypatch.setattr(assets, "_shared_keys", count)
+    remaining = assets.Migration(*register).remaining_clashes().drop("holder_asset_id")
+    expected = sql_over(folder).sql(spec("check_partial_unique")).filter("n_left > 1").fetchall()
+    assert {status for status, *_ in expected} == {"A", "R"} and bag(remaining) == bag(expected)
+    assert count.call_args.args[0].count() < 4_000
+    assert_equals_its_sql(spark, folder, "full_migration")
