@@ -11,6 +11,7 @@ from anaquel.operators import assets as register
 from anaquel.operators import estimates
 from anaquel.operators.constraints import IntegrityError
 from anaquel.operators.joins import lookup, update_from
+from anaquel.operators.portions import in_small_splits
 from anaquel.operators.rows import with_defaults
 from anaquel.scratch import pin_table, short_lived_tables
 from anaquel.sources.tables import Tables
@@ -20,6 +21,7 @@ log = logging.getLogger(__name__)
 
 
 @short_lived_tables()
+@in_small_splits
 def asset_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move assets to families, drop duplicate registered serials and backfill the specific item.
 
@@ -37,6 +39,7 @@ def asset_migration(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 @short_lived_tables()
+@in_small_splits
 def reissue_serials(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Migrate the assets and give fresh serials to those that would still clash.
 
@@ -55,6 +58,7 @@ def reissue_serials(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return store.read("reissued_serials")
 
 
+@in_small_splits
 def dedupe_by_priority(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the registered assets that the move to families deletes, each with the one that wins.
 
@@ -76,6 +80,7 @@ def dedupe_by_priority(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+@in_small_splits
 def migration_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account, item by item, for the assets that the migration keeps, removes and backfills."""
     tables = Tables(spark, data_dir)

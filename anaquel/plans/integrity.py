@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from anaquel.operators import constraints
 from anaquel.operators.assets import serial_clashes, with_family
 from anaquel.operators.numbering import key_range
+from anaquel.operators.portions import in_small_splits
 from anaquel.operators.rows import stack
 from anaquel.scratch import pin_table, short_lived_tables
 from anaquel.sources.tables import Tables
@@ -79,6 +80,7 @@ def check_foreign_key(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 @short_lived_tables()
+@in_small_splits
 def check_partial_unique(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -14,6 +14,8 @@ from anaquel.operators.classification import classify, explain_families
 from anaquel.operators.constraints import require_sound_hierarchy
 from anaquel.operators.items import family_paths
 from anaquel.operators.joins import lookup
+from anaquel.operators.portions import in_small_splits, join_in_portions
+from anaquel.operators.rows import stack
 from anaquel.operators.search import with_search_vectors
 from anaquel.operators.snapshots import indexed_as_before
 from anaquel.scratch import short_lived_tables
@@ -64,6 +66,7 @@ def catalog_migration(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 @short_lived_tables()
+@in_small_splits
 def full_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole restructuring, from catalog files to migrated assets, one stage at a time.
 
@@ -137,16 +140,17 @@ STAGES = {
 
 
 def _family_totals(store: Store) -> DataFrame:
-    def counted(table: str, name: str) -> DataFrame:
-        return store.read(table).groupBy("family_id").agg(F.count("*").alias(name))
-
+    """All counts share one aggregate and one join; a join for each would add up in one task."""
+    items = store.read("item_master").selectExpr("family_id", "1 AS n_items")
+    kept = store.read("assets").selectExpr("family_id", "1 AS n_assets_kept")
+    entries = stack([items, kept, store.read("assets_received")])
+    counts = entries.columns[1:]
+    totals = entries.groupBy("family_id").agg(*(F.sum(name).alias(name) for name in counts))
     classes = store.read("item_class").select("class_id", "group_id")
+    families = lookup(store.read("item_family"), classes, "class_id")
     return (
-        lookup(store.read("item_family"), classes, "class_id")
-        .join(counted("item_master", "n_items"), "family_id", "left")
-        .join(counted("assets", "n_assets_kept"), "family_id", "left")
-        .join(store.read("assets_received"), "family_id", "left")
-        .fillna(0, ["n_items", "n_assets_kept", "n_assets"])
+        join_in_portions(families, totals, "family_id")
+        .fillna(0, counts)
         .selectExpr(
             "family_id",
             "family_prefix",

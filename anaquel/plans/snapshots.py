@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from anaquel.operators import merkle
 from anaquel.operators.assets import Migration, place
 from anaquel.operators.classification import classify
+from anaquel.operators.portions import small_splits
 from anaquel.scratch import short_lived_tables
 from anaquel.session import side_by_side
 from anaquel.sources.tables import Tables
@@ -59,15 +62,19 @@ def asset_snapshot_diff(
         "assets_reclassified": classify(items, tables["item_family"]),
     }
     assets = tables.stored("assets")
-    placed = dict(zip(variants, place(assets, *variants.values())))
 
     def migrated(name: str) -> DataFrame:
         return Migration(assets, variants[name], placed[name]).migrated()
 
     def compared(written: Store) -> dict[str, DataFrame]:
+        # Each task sends on a sum for every leaf that it meets, so the trees want large splits.
+        migrating.close()
         return {"asset_differences": merkle.differences(*map(written.read, variants), ["asset_id"])}
 
-    store.publish(dict(zip(variants, side_by_side(spark, migrated, variants))), compared)
+    with ExitStack() as migrating:
+        migrating.enter_context(small_splits(spark))
+        placed = dict(zip(variants, place(assets, *variants.values())))
+        store.publish(dict(zip(variants, side_by_side(spark, migrated, variants))), compared)
     return store.read("asset_differences").selectExpr(
         "asset_id",
         "outcome",

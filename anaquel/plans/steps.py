@@ -13,6 +13,7 @@ from anaquel.hierarchy import CLASS, SENTINEL_ID
 from anaquel.operators import assets, audit, cascade, dimensions, items, resolution, rules, versions
 from anaquel.operators.joins import drop_matching, keep_matching
 from anaquel.operators.numbering import next_key, number_rows
+from anaquel.operators.portions import in_small_splits
 from anaquel.operators.rows import project, with_defaults
 from anaquel.plans.exports import INSERT_COLUMNS
 from anaquel.sources import catalog_csv
@@ -130,6 +131,7 @@ def frequency_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return competing.select("asset_id", "item_id", "family_id", "item_frequency")
 
 
+@in_small_splits
 def priority_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank of every competing asset among those with its serial; rank 1 stays."""
     tables = Tables(spark, data_dir)

@@ -3,15 +3,17 @@
 import re
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from anaquel.cli import jobs
-from anaquel.operators import assets, merkle
+from anaquel.operators import assets, merkle, portions
 from anaquel.session import with_settings
 from anaquel.sources.tables import Tables
 from anaquel.specs import spec
-from tests.support import bag, sql_over, tuples, write_tables
+from anaquel.store import Store
+from tests.support import bag, catalog_file, sql_over, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +109,50 @@ def test_remaining_clashes_are_sought_only_where_they_can_be(spark, folder, regi
     assert {status for status, *_ in expected} == {"A", "R"} and bag(remaining) == bag(expected)
     assert count.call_args.args[0].count() < 4_000
     assert_equals_its_sql(spark, folder, "full_migration")
+
+
+@pytest.mark.parametrize("name", ["full_migration", "asset_migration"])
+def test_no_task_deals_out_a_whole_file_of_the_register(spark, tmp_path, monkeypatch, name):
+    rows = [(n, n % 50, None, n, 1, "R") for n in range(20_000)]
+    folder, path = write_tables(tmp_path, assets=rows), tmp_path / "assets.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=500)
+    publish, largest = Store.publish, []
+
+    def measured(store, *steps, **options):
+        if "assets" in steps[0]:
+            largest.append(largest_task(Tables(spark, folder)["assets"]))
+        publish(store, *steps, **options)
+
+    monkeypatch.setattr(Store, "publish", measured)
+    assert_equals_its_sql(spark, folder, name)
+    assert len(largest) == 1 and largest[0] < 4_000
+    assert largest_task(Tables(spark, folder)["assets"]) == 20_000
+
+
+@pytest.mark.parametrize("own, used", [("1GB", "32000"), ("32k", "32000"), ("31k", "31k")])
+def test_splits_are_never_enlarged_and_are_put_back_after_a_failure(spark, own, used):
+    setting = "spark.sql.files.maxPartitionBytes"
+
+    @portions.in_small_splits
+    def job(session):
+        raise OSError(session.conf.get(setting))
+
+    with with_settings(spark, {setting: own}):
+        with pytest.raises(OSError, match=f"^{used}$"):
+            job(spark)
+        assert spark.conf.get(setting) == own
+
+
+def test_the_totals_of_many_families_are_summed_and_joined_once(spark, tmp_path):
+    lines = [f"B;SUMINISTROS;01;G;0{n % 3};C{n % 3};{n:04};F{n};0001;I" for n in range(3_000)]
+    items = [{"item_id": n, "item_code": f"010{n % 3}{n % 2_400:04}0001"} for n in range(3_000)]
+    rows = [(n, n % 3_100 if n % 5 else None, None, n % 2, 1, "RRA"[n % 3]) for n in range(9_000)]
+    files = [catalog_file("catalog.csv", *lines)]
+    folder = write_tables(tmp_path, source_files=files, item_master=items, assets=rows)
+    totals = jobs()["full_migration"](spark, folder)
+    plan = plan_of(totals)
+    assert len(re.findall(r"Join \[[^]]*family_id", plan)) == 1
+    assert len(re.findall(r"Aggregate.*partial_", plan)) == 1
+    assert re.search(r"Exchange hashpartitioning.*family_id.*REPARTITION_BY_NUM", plan)
+    expected = sql_over(folder).sql(spec("full_migration")).fetchall()
+    assert len(expected) == 3_001 and bag(totals) == bag(expected)
